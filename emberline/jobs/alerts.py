@@ -140,6 +140,6 @@ def silence_notices(spark: SparkSession, source: str, output: str, checkpoint: s
     """Append ``notices``, in an ``offline`` and an ``online`` folder, for sensors that fall silent and that return."""
     end = EndSignal(spark, checkpoint)
     heard = stream_readings(spark, source).select("sensor_id", F.unix_micros("received_at").alias("clock"), "seq")
-    notices = process_by_key(heard, "sensor_id", "clock", "seq", SilenceWatch(silence * MICROS_PER_SECOND), end)
+    notices = process_by_key(heard, "sensor_id", "clock", "seq", SilenceWatch(silence * MICROS_PER_SECOND), checkpoint)
     notices = notices.withColumn("noticed_at", F.timestamp_micros("clock")).drop("clock")
     return sink_job(notices, "notices", AppendTable(spark, f"{output}/notices", label="notice"), checkpoint, end=end)

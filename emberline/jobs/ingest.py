@@ -104,20 +104,17 @@ def ingest_topic(
     return step_job(messages, step, folders(spark, output, "readings", REJECTED), checkpoint)
 
 
-def _all_sources(spark: SparkSession, lines: str, messages: str, readings: str, topic: str) -> DataFrame:
-    """The three kinds of source as one stream, told apart by ``feed``."""
-    feeds = {
+def _all_sources(spark: SparkSession, lines: str, messages: str, readings: str, topic: str) -> dict[str, DataFrame]:
+    return {
         "text": SENSOR_LINES.stream(spark, lines, any_order=True).select("seq", "line"),
         "topic": stream_topic(spark, messages, topic).drop("appended_at"),
         "typed": SENSOR_READINGS.stream(spark, readings, any_order=True).drop("received_at"),
     }
-    return merge_feeds(feeds, "feed")
 
 
 def _without_redeliveries(batch: MicroBatch) -> DataFrame:
-    records = batch.cache(batch.rows)
     is_message = F.col("feed") == "topic"
-    return records.where(~is_message).unionByName(first_deliveries(batch, records.where(is_message)))
+    return batch.rows.where(~is_message).unionByName(first_deliveries(batch, batch.cache(batch.rows.where(is_message))))
 
 
 def archive_sources(
@@ -148,7 +145,7 @@ def archive_sources(
         batch.emit("records", records)
 
     sinks = {"records": AppendTable(spark, f"{output}/records", label="label")}
-    return step_job(_all_sources(spark, lines, messages, readings, topic), step, sinks, checkpoint)
+    return step_job(merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"), step, sinks, checkpoint)
 
 
 def merge_reading_feeds(
@@ -157,12 +154,14 @@ def merge_reading_feeds(
     """Append the readings of a line feed, a topic and a typed source to ``readings``, equal ones included."""
 
     def step(batch: MicroBatch) -> None:
-        records = _without_redeliveries(batch)
-        parsed = parse_lines(records.select("feed", "line"), on_malformed="drop")
-        columns = ["feed", *READING_FIELDS]
-        batch.emit("readings", valid_readings(batch.rows).select(*columns).unionByName(parsed.select(*columns)))
+        batch.emit("readings", _without_redeliveries(batch).select("feed", *READING_FIELDS))
 
-    return step_job(_all_sources(spark, lines, messages, readings, topic), step, folders(spark, output, "readings"), checkpoint)
+    feeds = {
+        name: valid_readings(rows) if name == "typed" else parse_lines(rows, on_malformed="drop")
+        for name, rows in _all_sources(spark, lines, messages, readings, topic).items()
+    }
+    merged = merge_feeds(feeds, "feed").select("feed", "partition_id", "msg_offset", *READING_FIELDS)
+    return step_job(merged, step, folders(spark, output, "readings"), checkpoint)
 
 
 def drop_resends(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:

@@ -29,7 +29,7 @@ def _close(batch: MicroBatch, stamped: Stamped, windows: Windows, grace: int = 0
 
 def _stamp_and_divert_late(batch: MicroBatch, readings: DataFrame, windows: Windows, delay: int, grace: int) -> Stamped:
     stamped = stamp(batch, readings.select("seq", *READING_FIELDS), delay)
-    batch.emit("late", too_late(batch.cache(stamped.rows), windows, grace))
+    batch.emit("late", too_late(stamped.rows, windows, grace))
     return stamped
 
 

@@ -28,15 +28,22 @@ CUT_ABOVE_BLOCKS = 1.5
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """Rows with the column ``BLOCK``: the block's number within a key that was cut, and null for other keys."""
+class Cuts:
+    """Where each busy key is cut: one row per such key, with at most ``most_per_key`` sorted positions."""
 
-    rows: DataFrame
+    frame: DataFrame
+    keys: Sequence[str]
+    position: Column
     most_per_key: int
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``: the number of the row's block within a key that is cut, and null for other keys."""
+        with_cuts = attach(rows, self.frame, self.keys) if self.keys else rows.withColumn("_cuts", self.frame.scalar())
+        return count_cuts_passed(with_cuts, self.position, self.most_per_key, BLOCK)
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks | None:
-    """Number the blocks of busy keys along ``order``, or return None if every key fits in one block."""
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Choose cuts along ``order`` for the busy keys, or return None if every key fits in one block."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     one_in = max(1, min_rows // SAMPLES_PER_BLOCK)
@@ -51,37 +58,32 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     if largest <= CUT_ABOVE_BLOCKS * block_rows:
         return None
 
-    if keys:
-        sample = attach(sample, sizes.where(F.col("_size") > CUT_ABOVE_BLOCKS * block_rows), keys, "left_semi")
     thinning = max(1, block_rows // (one_in * SAMPLES_PER_BLOCK))
     stride = math.ceil(block_rows / (one_in * thinning))
-    cuts = checkpoint(_every_nth(sample.where(F.hash("_position") % thinning == 0), keys, stride))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
-        return None
-    with_cuts = attach(rows, cuts, keys) if keys else rows.withColumn("_cuts", cuts.scalar())
-    return Blocks(count_cuts_passed(with_cuts, "_cuts", position, most_cuts, BLOCK), most_cuts + 1)
+    most_cuts = math.ceil(CUT_ABOVE_BLOCKS * largest / block_rows)
+    cuts = checkpoint(_every_nth(sample.where(F.hash("_position") % thinning == 0), keys, stride, most_cuts))
+    return Cuts(cuts, keys, position, most_cuts)
 
 
-def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int, most_cuts: int) -> DataFrame:
     """Every ``stride``-th sampled position of each key, as a sorted array. There are a few dozen samples per block."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
-    chosen = sample.withColumn("_rank", rank).where(F.col("_rank") % stride == 0)
+    chosen = sample.withColumn("_rank", rank).where(f"_rank % {stride} = 0 AND _rank div {stride} <= {most_cuts}")
     return chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
 
-def count_cuts_passed(rows: DataFrame, cuts: str, position: Column, most_cuts: int, name: str) -> DataFrame:
-    """Replace the sorted array ``cuts`` by the number of its elements at or below ``position``, or null without one.
+def count_cuts_passed(rows: DataFrame, position: Column, most_cuts: int, name: str, at_least: Column | int = 0) -> DataFrame:
+    """Replace the sorted array ``_cuts`` by the number of its elements at or below ``position``; null gives null.
 
-    This is a binary search with one projection per halving, which keeps it inside generated code.
+    The number is known to be from ``at_least`` to ``most_cuts`` more than that. It is found by a binary search with one
+    projection per halving, which keeps it inside generated code.
     """
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.when(F.col(cuts).isNotNull(), 0))
+    rows = rows.withColumns({"_position": position, "_passed": F.when(F.col("_cuts").isNotNull(), at_least)})
     for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("_passed", passed + F.when(F.get(cuts, passed + (step - 1)) <= position, step).otherwise(0))
+        passes = f"get(_cuts, _passed + {(1 << bit) - 1}) <= _position"
+        rows = rows.withColumn("_passed", F.expr(f"if({passes}, _passed + {1 << bit}, _passed)"))
     # A generator stops filters on the result from being pushed into the search, doubling in size at each halving.
-    return rows.withColumn(name, F.explode(F.array(passed))).drop(cuts, "_passed")
+    return rows.withColumn(name, F.explode(F.array("_passed"))).drop("_cuts", "_position", "_passed")
 
 
 def attach(rows: DataFrame, per_block: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.arrow import python_values
 from emberline.operators.blocks import BLOCK, attach
 from emberline.operators.measures import Measure, count, last, merge, summarize
 from emberline.operators.timeline import Timeline
@@ -39,16 +40,12 @@ def fold_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str], fo
         rows = rows.withColumn(STATE, F.lit(None).cast(fold.state_type))
     step, values = fold.step, list(fold.values)
 
-    def plain(column: pa.Array) -> list:
-        numeric = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
-        return column.to_numpy().tolist() if numeric and not column.null_count else column.to_pylist()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
             starts, states = batch.column(STATE), []
-            opens = batch.column("_opens").to_numpy(zero_copy_only=False).tolist()
-            for index, row in enumerate(zip(*(plain(batch.column(name)) for name in values))):
+            opens = python_values(batch.column("_opens"))
+            for index, row in enumerate(zip(*(python_values(batch.column(name)) for name in values))):
                 state = step(starts[index].as_py() if opens[index] else state, *row)
                 states.append(state)
             folded = batch.set_column(batch.schema.get_field_index(STATE), STATE, pa.array(states, starts.type))
@@ -58,6 +55,11 @@ def fold_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str], fo
     return rows.withColumn("_opens", opens_group).sortWithinPartitions(*groups, *order).mapInArrow(run, rows.schema)
 
 
+def fold_blocks(frame: DataFrame, timeline: Timeline, fold: Fold) -> DataFrame:
+    """Apply :func:`fold_groups` to each block of a timeline's frame on its own."""
+    return replace(timeline, frame=fold_groups(frame, timeline.sorted_groups, timeline.order, fold)).rows
+
+
 def fold_timeline(timeline: Timeline, fold: Fold, handover: Callable[[str], Measure] = last) -> DataFrame:
     """Add ``STATE``, the state after each row, exactly as if every key were folded from its first row to its last.
 
@@ -71,7 +73,7 @@ def fold_timeline(timeline: Timeline, fold: Fold, handover: Callable[[str], Meas
     rows = timeline.frame
     if timeline.is_cut:
         rows = attach(rows, _settled_starts(timeline, fold, handover("_end")), timeline.groups)
-    return fold_groups(rows, timeline.groups, timeline.order, fold).drop(BLOCK)
+    return fold_blocks(rows, timeline, fold)
 
 
 def _block_ends(rows: DataFrame, timeline: Timeline, fold: Fold) -> DataFrame:
@@ -130,7 +132,7 @@ def rolling_reduce(
     through_block = fold_groups(ends, keys, [BLOCK], replace(fold, values=["_end"]))
     starts = through_block.select(*timeline.groups, F.lag(STATE).over(Window.partitionBy(*keys).orderBy(BLOCK)).alias(STATE))
     started = attach(timeline.frame, checkpoint(starts), timeline.groups)
-    return fold_groups(started, timeline.groups, order, fold).drop(BLOCK).withColumnRenamed(STATE, name)
+    return fold_blocks(started, timeline, fold).withColumnRenamed(STATE, name)
 
 
 def reduce_by_key(

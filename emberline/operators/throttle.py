@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.blocks import BLOCK, attach
-from emberline.operators.folds import STATE, Fold, fold_groups
+from emberline.operators.folds import STATE, Fold, fold_blocks
 from emberline.operators.measures import first
 from emberline.operators.timeline import Timeline
 from emberline.storage import checkpoint, materialize
@@ -33,8 +33,8 @@ def throttle(timeline: Timeline, gap: int) -> DataFrame:
         doors = _doors(rows.where(F.col(BLOCK).isNotNull()), timeline, gap)
         rows = attach(rows, _entries(doors, timeline), timeline.groups)
         rows = rows.where(F.col(BLOCK).isNull() | (F.col(clock) >= F.col("_entry"))).drop("_entry")
-    folded = fold_groups(rows, timeline.groups, timeline.order, Fold(step, [clock], "struct<due:bigint,kept:boolean>"))
-    return folded.where(F.col(STATE)["kept"]).drop(STATE, BLOCK)
+    folded = fold_blocks(rows, timeline, Fold(step, [clock], "struct<due:bigint,kept:boolean>"))
+    return folded.where(F.col(STATE)["kept"]).drop(STATE)
 
 
 def _doors(cut_rows: DataFrame, timeline: Timeline, gap: int) -> DataFrame:

@@ -8,10 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.blocks import BLOCK, attach, cut_into_blocks
+from emberline.operators.blocks import BLOCK, attach, find_cuts
 from emberline.operators.measures import Measure, Measures, merge, seed
 from emberline.storage import checkpoint, materialize
 
+# Sorts begin with a hash of the group, so that most comparisons end there instead of reading long, similar keys.
+GROUP_HASH = "_group_hash"
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -28,12 +31,12 @@ class Timeline:
     most_blocks: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Lay out a batch frame. This reads a sample at once. With no keys, all rows form one sequence."""
-        blocks = cut_into_blocks(rows, keys, order)
-        if blocks is None:
-            return cls(rows, tuple(keys), tuple(order))
-        return cls(blocks.rows, tuple(keys), tuple(order), blocks.most_per_key)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Timeline:
+        """Lay out a batch frame, or its ``distinct`` rows. This reads a sample at once. No keys make one sequence."""
+        cuts = find_cuts(rows.distinct() if distinct else rows, keys, order)
+        rows = cuts.assign(rows) if cuts else rows
+        most_blocks = cuts.most_per_key + 1 if cuts else 1
+        return cls(rows.distinct() if distinct else rows, tuple(keys), tuple(order), most_blocks)._hashed()
 
     @property
     def is_cut(self) -> bool:
@@ -44,9 +47,14 @@ class Timeline:
         """The columns that name a bounded group of rows."""
         return (*self.keys, BLOCK) if self.is_cut else self.keys
 
+    @property
+    def sorted_groups(self) -> tuple[str, ...]:
+        """The same groups, in the form that is quickest to sort by."""
+        return (GROUP_HASH, *self.groups) if self.keys else self.groups
+
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(BLOCK) if self.is_cut else self.frame
+        return self.frame.drop(BLOCK, GROUP_HASH)
 
     @property
     def cut_rows(self) -> DataFrame:
@@ -58,7 +66,7 @@ class Timeline:
 
     def select(self, *columns: str) -> Timeline:
         """Keep the keys, the order and ``columns``."""
-        return replace(self, frame=self.frame.select(*self.groups, *self.order, *columns))
+        return replace(self, frame=self.frame.select(*self.sorted_groups, *self.order, *columns))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
         return replace(self, frame=self.frame.withColumns(dict(columns)))
@@ -68,7 +76,8 @@ class Timeline:
         keys = (*self.keys, *within)
         if self.is_cut:
             return Timeline.of(materialize(self.rows), keys, order)
-        return Timeline(self.frame, keys, tuple(order))
+        reordered = Timeline(self.frame, keys, tuple(order))
+        return reordered if self.keys else reordered._hashed()
 
     def running(self, **measures: Measure) -> Timeline:
         """Add measures over the key's rows up to and including each row."""
@@ -86,7 +95,7 @@ class Timeline:
         """Add measures over all rows of the key."""
         seeded = seed(self.frame, measures)
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        scanned = _framed(seeded, measures, self.groups, self.order, whole)
+        scanned = _framed(seeded, measures, self.sorted_groups, self.order, whole)
         if not self.is_cut:
             return replace(self, frame=scanned)
         joined = self._with_other_blocks(scanned, seeded, measures, whole)
@@ -94,7 +103,7 @@ class Timeline:
 
     def lagged(self, value: str, names: Sequence[str]) -> Timeline:
         """Add the values of the key's previous rows, the nearest under the first name; null where there is none."""
-        in_block = Window.partitionBy(*self.groups).orderBy(*self.order)
+        in_block = Window.partitionBy(*self.sorted_groups).orderBy(*self.order)
         lags = {name: F.lag(value, distance).over(in_block) for distance, name in enumerate(names, 1)}
         if not self.is_cut:
             return self.with_columns(lags)
@@ -115,12 +124,15 @@ class Timeline:
         }
         return replace(self, frame=joined.withColumns(completed).drop("_row", "_tail"))
 
+    def _hashed(self) -> Timeline:
+        return self.with_columns({GROUP_HASH: F.hash(*self.groups)}) if self.keys else self
+
     def _scan(self, measures: Measures, descending: bool, last_row: int) -> Timeline:
         # Later rows are scanned in descending order: Spark evaluates a frame that runs to the end in quadratic time.
         if not measures:
             return self
         seeded = seed(self.frame, measures)
-        scanned = _framed(seeded, measures, self.groups, self.order, (Window.unboundedPreceding, last_row), descending)
+        scanned = _framed(seeded, measures, self.sorted_groups, self.order, (Window.unboundedPreceding, last_row), descending)
         if not self.is_cut:
             return replace(self, frame=scanned)
         joined = self._with_other_blocks(scanned, seeded, measures, (Window.unboundedPreceding, -1), descending)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberline.functions.arrow import python_values
+
 Record = dict[str, Any]
 Stage = Callable[[Iterable[Record]], Iterable[Record]]
 OUTPUT_BATCH_ROWS = 10_000
@@ -37,9 +39,10 @@ def convert(function: Callable[[Record], Record]) -> Stage:
 def apply_stages(rows: DataFrame, schema: str, *stages: Stage) -> DataFrame:
     """Pass every row, as a dict, through the stages in turn. However many there are, rows enter Python once."""
     output = to_arrow_schema(StructType.fromDDL(schema))
+    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(batch.to_pylist() for batch in batches)
+        records = (dict(zip(names, row)) for batch in batches for row in zip(*map(python_values, batch.columns)))
         for stage in stages:
             records = iter(stage(records))
         while chunk := list(islice(records, OUTPUT_BATCH_ROWS)):

@@ -8,28 +8,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
+from emberline.operators.blocks import count_cuts_passed
 from emberline.operators.measures import highest, lowest
 from emberline.operators.timeline import Timeline
 
 # Times before and after every real one, with room to add or subtract a duration.
 BEGINNING_OF_TIME = -(1 << 62)
 END_OF_TIME = 1 << 62
+# The most distinct times whose first arrivals are broadcast: at most 64 MB, or 24 days of seconds.
+MAX_CLOCK_STEPS = 1 << 21
 
 
 def with_watermark(
-    rows: DataFrame, delay: int, *, time: Column | str = "ts", order: str = "seq", seen: int | None = None
+    rows: DataFrame,
+    delay: int,
+    *,
+    time: Column | str = "ts",
+    order: str = "seq",
+    seen: int | None = None,
+    max_steps: int = MAX_CLOCK_STEPS,
 ) -> DataFrame:
     """Add ``watermark``: the greatest ``time`` of all earlier rows minus ``delay``, or null if there is none.
 
     Rows whose ``time`` is null don't move it, so ``when(is_marker, ts)`` gives a punctuated watermark. ``seen`` is the
     greatest time of any rows that came before this frame.
+
+    The greatest time only changes when a time arrives for the first time. If there are at most ``max_steps`` distinct
+    times, those arrivals are broadcast and no row is shuffled. Otherwise the rows are sorted in blocks.
     """
-    stamped = Timeline.of(rows, [], [order]).before(watermark=highest(time)).rows
-    return stamped.withColumn("watermark", F.greatest("watermark", F.lit(seen).cast("bigint")) - delay)
+    time = F.col(time) if isinstance(time, str) else time
+    steps = _clock_steps(rows, time, order, max_steps) if max_steps else None
+    if steps is None:
+        clocked = Timeline.of(rows, [], [order]).before(watermark=highest(time)).rows
+    else:
+        clocked = _look_up_clock(rows, order, *steps)
+    return clocked.withColumn("watermark", F.greatest("watermark", F.lit(seen).cast("bigint")) - delay)
+
+
+def _clock_steps(rows: DataFrame, time: Column, order: str, max_steps: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The arrivals that raised the greatest time, and the times they raised it to; None if there may be too many."""
+    timed = rows.select(time.cast("bigint").alias("time"), order).where("time IS NOT NULL")
+    firsts = timed.groupBy("time").agg(F.min(order).cast("bigint").alias("arrival")).limit(max_steps + 1).toArrow()
+    if firsts.num_rows > max_steps:
+        return None
+    times, arrivals = (column.to_numpy() for column in firsts.sort_by("arrival").columns)
+    raised = times == np.maximum.accumulate(times)
+    return arrivals[raised], times[raised]
+
+
+def _look_up_clock(rows: DataFrame, order: str, arrivals: np.ndarray, times: np.ndarray) -> DataFrame:
+    """Find each row's last step. A directory by the high bits of the arrival number leaves few steps to search."""
+    if not len(arrivals):
+        return rows.withColumn("watermark", F.lit(None).cast("bigint"))
+    low, high = int(arrivals[0]), int(arrivals[-1])
+    shift = max(1, ((high - low) // (4 * len(arrivals))).bit_length())
+    steps_per_slot = np.bincount((arrivals >> shift) - (low >> shift))
+    directory = (np.cumsum(steps_per_slot) - steps_per_slot).astype(np.int32)
+
+    def shared(values: np.ndarray) -> Column:
+        return rows.sparkSession.createDataFrame(pa.table({"values": [values]})).scalar()
+
+    before = F.try_subtract(F.col(order).cast("bigint"), F.lit(1))
+    slot = F.least(F.greatest(F.shiftright(before, shift) - (low >> shift), F.lit(0)), F.lit(len(directory) - 1))
+    at_least = F.get(shared(directory), slot.cast("int"))
+    located = count_cuts_passed(rows.withColumn("_cuts", shared(arrivals)), before, int(steps_per_slot.max()), "_n_steps", at_least)
+    return located.withColumn("watermark", F.get(shared(times), F.col("_n_steps") - 1)).drop("_n_steps")
 
 
 def with_slowest_watermark(rows: DataFrame, delay: int, *, clock: str, order: Sequence[str], slowest: int) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.measures import Measure, count, count_if, first
+from emberline.operators.measures import Measure, count_if, first
 from emberline.operators.timeline import Timeline
 from emberline.operators.watermarks import END_OF_TIME
 from emberline.patterns.definition import Contiguity, Pattern, Step
@@ -74,6 +75,10 @@ def stamp(edge: Column | int = 0) -> Column:
     return F.struct(F.col("_time").alias("time"), F.col("_id").alias("id"), F.lit(edge).alias("edge"))
 
 
+def _unprefixed(names: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias(name.removeprefix("_")) for name in names]
+
+
 class MarkedEvents:
     """Distinct flagged events, each with a struct ``_mark`` that holds all a partial match needs to go on from it.
 
@@ -86,35 +91,23 @@ class MarkedEvents:
       Such patterns need no join at all.
     """
 
-    def __init__(self, flagged: DataFrame, pattern: Pattern, columns: EventColumns):
+    def __init__(self, flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool):
         self.pattern = pattern
         self.taking = [step for step in pattern.steps if not step.negated]
         self.is_linked = all(step.is_plain for step in pattern.steps)
         self.spanning = [step for step in self.taking if step.contiguity is Contiguity.ANY_LATER or not step.is_listed]
 
-        timeline = self._timeline(flagged)
+        if self.spanning:
+            timeline = Timeline.of(self._with_probes(flagged), ["_key"], ["_time", "_real", "_id"], distinct=has_copies)
+        else:
+            timeline = Timeline.of(flagged, ["_key"], ["_time", "_id"], distinct=has_copies)
         reported = [F.col("_id").alias(columns.id), F.timestamp_micros("_time").alias(columns.time), *columns.reported]
-        ranks = {} if self.is_linked else {f"_rank_{step.name}": count_if(fits(step)) for step in self.taking}
+        counts = {} if self.is_linked else {f"_rank_{step.name}": count_if(fits(step)) for step in self.taking}
         if columns.numbered:
-            timeline = timeline.running(_position=count_if(F.col("_real")) if self.spanning else count(), **ranks)
+            counts["_position"] = count_if(self._real)
             reported.append(F.col("_position").alias("position"))
-        else:
-            timeline = timeline.running(**ranks)
-        outlook = self._outlook()
-        timeline = timeline.after(**outlook)
-        fields = [stamp().alias("stamp"), F.struct(*reported).alias("event")]
-        fields += [F.col(name).alias(name[1:]) for name in (*ranks, *outlook)]
-
-        mark = F.struct(*fields)
-        if self.is_linked:
-            for step in reversed(self.taking[1:]):
-                timeline = timeline.after(_link=first(F.when(fits(step), mark)))
-                mark = F.struct(*fields, F.col("_link").alias("link"))
-            self._rows = timeline.rows.withColumn("_mark", mark)
-        else:
-            takeable = reduce(or_, map(fits, self.taking))
-            kept = timeline.rows.where(takeable | ~F.col("_real") if self.spanning else takeable)
-            self._rows = materialize(kept.withColumn("_mark", F.when(takeable, mark)).drop(*outlook, *columns.reported))
+        own = [stamp().alias("stamp"), F.struct(*reported).alias("event")]
+        self._rows = (self._link if self.is_linked else self._index)(timeline.running(**counts), own)
 
     def fitting(self, step: Step) -> DataFrame:
         """``_key`` and ``_mark`` of the events that fit a step."""
@@ -128,26 +121,47 @@ class MarkedEvents:
         last_ranks = (F.col(f"_rank_{each.name}").alias(f"_last_rank_{each.name}") for each in self.spanning)
         return events.join(self._rows.where(~F.col("_real")).select("_key", "_id", *last_ranks), ["_key", "_id"])
 
-    def _timeline(self, flagged: DataFrame) -> Timeline:
+    @property
+    def _real(self) -> Column:
+        return F.col("_real") if self.spanning else F.lit(True)
+
+    def _link(self, timeline: Timeline, own: list[Column]) -> DataFrame:
+        """Work back from the last step, nesting in each mark the fences and the mark of the step that follows."""
+        steps = self.pattern.steps
+        outlook = self._outlook()
+        mark = F.struct(*own)
+        for earlier, step in reversed(list(pairwise(self.taking))):
+            link = {"_link": first(F.when(fits(step), mark))}
+            timeline = timeline.after(**link, **(outlook if step is self.taking[-1] else {}))
+            on_the_way = (f"_fence_{each.name}" for each in steps[steps.index(earlier) + 1 : steps.index(step) + 1])
+            mark = F.struct(*own, *_unprefixed([*(name for name in on_the_way if name in outlook), "_link"]))
+        return timeline.rows.withColumn("_mark", mark)
+
+    def _index(self, timeline: Timeline, own: list[Column]) -> DataFrame:
+        """Write the marks of all events that some step could take as a table, which every step then joins."""
+        outlook = self._outlook()
+        ranks = [f"_rank_{step.name}" for step in self.taking]
+        takeable = reduce(or_, map(fits, self.taking))
+        mark = F.when(takeable, F.struct(*own, *_unprefixed([*ranks, *outlook]))).alias("_mark")
+        rows = timeline.after(**outlook).rows.where(takeable | ~self._real)
+        return materialize(rows.select("_key", "_time", "_id", self._real.alias("_real"), *map(fits, self.taking), *ranks, mark))
+
+    def _with_probes(self, flagged: DataFrame) -> DataFrame:
         """Steps that take whole ranges of ranks need a probe row at each deadline, which picks up the ranks there."""
-        if not self.spanning:
-            return Timeline.of(flagged, ["_key"], ["_time", "_id"])
         begins = reduce(or_, map(fits, self._through_required(self.taking)))
         probes = F.filter(F.array(F.lit(True), F.when(begins, False)), F.isnotnull)
         real = F.col("_real")
         as_probe = {name: real & F.col(name) for name in _flag_names(flagged)}
         as_probe["_time"] = F.when(real, F.col("_time")).otherwise(deadline(self.pattern))
-        rows = flagged.withColumn("_real", F.explode(probes)).withColumns(as_probe)
-        return Timeline.of(rows, ["_key"], ["_time", "_real", "_id"])
+        return flagged.withColumn("_real", F.explode(probes)).withColumns(as_probe)
 
     def _outlook(self) -> dict[str, Measure]:
-        real = F.col("_real") if self.spanning else F.lit(True)
         outlook = {}
         for step in self.pattern.steps:
             yields = self._yields(step)
             if step.contiguity is Contiguity.NEXT:
                 edge = F.when(fits(step), -1).otherwise(0) if step.negated else 0
-                outlook[f"_fence_{step.name}"] = first(F.when(real, stamp(edge)))
+                outlook[f"_fence_{step.name}"] = first(F.when(self._real, stamp(edge)))
             elif step.negated:
                 outlook[f"_fence_{step.name}"] = first(F.when(fits(step), stamp()))
             elif step.greedy and step.optional:

@@ -30,14 +30,14 @@ def match_pattern(events: DataFrame, pattern: Pattern, columns: EventColumns = E
     """
     pattern = pattern.validated()
     flagged = without_bystanders(flag_events(events, pattern, columns), pattern, columns)
-    return match_flagged(flagged.distinct(), pattern, columns).drop("_id")
+    return match_flagged(flagged, pattern, columns, has_copies=True).drop("_id")
 
 
-def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns) -> DataFrame:
-    """Match a validated pattern on distinct flagged events. Results also have ``_id``, the id of their first event."""
+def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool = False) -> DataFrame:
+    """Match a validated pattern on flagged events. Results also have ``_id``, the id of their first event."""
     if {step.name.lower() for step in pattern.steps} & {columns.key.lower(), "status"}:
         raise InvalidPattern(f"no step may be named status or {columns.key}")
-    events = MarkedEvents(flagged, pattern, columns)
+    events = MarkedEvents(flagged, pattern, columns, has_copies)
     partials = None
     may_begin = True
     for index, step in enumerate(pattern.steps):

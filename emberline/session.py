@@ -7,12 +7,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Small files are still read by all cores, and writing to a few folders at once needs no sort.
+FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k", "spark.sql.maxConcurrentOutputFileWriters": "4"}
+SESSION_SETTINGS = {
+    **FILE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # A micro-batch compiles more classes than the default cache holds, and builds its plans anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "emberline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,18 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.functions.times import MAX_EPOCH_SECONDS
-from emberline.session import default_settings, is_local
+from emberline.session import FILE_SETTINGS, default_settings, is_local
 from emberline.sinks.tables import Sink
 from emberline.storage import Location
 
-# Keyed state may outgrow the heap, and cached micro-batches should get as many partitions as their size calls for.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a job runs with, unless its session says otherwise.
 STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **FILE_SETTINGS,
+    # Keyed state may outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Cached frames last for one batch: too short to repay compression, and of a size that isn't known beforehand.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 AFTER_ALL_INPUT_SECONDS = 2 * MAX_EPOCH_SECONDS
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. A local session that has none gets one per core, as state stores are never coalesced."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @dataclass(frozen=True)
@@ -55,9 +68,7 @@ class StreamJob:
         return self.outputs[output].read()
 
     def _start(self, **trigger: Any) -> StreamingQuery:
-        settings = dict(STREAM_SETTINGS)
-        if is_local(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        settings = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         with default_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 

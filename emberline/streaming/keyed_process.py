@@ -6,6 +6,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 import pandas as pd
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from emberline.streaming.job import EndSignal
+from emberline.storage import Location
+from emberline.streaming.job import EndSignal, shuffle_partitions
+
+BUCKETS_PER_PARTITION = 8
+BATCHES_THINNED_TOGETHER = 50
 
 
 @dataclass
@@ -52,42 +57,82 @@ class KeyedLogic(ABC):
         return rows
 
 
-def process_by_key(stream: DataFrame, key: str, clock: str, seq: str, logic: KeyedLogic, end: EndSignal) -> DataFrame:
-    """Run the logic over a stream that arrives in (clock, seq) order. ``clock`` and timers are epoch microseconds.
+class _Bucket:
+    """The keys that share one entry of the state store."""
 
-    The stream's greatest clock drives the timers of all keys, so those of quiet keys fire too.
-    """
-    names = StructType.fromDDL(logic.schema).names
+    def __init__(self, logic: KeyedLogic, stored: bytes | None):
+        self.logic = logic
+        self.emitted: list[tuple] = []
+        saved = pickle.loads(stored) if stored else {}
+        self.contexts = {key: KeyContext(key, state, timers, self.emitted) for key, (state, timers) in saved.items()}
 
-    def fire_timers(context: KeyContext, now: int) -> None:
+    def handle_row(self, key: Any, clock: int, row: Any) -> None:
+        if key not in self.contexts:
+            self.contexts[key] = KeyContext(key, emitted=self.emitted)
+        context = self.contexts[key]
+        self.fire_timers(context, clock)
+        self.logic.on_row(row, context)
+
+    def fire_timers(self, context: KeyContext, now: int) -> None:
         while context.timers and (due := min(context.timers)) <= now:
             context.timers.remove(due)
-            logic.on_timer(due, context)
-
-    def handle(group: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        context = KeyContext(group[0], *(pickle.loads(stored.get[0]) if stored.exists else ()))
-        rows = [row for frame in frames for row in frame.itertuples(index=False)]
-        for row in sorted(rows, key=lambda row: (getattr(row, clock), getattr(row, seq))):
-            fire_timers(context, getattr(row, clock))
-            logic.on_row(row, context)
+            self.logic.on_timer(due, context)
+
+    def next_due(self) -> int | None:
+        return min((due for context in self.contexts.values() for due in context.timers), default=None)
+
+    def pickled(self) -> bytes | None:
+        kept = {key: (each.state, each.timers) for key, each in self.contexts.items() if each.state or each.timers}
+        return pickle.dumps(kept) if kept else None
+
+
+def process_by_key(stream: DataFrame, key: str, clock: str, seq: str, logic: KeyedLogic, checkpoint: str) -> DataFrame:
+    """Run the logic over a stream that arrives in (clock, seq) order. ``clock`` and timers are epoch microseconds.
+
+    The stream's greatest clock drives the timers of all keys, so those of quiet keys fire too. A call into Python costs
+    milliseconds per group, so Spark's groups are hash buckets of keys rather than single keys.
+    """
+    names = StructType.fromDDL(logic.schema).names
+    columns = stream.columns
+
+    def handle(_: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        bucket = _Bucket(logic, stored.get[0] if stored.exists else None)
+        if not stored.hasTimedOut:
+            rows = pd.concat(frames)[columns].sort_values([clock, seq])
+            for row_key, row_clock, row in zip(rows[key], rows[clock], rows.itertuples(index=False)):
+                bucket.handle_row(row_key, row_clock, row)
         watermark_ms = stored.getCurrentWatermarkMs()
         if watermark_ms > 0:
-            fire_timers(context, watermark_ms * 1000)
-        if context.state or context.timers:
-            stored.update((pickle.dumps((context.state, context.timers)),))
+            for context in bucket.contexts.values():
+                bucket.fire_timers(context, watermark_ms * 1000)
+        if pickled := bucket.pickled():
+            stored.update((pickled,))
         else:
             stored.remove()
-        if context.timers:
-            stored.setTimeoutTimestamp(max(min(context.timers) // 1000, watermark_ms, 1))
-        if context.emitted:
-            yield pd.DataFrame(context.emitted, columns=names)
+        if (due := bucket.next_due()) is not None:
+            stored.setTimeoutTimestamp(max(due // 1000, watermark_ms, 1))
+        if bucket.emitted:
+            yield pd.DataFrame(bucket.emitted, columns=names)
+
+    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while several := list(islice(frames, BATCHES_THINNED_TOGETHER)):
+            yield logic.thin(pd.concat(several, ignore_index=True))
 
+    spark = stream.sparkSession
     if type(logic).thin is not KeyedLogic.thin:
-        stream = stream.mapInPandas(lambda frames: map(logic.thin, frames), stream.schema)
+        stream = stream.mapInPandas(thin, stream.schema)
     # Spark drops rows that are behind the watermark, but not rows without an event time. So every row sends a copy to
     # move the watermark, and itself goes on without one.
     copies = stream.withColumn("_tick", F.explode(F.array(F.timestamp_micros(clock), F.lit(None))))
-    rows = end.with_watermark(copies, "_tick", F.col("_tick"), "0 seconds").where(F.col("_tick").isNull())
-    return rows.groupBy(key).applyInPandasWithState(
-        handle, logic.schema, "pickled binary", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    rows = EndSignal(spark, checkpoint).with_watermark(copies, "_tick", F.col("_tick"), "0 seconds")
+    bucket_no = F.pmod(F.xxhash64(key), F.lit(_n_buckets(Location(spark, checkpoint))))
+    buckets = rows.where(F.col("_tick").isNull()).withColumn("_bucket", bucket_no).groupBy("_bucket")
+    return buckets.applyInPandasWithState(handle, logic.schema, "pickled binary", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _n_buckets(checkpoint: Location) -> int:
+    """A few buckets per shuffle partition. Like the number of partitions, it is fixed when a job first starts."""
+    record = checkpoint / "key-buckets"
+    if not record.exists():
+        record.write_text(str(BUCKETS_PER_PARTITION * shuffle_partitions(checkpoint.spark)))
+    return int(record.read_text())

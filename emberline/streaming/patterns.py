@@ -39,7 +39,8 @@ class StreamMatcher:
     def decide(self, batch: MicroBatch) -> DataFrame:
         """The results of the attempts that this batch decides, as ``match_pattern`` gives them."""
         arrived = first_event_deliveries(batch, batch.rows, "_id")
-        stamped = stamp(batch, arrived, self.delay, time="_time", order="_id")
+        # Times in microseconds hardly repeat, so the clock has too many steps to broadcast.
+        stamped = stamp(batch, arrived, self.delay, time="_time", order="_id", max_steps=0)
         in_time = stamped.rows.where(~has_passed(F.col("_time") + 1)).drop("watermark")
         events = batch.cache(batch.with_carried("events", without_bystanders(in_time, self.pattern, self.columns)))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.blocks import count_cuts_passed
+from emberline.session import FILE_SETTINGS, default_settings
 from emberline.sinks.tables import Sink
 from emberline.storage import scratch_folder
 from emberline.streaming.job import StreamJob
@@ -18,6 +19,8 @@ MIN_DELIVERIES_SETTING = "spark.emberline.minDeliveries"
 MIN_DELIVERIES = 2
 # The size of a delivery, per core of the cluster.
 ROWS_PER_CORE = 8_000_000
+# A delivery has a file for every core, unless the files would be smaller than this.
+MIN_FILE_ROWS = 25_000
 
 
 class Feed:
@@ -37,13 +40,15 @@ class Feed:
 
         least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
         n_rows, cuts = _count_and_cut(rows, order, least)
-        needed = math.ceil(n_rows / (ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+        n_cores = spark.sparkContext.defaultParallelism
+        needed = math.ceil(n_rows / (ROWS_PER_CORE * n_cores))
         if needed > least:
             _, cuts = _count_and_cut(rows, order, needed)
-        with_cuts = rows.withColumn("_cuts", F.lit(cuts).cast("array<bigint>"))
-        numbered = count_cuts_passed(with_cuts, "_cuts", order, len(cuts), "delivery")
+        numbered = count_cuts_passed(rows.withColumn("_cuts", F.lit(cuts).cast("array<bigint>")), order, len(cuts), "delivery")
         if n_rows:
-            numbered.write.partitionBy("delivery").parquet(self._waiting.path)
+            file_rows = max(MIN_FILE_ROWS, n_rows // ((len(cuts) + 1) * n_cores))
+            with default_settings(spark, FILE_SETTINGS):
+                numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self._waiting.path)
         else:
             rows.write.parquet((self._waiting / "delivery=0").path)
         names = (name for name in self._waiting.names() if name.startswith("delivery="))

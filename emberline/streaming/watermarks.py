@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.measures import highest, merge, seed
-from emberline.operators.watermarks import BEGINNING_OF_TIME, END_OF_TIME, with_slowest_watermark, with_watermark
+from emberline.operators.watermarks import BEGINNING_OF_TIME, END_OF_TIME, MAX_CLOCK_STEPS, with_slowest_watermark, with_watermark
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import rolling
 
@@ -34,11 +34,18 @@ def advance_clock(batch: MicroBatch, name: str, rows: DataFrame, time: Column |
 
 
 def stamp(
-    batch: MicroBatch, rows: DataFrame, delay: int, *, time: Column | str = "ts", order: str = "seq", name: str = "clock"
+    batch: MicroBatch,
+    rows: DataFrame,
+    delay: int,
+    *,
+    time: Column | str = "ts",
+    order: str = "seq",
+    name: str = "clock",
+    max_steps: int = MAX_CLOCK_STEPS,
 ) -> Stamped:
     """Apply :func:`with_watermark` as if the whole stream were one table."""
     seen = batch.marks.get(name)
-    stamped = with_watermark(rows, delay, time=time, order=order, seen=seen)
+    stamped = with_watermark(rows, delay, time=time, order=order, seen=seen, max_steps=max_steps)
     before = BEGINNING_OF_TIME if seen is None else seen
     return Stamped(stamped, before - delay, advance_clock(batch, name, rows, time) - delay)
 

@@ -76,9 +76,7 @@ def closing_sessions(batch: MicroBatch, stamped: Stamped, keys: Sequence[str], g
     """The sessions that this batch's watermark closes. Open ones are carried as one summary row each."""
     bounds = [F.lit(0).cast("bigint").alias(name) for name in ("first_seq", "session_start", "session_end")]
     still_open = batch.carried("open_sessions", like=seed(stamped.rows, measures).select(*keys, *bounds, *measures))
-    sessions = reduce_disordered_sessions(
-        batch.cache(stamped.rows), keys, gap, measures, still_open=still_open, open_at=stamped.before
-    )
+    sessions = reduce_disordered_sessions(stamped.rows, keys, gap, measures, still_open=still_open, open_at=stamped.before)
     sessions = batch.cache(sessions)
     batch.carry("open_sessions", sessions.where(F.col("session_end") > stamped.after))
     return sessions.where(F.col("session_end") <= stamped.after)

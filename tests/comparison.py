@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable
 from typing import Any
 
@@ -18,7 +19,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in ALL_TABLES:
-            connection.read_parquet(table.location(data_dir)).create_view(table.name)
+            location = table.location(data_dir)
+            connection.read_parquet(f"{location}/*.parquet" if os.path.isdir(location) else location).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
