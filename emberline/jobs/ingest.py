@@ -48,7 +48,7 @@ def collect_lines(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
     )
-    return step_job(lines, step, folders(spark, output, "lines"), checkpoint)
+    return step_job(lines, step, folders(spark, output, "lines"), checkpoint, holds_back=False)
 
 
 def generate_readings(
@@ -68,7 +68,7 @@ def generate_readings(
         batch.emit("readings", walks.select("seq", *READING_FIELDS, F.timestamp_seconds("ts").alias("received_at")))
 
     steps = with_random_steps(stream_ticks(spark, n_sensors, ticks_per_batch), seed)
-    return step_job(steps, step, folders(spark, output, "readings"), checkpoint)
+    return step_job(steps, step, folders(spark, output, "readings"), checkpoint, holds_back=False)
 
 
 def validate_lines(spark: SparkSession, source: str, output: str, *, on_malformed: str = "flag") -> DataFrame:
@@ -145,7 +145,7 @@ def archive_sources(
         batch.emit("records", records)
 
     sinks = {"records": AppendTable(spark, f"{output}/records", label="label")}
-    return step_job(merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"), step, sinks, checkpoint)
+    return step_job(merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"), step, sinks, checkpoint, holds_back=False)
 
 
 def merge_reading_feeds(
@@ -161,7 +161,7 @@ def merge_reading_feeds(
         for name, rows in _all_sources(spark, lines, messages, readings, topic).items()
     }
     merged = merge_feeds(feeds, "feed").select("feed", "partition_id", "msg_offset", *READING_FIELDS)
-    return step_job(merged, step, folders(spark, output, "readings"), checkpoint)
+    return step_job(merged, step, folders(spark, output, "readings"), checkpoint, holds_back=False)
 
 
 def drop_resends(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:

@@ -28,7 +28,7 @@ def check_rules(spark: SparkSession, source: str, output: str, checkpoint: str,
         batch.emit("violations", violations.select("seq", "rule_name", "version_id", "sensor_id", "temperature", "side"))
 
     readings = stream_readings(spark, source, any_order=True).select("seq", *READING_FIELDS)
-    return step_job(readings, step, folders(spark, output, "violations"), checkpoint)
+    return step_job(readings, step, folders(spark, output, "violations"), checkpoint, holds_back=False)
 
 
 def setpoint_alerts(

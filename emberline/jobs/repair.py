@@ -22,25 +22,22 @@ def publish_windows(spark: SparkSession, source: str, output: str, *, size: int
     stamped = with_watermark(valid_readings(SENSOR_READINGS.read(spark, source)).select("seq", *READING_FIELDS), delay)
     published = reduce_windows(accepted(stamped, windows, grace), SENSOR, windows, COUNTED_EXTREMES)
     unrepaired = {"n_late": F.lit(0).cast("bigint"), "last_late_seq": F.lit(None).cast("bigint")}
-    stamped.persist()
-    try:
-        _window_table(spark, output).write(published.withColumns(unrepaired), 0)
-        AppendTable(spark, f"{output}/late").write(too_late(stamped, windows, grace), 0)
-    finally:
-        stamped.unpersist()
+    _window_table(spark, output).write(published.withColumns(unrepaired), 0)
+    AppendTable(spark, f"{output}/late").write(too_late(stamped, windows, grace), 0)
 
 
 def merge_late_readings(spark: SparkSession, output: str, *, size: int = 5) -> DataFrame:
     """Merge the stored ``late`` readings into the stored ``windows``, and return the table with each window's ``outcome``.
 
-    A window records the last late reading that it holds. Late readings are stored in arrival order, so a merge can be
-    repeated, or run again after more have come, without counting any twice.
+    The table records the last late reading that it holds, and a merge is stored whole or not at all. Late readings come
+    in arrival order, so a merge can be repeated, or run again after more have come, without counting any twice.
     """
     table = _window_table(spark, output)
     current = table.read()
-    late = Windows.tumbling(size).assign(AppendTable(spark, f"{output}/late").read())
-    repaired_before = current.where(F.col("n_late") > 0).select(*SENSOR_WINDOW, F.col("last_late_seq").alias("_held"))
-    missing = late.join(repaired_before, list(SENSOR_WINDOW), "left").where(F.col("_held").isNull() | (F.col("seq") > F.col("_held")))
+    merged_through = current.agg(F.max("last_late_seq")).first()[0]
+    missing = Windows.tumbling(size).assign(AppendTable(spark, f"{output}/late").read())
+    if merged_through is not None:
+        missing = missing.where(F.col("seq") > merged_through)
 
     measures = {**COUNTED_EXTREMES, "n_late": count(), "last_late_seq": highest("seq"), "_changed": highest("true")}
     additions = seed(missing, measures).select(*SENSOR_WINDOW, *measures)

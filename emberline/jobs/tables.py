@@ -26,7 +26,7 @@ def stream_csv_table(
         batch.emit("rows", set_malformed_aside(batch, batch.rows))
 
     register_csv_table(spark, table, source, line_end)
-    return step_job(keeping_only_bad_lines(spark.table(table)), step, folders(spark, output, "rows", REJECTED), checkpoint)
+    return step_job(keeping_only_bad_lines(spark.table(table)), step, folders(spark, output, "rows", REJECTED), checkpoint, holds_back=False)
 
 
 def select_and_filter(

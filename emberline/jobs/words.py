@@ -90,4 +90,4 @@ def frequent_words(
         batch.emit("frequent", frequent_items(batch, words(batch.rows), "word", support, error))
 
     lines = TEXT_LINES.stream(spark, source, any_order=True).select("line")
-    return step_job(lines, step, {"frequent": LatestTable(spark, f"{output}/frequent")}, checkpoint)
+    return step_job(lines, step, {"frequent": LatestTable(spark, f"{output}/frequent")}, checkpoint, holds_back=False)

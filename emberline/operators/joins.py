@@ -12,6 +12,18 @@ from emberline.operators.measures import last
 from emberline.operators.timeline import Timeline
 
 
+def look_up(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join with a frame that was just aggregated by ``keys``, of which the last is a whole number.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining on the complement
+    of the last key makes Spark shuffle the summaries once more, so that a bucket with very many rows can be split.
+    """
+    *others, number = keys
+    complement = F.bitwise_not(number)
+    summaries = summaries.withColumn("_complement", complement).drop(number)
+    return rows.withColumn("_complement", complement).join(summaries, [*others, "_complement"], "left").drop("_complement")
+
+
 def interval_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, lower: int, upper: int
 ) -> DataFrame:
@@ -50,7 +62,7 @@ def interval_anti_join(
         .agg(F.max(F.when(begin < bucket, end)).alias("_until"), F.min(F.when(begin >= bucket, begin)).alias("_from"))
     )
     time = F.col(left_time)
-    joined = left.withColumn("_bucket", floor_to(time, width)).join(answered, [*keys, "_bucket"], "left")
+    joined = look_up(left.withColumn("_bucket", floor_to(time, width)), answered, [*keys, "_bucket"])
     return joined.where(~F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))).select(*left.columns)
 
 

@@ -37,7 +37,7 @@ def fits(step: Step) -> Column:
     return F.col(f"_fits_{step.name}")
 
 
-def flag_events(events: DataFrame, pattern: Pattern, columns: EventColumns) -> DataFrame:
+def flag_events(events: DataFrame, pattern: Pattern, columns: EventColumns, *extra: Column) -> DataFrame:
     """Evaluate the conditions, so that only flags and reported columns are shuffled. Copies are still there."""
     flags = {}
     for step in pattern.steps:
@@ -51,14 +51,15 @@ def flag_events(events: DataFrame, pattern: Pattern, columns: EventColumns) -> D
         F.col(columns.id).alias("_id"),
         *columns.reported,
         *(flag.alias(name) for name, flag in flags.items()),
+        *extra,
     )
 
 
-def without_bystanders(flagged: DataFrame, pattern: Pattern, columns: EventColumns) -> DataFrame:
-    """Drop the events that fit no condition, unless their mere presence matters."""
+def involved(pattern: Pattern, columns: EventColumns) -> Column:
+    """Whether an event can affect a match: it fits some condition, or the mere presence of events matters."""
     if columns.numbered or any(step.contiguity is Contiguity.NEXT for step in pattern.steps):
-        return flagged
-    return flagged.where(reduce(or_, map(F.col, _flag_names(flagged))))
+        return F.lit(True)
+    return reduce(or_, (each for step in pattern.steps for each in (step.condition, step.stop) if each is not None))
 
 
 def _flag_names(flagged: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.patterns.definition import Contiguity, InvalidPattern, Pattern, Step
-from emberline.patterns.events import EventColumns, MarkedEvents, flag_events, without_bystanders
+from emberline.patterns.events import EventColumns, MarkedEvents, flag_events, involved
 from emberline.patterns.search import gather
 
 MATCHED = "matched"
@@ -29,7 +29,7 @@ def match_pattern(events: DataFrame, pattern: Pattern, columns: EventColumns = E
     its ``events`` if it has a small upper bound. A step that was left out or not reached is null.
     """
     pattern = pattern.validated()
-    flagged = without_bystanders(flag_events(events, pattern, columns), pattern, columns)
+    flagged = flag_events(events.where(involved(pattern, columns)), pattern, columns)
     return match_flagged(flagged, pattern, columns, has_copies=True).drop("_id")
 
 
@@ -57,9 +57,20 @@ def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns, h
 
 
 def _begin(events: MarkedEvents, step: Step) -> DataFrame:
-    nowhere = F.when(F.lit(False), F.col("_mark.stamp"))
-    opening = {"_at": F.col("_mark"), "_found": F.col("_mark"), "_fence": nowhere, "_own_fence": nowhere}
-    return events.beginning(step).withColumns({**opening, "_timed_out": F.lit(False), "_tries": F.lit(True)}).drop("_mark")
+    """A new partial match for every event that the step can take first."""
+    mark = F.col("_mark")
+    nowhere = F.when(F.lit(False), mark["stamp"])
+    opening = {"_at": mark, "_found": mark, "_fence": nowhere, "_own_fence": nowhere}
+    begun = events.beginning(step).withColumns({**opening, "_timed_out": F.lit(False), "_tries": F.lit(True)})
+    return (begun.where(_accepts_as_first(step)) if step.accepts else begun).drop("_mark")
+
+
+def _no_marks() -> Column:
+    return F.slice(F.array("_at"), 1, 0)
+
+
+def _accepts_as_first(step: Step) -> Column:
+    return step.accepts(F.col("_found.event"), _no_marks()["event"])
 
 
 def _with_negation(partials: DataFrame, step: Step) -> DataFrame:
@@ -86,8 +97,7 @@ def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bo
     if timed:
         allowed &= F.col("_found.stamp.time") < F.col("_deadline")
     if step.accepts:
-        nothing = F.slice(F.array("_at"), 1, 0)
-        search = {"_looking": F.col("_tries"), "_taken": nothing, "_from_rank": next_rank}
+        search = {"_looking": F.col("_tries"), "_taken": _no_marks(), "_from_rank": next_rank}
         to_rank = next_rank if step.contiguity is Contiguity.NEXT else F.lit(None).cast("bigint")
         partials = gather(partials.withColumns({**search, "_to_rank": to_rank}), events.fitting(step), step, 1)
         partials = partials.withColumn("_found", F.get("_taken", 0))
@@ -96,14 +106,14 @@ def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bo
         low, high = next_rank, F.when(F.col("_tries"), F.col(f"_last_rank_{step.name}"))
         if step.accepts:
             low, high = F.coalesce(F.col("_found")[rank], low), F.when(F.col("_found").isNotNull(), high)
-            allowed &= step.accepts(F.col("_found.event"), nothing["event"])
+            allowed &= _accepts_as_first(step)
         partials = _explode_range(partials.withColumn("_low", low), F.col("_low"), F.greatest("_low", high), "_rank")
-        partials = _look_up(partials.drop("_found"), events, step, F.col("_rank"), "_found")
+        partials = _with_ranked(partials.drop("_found"), events, step, F.col("_rank"), "_found")
         partials = partials.where(allowed | (F.col("_rank") == F.col("_low")))
     elif events.is_linked:
         partials = partials.withColumn("_found", F.col("_at.link"))
     elif not step.accepts:
-        partials = _look_up(partials.drop("_found"), events, step, next_rank, "_found")
+        partials = _with_ranked(partials.drop("_found"), events, step, next_rank, "_found")
     return partials.withColumn("_found", F.when(allowed, F.col("_found")))
 
 
@@ -136,7 +146,7 @@ def _repeat(partials: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
         partials = partials.withColumn("_last", F.get("_taken", length - 1))
         fields.append(F.slice(F.col("_taken.event"), 1, length).alias("events"))
     else:
-        partials = _look_up(partials.drop("_last"), events, step, first_rank + F.col("_count") - 1, "_last")
+        partials = _with_ranked(partials.drop("_last"), events, step, first_rank + F.col("_count") - 1, "_last")
     return partials.withColumn(step.name, F.when(found.isNotNull(), F.struct(*fields)))
 
 
@@ -160,7 +170,7 @@ def _settle(partials: DataFrame, step: Step, reports_timeouts: bool) -> DataFram
     return partials.select("_key", "_id", "_deadline", *lasting, F.inline(F.array(state)))
 
 
-def _look_up(partials: DataFrame, events: MarkedEvents, step: Step, rank: Column, name: str) -> DataFrame:
+def _with_ranked(partials: DataFrame, events: MarkedEvents, step: Step, rank: Column, name: str) -> DataFrame:
     """Add as ``name`` the mark of the key's event that has this rank among those fitting the step, or null."""
     mark = F.col("_mark")
     ranked = events.fitting(step).select("_key", mark[f"rank_{step.name}"].alias("_wanted"), mark.alias(name))

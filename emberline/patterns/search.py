@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
+from emberline.operators.joins import look_up
 from emberline.patterns.definition import Step
 from emberline.storage import materialize
 
@@ -62,8 +63,7 @@ def _read_page(partials: DataFrame, candidates: DataFrame, step: Step, wanted: i
     page_end = F.element_at("_marks", -1)
     more_ahead = (page_end[rank] + 1 == next_rank) & in_reach(page_end)
     return (
-        partials.withColumn("_page", floor_to(F.col("_from_rank"), size))
-        .join(pages, ["_key", "_page"], "left")
+        look_up(partials.withColumn("_page", floor_to(F.col("_from_rank"), size)), pages, ["_key", "_page"])
         .withColumn("_taken", F.when(reads, F.aggregate("_marks", "_taken", consider)).otherwise(F.col("_taken")))
         .withColumns({"_looking": reads & more_ahead & (F.size("_taken") < wanted), "_from_rank": next_rank})
         .drop("_page", "_marks")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.readings import valid_readings
-from emberline.sources.tables import DEVICE_EVENTS, SENSOR_READINGS, Table
+from emberline.sources.tables import SENSOR_READINGS, Table
 from emberline.storage import scratch_folder
 from emberline.streaming.replay import Feed
 
@@ -18,9 +21,9 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_by_arrival(table: Table, spark: SparkSession, data_dir: str) -> Feed:
-    """A table in the order of its first column, which numbers its rows as they arrived."""
-    rows = table.load(spark, data_dir)
-    return Feed(rows.drop("detail") if table is DEVICE_EVENTS else rows, rows.columns[0])
+    """A table in the order of its first column, its arrival number. The bulky ``detail`` of events is left behind."""
+    rows = table.load(spark, data_dir).drop("detail")
+    return Feed(rows, rows.columns[0])
 
 
 def feed_by_clock(table: Table, spark: SparkSession, data_dir: str, clock: str = "received_at") -> Feed:
@@ -28,11 +31,15 @@ def feed_by_clock(table: Table, spark: SparkSession, data_dir: str, clock: str =
     return Feed(table.load(spark, data_dir), F.unix_micros(clock))
 
 
-def export_lines(table: Table, spark: SparkSession, data_dir: str) -> str:
-    """Write a table's lines back out as the plain text files they came from, and return their folder."""
-    folder = f"{scratch_folder(spark, 'text').path}/lines"
-    table.load(spark, data_dir).select("line").write.text(folder, lineSep=LINE_END)
-    return folder
+@contextmanager
+def as_text_files(table: Table, spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder that holds a table's lines, unchanged, as the plain text files they came from."""
+    folder = scratch_folder(spark, "text")
+    table.load(spark, data_dir).select("line").write.text(f"{folder.path}/lines", lineSep=LINE_END)
+    try:
+        yield f"{folder.path}/lines"
+    finally:
+        folder.discard()
 
 
 def parsed_sql(lines: str, trim: bool = False) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import tables as jobs
-from emberline.plans.common import LINE_END, LINE_READINGS_SQL, READINGS_SQL, export_lines, load_readings
+from emberline.plans.common import LINE_END, LINE_READINGS_SQL, READINGS_SQL, as_text_files, load_readings
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
 from emberline.streaming.replay import replay
 
@@ -14,7 +14,8 @@ CSV_ROWS_SQL = f"WITH {LINE_READINGS_SQL} SELECT sensor_id, ts, temperature FROM
 
 def csv_table_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a table declared over headerless CSV files, emitted as an insert-only stream."""
-    return replay(spark, jobs.stream_csv_table, export_lines(SENSOR_LINES, spark, data_dir), line_end=LINE_END).read("rows")
+    with as_text_files(SENSOR_LINES, spark, data_dir) as files:
+        return replay(spark, jobs.stream_csv_table, files, line_end=LINE_END).read("rows")
 
 
 ONE_SENSOR_SQL = f"WITH {LINE_READINGS_SQL} SELECT sensor_id, temperature FROM readings WHERE sensor_id = 'sensor_1'"

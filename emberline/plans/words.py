@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.jobs import words as jobs
 from emberline.jobs.ingest import collect_lines
 from emberline.operators.words import upper_case_symbols
-from emberline.plans.common import LINE_END, export_lines, feed_by_arrival
+from emberline.plans.common import LINE_END, as_text_files, feed_by_arrival
 from emberline.sources.tables import TEXT_LINES
 from emberline.storage import scratch_folder
 from emberline.streaming.replay import replay
@@ -23,7 +23,8 @@ WORD_TOTALS_SQL = f"WITH {TOKENS_SQL} SELECT word, count(*) AS total FROM tokens
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in a folder of text files."""
     output = f"{scratch_folder(spark, 'counts').path}/words"
-    return jobs.count_words_in_files(spark, export_lines(TEXT_LINES, spark, data_dir), output, line_end=LINE_END)
+    with as_text_files(TEXT_LINES, spark, data_dir) as files:
+        return jobs.count_words_in_files(spark, files, output, line_end=LINE_END)
 
 
 def deployed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,6 @@ def distinct_upper_chars(spark: SparkSession, data_dir: str, selected: str = "H"
 
 def collected_text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two jobs in a chain: plain text files are collected into a numbered feed, whose words are then counted."""
-    files = export_lines(TEXT_LINES, spark, data_dir)
-    collector = replay(spark, collect_lines, files, number="line_no", line_end=LINE_END)
+    with as_text_files(TEXT_LINES, spark, data_dir) as files:
+        collector = replay(spark, collect_lines, files, number="line_no", line_end=LINE_END)
     return replay(spark, jobs.word_totals, collector.outputs["lines"].folder.path).read("totals")

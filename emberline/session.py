@@ -12,6 +12,7 @@ FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k", "spark.sql.maxConcur
 SESSION_SETTINGS = {
     **FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch compiles more classes than the default cache holds, and builds its plans anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,8 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The size of a micro-batch, where any split of the files gives the same result.
-BYTES_PER_BATCH = 256 << 30
+BYTES_PER_BATCH_SETTING = "spark.emberline.bytesPerBatch"
+BYTES_PER_CORE = 256 << 20
+
+
+def bytes_per_batch(spark: SparkSession) -> str:
+    """The size of a micro-batch, where any split of the files gives the same result."""
+    return spark.conf.get(BYTES_PER_BATCH_SETTING, str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,7 @@ class Table:
         """
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if any_order:
-            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch(spark))
         return reader.parquet(location)
 
 

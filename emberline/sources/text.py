@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.readings import READING_FIELDS, parse_lines
-from emberline.sources.tables import BYTES_PER_BATCH
+from emberline.sources.tables import bytes_per_batch
 
 
 def read_text(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
@@ -15,7 +15,7 @@ def read_text(spark: SparkSession, location: str, line_end: str | None = None) -
 
 def stream_text(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
     """Like :func:`read_text`, and going on with files that land later."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(spark))
     return reader.text(location, lineSep=line_end, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 

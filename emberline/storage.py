@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from emberline.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -93,13 +98,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder inside the shared one, which lasts until the application ends."""
+    """A new folder inside the shared one. It lasts to the end of the :func:`scratch_scope`, or of the application."""
     folder = OwnFolder(Location(spark, shared_folder(spark)), purpose)
     folder.make_folder()
-    folder.discard_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-running job doesn't pile them up."""
+    folders: list[OwnFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a small frame in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)

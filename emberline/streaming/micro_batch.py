@@ -10,14 +10,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.sinks.tables import BEFORE_STREAM, Sink
-from emberline.storage import Location, OwnFolder
+from emberline.storage import Location, OwnFolder, scratch_scope
 from emberline.streaming.job import StreamJob
 
 CONCURRENT_WRITES = 8
@@ -100,7 +102,7 @@ class MicroBatch:
     def apply(self, step: Step) -> OwnFolder:
         """Run the step and wait for its writes. Returns the folder of carried rows, still unpublished."""
         try:
-            with self._pool:
+            with scratch_scope(), self._pool:
                 step(self)
             for task in self._checks + self._writes:
                 task.result()
@@ -124,47 +126,66 @@ class Stepper:
         self._checkpoint = checkpoint
         self._carried = checkpoint / "carried"
         self._last_id_file = checkpoint / "last-batch"
+        self._ended_file = checkpoint / "ended"
         self._step = step
         self._sinks = sinks
         self._published: list[OwnFolder] = []
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        last_id = self.last_id()
-        if last_id is not None and batch_id > last_id:
+        last_id = self._last_id()
+        if last_id is not None and (batch_id > last_id or self._ended_file.exists()):
             raise OutOfOrderInput("rows arrived after the end of input")
+        self._apply(rows, batch_id, batch_id == last_id)
+
+    def next_id(self) -> int:
+        """The number of the next batch that Spark will plan."""
+        planned = [int(name) for name in (self._checkpoint / "offsets").names() if name.isdigit()]
+        return max(planned, default=BEFORE_STREAM) + 1
+
+    def announce_end(self) -> None:
+        """Record that the next batch is the last, so that it still is if it has to be run again."""
+        if self._last_id() is None:
+            self._last_id_file.write_text(str(self.next_id()))
+
+    def complete_end(self, schema: StructType) -> None:
+        """Run the last batch on no rows, if Spark found no input for it."""
+        if not self._ended_file.exists():
+            self._ended_file.write_text("")
+        if not (self._carried / str(self._last_id())).exists():
+            self._apply(self._checkpoint.spark.createDataFrame([], schema).limit(0), self._last_id(), is_last=True)
+
+    def _last_id(self) -> int | None:
+        return int(self._last_id_file.read_text()) if self._last_id_file.exists() else None
+
+    def _apply(self, rows: DataFrame, batch_id: int, is_last: bool) -> None:
         target = self._carried / str(batch_id)
         if target.exists():
             return
-        carried = MicroBatch(rows, batch_id, batch_id == last_id, self._carried, self._sinks).apply(self._step)
+        carried = MicroBatch(rows, batch_id, is_last, self._carried, self._sinks).apply(self._step)
         carried.move_to(target)
         self._published.append(carried)
         if len(self._published) > 2:
             self._published.pop(0).discard()
 
-    def last_id(self) -> int | None:
-        return int(self._last_id_file.read_text()) if self._last_id_file.exists() else None
-
-    def announce_end(self) -> None:
-        """Record that the next batch which Spark plans is the last, so that it still is if it has to be run again."""
-        if self.last_id() is None:
-            planned = [int(name) for name in (self._checkpoint / "offsets").names() if name.isdigit()]
-            self._last_id_file.write_text(str(max(planned, default=BEFORE_STREAM) + 1))
 
+def step_job(
+    stream: DataFrame, step: Step, sinks: Mapping[str, Sink], checkpoint: str, *, holds_back: bool = True
+) -> StreamJob:
+    """A job that applies ``step`` to every micro-batch of a stream.
 
-def step_job(stream: DataFrame, step: Step, sinks: Mapping[str, Sink], checkpoint: str) -> StreamJob:
-    """A job that applies ``step`` to every micro-batch of a stream."""
+    A step that ``holds_back`` results is told which batch is the last, for which its sources must give all that they
+    have in one batch. To other steps, the end of input means nothing.
+    """
     spark = stream.sparkSession
     stepper = Stepper(Location(spark, checkpoint), step, sinks)
-
-    def run_last_batch_if_input_was_empty() -> None:
-        stepper(spark.createDataFrame([], stream.schema).limit(0), stepper.last_id())
-
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stepper)
-    return StreamJob(spark, writer, sinks, stepper.announce_end, run_last_batch_if_input_was_empty)
+    if not holds_back:
+        return StreamJob(spark, writer, sinks)
+    return StreamJob(spark, writer, sinks, stepper.announce_end, partial(stepper.complete_end, stream.schema))
 
 
 def prime(history: DataFrame, step: Step, sinks: Mapping[str, Sink], checkpoint: str) -> None:
     """Apply ``step`` to stored rows, so that a new job starts from what they carry. A started job is left alone."""
-    folder = Location(history.sparkSession, checkpoint)
-    if not (folder / "offsets").names():
-        Stepper(folder, step, sinks)(history, BEFORE_STREAM)
+    stepper = Stepper(Location(history.sparkSession, checkpoint), step, sinks)
+    if stepper.next_id() == 0:
+        stepper(history, BEFORE_STREAM)

@@ -9,7 +9,7 @@ from emberline.functions.times import MICROS_PER_SECOND
 from emberline.operators.watermarks import has_passed
 from emberline.operators.windows import top_per_group
 from emberline.patterns.definition import InvalidPattern, Pattern
-from emberline.patterns.events import EventColumns, deadline, flag_events, without_bystanders
+from emberline.patterns.events import EventColumns, deadline, flag_events, involved
 from emberline.patterns.matching import match_flagged
 from emberline.streaming.deduplication import first_event_deliveries
 from emberline.streaming.micro_batch import MicroBatch
@@ -34,7 +34,7 @@ class StreamMatcher:
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """Reduce the stream to what :meth:`decide` needs."""
-        return flag_events(events, self.pattern, self.columns)
+        return flag_events(events, self.pattern, self.columns, involved(self.pattern, self.columns).alias("_involved"))
 
     def decide(self, batch: MicroBatch) -> DataFrame:
         """The results of the attempts that this batch decides, as ``match_pattern`` gives them."""
@@ -42,7 +42,7 @@ class StreamMatcher:
         # Times in microseconds hardly repeat, so the clock has too many steps to broadcast.
         stamped = stamp(batch, arrived, self.delay, time="_time", order="_id", max_steps=0)
         in_time = stamped.rows.where(~has_passed(F.col("_time") + 1)).drop("watermark")
-        events = batch.cache(batch.with_carried("events", without_bystanders(in_time, self.pattern, self.columns)))
+        events = batch.cache(batch.with_carried("events", in_time.where("_involved").drop("_involved")))
 
         settled = events.where(F.col("_time") <= stamped.after)
         results = match_flagged(settled, self.pattern, self.columns)

@@ -25,10 +25,10 @@ EVENT_NAMES = ["start", "warn", "warn", "warn", "fault", "ack", "reset", "end",
 ODD_LINES = [
     *("", " ", ",", ",,", "sensor_id,ts,temperature", "a,{t}", "a,{t},", ",{t},1", " ,{t},1", "a,,1", "a;{t};1"),
     *("a,{t},NaN", "a,{t},Infinity", "a,{t},1e999", "a,{t},1d", "a,{t},0x1p3", "a,{t},.", "a,{t},1.2.3", "a,{t},1e"),
-    *("a,{t},.5", "a,{t},5.", "a,{t},+3.65E+01", "a,{t},\t7 ", "a,{t},7 ", "a,{t},7,extra,,", '"a,b",{t},1'),
+    *("a,{t},.5", "a,{t},5.", "a,{t},+3.65E+01", "a,{t},\t7 ", "a,{t},7\u00a0", "a,{t},7,extra,,", '"a,b",{t},1'),
     *("a,-5,1", "a,+5,1", "a,{t}000,1", "a,{t}.5,1", "a, {t},1", " a\t,{t},1", "a,0000000007,1", "a,١,1"),
 ]
-ODD_TEXTS = ["", " ", "   ", " a", "a  b ", "a\tb", "a b", "straße ﬁn", "é é \U0001f525 ～", "A a, h"]
+ODD_TEXTS = ["", " ", "   ", " a", "a  b ", "a\tb", "a\u00a0b", "straße \ufb01n", "\u00e9 e\u0301 \U0001f525 \uff5e", "A a, h"]
 
 
 def arrivals(count: int, seed: int) -> list[tuple[random.Random, int, int, int]]:
