@@ -16,7 +16,9 @@ from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import count_windows, rolling
 
 
-def route_readings(spark: SparkSession, source: str, output: str, checkpoint: str, *, limit: float = HIGH_ABOVE) -> StreamJob:
+def route_readings(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, limit: float = HIGH_ABOVE
+) -> StreamJob:
     """Deliver each reading to the ``high`` or the ``low`` folder of ``routes``, and to its ``all`` folder."""
     readings = stream_readings(spark, source, any_order=True).select("seq", *READING_FIELDS)
     routed = route(readings, F.array(band(F.col("temperature"), limit)), HIGH_LOW_OUTPUTS)
@@ -34,7 +36,7 @@ def route_rolling_extremes(
 ) -> StreamJob:
     """Track each sensor's latest time and lowest temperature, and route every update by that lowest temperature.
 
-    ``rolling`` gets the updates, ``routes`` the high, the low and all of them by label, ``union`` high and low joined up
+    ``rolling`` gets the updates, ``routes`` the high, the low and all of them by label, ``union`` high and low merged
     again, and ``notices`` a warning or a normal notice for each.
     """
 
@@ -47,7 +49,9 @@ def route_rolling_extremes(
         high, low = (tagged.where(F.col("route") == tag) for tag in ("high", "low"))
         batch.emit("union", high.unionByName(low))
         warnings = high.withColumns({"message": F.lit(warning), "warning_temperature": F.col("min_temperature")})
-        batch.emit("notices", warnings.unionByName(low.withColumn("message", F.lit("normal")), allowMissingColumns=True))
+        batch.emit(
+            "notices", warnings.unionByName(low.withColumn("message", F.lit("normal")), allowMissingColumns=True)
+        )
 
     sinks = folders(spark, output, "rolling", "union", "notices")
     sinks["routes"] = AppendTable(spark, f"{output}/routes", label="output_name")
@@ -59,7 +63,9 @@ def rolling_sums(spark: SparkSession, source: str, output: str, checkpoint: str)
     measures = {"first_ts": first("ts"), "running_sum": total("temperature")}
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit("sums", rolling(batch, "sums", readings, SENSOR, ["seq"], measures).select("seq", "sensor_id", *measures))
+        batch.emit(
+            "sums", rolling(batch, "sums", readings, SENSOR, ["seq"], measures).select("seq", "sensor_id", *measures)
+        )
 
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "sums"))
 
@@ -82,7 +88,12 @@ def sensor_profiles(
 ) -> StreamJob:
     """Keep ``profiles`` current: each sensor's most recent temperatures, its counts by band and its mean."""
     is_high = F.col("temperature") > limit
-    measures = {"n_high": count_if(is_high), "n_low": count_if(~is_high), "_sum": total("temperature"), "_changed": highest("true")}
+    measures = {
+        "n_high": count_if(is_high),
+        "n_low": count_if(~is_high),
+        "_sum": total("temperature"),
+        "_changed": highest("true"),
+    }
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         seeded = seed(readings, measures).select("sensor_id", *measures)
@@ -93,7 +104,8 @@ def sensor_profiles(
         batch.carry("recent", recent)
 
         in_order = F.sort_array(F.collect_list(F.struct("seq", "temperature")))["temperature"]
-        profiles = recent.groupBy("sensor_id").agg(in_order.alias("last_temperatures")).join(totals.where("_changed"), "sensor_id")
+        listed = recent.groupBy("sensor_id").agg(in_order.alias("last_temperatures"))
+        profiles = listed.join(totals.where("_changed"), "sensor_id")
         mean = F.col("_sum") / (F.col("n_high") + F.col("n_low"))
         batch.emit("profiles", profiles.withColumn("mean_temperature", mean).drop("_sum", "_changed"))
 

@@ -25,9 +25,15 @@ from emberline.streaming.windows import too_late
 
 
 def jump_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, threshold: float = JUMP_ABOVE, initial: float | None = 0.0
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    threshold: float = JUMP_ABOVE,
+    initial: float | None = 0.0,
 ) -> StreamJob:
-    """Append ``alerts`` for readings that differ from their sensor's previous one, or its first from ``initial``, by too much."""
+    """Append ``alerts`` for readings too far from their sensor's previous one, which at first is ``initial``."""
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("alerts", with_previous(batch, readings, initial).where(is_jump(threshold)).select(*JUMP_COLUMNS))
@@ -41,15 +47,23 @@ def expiring_jump_alerts(
     """Append jump ``alerts`` for typed readings, forgetting sensors that have been idle for ``expiry``."""
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit("alerts", with_recent_previous(batch, readings, expiry).where(is_jump(threshold)).select(*JUMP_COLUMNS))
+        batch.emit(
+            "alerts", with_recent_previous(batch, readings, expiry).where(is_jump(threshold)).select(*JUMP_COLUMNS)
+        )
 
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), in_seq_order=False)
 
 
 def backfilled_jump_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, history: str | DataFrame, threshold: float = JUMP_ABOVE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    history: str | DataFrame,
+    threshold: float = JUMP_ABOVE,
 ) -> StreamJob:
-    """Write the jump ``alerts`` of stored ``history`` at once, and continue on the stream from the state that it leaves.
+    """Write the jump ``alerts`` of stored ``history`` at once, and continue on the stream from the state it leaves.
 
     The history is read only when the job is first defined.
     """
@@ -63,7 +77,12 @@ def backfilled_jump_alerts(
         return step
 
     stored = SENSOR_READINGS.read(spark, history) if isinstance(history, str) else history
-    prime(valid_readings(stored).select("seq", "sensor_id", "temperature"), on_readings(step_in("history")), sinks, checkpoint)
+    prime(
+        valid_readings(stored).select("seq", "sensor_id", "temperature"),
+        on_readings(step_in("history")),
+        sinks,
+        checkpoint,
+    )
     return reading_job(spark, source, checkpoint, step_in("live"), sinks)
 
 
@@ -76,7 +95,9 @@ def rise_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
     return line_job(spark, source, output, checkpoint, step, folders(spark, output, "alerts"), in_seq_order=False)
 
 
-def throttled_rise_alerts(spark: SparkSession, source: str, output: str, checkpoint: str, *, hold: int = 10) -> StreamJob:
+def throttled_rise_alerts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, hold: int = 10
+) -> StreamJob:
     """Append ``alerts`` for any rise in typed readings, at most one per sensor in ``hold`` of receipt time."""
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
@@ -97,7 +118,7 @@ def combined_alerts(
     delay: int = 20,
     grace: int = 1,
 ) -> StreamJob:
-    """Append ``alerts`` by kind: ``high`` on crossing the limit, ``change`` on a jump, and ``late`` on missing a window."""
+    """Append ``alerts`` by kind: ``high`` on crossing the limit, ``change`` on a jump, ``late`` on a missed window."""
     conditions = {
         "high": (F.col("temperature") > limit) & (F.col("previous_temperature") <= limit),
         "change": is_jump(threshold),
@@ -106,14 +127,17 @@ def combined_alerts(
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         by_value = label_where(with_previous(batch, readings), conditions, "alert")
-        late = too_late(stamp(batch, readings, delay).rows, Windows.tumbling(size), grace).withColumn("alert", F.lit("late"))
+        late = too_late(stamp(batch, readings, delay).rows, Windows.tumbling(size), grace)
+        late = late.withColumn("alert", F.lit("late"))
         batch.emit("alerts", by_value.select(*columns).unionByName(late.select(*columns)))
 
-    return line_job(spark, source, output, checkpoint, step, {"alerts": AppendTable(spark, f"{output}/alerts", label="alert")})
+    return line_job(
+        spark, source, output, checkpoint, step, {"alerts": AppendTable(spark, f"{output}/alerts", label="alert")}
+    )
 
 
 class SilenceWatch(KeyedLogic):
-    """Reports a sensor ``offline`` when it has been silent for ``silence`` microseconds, and ``online`` when it is heard."""
+    """Reports a sensor ``offline`` after ``silence`` microseconds without a reading, and ``online`` when it's heard."""
 
     schema = "seq bigint, notice string, sensor_id string, clock bigint"
 

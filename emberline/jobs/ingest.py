@@ -30,7 +30,7 @@ def collect_lines(
 ) -> StreamJob:
     """Number and time-stamp the lines of plain text files, making ``lines`` a source for the other jobs.
 
-    Lines are numbered from 1 in the column ``number``: by file, oldest first and then by name, and by their place in it.
+    The column ``number`` counts lines from 1: by file, oldest first and then by name, and by their place in it.
     """
     place = ["_written_at", "_file", "_split", "_row"]
 
@@ -61,10 +61,11 @@ def generate_readings(
     ticks_per_batch: int = 1,
     seed: int = 0,
 ) -> StreamJob:
-    """Append generated ``readings`` without end, one per sensor and second from ``start_ts``, as a source for load tests."""
+    """Append generated ``readings`` for load tests without end, one per sensor and second from ``start_ts``."""
 
     def step(batch: MicroBatch) -> None:
-        walks = rolling(batch, "temperatures", batch.rows, SENSOR, ["tick"], WALK).withColumn("ts", F.col("tick") + start_ts)
+        walks = rolling(batch, "temperatures", batch.rows, SENSOR, ["tick"], WALK)
+        walks = walks.withColumn("ts", F.col("tick") + start_ts)
         batch.emit("readings", walks.select("seq", *READING_FIELDS, F.timestamp_seconds("ts").alias("received_at")))
 
     steps = with_random_steps(stream_ticks(spark, n_sensors, ticks_per_batch), seed)
@@ -145,11 +146,24 @@ def archive_sources(
         batch.emit("records", records)
 
     sinks = {"records": AppendTable(spark, f"{output}/records", label="label")}
-    return step_job(merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"), step, sinks, checkpoint, holds_back=False)
+    return step_job(
+        merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"),
+        step,
+        sinks,
+        checkpoint,
+        holds_back=False,
+    )
 
 
 def merge_reading_feeds(
-    spark: SparkSession, lines: str, messages: str, readings: str, output: str, checkpoint: str, *, topic: str = "sensor"
+    spark: SparkSession,
+    lines: str,
+    messages: str,
+    readings: str,
+    output: str,
+    checkpoint: str,
+    *,
+    topic: str = "sensor",
 ) -> StreamJob:
     """Append the readings of a line feed, a topic and a typed source to ``readings``, equal ones included."""
 
@@ -174,11 +188,13 @@ def drop_resends(spark: SparkSession, source: str, output: str, checkpoint: str)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         readings = readings.withColumn("day", floor_to(F.col("ts"), SECONDS_PER_DAY))
-        firsts = readings.groupBy(*READING_FIELDS, "day").agg(F.min("seq").alias("seq"))
+        as_sent = F.min_by("temperature", "seq").alias("_as_sent")
+        firsts = readings.groupBy(*READING_FIELDS, "day").agg(F.min("seq").alias("seq"), as_sent)
         if table.batch_ids():
             days = readings.agg(F.collect_set("day")).first()[0]
             firsts = firsts.join(table.read().where(F.col("day").isin(days)), list(READING_FIELDS), "left_anti")
-        batch.emit("readings", firsts.select("seq", *READING_FIELDS, "day").sortWithinPartitions("day"))
+        unseen = firsts.select("seq", "sensor_id", "ts", F.col("_as_sent").alias("temperature"), "day")
+        batch.emit("readings", unseen.sortWithinPartitions("day"))
 
     return reading_job(spark, source, checkpoint, step, {"readings": table})
 

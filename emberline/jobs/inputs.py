@@ -66,7 +66,13 @@ def stream_readings(spark: SparkSession, source: str, *, any_order: bool = False
 
 
 def reading_job(
-    spark: SparkSession, source: str, checkpoint: str, step: ReadingStep, sinks: Mapping[str, Sink], *, in_seq_order: bool = True
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    step: ReadingStep,
+    sinks: Mapping[str, Sink],
+    *,
+    in_seq_order: bool = True,
 ) -> StreamJob:
     """A job over a stream of typed rows. ``step`` gets each batch's valid readings."""
     readings = stream_readings(spark, source)

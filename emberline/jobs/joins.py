@@ -25,7 +25,9 @@ def check_rules(spark: SparkSession, source: str, output: str, checkpoint: str,
 
     def step(batch: MicroBatch) -> None:
         violations = rule_violations(batch.rows, ALERT_RULES.read(batch.spark, rules))
-        batch.emit("violations", violations.select("seq", "rule_name", "version_id", "sensor_id", "temperature", "side"))
+        batch.emit(
+            "violations", violations.select("seq", "rule_name", "version_id", "sensor_id", "temperature", "side")
+        )
 
     readings = stream_readings(spark, source, any_order=True).select("seq", *READING_FIELDS)
     return step_job(readings, step, folders(spark, output, "violations"), checkpoint, holds_back=False)
@@ -60,15 +62,23 @@ def setpoint_alerts(
         batch.emit("alerts", alerts.select("seq", "sensor_id", "temperature", "change_id", "setpoint"))
 
     clock = F.unix_micros("received_at")
+    changes = valid_setpoints(SETPOINT_CHANGES.stream(spark, setpoints))
     feeds = {
         "readings": stream_readings(spark, readings).withColumn("clock", clock).select(*reading_columns),
-        "setpoints": valid_setpoints(SETPOINT_CHANGES.stream(spark, setpoints)).withColumn("clock", clock).select(*target_columns),
+        "setpoints": changes.withColumn("clock", clock).select(*target_columns),
     }
     return step_job(merge_feeds(feeds, "feed"), step, folders(spark, output, "alerts"), checkpoint)
 
 
 def readings_before_faults(
-    spark: SparkSession, events: str, readings: str, output: str, checkpoint: str, *, look_back: int = 10, delay: int = 20
+    spark: SparkSession,
+    events: str,
+    readings: str,
+    output: str,
+    checkpoint: str,
+    *,
+    look_back: int = 10,
+    delay: int = 20,
 ) -> StreamJob:
     """Append ``pairs`` of a fault and a reading of its sensor from at most ``look_back`` before it.
 
@@ -82,12 +92,17 @@ def readings_before_faults(
         logged = first_event_deliveries(batch, rows.where(F.col("feed") == "events").select(*event_log.columns))
         logged = stamp(batch, logged, delay, time="event_ts", order="event_id", name="event_clock")
         faults = replace(logged, rows=logged.rows.where("is_fault").drop("is_fault"))
-        pairs = new_interval_pairs(batch, faults, stamp(batch, measured, delay), SENSOR, "event_ts", "ts", -look_back, 0)
+        pairs = new_interval_pairs(
+            batch, faults, stamp(batch, measured, delay), SENSOR, "event_ts", "ts", -look_back, 0
+        )
         seconds_before = (F.col("event_ts") - F.col("ts")).alias("seconds_before")
         batch.emit("pairs", pairs.select("event_id", "seq", "sensor_id", seconds_before, "temperature"))
 
     event_log = valid_events(DEVICE_EVENTS.stream(spark, events)).select(
-        "event_id", "sensor_id", F.unix_seconds("event_time").alias("event_ts"), (F.col("event_name") == "fault").alias("is_fault")
+        "event_id",
+        "sensor_id",
+        F.unix_seconds("event_time").alias("event_ts"),
+        (F.col("event_name") == "fault").alias("is_fault"),
     )
     feeds = {"events": event_log, "readings": stream_readings(spark, readings).select("seq", *READING_FIELDS)}
     return step_job(merge_feeds(feeds, "feed"), step, folders(spark, output, "pairs"), checkpoint)

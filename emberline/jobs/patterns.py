@@ -61,13 +61,13 @@ def warm_run_alerts(
     limit: int = 10,
     delay: int = 20,
 ) -> StreamJob:
-    """Append ``results`` that tell of each warm start whether an end event followed within ``limit`` or it timed out."""
+    """Append to ``results`` whether an end event followed each warm start within ``limit``, or it timed out."""
     pattern = warm_start(code, warm_from).begins_attempt().followed_by("end", named("end")).within(limit)
     return match_stream(spark, source, output, checkpoint, pattern=pattern, delay=delay)
 
 
 def audit_acknowledgements(spark: SparkSession, source: str, output: str, *, limit: int = 10) -> DataFrame:
-    """Write each stored fault to ``status=matched`` if it was acknowledged within ``limit``, else to ``status=timed_out``."""
+    """Write stored faults to ``status=matched`` if acknowledged within ``limit``, and else to ``status=timed_out``."""
     pattern = Pattern.begin("fault", named("fault")).begins_attempt().followed_by("ack", named("ack")).within(limit)
     expires_at = F.col("fault.event_time") + F.make_dt_interval(secs=F.lit(limit))
     verdicts = match_pattern(DEVICE_EVENTS.read(spark, source), pattern).select(

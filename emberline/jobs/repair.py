@@ -16,8 +16,10 @@ from emberline.sources.tables import SENSOR_READINGS
 from emberline.streaming.windows import accepted, too_late
 
 
-def publish_windows(spark: SparkSession, source: str, output: str, *, size: int = 5, delay: int = 20, grace: int = 1) -> None:
-    """Write stored readings' ``windows`` as a stream would have published them, and its ``late`` readings beside them."""
+def publish_windows(
+    spark: SparkSession, source: str, output: str, *, size: int = 5, delay: int = 20, grace: int = 1
+) -> None:
+    """Write stored readings' ``windows`` as a stream would have published them, and beside them the ``late`` ones."""
     windows = Windows.tumbling(size)
     stamped = with_watermark(valid_readings(SENSOR_READINGS.read(spark, source)).select("seq", *READING_FIELDS), delay)
     published = reduce_windows(accepted(stamped, windows, grace), SENSOR, windows, COUNTED_EXTREMES)
@@ -27,7 +29,7 @@ def publish_windows(spark: SparkSession, source: str, output: str, *, size: int
 
 
 def merge_late_readings(spark: SparkSession, output: str, *, size: int = 5) -> DataFrame:
-    """Merge the stored ``late`` readings into the stored ``windows``, and return the table with each window's ``outcome``.
+    """Merge the stored ``late`` readings into the stored ``windows``, and return those with their ``outcome``.
 
     The table records the last late reading that it holds, and a merge is stored whole or not at all. Late readings come
     in arrival order, so a merge can be repeated, or run again after more have come, without counting any twice.
@@ -42,7 +44,7 @@ def merge_late_readings(spark: SparkSession, output: str, *, size: int = 5) -> D
     measures = {**COUNTED_EXTREMES, "n_late": count(), "last_late_seq": highest("seq"), "_changed": highest("true")}
     additions = seed(missing, measures).select(*SENSOR_WINDOW, *measures)
     merged = merge(additions.unionByName(current, allowMissingColumns=True), SENSOR_WINDOW, measures)
-    table.write(merged.where("_changed").drop("_changed"), table.last_batch_id() + 1)
+    table.write(merged.where("_changed").drop("_changed"), table.next_batch_id())
 
     n_late = F.col("n_late")
     outcome = F.when(n_late == 0, "unchanged").when(n_late == F.col("n_readings"), "inserted").otherwise("updated")

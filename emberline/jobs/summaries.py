@@ -28,11 +28,15 @@ def window_means(spark: SparkSession, source: str, output: str, checkpoint: str,
     """Keep ``summaries`` of each sensor's count and mean temperature per window current."""
     keys = ["sensor_id", "window_start"]
     assigned = Windows.tumbling(size).assign(stream_readings(spark, source, any_order=True))
-    means = assigned.groupBy(*keys).agg(F.count("*").alias("n_readings"), F.avg("temperature").alias("mean_temperature"))
+    means = assigned.groupBy(*keys).agg(
+        F.count("*").alias("n_readings"), F.avg("temperature").alias("mean_temperature")
+    )
     return _upserting(means, keys, output, checkpoint)
 
 
-def rollups(spark: SparkSession, source: str, output: str, checkpoint: str, *, sizes: Sequence[int] = MINUTE_HOUR_DAY) -> StreamJob:
+def rollups(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, sizes: Sequence[int] = MINUTE_HOUR_DAY
+) -> StreamJob:
     """Keep each sensor's ``summaries`` current at several window sizes, from one pass over the stream."""
     keys = ["size_seconds", "sensor_id", "window_start"]
     levels = assign_levels(stream_readings(spark, source, any_order=True), sizes, F.col("ts"))
@@ -48,7 +52,7 @@ def rollups(spark: SparkSession, source: str, output: str, checkpoint: str, *, s
 def ingestion_lag(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, clock_column: str | None = None, size: int = 5
 ) -> StreamJob:
-    """Keep per-minute ``summaries`` of how far event time lags behind ingestion time, from ``clock_column`` or the wall clock.
+    """Keep per-minute ``summaries`` of how far event time lags behind ``clock_column``, or else the wall clock.
 
     ``n_shifted`` counts the readings that windows of ``size`` would place differently by the two clocks.
     """
@@ -69,10 +73,12 @@ def ingestion_lag(
 def active_sensors(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, sizes: Sequence[int] = MINUTE_HOUR_DAY
 ) -> StreamJob:
-    """Keep ``summaries`` of about how many sensors were heard in each window of receipt time, in state of fixed size."""
+    """Keep ``summaries`` of about how many sensors were heard per window of receipt time, from fixed-size sketches."""
     keys = ["size_seconds", "window_start"]
     # Ids are hashed first because the sketch would ignore an empty one.
-    hashed = stream_readings(spark, source, any_order=True).select(F.xxhash64("sensor_id").alias("sensor"), "received_at")
+    hashed = stream_readings(spark, source, any_order=True).select(
+        F.xxhash64("sensor_id").alias("sensor"), "received_at"
+    )
     summaries = (
         assign_levels(hashed, sizes, F.unix_seconds("received_at"))
         .groupBy(*keys)

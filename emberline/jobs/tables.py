@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.inputs import REJECTED, folders, keeping_only_bad_lines, line_job, set_malformed_aside, stream_readings
+from emberline.jobs.inputs import (
+    REJECTED,
+    folders,
+    keeping_only_bad_lines,
+    line_job,
+    set_malformed_aside,
+    stream_readings,
+)
 from emberline.operators.readings import valid_readings
 from emberline.operators.routing import band
 from emberline.sinks.tables import AppendTable, KeyedTable
@@ -18,7 +25,13 @@ from emberline.streaming.micro_batch import MicroBatch, step_job
 
 
 def stream_csv_table(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, table: str = "csv_readings", line_end: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    table: str = "csv_readings",
+    line_end: str | None = None,
 ) -> StreamJob:
     """Register headerless CSV files as a table, and append its rows to ``rows`` as the files land."""
 
@@ -26,13 +39,19 @@ def stream_csv_table(
         batch.emit("rows", set_malformed_aside(batch, batch.rows))
 
     register_csv_table(spark, table, source, line_end)
-    return step_job(keeping_only_bad_lines(spark.table(table)), step, folders(spark, output, "rows", REJECTED), checkpoint, holds_back=False)
+    return step_job(
+        keeping_only_bad_lines(spark.table(table)),
+        step,
+        folders(spark, output, "rows", REJECTED),
+        checkpoint,
+        holds_back=False,
+    )
 
 
 def select_and_filter(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, select: str, where: str = "true"
 ) -> StreamJob:
-    """Append to ``rows`` the comma-separated expressions ``select`` of the parsed readings for which ``where`` holds."""
+    """Append to ``rows`` the comma-separated expressions ``select`` of the readings for which ``where`` holds."""
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("rows", readings.where(where).selectExpr(f"struct({select}) AS selected").select("selected.*"))
@@ -41,7 +60,7 @@ def select_and_filter(
 
 
 def query_readings(readings: DataFrame, sql: str) -> DataFrame:
-    """Run SQL over the table ``readings`` and the view ``banded_readings``, which adds ``band``. They may be streams."""
+    """Run SQL over the table or stream ``readings``, and over the view ``banded_readings``, which adds ``band``."""
     spark = readings.sparkSession
     readings.createOrReplaceTempView("readings")
     spark.table("readings").withColumn("band", band(F.col("temperature"))).createOrReplaceTempView("banded_readings")

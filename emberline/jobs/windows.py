@@ -40,11 +40,13 @@ def _table_and_late_output(spark: SparkSession, output: str) -> dict[str, Sink]:
 def event_time_windows(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 5, delay: int = 20, grace: int = 1
 ) -> StreamJob:
-    """Upsert each sensor's event-time ``windows`` as they close or change within the grace; later readings go to ``late``."""
+    """Upsert event-time ``windows`` as they close or change within the grace; later readings go to ``late``."""
     windows = Windows.tumbling(size)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit("windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace))
+        batch.emit(
+            "windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace)
+        )
 
     return line_job(spark, source, output, checkpoint, step, _table_and_late_output(spark, output))
 
@@ -64,7 +66,9 @@ def sliding_windows_with_grace(
     windows = Windows(size, slide)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit("windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace))
+        batch.emit(
+            "windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace)
+        )
 
     return reading_job(spark, source, checkpoint, step, _table_and_late_output(spark, output))
 
@@ -86,7 +90,14 @@ def processing_time_windows(
 
 
 def punctuated_windows(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, marker: str = "sensor1", size: int = 5, delay: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    marker: str = "sensor1",
+    size: int = 5,
+    delay: int = 1,
 ) -> StreamJob:
     """Append event-time ``windows`` under a watermark that only the ``marker`` sensor, in any ASCII case, advances."""
     windows = Windows.tumbling(size)
@@ -134,7 +145,9 @@ def chained_windows(
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         stamped = _stamp_and_divert_late(batch, readings, short, delay, grace)
         final_until = stamped.after - grace
-        results = closing_windows(batch, accepted(stamped.rows, short, grace), SENSOR, short, EXTREMES, final_until, name="short")
+        results = closing_windows(
+            batch, accepted(stamped.rows, short, grace), SENSOR, short, EXTREMES, final_until, name="short"
+        )
         assigned = long.assign(results.withColumnRenamed("window_start", "ts"))
         batch.emit("windows", closing_windows(batch, assigned, SENSOR, long, measures, final_until, name="long"))
 
@@ -154,15 +167,21 @@ def window_update_log(
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "emissions"))
 
 
-def periodic_windows(spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 5, delay: int = 3) -> StreamJob:
+def periodic_windows(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 5, delay: int = 3
+) -> StreamJob:
     """Append event-time ``windows`` under Spark's own watermark.
 
     That moves only between micro-batches, so some readings behind the exact watermark still count. In return the job
     needs no arrival order and shuffles only partial aggregates, which makes it the cheapest of the window jobs.
     """
     end = EndSignal(spark, checkpoint)
-    readings = end.with_watermark(stream_readings(spark, source), "event_time", F.timestamp_seconds("ts"), f"{delay} seconds")
-    closed = summarize(readings.withColumn("window", F.window("event_time", f"{size} seconds")), [*SENSOR, "window"], COUNTED_EXTREMES)
+    readings = end.with_watermark(
+        stream_readings(spark, source), "event_time", F.timestamp_seconds("ts"), f"{delay} seconds"
+    )
+    closed = summarize(
+        readings.withColumn("window", F.window("event_time", f"{size} seconds")), [*SENSOR, "window"], COUNTED_EXTREMES
+    )
     results = closed.select("sensor_id", F.unix_seconds("window.start").alias("window_start"), *COUNTED_EXTREMES)
     return sink_job(results, "windows", AppendTable(spark, f"{output}/windows"), checkpoint, end=end)
 
@@ -191,8 +210,10 @@ def topic_windows(
     return step_job(stream_topic(spark, source, topic), step, folders(spark, output, "windows", REJECTED), checkpoint)
 
 
-def stream_sessions(spark: SparkSession, source: str, output: str, checkpoint: str, *, gap: int = 10, delay: int = 20) -> StreamJob:
-    """Append each sensor's ``sessions`` as the watermark closes them. Delayed readings may extend or merge open ones."""
+def stream_sessions(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, gap: int = 10, delay: int = 20
+) -> StreamJob:
+    """Append each sensor's ``sessions`` as the watermark closes them. Late readings may extend or merge open ones."""
     measures = {"n_readings": count(), "min_temperature": lowest("temperature")}
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:

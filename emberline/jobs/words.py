@@ -31,7 +31,9 @@ def running_word_counts(spark: SparkSession, source: str, output: str, checkpoin
     def step(batch: MicroBatch) -> None:
         lines = batch.cache(batch.rows)
         batch.require_order("line_no", lines, "line_no")
-        counted = rolling(batch, "totals", tokenize(lines), ["word"], ["line_no", "token_no"], {"running_count": count()})
+        counted = rolling(
+            batch, "totals", tokenize(lines), ["word"], ["line_no", "token_no"], {"running_count": count()}
+        )
         batch.emit("updates", counted)
 
     lines = TEXT_LINES.stream(spark, source).select("line_no", "line")
@@ -77,14 +79,22 @@ def top_words(
 ) -> StreamJob:
     """Keep ``ranking``, the most frequent words of every window of receipt time, up to date."""
     received = words(TEXT_LINES.stream(spark, source, any_order=True))
-    counts = reduce_windows(received, ["word"], Windows.tumbling(size), {"total": count()}, F.unix_seconds("received_at"))
+    counts = reduce_windows(
+        received, ["word"], Windows.tumbling(size), {"total": count()}, F.unix_seconds("received_at")
+    )
     return sink_job(counts, "ranking", WordRanking(spark, f"{output}/ranking", n_places), checkpoint, mode="update")
 
 
 def frequent_words(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, support: float = 1 / 1000, error: float = 1 / 4000
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    support: float = 1 / 1000,
+    error: float = 1 / 4000,
 ) -> StreamJob:
-    """Keep ``frequent``, the words with at least the share ``support`` of all, without counting the whole vocabulary."""
+    """Keep ``frequent``, the words with at least the share ``support``, without counting the whole vocabulary."""
 
     def step(batch: MicroBatch) -> None:
         batch.emit("frequent", frequent_items(batch, words(batch.rows), "word", support, error))

@@ -55,9 +55,13 @@ def _clip_in_tasks(counts: DataFrame, n_deviations: float, slack: float) -> Data
                 weights = np.where(outlying, 0, weights)
             low = np.minimum.reduceat(np.where(weights > 0, values, np.inf), starts)
             high = np.maximum.reduceat(np.where(weights > 0, values, -np.inf), starts)
-            yield pa.record_batch([batch.column("sensor_id"), n_readings, n_kept, n_passes, mean, low, high], BASELINE_COLUMNS)
+            yield pa.record_batch(
+                [batch.column("sensor_id"), n_readings, n_kept, n_passes, mean, low, high], BASELINE_COLUMNS
+            )
 
-    gathered = counts.groupBy("sensor_id").agg(F.sort_array(F.collect_list(F.struct("temperature", "weight"))).alias("counts"))
+    gathered = counts.groupBy("sensor_id").agg(
+        F.sort_array(F.collect_list(F.struct("temperature", "weight"))).alias("counts")
+    )
     return gathered.mapInArrow(clip, BASELINE_SCHEMA)
 
 
@@ -75,7 +79,9 @@ def _clip_across_tasks(counts: DataFrame, n_deviations: float, slack: float) ->
     start = {"n_readings": F.col("n_kept"), "n_rounds": F.lit(0), "_clipping": F.lit(True)}
     state = checkpoint(counts.groupBy(*sensor).agg(*of_kept).withColumns(start))
     while not (clipping := state.where("_clipping")).isEmpty():
-        kept = attach(counts, clipping, sensor, "inner").where(temperature.between(F.col("min_temperature"), F.col("max_temperature")))
+        kept = attach(counts, clipping, sensor, "inner").where(
+            temperature.between(F.col("min_temperature"), F.col("max_temperature"))
+        )
         deviation = F.sqrt(F.sum(weight * distance * distance) / F.sum(weight))
         reach = kept.groupBy(*sensor).agg((n_deviations * deviation + slack).alias("_reach"))
         removed_some = F.col("n_kept") < F.col("_n_before")

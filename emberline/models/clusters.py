@@ -30,10 +30,13 @@ def sensor_traits(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 
 
 def with_clusters(rows: DataFrame, features: Sequence[str], n_clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no``, from k-means on the standardised features. Clusters are numbered in the order of their centres."""
+    """Add ``cluster_no``, from k-means on the standardised features, numbered in the order of the centres."""
     rows = materialize(rows)
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    point = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(features, moments)]
+    point = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(features, moments)
+    ]
     points = rows.select(F.array(*point).alias("point"))
     centres = [row.point for row in points.distinct().limit(n_clusters + 1).collect()]
     if len(centres) > n_clusters:

@@ -51,12 +51,15 @@ def _with_levels(rows: DataFrame, recent: Sequence[str]) -> DataFrame:
     a, b, c, d, e = map(F.col, recent)
     filled = rows.withColumns({name: F.coalesce(*reversed(recent[: index + 1])) for index, name in enumerate(recent)})
     middle_low, middle_high = F.greatest(F.least(a, b), F.least(c, d)), F.least(F.greatest(a, b), F.greatest(c, d))
-    return filled.withColumns({"level_3": _median_of_three(a, b, c), "level_5": _median_of_three(middle_low, middle_high, e)})
+    return filled.withColumns(
+        {"level_3": _median_of_three(a, b, c), "level_5": _median_of_three(middle_low, middle_high, e)}
+    )
 
 
 def _fit_score(training: DataFrame, label: Column, features: Sequence[Column], family: str) -> Column:
     """Fit a generalised linear model, and return its linear score. Labels that never vary give a constant."""
-    examples = training.select(label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")).persist()
+    vector = array_to_vector(F.array(*features))
+    examples = training.select(label.cast("double").alias("label"), vector.alias("features")).persist()
     try:
         n_examples, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if not n_examples:
@@ -66,7 +69,10 @@ def _fit_score(training: DataFrame, label: Column, features: Sequence[Column], f
         model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-2).fit(examples)
     finally:
         examples.unpersist()
-    return sum((weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)), F.lit(model.intercept))
+    return sum(
+        (weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)),
+        F.lit(model.intercept),
+    )
 
 
 def forecast_next_temperature(readings: DataFrame) -> DataFrame:
@@ -75,17 +81,21 @@ def forecast_next_temperature(readings: DataFrame) -> DataFrame:
     The model corrects the median of the last five temperatures, so a single spike doesn't carry into the forecast.
     """
     rows = _numbered(readings).rows.where(F.col("number") > 1)
-    rows = materialize(rows.select("seq", "sensor_id", "temperature", *LAGS, (F.col("number") > _n_trained()).alias("held_out")))
+    rows = materialize(
+        rows.select("seq", "sensor_id", "temperature", *LAGS, (F.col("number") > _n_trained()).alias("held_out"))
+    )
     rows = _with_levels(rows, LAGS)
     level = F.col("level_5")
     features = [_cut_off(F.col(name) - level, scale) for name in (*LAGS[:3], "level_3") for scale in DIFFERENCE_SCALES]
     change = _cut_off(F.col("temperature") - level, LARGEST_TRAINED_CHANGE)
     predicted = level + _fit_score(rows.where(~F.col("held_out")), change, features, "gaussian")
-    return rows.where("held_out").select("seq", "sensor_id", "temperature", "previous_temperature", predicted.alias("predicted"))
+    return rows.where("held_out").select(
+        "seq", "sensor_id", "temperature", "previous_temperature", predicted.alias("predicted")
+    )
 
 
 def score_high_risk(readings: DataFrame, limit: float = HIGH_ABOVE, horizon: int = 5) -> DataFrame:
-    """For held-out readings at or below the limit: the ``risk`` that one of the next few exceeds it, and whether it did.
+    """For held-out readings up to the limit: the ``risk`` that one of the next few exceeds it, and whether it did.
 
     Training uses only examples whose whole horizon lies before the held-out readings.
     """

@@ -22,7 +22,7 @@ def learn_jump_thresholds(
 ) -> DataFrame:
     """Learn a ``threshold`` from the first half of each sensor's steps, and count the alerts it raises on the rest.
 
-    It is ``factor`` times an exact percentile of the early steps, or ``fallback`` with fewer than ``min_steps`` of them.
+    It is ``factor`` times an exact percentile of the early steps, or ``fallback`` with fewer than ``min_steps``.
     """
     step = F.col("step")
     is_early = 2 * F.col("step_no") <= F.col("n_steps")
@@ -34,7 +34,8 @@ def learn_jump_thresholds(
         .select("early", "later")
     )
     ranked = with_ranks(steps, "early").overall(usual=highest(ranked_percentile("early", percent)))
-    threshold = F.when(F.col("n_ranked") >= min_steps, F.greatest(F.lit(at_least), factor * F.col("usual"))).otherwise(fallback)
+    learned = F.greatest(F.lit(at_least), factor * F.col("usual"))
+    threshold = F.when(F.col("n_ranked") >= min_steps, learned).otherwise(fallback)
     return ranked.rows.groupBy("sensor_id").agg(
         F.count("early").alias("n_train"),
         F.count("later").alias("n_test"),

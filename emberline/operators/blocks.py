@@ -22,6 +22,7 @@ MIN_BLOCK_ROWS = 1 << 16
 MAX_BLOCK_ROWS = 1 << 21
 # Blocks grow beyond MAX_BLOCK_ROWS rather than outnumber this. It bounds every frame with one row per block.
 MAX_BLOCKS = 1 << 18
+BLOCKS_PER_CORE = 4
 SAMPLES_PER_BLOCK = 64
 # A key is cut once it fills this many blocks, so that sampling noise doesn't cut keys that fit in one.
 CUT_ABOVE_BLOCKS = 1.5
@@ -53,7 +54,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     n_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
     if not n_rows:
         return None
-    fair_share = n_rows // (2 * spark.sparkContext.defaultParallelism)
+    fair_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     block_rows = max(min_rows, min(fair_share, MAX_BLOCK_ROWS), math.ceil(n_rows / MAX_BLOCKS))
     if largest <= CUT_ABOVE_BLOCKS * block_rows:
         return None
@@ -72,7 +73,9 @@ def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int, most_cuts: i
     return chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
 
-def count_cuts_passed(rows: DataFrame, position: Column, most_cuts: int, name: str, at_least: Column | int = 0) -> DataFrame:
+def count_cuts_passed(
+    rows: DataFrame, position: Column, most_cuts: int, name: str, at_least: Column | int = 0
+) -> DataFrame:
     """Replace the sorted array ``_cuts`` by the number of its elements at or below ``position``; null gives null.
 
     The number is known to be from ``at_least`` to ``most_cuts`` more than that. It is found by a binary search with one

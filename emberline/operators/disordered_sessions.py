@@ -79,5 +79,8 @@ def _as_points(sessions: DataFrame, keys: Sequence[str], gap: int, measures: Mea
     times = F.array_union(F.sequence(first_time, last_time, F.lit(gap)), F.array(last_time))
     at = F.col("_at")
     return sessions.withColumn("_at", F.explode(times)).select(
-        *keys, at, (at - gap).alias("_holds_from"), *(F.when(at == last_time, F.col(name)).alias(name) for name in measures)
+        *keys,
+        at,
+        (at - gap).alias("_holds_from"),
+        *(F.when(at == last_time, F.col(name)).alias(name) for name in measures),
     )

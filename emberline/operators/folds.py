@@ -130,7 +130,9 @@ def rolling_reduce(
         return fold_timeline(timeline, fold).withColumnRenamed(STATE, name)
     ends = _block_ends(timeline.cut_rows, timeline, fold)
     through_block = fold_groups(ends, keys, [BLOCK], replace(fold, values=["_end"]))
-    starts = through_block.select(*timeline.groups, F.lag(STATE).over(Window.partitionBy(*keys).orderBy(BLOCK)).alias(STATE))
+    starts = through_block.select(
+        *timeline.groups, F.lag(STATE).over(Window.partitionBy(*keys).orderBy(BLOCK)).alias(STATE)
+    )
     started = attach(timeline.frame, checkpoint(starts), timeline.groups)
     return fold_blocks(started, timeline, fold).withColumnRenamed(STATE, name)
 

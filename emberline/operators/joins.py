@@ -21,7 +21,8 @@ def look_up(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataF
     *others, number = keys
     complement = F.bitwise_not(number)
     summaries = summaries.withColumn("_complement", complement).drop(number)
-    return rows.withColumn("_complement", complement).join(summaries, [*others, "_complement"], "left").drop("_complement")
+    joined = rows.withColumn("_complement", complement).join(summaries, [*others, "_complement"], "left")
+    return joined.drop("_complement")
 
 
 def interval_join(
@@ -63,7 +64,8 @@ def interval_anti_join(
     )
     time = F.col(left_time)
     joined = look_up(left.withColumn("_bucket", floor_to(time, width)), answered, [*keys, "_bucket"])
-    return joined.where(~F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))).select(*left.columns)
+    is_answered = F.coalesce((time <= F.col("_until")) | (time >= F.col("_from")), F.lit(False))
+    return joined.where(~is_answered).select(*left.columns)
 
 
 def as_of_join(

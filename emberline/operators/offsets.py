@@ -27,7 +27,10 @@ def audit_offsets(messages: DataFrame, logs: Sequence[str], offset: str = "msg_o
         words.withColumn("_spill", F.explode(spills))
         .groupBy(*logs, F.col("_word") + F.col("_spill"))
         .agg(
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in ("_bits", "_rows", "first_offset", "last_offset")),
+            *(
+                F.max(F.when(own, F.col(name))).alias(name)
+                for name in ("_bits", "_rows", "first_offset", "last_offset")
+            ),
             F.max("_spill").alias("_spill"),
         )
     )

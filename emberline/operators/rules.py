@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.operators.measures import first
 from emberline.operators.timeline import Timeline
 
-# Rules are broadcast up to this size, counting their text and a fixed allowance per version; beyond it they are shuffled.
+# Rules are broadcast up to this size, counting their text and an allowance per version; beyond it they are shuffled.
 MAX_BROADCAST_BYTES = 32 << 20
 BYTES_PER_VERSION = 96
 
@@ -30,7 +30,8 @@ def rule_violations(readings: DataFrame, rules: DataFrame, max_broadcast_bytes:
         replaced_at = F.lead("effective_ts").over(Window.partitionBy("rule_name").orderBy(*order))
         versions = F.broadcast(rules.withColumn("_replaced_at", replaced_at).where("enabled"))
     else:
-        versions = Timeline.of(rules, ["rule_name"], order).after(_replaced_at=first("effective_ts")).rows.where("enabled")
+        in_order = Timeline.of(rules, ["rule_name"], order)
+        versions = in_order.after(_replaced_at=first("effective_ts")).rows.where("enabled")
 
     prefixes = F.array_distinct(F.array(*(F.substring("sensor_id", 1, length) for length in prefix_lengths or [0])))
     ts, temperature = F.col("ts"), F.col("temperature")

@@ -27,7 +27,9 @@ def reduce_sessions(rows: DataFrame, keys: Sequence[str], gap: int, measures: Me
     spanned = {"session_start": lowest(time), "session_end": highest(F.col(time) + gap), **measures}
     cells = summarize(rows.withColumn("_cell", floor_to(F.col(time), gap)), [*keys, "_cell"], spanned)
     length = gap * GAPS_PER_STRETCH
-    pieces = _join_touching(cells.withColumn("_stretch", floor_to(F.col("_cell"), length)), [*keys, "_stretch"], spanned)
+    pieces = _join_touching(
+        cells.withColumn("_stretch", floor_to(F.col("_cell"), length)), [*keys, "_stretch"], spanned
+    )
     inside = (F.col("session_start") - gap >= F.col("_stretch")) & (F.col("session_end") < F.col("_stretch") + length)
     regrouped = pieces.withColumn("_stretch", F.when(inside, F.col("_stretch")))
     return _join_touching(regrouped, [*keys, "_stretch"], spanned).drop("_stretch")

@@ -117,7 +117,9 @@ class Timeline:
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(-len(names), -1)
         tails = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier_blocks)))
         row = F.col("_row")
-        joined = attach(self.frame.withColumns({**lags, "_row": F.row_number().over(in_block)}), checkpoint(tails), self.groups)
+        joined = attach(
+            self.frame.withColumns({**lags, "_row": F.row_number().over(in_block)}), checkpoint(tails), self.groups
+        )
         completed = {
             name: F.when(row > distance, F.col(name)).otherwise(F.try_element_at("_tail", row - distance - 1))
             for distance, name in enumerate(names, 1)
@@ -132,7 +134,9 @@ class Timeline:
         if not measures:
             return self
         seeded = seed(self.frame, measures)
-        scanned = _framed(seeded, measures, self.sorted_groups, self.order, (Window.unboundedPreceding, last_row), descending)
+        scanned = _framed(
+            seeded, measures, self.sorted_groups, self.order, (Window.unboundedPreceding, last_row), descending
+        )
         if not self.is_cut:
             return replace(self, frame=scanned)
         joined = self._with_other_blocks(scanned, seeded, measures, (Window.unboundedPreceding, -1), descending)

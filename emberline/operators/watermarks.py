@@ -77,14 +77,16 @@ def _look_up_clock(rows: DataFrame, order: str, arrivals: np.ndarray, times: np.
     before = F.try_subtract(F.col(order).cast("bigint"), F.lit(1))
     slot = F.least(F.greatest(F.shiftright(before, shift) - (low >> shift), F.lit(0)), F.lit(len(directory) - 1))
     at_least = F.get(shared(directory), slot.cast("int"))
-    located = count_cuts_passed(rows.withColumn("_cuts", shared(arrivals)), before, int(steps_per_slot.max()), "_n_steps", at_least)
+    located = count_cuts_passed(
+        rows.withColumn("_cuts", shared(arrivals)), before, int(steps_per_slot.max()), "_n_steps", at_least
+    )
     return located.withColumn("watermark", F.get(shared(times), F.col("_n_steps") - 1)).drop("_n_steps")
 
 
 def with_slowest_watermark(rows: DataFrame, delay: int, *, clock: str, order: Sequence[str], slowest: int) -> DataFrame:
     """Add ``watermark``: the least of several partitions' clocks just before each row, minus ``delay``.
 
-    ``clock`` is the clock of the row's own partition just before it, null if that has none yet. ``slowest`` is the least
+    ``clock`` is the clock of the row's own partition just before it, or null if it has none. ``slowest`` is the least
     clock after the last row. Until a partition's next row arrives its clock stands at the value which that row finds,
     and clocks never fall, so the least clock at any moment is the least that any row from then on finds.
     """

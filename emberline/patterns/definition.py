@@ -181,7 +181,9 @@ class Pattern:
 def _validate_step(step: Step) -> None:
     name = step.name
     _require(name.isidentifier() and not name.startswith("_"), f"{name!r} is not a usable step name")
-    _require(1 <= step.least and (step.most is None or step.least <= step.most), f"{name} has an empty range of repeats")
+    _require(
+        1 <= step.least and (step.most is None or step.least <= step.most), f"{name} has an empty range of repeats"
+    )
     _require(step.is_plain or not step.negated, f"the negation {name} can't be optional, repeated or iterative")
     _require(step.repeats or step.stop is None, f"{name} has a stop condition but doesn't repeat")
     _require(step.repeats or step.optional or not step.greedy, f"{name} is greedy but has no choice to make")

@@ -88,7 +88,7 @@ class MarkedEvents:
       finding it is an equi-join whose keys are as many as the events.
     * ``fence_<step>``: the furthest place at which a strict, negated or greedy optional step lets the match go on.
     * ``stop_<step>``: the time at which a repeat through this event is stopped, and the last rank before that.
-    * ``link``: for patterns of plain steps only, in place of ranks, the mark of the event that the next step would take.
+    * ``link``: for patterns of plain steps only, in place of ranks, the mark of the event that the next step takes.
       Such patterns need no join at all.
     """
 
@@ -145,7 +145,9 @@ class MarkedEvents:
         takeable = reduce(or_, map(fits, self.taking))
         mark = F.when(takeable, F.struct(*own, *_unprefixed([*ranks, *outlook]))).alias("_mark")
         rows = timeline.after(**outlook).rows.where(takeable | ~self._real)
-        return materialize(rows.select("_key", "_time", "_id", self._real.alias("_real"), *map(fits, self.taking), *ranks, mark))
+        return materialize(
+            rows.select("_key", "_time", "_id", self._real.alias("_real"), *map(fits, self.taking), *ranks, mark)
+        )
 
     def _with_probes(self, flagged: DataFrame) -> DataFrame:
         """Steps that take whole ranges of ranks need a probe row at each deadline, which picks up the ranks there."""

@@ -53,7 +53,9 @@ def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns, h
         partials = _settle(_repeat(partials, events, step), step, reports_timeouts)
         may_begin = may_begin and step.optional
     status = F.when(F.col("_timed_out"), TIMED_OUT).otherwise(MATCHED)
-    return partials.select(F.col("_key").alias(columns.key), status.alias("status"), *(step.name for step in events.taking), "_id")
+    return partials.select(
+        F.col("_key").alias(columns.key), status.alias("status"), *(step.name for step in events.taking), "_id"
+    )
 
 
 def _begin(events: MarkedEvents, step: Step) -> DataFrame:
@@ -81,7 +83,7 @@ def _with_negation(partials: DataFrame, step: Step) -> DataFrame:
 
 
 def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bool) -> DataFrame:
-    """Set ``_found`` to the mark of the step's first event, or null. ``_tries`` is false where the step is passed by."""
+    """Set ``_found`` to the mark of the step's first event, or null. ``_tries`` is false where the step is skipped."""
     alive = ~F.col("_timed_out")
     if step.optional and not step.greedy:
         partials = partials.withColumn("_tries", F.explode(F.array_distinct(F.array(F.lit(False), alive))))
@@ -118,7 +120,7 @@ def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bo
 
 
 def _repeat(partials: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
-    """Go on from ``_found`` to every allowed length: set ``_count``, ``_last``, ``_stopped_at`` and the step's column."""
+    """Go on from ``_found`` to every allowed length: set ``_count``, ``_last``, ``_stopped_at`` and the step."""
     found = F.col("_found")
     if not step.repeats:
         single = {"_count": found.isNotNull().cast("int"), "_last": found, "_stopped_at": F.lit(None).cast("bigint")}
@@ -130,7 +132,12 @@ def _repeat(partials: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
     first_rank = F.coalesce(found, F.col("_at"))[f"rank_{step.name}"]
     partials = partials.withColumn("_stopped_at", stop["time"])
     if step.is_listed:
-        search = {"_looking": found.isNotNull(), "_taken": F.array(found), "_from_rank": first_rank + 1, "_to_rank": stop["rank"]}
+        search = {
+            "_looking": found.isNotNull(),
+            "_taken": F.array(found),
+            "_from_rank": first_rank + 1,
+            "_to_rank": stop["rank"],
+        }
         partials = gather(partials.withColumns(search), events.fitting(step), step, step.most)
         available = F.size("_taken").cast("bigint")
     else:
@@ -179,6 +186,8 @@ def _with_ranked(partials: DataFrame, events: MarkedEvents, step: Step, rank: Co
 
 def _explode_range(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
     """One row per number from ``low`` to ``high``, in chunks so that no long range is ever held as an array."""
-    chunks = rows.withColumn("_high", high).withColumn("_chunk", F.explode(F.sequence(low, "_high", F.lit(RANGE_CHUNK))))
+    chunks = rows.withColumn("_high", high).withColumn(
+        "_chunk", F.explode(F.sequence(low, "_high", F.lit(RANGE_CHUNK)))
+    )
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + (RANGE_CHUNK - 1), F.col("_high")))
     return chunks.withColumn(name, F.explode(numbers)).drop("_high", "_chunk")

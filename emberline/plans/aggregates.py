@@ -46,7 +46,7 @@ FROM readings GROUP BY sensor_id"""
 
 
 def checkpoint_resume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: per-sensor totals from a job that is stopped midway, and later crashes in the middle of a batch."""
+    """A recovery drill: per-sensor totals from a job that is stopped midway, and later crashes during a batch."""
     folder = scratch_folder(spark, "drill").path
     feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
     totals = KeyedTable(spark, f"{folder}/totals", ["sensor_id"])
@@ -79,7 +79,8 @@ def keyed_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 NUMBERED_SQL = "numbered AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS number FROM readings)"
 
 EVERY_FIVE_READINGS_SQL = f"""WITH {READINGS_SQL}, {NUMBERED_SQL}
-SELECT sensor_id, (number + 4) // 5 AS window_no, max(seq) AS last_seq, max(ts) AS max_ts, min(temperature) AS min_temperature
+SELECT sensor_id, (number + 4) // 5 AS window_no, max(seq) AS last_seq, max(ts) AS max_ts,
+       min(temperature) AS min_temperature
 FROM numbered GROUP BY ALL HAVING count(*) = 5"""
 
 
@@ -97,22 +98,29 @@ FROM numbered WINDOW recent AS (PARTITION BY sensor_id ORDER BY seq ROWS 9 PRECE
 
 def count_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every third reading of a sensor, a summary of its last ten."""
-    job = replay(spark, jobs.count_window_summaries, feed_by_arrival(SENSOR_READINGS, spark, data_dir), size=10, slide=3)
-    return job.read("windows").select(F.col("last_seq").alias("seq"), "sensor_id", "n_readings", "min_temperature", "mean_temperature")
+    job = replay(
+        spark, jobs.count_window_summaries, feed_by_arrival(SENSOR_READINGS, spark, data_dir), size=10, slide=3
+    )
+    return job.read("windows").select(
+        F.col("last_seq").alias("seq"), "sensor_id", "n_readings", "min_temperature", "mean_temperature"
+    )
 
 
 def _smooth(result: float, temperature: float) -> float:
     return 0.9 * result + 0.1 * temperature
 
 
-SMOOTHING_SQL = "count(*) AS n_readings, list_reduce(list(temperature ORDER BY seq), lambda r, t: 0.9 * r + 0.1 * t) AS smoothed"
+SMOOTHING_SQL = """count(*) AS n_readings,
+    list_reduce(list(temperature ORDER BY seq), lambda r, t: 0.9 * r + 0.1 * t) AS smoothed"""
 
 SMOOTHED_PER_SENSOR_SQL = f"WITH {READINGS_SQL} SELECT sensor_id, {SMOOTHING_SQL} FROM readings GROUP BY sensor_id"
 
 
 def user_fold_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature, folded by an ordinary Python function."""
-    smoothed = reduce_by_key(load_readings(spark, data_dir), ["sensor_id"], ["seq"], "temperature", _smooth, name="smoothed")
+    smoothed = reduce_by_key(
+        load_readings(spark, data_dir), ["sensor_id"], ["seq"], "temperature", _smooth, name="smoothed"
+    )
     return smoothed.withColumnRenamed("n_rows", "n_readings")
 
 

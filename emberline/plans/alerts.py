@@ -20,7 +20,8 @@ from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
 from emberline.streaming.replay import Feed, replay
 
 JUMPS_SQL = f"""WITH {LINE_READINGS_SQL}, {COMPARED_SQL}
-SELECT seq, sensor_id, previous_temperature, temperature FROM compared WHERE abs(temperature - previous_temperature) > 10"""
+SELECT seq, sensor_id, previous_temperature, temperature FROM compared
+WHERE abs(temperature - previous_temperature) > 10"""
 
 
 def change_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def change_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 RECENT_JUMPS_SQL = f"""WITH {READINGS_SQL}
 SELECT seq, sensor_id, lag(temperature) OVER heard AS previous_temperature, temperature
 FROM readings WINDOW heard AS (PARTITION BY sensor_id ORDER BY received_at, seq)
-QUALIFY abs(temperature - previous_temperature) > 10 AND received_at < lag(received_at) OVER heard + INTERVAL 60 SECONDS"""
+QUALIFY abs(temperature - previous_temperature) > 10
+    AND received_at < lag(received_at) OVER heard + INTERVAL 60 SECONDS"""
 
 
 def change_alert_expiring_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +42,14 @@ def change_alert_expiring_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 PHASED_JUMPS_SQL = f"""WITH {READINGS_SQL}, {COMPARED_SQL}
-SELECT seq, if(2 * seq::HUGEINT <= (SELECT min(seq)::HUGEINT + max(seq) FROM sensor_readings), 'history', 'live') AS phase,
+SELECT seq,
+       if(2 * seq::HUGEINT <= (SELECT min(seq)::HUGEINT + max(seq) FROM sensor_readings), 'history', 'live') AS phase,
        sensor_id, previous_temperature, temperature
 FROM compared WHERE abs(temperature - previous_temperature) > 10"""
 
 
 def backfill_then_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts over the first half of the arrival numbers as a batch, and over the rest as a stream that continues it."""
+    """Jump alerts over the first half of the arrival numbers as a batch, continued over the rest as a stream."""
     rows = SENSOR_READINGS.load(spark, data_dir)
     lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
     is_history = F.col("seq") <= ((lowest or 0) + (highest or 0)) // 2
@@ -55,8 +58,10 @@ def backfill_then_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 COMBINED_ALERTS_SQL = f"""WITH {LINE_READINGS_SQL}, {COMPARED_SQL}, {CLOCKED_SQL}
-SELECT seq, 'high' AS alert, sensor_id, ts, temperature FROM compared WHERE temperature > 30 AND previous_temperature <= 30
-UNION ALL SELECT seq, 'change', sensor_id, ts, temperature FROM compared WHERE abs(temperature - previous_temperature) > 10
+SELECT seq, 'high' AS alert, sensor_id, ts, temperature FROM compared
+WHERE temperature > 30 AND previous_temperature <= 30
+UNION ALL SELECT seq, 'change', sensor_id, ts, temperature FROM compared
+WHERE abs(temperature - previous_temperature) > 10
 UNION ALL SELECT seq, 'late', sensor_id, ts, temperature FROM clocked WHERE clock - 20 >= window_start + 6"""
 
 
@@ -82,10 +87,12 @@ def rising_alert_event_time(spark: SparkSession, data_dir: str, hold: int = 10)
 
 
 SILENCE_NOTICES_SQL = f"""WITH {READINGS_SQL},
-heard AS (SELECT *, received_at + INTERVAL 60 SECONDS AS due, lag(received_at) OVER in_time + INTERVAL 60 SECONDS AS due_before,
+heard AS (SELECT *, received_at + INTERVAL 60 SECONDS AS due,
+                 lag(received_at) OVER in_time + INTERVAL 60 SECONDS AS due_before,
                  lead(received_at) OVER in_time AS heard_next
           FROM readings WINDOW in_time AS (PARTITION BY sensor_id ORDER BY received_at, seq))
-SELECT seq, 'online' AS notice, sensor_id, received_at AS noticed_at FROM heard WHERE due_before IS NULL OR due_before <= received_at
+SELECT seq, 'online' AS notice, sensor_id, received_at AS noticed_at FROM heard
+WHERE due_before IS NULL OR due_before <= received_at
 UNION ALL SELECT seq, 'offline', sensor_id, due FROM heard WHERE heard_next IS NULL OR due <= heard_next"""
 
 

@@ -57,7 +57,8 @@ def parsed_sql(lines: str, trim: bool = False) -> str:
 
 
 READINGS_SQL = """readings AS (
-    SELECT * FROM sensor_readings WHERE sensor_id IS NOT NULL AND ts BETWEEN 0 AND 9999999999 AND isfinite(temperature))"""
+    SELECT * FROM sensor_readings
+    WHERE sensor_id IS NOT NULL AND ts BETWEEN 0 AND 9999999999 AND isfinite(temperature))"""
 
 LINE_READINGS_SQL = f"readings AS ({parsed_sql('sensor_lines')})"
 
@@ -79,6 +80,7 @@ CLOCKED_SQL = f"""clocked AS (
     SELECT *, ts // 5 * 5 AS window_start, max(ts) OVER (ORDER BY seq {EARLIER_ROWS_SQL}) AS clock FROM readings)"""
 
 COMPARED_SQL = """compared AS (
-    SELECT *, lag(temperature, 1, 0.0) OVER (PARTITION BY sensor_id ORDER BY seq) AS previous_temperature FROM readings)"""
+    SELECT *, lag(temperature, 1, 0.0) OVER (PARTITION BY sensor_id ORDER BY seq) AS previous_temperature
+    FROM readings)"""
 
 COUNTED_EXTREMES_SQL = "max(ts) AS max_ts, min(temperature) AS min_temperature, count(*) AS n_readings"

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from emberline.jobs import ingest as jobs
 from emberline.operators.offsets import audit_offsets
-from emberline.plans.common import LINE_READINGS_SQL, READINGS_SQL, SENSOR_MESSAGES_SQL, feed_by_arrival, load_readings, parsed_sql
-from emberline.sinks.hash_store import table_hash_store
-from emberline.sinks.tables import BEFORE_STREAM
+from emberline.plans.common import (
+    LINE_READINGS_SQL,
+    READINGS_SQL,
+    SENSOR_MESSAGES_SQL,
+    feed_by_arrival,
+    load_readings,
+    parsed_sql,
+)
+from emberline.sinks.hash_store import TableHashStore
 from emberline.sources.generator import random_walks
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, STORE_ENTRIES, TOPIC_MESSAGES
 from emberline.storage import scratch_folder
@@ -49,7 +55,8 @@ SELECT partition_id, msg_offset, sensor_id, ts, temperature, appended_at FROM ({
 
 def topic_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of the sensor topic once, landed by a consumer that was restarted on the way."""
-    return replay(spark, jobs.ingest_topic, feed_by_arrival(TOPIC_MESSAGES, spark, data_dir), start="earliest").read("readings")
+    feed = feed_by_arrival(TOPIC_MESSAGES, spark, data_dir)
+    return replay(spark, jobs.ingest_topic, feed, start="earliest").read("readings")
 
 
 OFFSET_AUDIT_SQL = """WITH offsets AS (
@@ -57,7 +64,8 @@ OFFSET_AUDIT_SQL = """WITH offsets AS (
            msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS step
     FROM topic_messages GROUP BY topic, partition_id, msg_offset)
 SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS n_messages,
-       sum(n - 1)::BIGINT AS n_redelivered, count(*) FILTER (step > 1) AS n_gaps, coalesce(sum(step - 1), 0)::BIGINT AS n_missing
+       sum(n - 1)::BIGINT AS n_redelivered, count(*) FILTER (step > 1) AS n_gaps,
+       coalesce(sum(step - 1), 0)::BIGINT AS n_missing
 FROM offsets GROUP BY ALL"""
 
 
@@ -79,7 +87,9 @@ FROM sensor_lines LEFT JOIN good USING (seq) WHERE line <> ''"""
 
 def validate_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty line as a typed reading, or with the reason why it was quarantined."""
-    judged = jobs.validate_lines(spark, SENSOR_LINES.location(data_dir), f"{scratch_folder(spark, 'lines').path}/judged")
+    judged = jobs.validate_lines(
+        spark, SENSOR_LINES.location(data_dir), f"{scratch_folder(spark, 'lines').path}/judged"
+    )
     return judged.select("seq", "status", "sensor_id", "ts", "temperature")
 
 
@@ -88,12 +98,14 @@ FIRST_SENDS_SQL = f"WITH {READINGS_SQL} SELECT min(seq) AS seq, sensor_id, ts, t
 
 def resend_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings without those that their sensor had sent before."""
-    return replay(spark, jobs.drop_resends, feed_by_arrival(SENSOR_READINGS, spark, data_dir)).read("readings").drop("day")
+    feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
+    return replay(spark, jobs.drop_resends, feed).read("readings").drop("day")
 
 
 # This holds for temperatures that print without an exponent.
 UPDATED_STORE_SQL = f"""WITH {LINE_READINGS_SQL},
-latest AS (SELECT 'sensor_temp' AS hash_name, sensor_id AS field_name, arg_max(temperature, seq)::VARCHAR AS stored_value
+latest AS (SELECT 'sensor_temp' AS hash_name, sensor_id AS field_name,
+                  arg_max(temperature, seq)::VARCHAR AS stored_value
            FROM readings GROUP BY sensor_id)
 SELECT hash_name, field_name, coalesce(latest.stored_value, store_entries.stored_value) AS stored_value
 FROM latest FULL JOIN store_entries USING (hash_name, field_name)"""
@@ -101,13 +113,13 @@ FROM latest FULL JOIN store_entries USING (hash_name, field_name)"""
 
 def latest_temperature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash store after each sensor's last temperature has been written to it. A table stands in for the store."""
-    store = table_hash_store(spark, scratch_folder(spark, "store").path)
-    store.write(STORE_ENTRIES.load(spark, data_dir), BEFORE_STREAM)
+    store = TableHashStore(spark, scratch_folder(spark, "store").path)
+    store.write(STORE_ENTRIES.load(spark, data_dir), batch_id=0)
     replay(spark, jobs.publish_latest_temperatures, feed_by_arrival(SENSOR_LINES, spark, data_dir), store=store)
     return store.read()
 
 
 def generated_fleet_readings(spark: SparkSession, data_dir: str, n_ticks: int = 60) -> DataFrame:
-    """A minute of generated load for the real fleet: a random walk per sensor, from the second after its last reading."""
+    """A minute of generated load for the real fleet: a random walk per sensor, starting after its last reading."""
     fleet = load_readings(spark, data_dir).groupBy("sensor_id").agg((F.max("ts") + 1).alias("start_ts"))
     return random_walks(fleet, n_ticks)

@@ -36,14 +36,17 @@ def fault_reading_interval_join(spark: SparkSession, data_dir: str) -> DataFrame
     """Each fault with its sensor's readings from 5 seconds before it to 5 seconds after."""
     faults = _load_events(spark, data_dir, "fault").distinct()
     pairs = interval_join(faults, load_readings(spark, data_dir), ["sensor_id"], "event_ts", "ts", -5, 5)
-    return pairs.select("event_id", "seq", "sensor_id", (F.col("ts") - F.col("event_ts")).alias("offset_seconds"), "temperature")
+    return pairs.select(
+        "event_id", "seq", "sensor_id", (F.col("ts") - F.col("event_ts")).alias("offset_seconds"), "temperature"
+    )
 
 
 READINGS_BEFORE_FAULTS_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL}, {EVENTS_SQL},
 faults AS (SELECT event_id, sensor_id, us // 1000000 AS event_ts FROM events
            QUALIFY event_ts >= max(event_ts) OVER (ORDER BY event_id) - 20 AND event_name = 'fault')
 SELECT event_id, seq, sensor_id, event_ts - ts AS seconds_before, temperature
-FROM faults JOIN clocked USING (sensor_id) WHERE seconds_before BETWEEN 0 AND 10 AND (clock IS NULL OR ts >= clock - 20)"""
+FROM faults JOIN clocked USING (sensor_id)
+WHERE seconds_before BETWEEN 0 AND 10 AND (clock IS NULL OR ts >= clock - 20)"""
 
 
 def fault_reading_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def fault_reading_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 UNACKNOWLEDGED_JUMPS_SQL = f"""WITH {READINGS_SQL}, {COMPARED_SQL}, {EVENTS_SQL}
 SELECT seq, sensor_id, ts, previous_temperature, temperature FROM compared
 WHERE abs(temperature - previous_temperature) > 10 AND NOT EXISTS (
-    FROM events WHERE events.sensor_id = compared.sensor_id AND event_name = 'ack' AND us >= ts * 1000000 AND us < (ts + 10) * 1000000)"""
+    FROM events WHERE events.sensor_id = compared.sensor_id AND event_name = 'ack'
+                  AND us >= ts * 1000000 AND us < (ts + 10) * 1000000)"""
 
 
 def unacknowledged_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,8 @@ SETPOINT_DEVIATIONS_SQL = f"""WITH {READINGS_SQL},
 changes AS (SELECT sensor_id, received_at, max(change_id) AS change_id, arg_max(setpoint, change_id) AS setpoint
             FROM setpoint_changes WHERE isfinite(setpoint) GROUP BY ALL)
 SELECT seq, readings.sensor_id, temperature, change_id, setpoint
-FROM readings ASOF LEFT JOIN changes ON readings.sensor_id = changes.sensor_id AND readings.received_at >= changes.received_at
+FROM readings ASOF LEFT JOIN changes
+  ON readings.sensor_id = changes.sensor_id AND readings.received_at >= changes.received_at
 WHERE abs(temperature - setpoint) > 10"""
 
 
@@ -98,7 +103,8 @@ RULE_VIOLATIONS_SQL = f"""WITH {READINGS_SQL},
 in_force AS (SELECT * FROM readings JOIN alert_rules ON effective_ts <= ts
              QUALIFY row_number() OVER (PARTITION BY seq, rule_name ORDER BY effective_ts DESC, version_id DESC) = 1)
 SELECT seq, rule_name, version_id, sensor_id, temperature,
-       CASE WHEN temperature > high_limit THEN 'high' WHEN temperature < low_limit AND NOT isnan(low_limit) THEN 'low' END AS side
+       CASE WHEN temperature > high_limit THEN 'high'
+            WHEN temperature < low_limit AND NOT isnan(low_limit) THEN 'low' END AS side
 FROM in_force WHERE enabled AND starts_with(sensor_id, coalesce(id_prefix, '')) AND side IS NOT NULL"""
 
 

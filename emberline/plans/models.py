@@ -22,9 +22,12 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEARNED_THRESHOLDS_SQL = f"""WITH {READINGS_SQL},
-steps AS (SELECT *, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) AS step FROM readings),
-listed AS (SELECT sensor_id, list(step ORDER BY seq)[2:] AS steps, count(step) // 2 AS n_train FROM steps GROUP BY sensor_id),
-learned AS (SELECT *, if(n_train >= 20, greatest(1.0, 3 * list_sort(steps[:n_train])[(95 * n_train + 99) // 100]), 10.0) AS threshold
+steps AS (SELECT *, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq)) AS step
+          FROM readings),
+listed AS (SELECT sensor_id, list(step ORDER BY seq)[2:] AS steps, count(step) // 2 AS n_train FROM steps
+           GROUP BY sensor_id),
+learned AS (SELECT *, list_sort(steps[:n_train])[(95 * n_train + 99) // 100] AS usual,
+                   if(n_train >= 20, greatest(1.0, 3 * usual), 10.0) AS threshold
             FROM listed)
 SELECT sensor_id, n_train, len(steps) - n_train AS n_test, threshold,
        len(list_filter(steps[n_train + 1:], lambda step: step > threshold)) AS n_alerts

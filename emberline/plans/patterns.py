@@ -44,7 +44,8 @@ TIMELY_EVENTS_SQL = f"""events AS (
     FROM (WITH {EVENTS_SQL} FROM events QUALIFY us >= max(us) OVER (ORDER BY event_id) - 20000000))"""
 
 WARM_RUNS_SQL = f"""WITH {EVENTS_SQL}
-SELECT s.event_id AS start_id, s.sensor_id, m.event_id AS middle_id, e.event_id AS end_id, m.temperature AS middle_temperature
+SELECT s.event_id AS start_id, s.sensor_id, m.event_id AS middle_id, e.event_id AS end_id,
+       m.temperature AS middle_temperature
 FROM events s JOIN (FROM events WHERE {WARM_SQL}) m ON m.sensor_id = s.sensor_id AND m.place = s.place + 1
 {_first_after_sql("e", "event_name = 'end'", "m")} WHERE s.code = 42"""
 
@@ -57,7 +58,8 @@ def pattern_three_step_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WARM_RUN_ATTEMPTS_SQL = f"""WITH {TIMELY_EVENTS_SQL}
-SELECT s.event_id AS start_id, s.sensor_id, m.event_id AS middle_id, if(e.us - s.us < 10000000, e.event_id, NULL) AS end_id,
+SELECT s.event_id AS start_id, s.sensor_id, m.event_id AS middle_id,
+       if(e.us - s.us < 10000000, e.event_id, NULL) AS end_id,
        if(end_id IS NULL, 'timed_out', 'matched') AS status
 FROM events s JOIN (FROM events WHERE {WARM_SQL}) m ON m.sensor_id = s.sensor_id AND m.place = s.place + 1
 {_first_after_sql("e", "event_name = 'end'", "m", "LEFT")} WHERE s.code = 42"""
@@ -71,14 +73,17 @@ def pattern_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WARM_WARNINGS_SQL = f"""WITH {EVENTS_SQL}
 SELECT a.event_id AS first_id, a.sensor_id, b.event_id AS second_id, b.temperature AS second_temperature
-FROM events a {_first_after_sql("b", f"event_name = 'warn' AND {WARM_SQL}", "a")} WHERE starts_with(a.event_name, 'foo') OR a.code = 42"""
+FROM events a {_first_after_sql("b", f"event_name = 'warn' AND {WARM_SQL}", "a")}
+WHERE starts_with(a.event_name, 'foo') OR a.code = 42"""
 
 
 def pattern_combined_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A food event or a start code, followed by a warning that is also warm."""
     opening = Pattern.begin("first", F.col("event_name").startswith("foo")).or_where(F.col("code") == START_CODE)
     matches = _match(spark, data_dir, opening.followed_by("second", is_warm()).where(named("warn")), WITH_TEMPERATURE)
-    return matches.select(_id_of("first"), "sensor_id", _id_of("second"), F.col("second.temperature").alias("second_temperature"))
+    return matches.select(
+        _id_of("first"), "sensor_id", _id_of("second"), F.col("second.temperature").alias("second_temperature")
+    )
 
 
 def _warnings_and_faults(spark: SparkSession, data_dir: str, pattern: Pattern) -> DataFrame:
@@ -88,7 +93,8 @@ def _warnings_and_faults(spark: SparkSession, data_dir: str, pattern: Pattern) -
 
 IMMEDIATE_FAULTS_SQL = f"""WITH {EVENTS_SQL}
 SELECT w.event_id AS warn_id, w.sensor_id, f.event_id AS fault_id, f.us - w.us AS gap_us
-FROM events w JOIN events f ON f.sensor_id = w.sensor_id AND f.place = w.place + 1 WHERE w.event_name = 'warn' AND f.event_name = 'fault'"""
+FROM events w JOIN events f ON f.sensor_id = w.sensor_id AND f.place = w.place + 1
+WHERE w.event_name = 'warn' AND f.event_name = 'fault'"""
 
 
 def pattern_strict_next(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,9 @@ FROM events w {_first_after_sql("f", "event_name = 'fault'", "w")} WHERE w.event
 
 def pattern_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warning with the first fault after it."""
-    return _warnings_and_faults(spark, data_dir, Pattern.begin("warn", named("warn")).followed_by("fault", named("fault")))
+    return _warnings_and_faults(
+        spark, data_dir, Pattern.begin("warn", named("warn")).followed_by("fault", named("fault"))
+    )
 
 
 ALL_NEARBY_FAULTS_SQL = f"""WITH {EVENTS_SQL}
@@ -133,26 +141,32 @@ def pattern_not_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENDED_UNACKNOWLEDGED_SQL = f"""WITH {EVENTS_SQL}
 SELECT f.event_id AS fault_id, f.sensor_id, e.event_id AS end_id, e.place - f.place - 1 AS n_between
-FROM events f {_first_after_sql("e", "event_name = 'end'", "f")} {_first_after_sql("a", "event_name = 'ack'", "f", "LEFT")}
+FROM events f {_first_after_sql("e", "event_name = 'end'", "f")}
+{_first_after_sql("a", "event_name = 'ack'", "f", "LEFT")}
 WHERE f.event_name = 'fault' AND (a.place IS NULL OR a.place > e.place)"""
 
 
 def pattern_not_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults that reach an end event with no acknowledgement in between."""
-    pattern = Pattern.begin("fault", named("fault")).not_followed_by("ack", named("ack")).followed_by("end", named("end"))
+    unacknowledged = Pattern.begin("fault", named("fault")).not_followed_by("ack", named("ack"))
+    pattern = unacknowledged.followed_by("end", named("end"))
     n_between = (F.col("end.position") - F.col("fault.position") - 1).alias("n_between")
-    return _match(spark, data_dir, pattern, EventColumns(numbered=True)).select(_id_of("fault"), "sensor_id", _id_of("end"), n_between)
+    return _match(spark, data_dir, pattern, EventColumns(numbered=True)).select(
+        _id_of("fault"), "sensor_id", _id_of("end"), n_between
+    )
 
 
 SHORT_FAULTY_RUNS_SQL = f"""WITH {EVENTS_SQL}
 SELECT s.event_id AS start_id, s.sensor_id, f.event_id AS fault_id, e.event_id AS end_id, e.us - s.us AS duration_us
-FROM events s {_first_after_sql("f", "event_name = 'fault'", "s")} {_first_after_sql("e", "event_name = 'end'", "f", "LEFT")}
+FROM events s {_first_after_sql("f", "event_name = 'fault'", "s")}
+{_first_after_sql("e", "event_name = 'end'", "f", "LEFT")}
 WHERE s.event_name = 'start' AND duration_us < 10000000"""
 
 
 def pattern_within_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A start, a fault and an end, all within 10 seconds."""
-    pattern = Pattern.begin("start", named("start")).followed_by("fault", named("fault")).followed_by("end", named("end"))
+    faulty = Pattern.begin("start", named("start")).followed_by("fault", named("fault"))
+    pattern = faulty.followed_by("end", named("end"))
     duration = _micros_between("start", "end").alias("duration_us")
     matches = _match(spark, data_dir, pattern.within(LIMIT_SECONDS))
     return matches.select(_id_of("start"), "sensor_id", _id_of("fault"), _id_of("end"), duration)
@@ -167,7 +181,9 @@ FROM events f {_first_after_sql("a", "event_name = 'ack'", "f", "LEFT")} WHERE f
 
 def pattern_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fault, whether it was acknowledged within 10 seconds or timed out."""
-    return jobs.audit_acknowledgements(spark, DEVICE_EVENTS.location(data_dir), f"{scratch_folder(spark, 'audit').path}/faults")
+    return jobs.audit_acknowledgements(
+        spark, DEVICE_EVENTS.location(data_dir), f"{scratch_folder(spark, 'audit').path}/faults"
+    )
 
 
 NEXT_WARNINGS_SQL = """ahead AS (
@@ -220,7 +236,9 @@ def pattern_optional_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     warned = Pattern.begin("start", named("start")).followed_by("warns", named("warn")).times(4).optional()
     matches = _match(spark, data_dir, warned.followed_by("end", named("end")).within(LIMIT_SECONDS))
     warn_ids = F.coalesce("warns.events.event_id", F.array())
-    return matches.select(_id_of("start"), F.size(warn_ids).alias("n_warns"), "sensor_id", warn_ids.alias("warn_ids"), _id_of("end"))
+    return matches.select(
+        _id_of("start"), F.size(warn_ids).alias("n_warns"), "sensor_id", warn_ids.alias("warn_ids"), _id_of("end")
+    )
 
 
 RUNS_WITH_ALL_WARNINGS_SQL = f"""WITH {EVENTS_SQL}
@@ -228,13 +246,15 @@ SELECT s.event_id AS start_id, s.sensor_id, if(count(w.place) > 1, count(w.place
        if(n_warns > 0, arg_min(w.event_id, w.place), NULL) AS first_warn_id,
        if(n_warns > 0, arg_max(w.event_id, w.place), NULL) AS last_warn_id, e.event_id AS end_id
 FROM (FROM events WHERE event_name = 'start') s {_first_after_sql("e", "event_name = 'end'", "s")}
-LEFT JOIN (FROM events WHERE event_name = 'warn') w ON w.sensor_id = s.sensor_id AND w.place > s.place AND w.place < e.place
+LEFT JOIN (FROM events WHERE event_name = 'warn') w ON w.sensor_id = s.sensor_id AND w.place > s.place
+  AND w.place < e.place
 GROUP BY s.event_id, s.sensor_id, e.event_id"""
 
 
 def pattern_optional_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A start and the next end, with all warnings between them if there are at least two."""
-    warned = Pattern.begin("start", named("start")).followed_by("warns", named("warn")).times_or_more(2).optional().greedy()
+    started = Pattern.begin("start", named("start"))
+    warned = started.followed_by("warns", named("warn")).times_or_more(2).optional().greedy()
     return _match(spark, data_dir, warned.followed_by("end", named("end"))).select(
         _id_of("start"),
         "sensor_id",
@@ -246,7 +266,8 @@ def pattern_optional_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WARNINGS_UNTIL_RESET_SQL = f"""WITH {EVENTS_SQL},
-warns AS (SELECT *, count(*) FILTER (event_name = 'warn') OVER so_far AS n_warns, count(*) FILTER (event_name = 'reset') OVER so_far AS n_resets
+warns AS (SELECT *, count(*) FILTER (event_name = 'warn') OVER so_far AS n_warns,
+                 count(*) FILTER (event_name = 'reset') OVER so_far AS n_resets
           FROM events WINDOW so_far AS (PARTITION BY sensor_id ORDER BY place) QUALIFY event_name = 'warn')
 SELECT a.event_id AS first_id, b.event_id AS last_id, sensor_id, b.n_warns - a.n_warns + 1 AS n_events
 FROM warns a JOIN warns b USING (sensor_id, n_resets) WHERE n_events >= 1 AND b.us - a.us < 10000000"""
@@ -259,7 +280,8 @@ def pattern_repeat_until(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(_id_of("first"), _id_of("last"), "sensor_id", F.col("count").alias("n_events"))
 
 
-ABOVE_THEIR_MEAN_SQL = f"""WITH RECURSIVE {EVENTS_SQL}, thermal AS (FROM events WHERE kind = 'thermal' AND isfinite(temperature)),
+ABOVE_THEIR_MEAN_SQL = f"""WITH RECURSIVE {EVENTS_SQL},
+thermal AS (FROM events WHERE kind = 'thermal' AND isfinite(temperature)),
 attempts AS (
     SELECT sensor_id, us AS began, place, [event_id] AS event_ids, temperature AS total, temperature FROM thermal
     UNION ALL
@@ -268,7 +290,8 @@ attempts AS (
     FROM attempts a JOIN thermal e ON e.sensor_id = a.sensor_id AND e.place > a.place
     WHERE len(event_ids) < 4 AND e.us - began < 10000000 AND e.temperature > total / len(event_ids)
     GROUP BY a.sensor_id, began, event_ids, total)
-SELECT event_ids[1] AS first_id, sensor_id, event_ids, temperature AS last_temperature FROM attempts WHERE len(event_ids) = 4"""
+SELECT event_ids[1] AS first_id, sensor_id, event_ids, temperature AS last_temperature FROM attempts
+WHERE len(event_ids) = 4"""
 
 
 def pattern_iterative_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +330,7 @@ def troubled_run() -> Pattern:
 
 
 def pattern_user_defined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches and timeouts, on the event stream, of a pattern that mixes negations, a repeat, a stop condition and a limit."""
+    """Matches and timeouts, on the event stream, of a pattern with negations, a repeat, a stop and a time limit."""
     feed = feed_by_arrival(DEVICE_EVENTS, spark, data_dir)
     results = replay(spark, jobs.match_stream, feed, pattern=troubled_run()).read("results")
     n_warns = F.coalesce("warns.count", F.lit(0)).alias("n_warns")

@@ -42,7 +42,8 @@ def event_time_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECEIPT_WINDOWS_SQL = f"""WITH {LINE_READINGS_SQL}
-SELECT sensor_id, epoch_us(received_at) // 5000000 * 5 AS window_start, {COUNTED_EXTREMES_SQL} FROM readings GROUP BY ALL"""
+SELECT sensor_id, epoch_us(received_at) // 5000000 * 5 AS window_start, {COUNTED_EXTREMES_SQL} FROM readings
+GROUP BY ALL"""
 
 
 def processing_time_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +54,11 @@ def processing_time_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PUNCTUATED_WINDOWS_SQL = f"""WITH {LINE_READINGS_SQL},
 marked AS (SELECT *, ts // 5 * 5 AS window_start,
-                  max(ts) FILTER (translate(sensor_id, 'SENOR', 'senor') = 'sensor1') OVER (ORDER BY seq {EARLIER_ROWS_SQL}) AS clock
+                  max(ts) FILTER (translate(sensor_id, 'SENOR', 'senor') = 'sensor1')
+                    OVER (ORDER BY seq {EARLIER_ROWS_SQL}) AS clock
            FROM readings)
-SELECT sensor_id, window_start, {COUNTED_EXTREMES_SQL} FROM marked WHERE clock IS NULL OR clock - 1 < window_start + 5 GROUP BY ALL"""
+SELECT sensor_id, window_start, {COUNTED_EXTREMES_SQL} FROM marked WHERE clock IS NULL OR clock - 1 < window_start + 5
+GROUP BY ALL"""
 
 
 def punctuated_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,8 @@ WHERE ts < window_start + 10 AND (clock IS NULL OR clock - 1 < window_start + 10
 
 def sliding_min_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's lowest temperature over 10 seconds of event time, every 3 seconds."""
-    return replay(spark, jobs.sliding_windows, feed_by_arrival(SENSOR_LINES, spark, data_dir)).read("windows").drop("max_ts")
+    feed = feed_by_arrival(SENSOR_LINES, spark, data_dir)
+    return replay(spark, jobs.sliding_windows, feed).read("windows").drop("max_ts")
 
 
 WINDOWS_OF_WINDOWS_SQL = f"""WITH short AS ({ACCEPTED_WINDOWS_SQL})
@@ -85,7 +89,8 @@ def chained_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_EMISSIONS_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL},
-parts AS (SELECT sensor_id, window_start, if(clock - 20 >= window_start + 5, seq, NULL) AS trigger_seq, {COUNTED_EXTREMES_SQL}
+parts AS (SELECT sensor_id, window_start, if(clock - 20 >= window_start + 5, seq, NULL) AS trigger_seq,
+                 {COUNTED_EXTREMES_SQL}
           FROM clocked WHERE clock IS NULL OR clock - 20 < window_start + 65 GROUP BY ALL)
 SELECT sensor_id, window_start, row_number() OVER so_far AS emission_no, trigger_seq, max(max_ts) OVER so_far AS max_ts,
        min(min_temperature) OVER so_far AS min_temperature, (sum(n_readings) OVER so_far)::BIGINT AS n_readings
@@ -103,7 +108,8 @@ SELECT seq, sensor_id, ts, temperature, clock - 20 AS watermark FROM clocked WHE
 
 def sliding_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that missed all of their 15-second sliding windows, even with a minute's grace."""
-    return replay(spark, jobs.sliding_windows_with_grace, feed_by_arrival(SENSOR_READINGS, spark, data_dir)).read("late")
+    feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
+    return replay(spark, jobs.sliding_windows_with_grace, feed).read("late")
 
 
 def periodic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +118,11 @@ def periodic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLOWEST_PARTITION_WINDOWS_SQL = f"""WITH {SENSOR_MESSAGES_SQL},
-readings AS (SELECT *, ts // 5 * 5 AS window_start, row_number() OVER (ORDER BY appended_at, partition_id, msg_offset) AS seq
+readings AS (SELECT *, ts // 5 * 5 AS window_start,
+                    row_number() OVER (ORDER BY appended_at, partition_id, msg_offset) AS seq
              FROM ({parsed_sql("messages")})),
-clocks AS (SELECT seq, max(ts) FILTER (partition_id = watched) OVER (PARTITION BY watched ORDER BY seq {EARLIER_ROWS_SQL}) AS clock
+clocks AS (SELECT seq, max(ts) FILTER (partition_id = watched)
+                  OVER (PARTITION BY watched ORDER BY seq {EARLIER_ROWS_SQL}) AS clock
            FROM readings, (SELECT DISTINCT partition_id AS watched FROM readings)),
 watermarks AS (SELECT seq, if(count(clock) = count(*), min(clock) - 20, NULL) AS watermark FROM clocks GROUP BY seq)
 SELECT sensor_id, window_start, {COUNTED_EXTREMES_SQL} FROM readings JOIN watermarks USING (seq)
@@ -135,7 +143,8 @@ def watermarked_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_MEANS_SQL = f"""WITH {READINGS_SQL}
-SELECT sensor_id, ts // 15 * 15 AS window_start, count(*) AS n_readings, avg(temperature) AS mean_temperature FROM readings GROUP BY ALL"""
+SELECT sensor_id, ts // 15 * 15 AS window_start, count(*) AS n_readings, avg(temperature) AS mean_temperature
+FROM readings GROUP BY ALL"""
 
 
 def window_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

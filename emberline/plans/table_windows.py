@@ -17,7 +17,8 @@ from emberline.sources.tables import DEVICE_EVENTS
 
 SESSION_GAP = 10
 
-TUMBLING_WINDOWS_SQL = f"WITH {READINGS_SQL} SELECT sensor_id, ts // 5 * 5 AS window_start, {COUNTED_EXTREMES_SQL} FROM readings GROUP BY ALL"
+TUMBLING_WINDOWS_SQL = f"""WITH {READINGS_SQL}
+SELECT sensor_id, ts // 5 * 5 AS window_start, {COUNTED_EXTREMES_SQL} FROM readings GROUP BY ALL"""
 
 
 def tumbling_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,11 @@ FROM runs GROUP BY sensor_id, run"""
 
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's sessions, which end after more than 10 seconds of silence."""
-    measures = {"n_readings": count(), "min_temperature": lowest("temperature"), "max_temperature": highest("temperature")}
+    measures = {
+        "n_readings": count(),
+        "min_temperature": lowest("temperature"),
+        "max_temperature": highest("temperature"),
+    }
     return reduce_sessions(load_readings(spark, data_dir), ["sensor_id"], SESSION_GAP, measures)
 
 
@@ -60,10 +65,13 @@ GROUP BY ALL"""
 def session_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session of readings with the events, warnings and faults logged during it."""
     sessions = session_windows(spark, data_dir).drop("min_temperature")
-    events = valid_events(DEVICE_EVENTS.load(spark, data_dir)).select("event_id", "sensor_id", "event_time", "event_name").distinct()
+    events = valid_events(DEVICE_EVENTS.load(spark, data_dir))
+    events = events.select("event_id", "sensor_id", "event_time", "event_name").distinct()
     name = F.col("event_name")
     counts = {"n_events": count(), "n_warns": count_if(name == "warn"), "n_faults": count_if(name == "fault")}
-    summaries = measure_during_sessions(sessions, events, ["sensor_id"], SESSION_GAP, counts, F.unix_seconds("event_time"))
+    summaries = measure_during_sessions(
+        sessions, events, ["sensor_id"], SESSION_GAP, counts, F.unix_seconds("event_time")
+    )
     return summaries.fillna(0, list(counts))
 
 
@@ -72,19 +80,28 @@ marked AS (SELECT *, coalesce(lag(temperature) OVER in_time > 30 AND ts - lag(ts
            FROM readings WINDOW in_time AS (PARTITION BY sensor_id ORDER BY ts, seq)),
 runs AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS run
          FROM marked WHERE temperature > 30)
-SELECT first(seq ORDER BY ts, seq) AS first_seq, sensor_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
+SELECT first(seq ORDER BY ts, seq) AS first_seq, sensor_id, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS n_readings,
        max(temperature) AS max_temperature
 FROM runs GROUP BY sensor_id, run"""
 
 
 def high_temperature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of high readings, condensed to their start, end and peak."""
-    measures = {"start_ts": lowest("ts"), "end_ts": highest("ts"), "n_readings": count(), "max_temperature": highest("temperature")}
-    return reduce_episodes(load_readings(spark, data_dir), ["sensor_id"], F.col("temperature") > HIGH_ABOVE, SESSION_GAP, measures)
+    measures = {
+        "start_ts": lowest("ts"),
+        "end_ts": highest("ts"),
+        "n_readings": count(),
+        "max_temperature": highest("temperature"),
+    }
+    return reduce_episodes(
+        load_readings(spark, data_dir), ["sensor_id"], F.col("temperature") > HIGH_ABOVE, SESSION_GAP, measures
+    )
 
 
 MINUTE_MEDIANS_SQL = f"""WITH {READINGS_SQL},
-steps AS (SELECT *, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id, ts // 60 ORDER BY ts, seq)) AS step FROM readings)
+steps AS (SELECT *, abs(temperature - lag(temperature) OVER in_minute) AS step
+          FROM readings WINDOW in_minute AS (PARTITION BY sensor_id, ts // 60 ORDER BY ts, seq))
 SELECT sensor_id, ts // 60 * 60 AS window_start, count(*) AS n_readings, median(temperature) AS median_temperature,
        max(step) AS max_step
 FROM steps GROUP BY ALL"""
@@ -111,7 +128,11 @@ FROM readings GROUP BY ALL"""
 
 def all_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fleet in one summary per 5 seconds, built from per-sensor summaries so that sensors count exactly."""
-    measures = {"n_readings": count(), "coldest": lowest("struct(temperature, seq)"), "max_temperature": highest("temperature")}
+    measures = {
+        "n_readings": count(),
+        "coldest": lowest("struct(temperature, seq)"),
+        "max_temperature": highest("temperature"),
+    }
     per_sensor = reduce_windows(load_readings(spark, data_dir), ["sensor_id"], Windows.tumbling(5), measures)
     return per_sensor.groupBy("window_start").agg(
         F.sum("n_readings").alias("n_readings"),
@@ -123,8 +144,10 @@ def all_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOTTEST_SENSORS_SQL = f"""WITH {READINGS_SQL},
-peaks AS (SELECT ts // 60 * 60 AS window_start, sensor_id, max(temperature) AS max_temperature FROM readings GROUP BY ALL)
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY max_temperature DESC, sensor_id)::INT AS place,
+peaks AS (SELECT ts // 60 * 60 AS window_start, sensor_id, max(temperature) AS max_temperature FROM readings
+          GROUP BY ALL)
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY max_temperature DESC, sensor_id)::INT AS place,
        sensor_id, max_temperature
 FROM peaks QUALIFY place <= 3"""
 
@@ -145,4 +168,5 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: i
         F.count("*").alias("n_readings"),
         F.percentile_approx("temperature", list(shares.values()), accuracy).alias("quantiles"),
     )
-    return estimates.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(shares)}).drop("quantiles")
+    named = (F.col("quantiles")[index].alias(name) for index, name in enumerate(shares))
+    return estimates.select("window_start", "n_readings", *named)

@@ -24,7 +24,8 @@ ONE_SENSOR_SQL = f"WITH {LINE_READINGS_SQL} SELECT sensor_id, temperature FROM r
 def table_select_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sensor's temperatures, picked from the line feed by expressions given as text."""
     source = SENSOR_LINES.location(data_dir)
-    return replay(spark, jobs.select_and_filter, source, select="sensor_id, temperature", where="sensor_id = 'sensor_1'").read("rows")
+    expressions = {"select": "sensor_id, temperature", "where": "sensor_id = 'sensor_1'"}
+    return replay(spark, jobs.select_and_filter, source, **expressions).read("rows")
 
 
 BAND_SUMMARY = """

@@ -35,7 +35,8 @@ FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 def match_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor id tested by equality, case-blind equality and a pattern, to find misspelt ones."""
     sensor_id = F.col("sensor_id")
-    ids = SENSOR_READINGS.load(spark, data_dir).where(sensor_id.isNotNull()).groupBy(sensor_id).agg(F.count("*").alias("n_rows"))
+    rows = SENSOR_READINGS.load(spark, data_dir).where(sensor_id.isNotNull())
+    ids = rows.groupBy(sensor_id).agg(F.count("*").alias("n_rows"))
     return ids.withColumns(
         {
             "equals_exactly": sensor_id == "sensor_1",
@@ -47,7 +48,8 @@ def match_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_TIMES_SQL = """
 SELECT seq,
-       CASE WHEN ts BETWEEN 0 AND 9999999999 THEN 'seconds' WHEN ts BETWEEN 0 AND 9999999999999 THEN 'milliseconds' END AS unit,
+       CASE WHEN ts BETWEEN 0 AND 9999999999 THEN 'seconds'
+            WHEN ts BETWEEN 0 AND 9999999999999 THEN 'milliseconds' END AS unit,
        CASE unit WHEN 'seconds' THEN make_timestamptz(ts * 1000000) WHEN 'milliseconds' THEN make_timestamptz(ts * 1000)
        END AS event_time
 FROM sensor_readings"""
@@ -60,7 +62,8 @@ def epoch_to_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTED_READINGS_SQL = f"""WITH {READINGS_SQL}
-SELECT unnest([if(temperature > 30, 'high', 'low'), 'all']) AS output_name, seq, sensor_id, ts, temperature FROM readings"""
+SELECT unnest([if(temperature > 30, 'high', 'low'), 'all']) AS output_name, seq, sensor_id, ts, temperature
+FROM readings"""
 
 
 def route_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,8 @@ def user_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-NARROWED_TIMES_SQL = "SELECT seq, (xor(ts & 4294967295, 2147483648) - 2147483648)::INT AS narrow_ts FROM sensor_readings"
+NARROWED_TIMES_SQL = """
+SELECT seq, (xor(ts & 4294967295, 2147483648) - 2147483648)::INT AS narrow_ts FROM sensor_readings"""
 
 
 class TimeNarrower(TaskMapper):
@@ -104,9 +108,13 @@ class TimeNarrower(TaskMapper):
         self.schema = pa.schema({"seq": pa.int64(), "narrow_ts": pa.int32()})
 
     def map(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch.column("seq"), batch.column("ts").cast(pa.int32(), safe=False)], schema=self.schema)
+        return pa.record_batch(
+            [batch.column("seq"), batch.column("ts").cast(pa.int32(), safe=False)], schema=self.schema
+        )
 
 
 def lifecycle_map_narrow_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's time narrowed to 32 bits, by a map function with a per-task life cycle."""
-    return apply_mapper(SENSOR_READINGS.load(spark, data_dir).select("seq", "ts"), "seq bigint, narrow_ts int", TimeNarrower())
+    return apply_mapper(
+        SENSOR_READINGS.load(spark, data_dir).select("seq", "ts"), "seq bigint, narrow_ts int", TimeNarrower()
+    )

@@ -25,11 +25,14 @@ def bounded_watermark_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored reading came on time, within the grace or late for its 5-second window."""
     windows = Windows.tumbling(5)
     stamped = windows.assign(with_watermark(load_readings(spark, data_dir), delay=20))
-    return stamped.select("seq", "sensor_id", "window_start", "watermark", lateness(windows.end, grace=1).alias("status"))
+    return stamped.select(
+        "seq", "sensor_id", "window_start", "watermark", lateness(windows.end, grace=1).alias("status")
+    )
 
 
 ORDER_VIOLATIONS_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL}
-SELECT seq, sensor_id, ts, clock * 1000 - 1 AS watermark_ms, clock - ts AS behind_seconds FROM clocked WHERE ts < clock"""
+SELECT seq, sensor_id, ts, clock * 1000 - 1 AS watermark_ms, clock - ts AS behind_seconds FROM clocked
+WHERE ts < clock"""
 
 
 def ascending_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,9 @@ def ascending_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     behind = F.col("disorder")
     violations = with_disorder(load_readings(spark, data_dir)).where(behind > 0)
     watermark_ms = (F.col("ts") + behind) * 1000 - 1
-    return violations.select("seq", "sensor_id", "ts", watermark_ms.alias("watermark_ms"), behind.alias("behind_seconds"))
+    return violations.select(
+        "seq", "sensor_id", "ts", watermark_ms.alias("watermark_ms"), behind.alias("behind_seconds")
+    )
 
 
 DELAY_SWEEP_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL},
@@ -64,15 +69,18 @@ def approx_watermark_delay_advice(spark: SparkSession, data_dir: str) -> DataFra
     return advice.select("coverage_percent", F.col("n_rows").alias("n_readings"), "max_disorder", "delay_seconds")
 
 
-INGESTION_LAG_SQL = f"""WITH {READINGS_SQL}, stamped AS (SELECT ts, epoch_us(received_at) // 1000000 AS ingested FROM readings)
-SELECT ingested // 60 * 60 AS minute_start, count(*) AS n_readings, min(ingested - ts) AS min_lag, max(ingested - ts) AS max_lag,
+INGESTION_LAG_SQL = f"""WITH {READINGS_SQL},
+stamped AS (SELECT ts, epoch_us(received_at) // 1000000 AS ingested FROM readings)
+SELECT ingested // 60 * 60 AS minute_start, count(*) AS n_readings, min(ingested - ts) AS min_lag,
+       max(ingested - ts) AS max_lag,
        count(*) FILTER (ingested // 5 <> ts // 5) AS n_shifted
 FROM stamped GROUP BY ALL"""
 
 
 def ingestion_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, how far the sensors' clocks lag behind the collector's."""
-    return replay(spark, ingestion_lag, SENSOR_READINGS.location(data_dir), clock_column="received_at").read("summaries")
+    source = SENSOR_READINGS.location(data_dir)
+    return replay(spark, ingestion_lag, source, clock_column="received_at").read("summaries")
 
 
 REPAIRED_WINDOWS_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL}

@@ -15,7 +15,8 @@ from emberline.streaming.replay import replay
 
 TOKENS_SQL = """tokens AS (
     SELECT line_no, received_at, unnest(pieces) AS word, generate_subscripts(pieces, 1)::INT AS token_no
-    FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS pieces FROM text_lines WHERE line = '' OR rtrim(line, ' ') <> ''))"""
+    FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS pieces FROM text_lines
+          WHERE line = '' OR rtrim(line, ' ') <> ''))"""
 
 WORD_TOTALS_SQL = f"WITH {TOKENS_SQL} SELECT word, count(*) AS total FROM tokens GROUP BY word"
 
@@ -33,7 +34,8 @@ def deployed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_WORD_COUNTS_SQL = f"""WITH {TOKENS_SQL}
-SELECT line_no, token_no, word, row_number() OVER (PARTITION BY word ORDER BY line_no, token_no) AS running_count FROM tokens"""
+SELECT line_no, token_no, word, row_number() OVER (PARTITION BY word ORDER BY line_no, token_no) AS running_count
+FROM tokens"""
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

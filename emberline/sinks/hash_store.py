@@ -1,4 +1,4 @@
-"""Key-value stores of named hashes. Their batches have the columns ``hash_name``, ``field_name`` and ``stored_value``."""
+"""Key-value stores of named hashes. Their rows are ``hash_name``, ``field_name`` and ``stored_value``."""
 
 from __future__ import annotations
 
@@ -53,11 +53,16 @@ class RedisHashStore:
         rows.foreachPartition(send)
 
 
-def table_hash_store(spark: SparkSession, path: str) -> KeyedTable:
-    """A Parquet table that stands in for a hash store."""
-    return KeyedTable(spark, path, ["hash_name", "field_name"])
+class TableHashStore(KeyedTable):
+    """A Parquet table that stands in for a hash store. As in one, the latest write wins, whichever job made it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["hash_name", "field_name"], shared=True)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, self.next_batch_id())
 
 
 def open_hash_store(spark: SparkSession, location: str) -> Sink:
     """The Redis server at a ``redis://`` address, or else a table in that folder."""
-    return RedisHashStore.from_url(location) if location.startswith(REDIS_SCHEMES) else table_hash_store(spark, location)
+    return RedisHashStore.from_url(location) if location.startswith(REDIS_SCHEMES) else TableHashStore(spark, location)

@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 from emberline.storage import Location, OwnFolder
 
 BATCH_ID = "batch_id"
-# The batch number of whatever a table held, or a job knew, before its stream began.
-BEFORE_STREAM = -1
 
 
 class Sink(Protocol):
@@ -27,13 +25,20 @@ class Sink(Protocol):
 
 
 class AppendTable:
-    """All rows of all batches. With ``label``, each value of that column has a folder of its own."""
+    """All rows of all batches. With ``label``, each value of that column has a folder of its own.
 
-    def __init__(self, spark: SparkSession, path: str, label: str | None = None):
+    A table belongs to the first streaming query that writes to it, unless it is ``shared`` by writers that number
+    their batches together.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, label: str | None = None, *, shared: bool = False):
         self.folder = Location(spark, path)
         self.label = label
+        self.shared = shared
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.shared:
+            self._claim(rows.sparkSession)
         batch = f"{BATCH_ID}={batch_id}"
         if (self.folder / batch).exists():
             # Spark's stateful operators only save a batch's state while its rows are being computed.
@@ -69,6 +74,14 @@ class AppendTable:
         prefix = f"{BATCH_ID}="
         return sorted(int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix))
 
+    def _claim(self, spark: SparkSession) -> None:
+        """Refuse a second streaming query, whose batch numbers would be taken for repeats of the first one's."""
+        query_id, claim = spark.sparkContext.getLocalProperty("sql.streaming.queryId"), self.folder / "_query_id"
+        if query_id and not claim.exists():
+            claim.write_text(query_id)
+        elif query_id and claim.read_text() != query_id:
+            raise FileExistsError(f"{self.folder.path} was written by a job with another checkpoint")
+
     @property
     def _schema_file(self) -> Location:
         return self.folder / "_schema.json"
@@ -88,19 +101,21 @@ class KeyedTable:
     ``snapshot_every`` batches the whole table is saved, so that a read never merges more batches than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], *, snapshot_every: int = 64, shared: bool = False
+    ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{path}/changes")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+        self._changes = AppendTable(spark, f"{path}/changes", shared=shared)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", shared=shared)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._changes.write(rows, batch_id)
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._snapshots.write(self.read(as_of=batch_id), batch_id)
 
-    def last_batch_id(self) -> int | None:
-        return max(self._changes.batch_ids(), default=None)
+    def next_batch_id(self) -> int:
+        return max(self._changes.batch_ids(), default=-1) + 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as the batch ``as_of`` left it."""

@@ -44,7 +44,9 @@ class Table:
         return reader.parquet(location)
 
 
-SENSOR_READINGS = Table("sensor_readings", "seq bigint, sensor_id string, ts bigint, temperature double, received_at timestamp")
+SENSOR_READINGS = Table(
+    "sensor_readings", "seq bigint, sensor_id string, ts bigint, temperature double, received_at timestamp"
+)
 SENSOR_LINES = Table("sensor_lines", "seq bigint, line string, received_at timestamp")
 TEXT_LINES = Table("text_lines", "line_no bigint, line string, received_at timestamp")
 TOPIC_MESSAGES = Table(

@@ -23,7 +23,7 @@ def register_csv_table(spark: SparkSession, name: str, location: str, line_end:
     """Register a streaming table ``(sensor_id string, ts bigint, temperature double)`` over headerless CSV files.
 
     As in the permissive mode of Spark's CSV reader, a malformed line is a row of nulls; the further columns ``status``
-    and ``line`` say what was wrong. That reader isn't used because it takes ``NaN``, ``1d`` and signed times as numbers.
+    and ``line`` say what was wrong. That reader isn't used, as it takes ``NaN``, ``1d`` and signed times as numbers.
     """
     parsed = parse_lines(stream_text(spark, location, line_end))
     parsed.select(*READING_FIELDS, "status", "line").createOrReplaceTempView(name)

@@ -110,7 +110,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long-running job doesn't pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a long-running job leaves none."""
     folders: list[OwnFolder] = []
     token = _SCOPE.set(folders)
     try:

@@ -16,7 +16,9 @@ from emberline.streaming.watermarks import advance_clock
 
 def with_previous(batch: MicroBatch, readings: DataFrame, initial: float | None = 0.0) -> DataFrame:
     """Add ``previous_temperature`` in ``seq`` order, carrying each sensor's last temperature for good."""
-    compared = rolling(batch, "last_temperatures", readings, ["sensor_id"], ["seq"], LAST_TEMPERATURE, including_own_row=False)
+    compared = rolling(
+        batch, "last_temperatures", readings, ["sensor_id"], ["seq"], LAST_TEMPERATURE, including_own_row=False
+    )
     return starting_from(compared, initial)
 
 
@@ -45,7 +47,9 @@ def with_recent_previous(batch: MicroBatch, readings: DataFrame, expiry_seconds:
     return compared.withColumn("previous_temperature", F.when(recent, F.col("previous_temperature"))).drop("_heard_at")
 
 
-def fired_rise_timers(batch: MicroBatch, readings: DataFrame, hold_seconds: int, cancel_on_drop: bool = True) -> DataFrame:
+def fired_rise_timers(
+    batch: MicroBatch, readings: DataFrame, hold_seconds: int, cancel_on_drop: bool = True
+) -> DataFrame:
     """The rise timers that come due by this batch's clock, those of sensors that have gone quiet included.
 
     Each sensor's last reading is carried, and the reading that armed its timer while that is pending.

@@ -127,7 +127,9 @@ def process_by_key(stream: DataFrame, key: str, clock: str, seq: str, logic: Key
     rows = EndSignal(spark, checkpoint).with_watermark(copies, "_tick", F.col("_tick"), "0 seconds")
     bucket_no = F.pmod(F.xxhash64(key), F.lit(_n_buckets(Location(spark, checkpoint))))
     buckets = rows.where(F.col("_tick").isNull()).withColumn("_bucket", bucket_no).groupBy("_bucket")
-    return buckets.applyInPandasWithState(handle, logic.schema, "pickled binary", "append", GroupStateTimeout.EventTimeTimeout)
+    return buckets.applyInPandasWithState(
+        handle, logic.schema, "pickled binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def _n_buckets(checkpoint: Location) -> int:

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.sinks.tables import BEFORE_STREAM, Sink
+from emberline.sinks.tables import Sink
 from emberline.storage import Location, OwnFolder, scratch_scope
 from emberline.streaming.job import StreamJob
 
+# The batch number of the stored rows that a job starts from.
+BEFORE_STREAM = -1
 CONCURRENT_WRITES = 8
 MARKS_FILE = "marks.json"
 

@@ -17,7 +17,7 @@ from emberline.streaming.watermarks import stamp
 
 
 class StreamMatcher:
-    """Matches events that arrive in the order of their ids. Those over ``delay_seconds`` behind the latest are left out.
+    """Matches events that arrive in the order of their ids, without those over ``delay_seconds`` behind the latest.
 
     An attempt is decided, and its results are returned, once the watermark has passed its deadline. Until then its
     events are carried, which is why a pattern needs a time limit here.

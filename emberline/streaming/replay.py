@@ -31,26 +31,11 @@ class Feed:
     """
 
     def __init__(self, rows: DataFrame, order: Column | str):
-        spark = rows.sparkSession
-        order = F.col(order) if isinstance(order, str) else order
-        self._folder = scratch_folder(spark, "feed")
+        self._folder = scratch_folder(rows.sparkSession, "feed")
         self._waiting = self._folder / "waiting"
         self._landing = self._folder / "landing"
         self._landing.make_folder()
-
-        least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
-        n_rows, cuts = _count_and_cut(rows, order, least)
-        n_cores = spark.sparkContext.defaultParallelism
-        needed = math.ceil(n_rows / (ROWS_PER_CORE * n_cores))
-        if needed > least:
-            _, cuts = _count_and_cut(rows, order, needed)
-        numbered = count_cuts_passed(rows.withColumn("_cuts", F.lit(cuts).cast("array<bigint>")), order, len(cuts), "delivery")
-        if n_rows:
-            file_rows = max(MIN_FILE_ROWS, n_rows // ((len(cuts) + 1) * n_cores))
-            with default_settings(spark, FILE_SETTINGS):
-                numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self._waiting.path)
-        else:
-            rows.write.parquet((self._waiting / "delivery=0").path)
+        _write_deliveries(rows, F.col(order) if isinstance(order, str) else order, self._waiting.path)
         names = (name for name in self._waiting.names() if name.startswith("delivery="))
         self._deliveries = sorted(names, key=lambda name: int(name.partition("=")[2]))
 
@@ -73,6 +58,23 @@ class Feed:
         self._folder.discard()
 
 
+def _write_deliveries(rows: DataFrame, order: Column, folder: str) -> None:
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
+    n_rows, cuts = _count_and_cut(rows, order, least)
+    if not n_rows:
+        rows.write.parquet(f"{folder}/delivery=0")
+        return
+    n_cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(n_rows / (ROWS_PER_CORE * n_cores))
+    if needed > least:
+        _, cuts = _count_and_cut(rows, order, needed)
+    with_cuts = rows.withColumn("_cuts", F.lit(cuts).cast("array<bigint>"))
+    writer = count_cuts_passed(with_cuts, order, len(cuts), "delivery").write.partitionBy("delivery")
+    with default_settings(spark, FILE_SETTINGS):
+        writer.option("maxRecordsPerFile", max(MIN_FILE_ROWS, n_rows // ((len(cuts) + 1) * n_cores))).parquet(folder)
+
+
 def _count_and_cut(rows: DataFrame, order: Column, n_deliveries: int) -> tuple[int, list[int]]:
     shares = [index / n_deliveries for index in range(n_deliveries)]
     n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, shares, 20 * n_deliveries)).first()

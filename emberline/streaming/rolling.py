@@ -26,7 +26,7 @@ def rolling(
 ) -> DataFrame:
     """Add measures over each key's rows since the stream began: one result for every row, not one per batch.
 
-    One summary row per key is carried under ``name``, and enters the next batch as if it were the key's first row. A key
+    One summary row per key is carried under ``name``, and enters the next batch as the key's first row. A key
     whose summary fails the condition ``remember`` is forgotten.
     """
     seeded = seed(rows, measures)

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.measures import highest, merge, seed
-from emberline.operators.watermarks import BEGINNING_OF_TIME, END_OF_TIME, MAX_CLOCK_STEPS, with_slowest_watermark, with_watermark
+from emberline.operators.watermarks import (
+    BEGINNING_OF_TIME,
+    END_OF_TIME,
+    MAX_CLOCK_STEPS,
+    with_slowest_watermark,
+    with_watermark,
+)
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import rolling
 
@@ -51,7 +57,13 @@ def stamp(
 
 
 def stamp_by_slowest(
-    batch: MicroBatch, rows: DataFrame, delay: int, partition: str, n_partitions: int, order: Sequence[str], time: str = "ts"
+    batch: MicroBatch,
+    rows: DataFrame,
+    delay: int,
+    partition: str,
+    n_partitions: int,
+    order: Sequence[str],
+    time: str = "ts",
 ) -> Stamped:
     """Let the partition whose clock is furthest behind set the watermark. There is none until all have a clock."""
     measures = {"_clock": highest(time)}

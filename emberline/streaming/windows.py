@@ -60,7 +60,9 @@ def window_emissions(
     closed = windows.end <= stamped.after
     straggler = F.when(has_passed(windows.end), F.col("seq"))
     tracked = {**measures, "_unsent": highest("true"), "_n_sent": total("0L")}
-    seeded = seed(accepted(stamped.rows, windows, grace), tracked).select(*window, straggler.alias("trigger_seq"), *tracked)
+    seeded = seed(accepted(stamped.rows, windows, grace), tracked).select(
+        *window, straggler.alias("trigger_seq"), *tracked
+    )
     parts = merge(batch.with_carried("open_windows", seeded), [*window, "trigger_seq"], tracked)
     sends = closed & F.col("_unsent")
     parts = batch.cache(parts.withColumn("_n_sent", F.col("_n_sent") + sends.cast("bigint")))
@@ -72,11 +74,15 @@ def window_emissions(
     return results.rows.where(sends).select(*window, "emission_no", "trigger_seq", *measures)
 
 
-def closing_sessions(batch: MicroBatch, stamped: Stamped, keys: Sequence[str], gap: int, measures: Measures) -> DataFrame:
+def closing_sessions(
+    batch: MicroBatch, stamped: Stamped, keys: Sequence[str], gap: int, measures: Measures
+) -> DataFrame:
     """The sessions that this batch's watermark closes. Open ones are carried as one summary row each."""
     bounds = [F.lit(0).cast("bigint").alias(name) for name in ("first_seq", "session_start", "session_end")]
     still_open = batch.carried("open_sessions", like=seed(stamped.rows, measures).select(*keys, *bounds, *measures))
-    sessions = reduce_disordered_sessions(stamped.rows, keys, gap, measures, still_open=still_open, open_at=stamped.before)
+    sessions = reduce_disordered_sessions(
+        stamped.rows, keys, gap, measures, still_open=still_open, open_at=stamped.before
+    )
     sessions = batch.cache(sessions)
     batch.carry("open_sessions", sessions.where(F.col("session_end") > stamped.after))
     return sessions.where(F.col("session_end") <= stamped.after)

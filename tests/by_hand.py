@@ -59,7 +59,9 @@ def disordered_sessions(readings: list[Reading], gap: int, delay: int) -> list[t
             start, end = session[2:4]
             (closed if end <= watermark else touching if start <= ts + gap and ts <= end else apart).append(session)
         if touching or ts + gap > watermark:
-            seqs, _, starts, ends, counts, lows = zip(*touching, (reading.seq, sensor_id, ts, ts + gap, 1, reading.temperature))
+            seqs, _, starts, ends, counts, lows = zip(
+                *touching, (reading.seq, sensor_id, ts, ts + gap, 1, reading.temperature)
+            )
             apart.append((min(seqs), sensor_id, min(starts), max(ends), sum(counts), min(lows)))
         still_open[sensor_id] = apart
     return closed + [session for sessions in still_open.values() for session in sessions]

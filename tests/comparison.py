@@ -20,7 +20,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in ALL_TABLES:
             location = table.location(data_dir)
-            connection.read_parquet(f"{location}/*.parquet" if os.path.isdir(location) else location).create_view(table.name)
+            files = f"{location}/*.parquet" if os.path.isdir(location) else location
+            connection.read_parquet(files).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -35,7 +36,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """The same rows in any order. Doubles may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
+        assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -56,7 +57,9 @@ def _type_name(kind: pa.DataType) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     exact = repr([None if isinstance(value, float) else [value] for value in row])
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    return exact, [
+        (math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)
+    ]
 
 
 def _close(got: Any, wanted: Any) -> bool:

@@ -28,7 +28,18 @@ ODD_LINES = [
     *("a,{t},.5", "a,{t},5.", "a,{t},+3.65E+01", "a,{t},\t7 ", "a,{t},7\u00a0", "a,{t},7,extra,,", '"a,b",{t},1'),
     *("a,-5,1", "a,+5,1", "a,{t}000,1", "a,{t}.5,1", "a, {t},1", " a\t,{t},1", "a,0000000007,1", "a,١,1"),
 ]
-ODD_TEXTS = ["", " ", "   ", " a", "a  b ", "a\tb", "a\u00a0b", "straße \ufb01n", "\u00e9 e\u0301 \U0001f525 \uff5e", "A a, h"]
+ODD_TEXTS = [
+    "",
+    " ",
+    "   ",
+    " a",
+    "a  b ",
+    "a\tb",
+    "a\u00a0b",
+    "straße \ufb01n",
+    "\u00e9 e\u0301 \U0001f525 \uff5e",
+    "A a, h",
+]
 
 
 def arrivals(count: int, seed: int) -> list[tuple[random.Random, int, int, int]]:
@@ -62,7 +73,9 @@ def made_up_rows(seed: int = 0) -> dict[str, list[tuple]]:
 
     def typed(count: int, every: int, offset: int) -> list[tuple]:
         rows = arrivals(count, seed + offset)[::every]
-        return [(number, sensor(rng), _sometimes(rng, ODD_TIMES, ts), temperature(rng), at) for rng, number, ts, at in rows]
+        return [
+            (number, sensor(rng), _sometimes(rng, ODD_TIMES, ts), temperature(rng), at) for rng, number, ts, at in rows
+        ]
 
     messages = [
         (number // 3, _sometimes(rng, ["Sensor"], "sensor"), rng.choice([0, 0, 0, 1, 2, 3, 4, 5]), None, payload, at)
@@ -77,14 +90,24 @@ def made_up_rows(seed: int = 0) -> dict[str, list[tuple]]:
     ]
     limits = [None, math.nan, 20.0, 30.0, 40.0]
     rules = [
-        (number, f"rule{number % 4}", ts // 200 * 200, prefix, rng.choice(limits), rng.choice(limits), rng.random() < 0.8)
+        (
+            number,
+            f"rule{number % 4}",
+            ts // 200 * 200,
+            prefix,
+            rng.choice(limits),
+            rng.choice(limits),
+            rng.random() < 0.8,
+        )
         for rng, number, ts, _ in arrivals(3000, seed + 5)[::60]
         for prefix in [rng.choice([None, "", "sensor", "sensor_", "k", "kühl-\U0001f321", "%"])]
     ]
     return {
         "sensor_readings": typed(6000, 1, 0),
         "setpoint_changes": typed(6000, 7, 0),
-        "sensor_lines": [(n, _line(rng, index, ts), at) for index, (rng, n, ts, at) in enumerate(arrivals(4000, seed + 2))],
+        "sensor_lines": [
+            (n, _line(rng, index, ts), at) for index, (rng, n, ts, at) in enumerate(arrivals(4000, seed + 2))
+        ],
         "topic_messages": messages + messages[::9] * 2,
         "device_events": events + events[::9] * 2,
         "alert_rules": rules,

@@ -40,7 +40,8 @@ def test_doubles_print_in_their_shortest_form(spark):
     assert applied(spark, numbers.shortest_text, "double", texts) == list(texts.values())
     rng = random.Random(0)
     values = [rng.random() * 10.0 ** rng.randrange(-30, 30) for _ in range(2000)]
-    assert [*map(Decimal, applied(spark, numbers.shortest_text, "double", values))] == [Decimal(repr(x)) for x in values]
+    printed = applied(spark, numbers.shortest_text, "double", values)
+    assert [Decimal(each) for each in printed] == [Decimal(repr(value)) for value in values]
 
 
 # Deliberately damaged lines, made up for the test, with their status without and with trimming.

@@ -293,7 +293,8 @@ def test_sql_without_aggregates_gives_the_same_rows_from_a_table_and_a_stream(si
     site.land(SENSOR_READINGS, (1, "a", 1, 30.0), (2, "a", 1, 31.0), (3, None, 1, 31.0))
     sql = "SELECT seq FROM banded_readings WHERE band = 'high'"
     at_once = tables.sql_on_table(site.spark, site.source(SENSOR_READINGS), f"{site.folder}/batch", sql=sql)
-    assert rows_of(at_once) == rows_of(site.run(tables.sql_on_stream, SENSOR_READINGS, sql=sql).read("result")) == [(2,)]
+    streamed = site.run(tables.sql_on_stream, SENSOR_READINGS, sql=sql).read("result")
+    assert rows_of(at_once) == rows_of(streamed) == [(2,)]
 
 
 @pytest.mark.parametrize(
@@ -317,6 +318,22 @@ def test_jobs_that_need_no_order_give_the_same_result_in_many_batches(
     assert_matches_sql(replay(spark, job, *feeds).read(output), sql, fleet)
 
 
+def test_an_output_is_not_continued_under_another_checkpoint(site):
+    site.land(SENSOR_READINGS, (1, "a", 10, 60.0))
+    site.run(aggregates.route_readings, SENSOR_READINGS)
+    source = site.source(SENSOR_READINGS)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        aggregates.route_readings(site.spark, source, f"{site.folder}/out", f"{site.folder}/other").run()
+
+
+def test_a_hash_store_takes_the_writes_of_successive_jobs(site):
+    for line in ((1, "a,9,1e7"), (2, "a,5,6")):
+        site.land(SENSOR_LINES, line)
+        source, store = site.source(SENSOR_LINES), f"{site.folder}/store"
+        job = replay(site.spark, ingest.publish_latest_temperatures, source, store=store)
+    assert rows_of(job.read("store")) == [("sensor_temp", "a", "6.0")]
+
+
 def test_a_backlog_is_worked_through_in_batches_of_bounded_size(site):
     for seq in range(3):
         site.land(SENSOR_READINGS, (seq, "a", 10, 60.0))

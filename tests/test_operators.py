@@ -67,7 +67,9 @@ def test_a_row_with_several_tags_reaches_an_output_once(spark):
 def test_stages_see_nulls_and_large_numbers_unchanged(spark):
     rows = [(2**62 + 1, None, True), (None, "x", None)]
     schema = "n bigint, s string, b boolean"
-    doubled = apply_stages(spark.createDataFrame(rows, schema).coalesce(1), schema, expand(lambda r: [r, r]), convert(dict))
+    doubled = apply_stages(
+        spark.createDataFrame(rows, schema).coalesce(1), schema, expand(lambda r: [r, r]), convert(dict)
+    )
     assert_same_rows(rows_of(doubled), rows * 2)
 
 

@@ -42,7 +42,9 @@ def frame(spark):
 
 
 def in_order():
-    return [list(rows) for _, rows in groupby(sorted(ROWS, key=lambda row: (str(row[0]), *row[1:3])), lambda row: row[0])]
+    return [
+        list(rows) for _, rows in groupby(sorted(ROWS, key=lambda row: (str(row[0]), *row[1:3])), lambda row: row[0])
+    ]
 
 
 def measured(rows):
@@ -93,7 +95,8 @@ def test_watermark_is_the_same_whether_looked_up_or_sorted(spark, tiny_blocks, m
     rows = [(seq, rng.choice([None, index // 3 - rng.randrange(6)])) for index, seq in enumerate(arrivals)]
     rows[0], rows[-1] = (arrivals[0], -3), (arrivals[-1], 99)
     expected = [
-        (*row, max((ts - 7 for _, ts in rows[:index] if ts is not None), default=None)) for index, row in enumerate(rows)
+        (*row, max((ts - 7 for _, ts in rows[:index] if ts is not None), default=None))
+        for index, row in enumerate(rows)
     ]
     stamped = with_watermark(spark.createDataFrame(rows, "seq bigint, ts bigint"), 7, max_steps=max_steps)
     assert_same_rows(rows_of(stamped), expected)
@@ -111,7 +114,9 @@ def test_a_fold_that_never_forgets_is_exact(frame, any_blocks):
     def mix(result, value):
         return (result * 31 + value) % 1_000_003
 
-    expected = [(rows[0][0], len(rows), reduce(mix, (row[3] for row in rows if row[3] is not None))) for rows in in_order()]
+    expected = [
+        (rows[0][0], len(rows), reduce(mix, (row[3] for row in rows if row[3] is not None))) for rows in in_order()
+    ]
     assert_same_rows(rows_of(reduce_by_key(frame, ["key"], ["time", "seq"], "value", mix)), expected)
 
 
@@ -135,7 +140,9 @@ def test_a_fold_over_records(frame):
 
 def test_exact_median(frame, any_blocks):
     medians = with_ranks(Timeline.of(frame, ["key"], ["seq"]), "value").rows.groupBy("key").agg(ranked_median("value"))
-    expected = [(rows[0][0], float(statistics.median(row[3] for row in rows if row[3] is not None))) for rows in in_order()]
+    expected = [
+        (rows[0][0], float(statistics.median(row[3] for row in rows if row[3] is not None))) for rows in in_order()
+    ]
     assert_same_rows(rows_of(medians), expected)
 
 

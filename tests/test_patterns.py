@@ -172,20 +172,42 @@ def made_up_events(count=400, seed=0):
 
 
 def frame_of(spark, events):
-    rows = spark.createDataFrame(events, "sensor_id string, time bigint, event_id bigint, event_name string, temperature double")
+    rows = spark.createDataFrame(
+        events, "sensor_id string, time bigint, event_id bigint, event_name string, temperature double"
+    )
     return rows.withColumn("event_time", F.timestamp_micros("time")).drop("time").coalesce(2)
 
 
 MANY = math.inf
 PATTERNS = {
-    "plain steps": ([S("begin", "a"), S("next", "ab"), S("not_next", "d"), S("not_followed_by", "ac"), S("followed_by", "c")], 9, 2),
-    "any twice": ([S("begin", "a"), S("followed_by_any", "b"), S("not_followed_by", "d"), S("followed_by_any", "ac")], 6, 1),
+    "plain steps": (
+        [S("begin", "a"), S("next", "ab"), S("not_next", "d"), S("not_followed_by", "ac"), S("followed_by", "c")],
+        9,
+        2,
+    ),
+    "any twice": (
+        [S("begin", "a"), S("followed_by_any", "b"), S("not_followed_by", "d"), S("followed_by_any", "ac")],
+        6,
+        1,
+    ),
     "any without a limit": ([S("begin", "d"), S("not_followed_by", "c"), S("followed_by_any", "b", 1, 2)], None, 0),
     "range until": ([S("begin", "a"), S("followed_by", "bd", 2, 3, until="cd"), S("next", "a")], 8, 1),
     "open range": ([S("begin", "c"), S("next", "b", 2, MANY, until="d"), S("followed_by", "a")], 7, 1),
-    "greedy": ([S("begin", "a", 1, MANY, greedy=True), S("followed_by", "b", 2, 4, True, True), S("followed_by", "ac")], 12, 0),
-    "optional ends": ([S("begin", "a", 2, 2, True), S("not_next", "d"), S("next", "b"), S("followed_by", "c", optional=True)], 5, 0),
-    "iterative": ([S("begin", "d"), S("followed_by", "ab", 2, 3, rising=True), S("followed_by_any", "c", rising=True)], 10, 1),
+    "greedy": (
+        [S("begin", "a", 1, MANY, greedy=True), S("followed_by", "b", 2, 4, True, True), S("followed_by", "ac")],
+        12,
+        0,
+    ),
+    "optional ends": (
+        [S("begin", "a", 2, 2, True), S("not_next", "d"), S("next", "b"), S("followed_by", "c", optional=True)],
+        5,
+        0,
+    ),
+    "iterative": (
+        [S("begin", "d"), S("followed_by", "ab", 2, 3, rising=True), S("followed_by_any", "c", rising=True)],
+        10,
+        1,
+    ),
     "long iterative search": ([S("begin", "ab", 3, 3, rising=True), S("next", "abcd", rising=True)], None, 0),
 }
 
@@ -207,8 +229,12 @@ def test_pattern_across_blocks(spark, tiny_blocks, name):
 @pytest.mark.parametrize("name", ["plain steps", "optional ends"])
 def test_pattern_on_a_stream_leaves_out_only_late_events(spark, many_deliveries, name):
     events = made_up_events()
-    timely = [event for event in events if all(event.time >= earlier.time - 5 * SECOND for earlier in events[: event.id])]
-    job = replay(spark, match_stream, Feed(frame_of(spark, events), "event_id"), pattern=declare(*PATTERNS[name]), delay=5)
+    timely = [
+        event for event in events if all(event.time >= earlier.time - 5 * SECOND for earlier in events[: event.id])
+    ]
+    job = replay(
+        spark, match_stream, Feed(frame_of(spark, events), "event_id"), pattern=declare(*PATTERNS[name]), delay=5
+    )
     assert_same_rows(ids_of(job.read("results")), ends_of(by_hand(timely, *PATTERNS[name])))
 
 

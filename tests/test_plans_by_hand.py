@@ -140,7 +140,9 @@ def test_clusters_are_tight_and_stable(spark, fleet, readings):
     for sensor_id, own in by_hand.per_sensor(readings, "ts").items():
         values = [reading.temperature for reading in own]
         if len(values) >= 10:
-            traits.append((sensor_id, statistics.fmean(values), statistics.median(abs(b - a) for a, b in pairwise(values))))
+            traits.append(
+                (sensor_id, statistics.fmean(values), statistics.median(abs(b - a) for a, b in pairwise(values)))
+            )
     rows = rows_of(models.sensor_profile_clusters(spark, fleet))
     assert_same_rows([row[:3] for row in rows], traits)
 
