@@ -51,9 +51,10 @@ def line_job(
     """A job over a stream of numbered raw lines. Empty lines are dropped, and ``step`` gets each batch's readings."""
 
     def parse_and_step(batch: MicroBatch) -> None:
+        readings = set_malformed_aside(batch, batch.rows, "seq")
         if in_seq_order:
-            batch.require_order("seq", batch.cache(batch.rows), "seq")
-        step(batch, set_malformed_aside(batch, batch.rows, "seq"))
+            batch.require_order("seq", readings, "seq")
+        step(batch, readings)
 
     lines = SENSOR_LINES.stream(spark, source).withColumn("received_at", ingestion_time(clock_column))
     parsed = keeping_only_bad_lines(parse_lines(lines, trim=trim))

@@ -39,6 +39,7 @@ class Step:
     greedy: bool = False
     stop: Column | None = None
     accepts: Callable[[Column, Column], Column] | None = None
+    favours: str | None = None
 
     @property
     def repeats(self) -> bool:
@@ -104,13 +105,16 @@ class Pattern:
         """Widen the last step."""
         return self._amend(condition=self.steps[-1].condition | condition)
 
-    def given(self, accepts: Callable[[Column, Column], Column]) -> Pattern:
+    def given(self, accepts: Callable[[Column, Column], Column], favours: str | None = None) -> Pattern:
         """Add a condition that depends on the match so far.
 
         ``accepts(event, taken)`` gets a candidate as a struct, and an array of the events that this step has taken.
         Earlier steps are columns of their own names.
+
+        ``favours`` names a reported column, and promises that whenever a candidate is refused, so are all with an equal
+        or lower value in it. The search can then skip whole stretches of candidates.
         """
-        return self._amend(accepts=accepts)
+        return self._amend(accepts=accepts, favours=favours)
 
     def times(self, least: int, most: int | None = None) -> Pattern:
         """Repeat the last step, exactly or within a range. Events that don't fit are skipped, fitting ones never."""

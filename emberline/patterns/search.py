@@ -1,4 +1,9 @@
-"""Taking several events for one step, or searching for those that an iterative condition accepts."""
+"""Taking several events for one step, or searching for those that an iterative condition accepts.
+
+A search extends a partial match's array of marks ``_taken``, looking at the step's candidates from rank ``_from_rank``
+on, as far as ``_deadline`` and ``_to_rank``, which may be null. Only rows with ``_looking`` set take part. Candidates
+are packed into pages and each partial match joins the page at its rank, so the pairs it considers never become rows.
+"""
 
 from __future__ import annotations
 
@@ -12,59 +17,121 @@ from emberline.operators.joins import look_up
 from emberline.patterns.definition import Step
 from emberline.storage import materialize
 
-FIRST_PAGE_EVENTS = 16
-PAGE_GROWTH = 8
+PAGE_EVENTS = 16
 MAX_PAGE_EVENTS = 8192
+PAGE_GROWTH = 8
+# Skipping takes several passes, so it only begins once pages of this size have not been enough.
+MIN_EVENTS_TO_SKIP = 128
+STRETCHES_PER_PAGE = 64
 
 
 def gather(partials: DataFrame, candidates: DataFrame, step: Step, wanted: int) -> DataFrame:
-    """Extend the array of marks ``_taken`` to at most ``wanted`` candidates, looking from rank ``_from_rank`` on.
+    """Search until every partial match has ``wanted`` events or has seen all candidates in its reach.
 
-    Only rows with ``_looking`` set are extended, and only as far as ``_deadline`` and ``_to_rank``, which may be null.
-    Candidates are packed into pages, and each partial match reads the page at its rank. Without an iterative condition
-    one page is always enough. With one, the few that remain unsettled go on to ever larger pages until none is left.
+    Without an iterative condition one page is always enough. With one, the matches that remain unsettled go on in
+    further passes: skipping over ever longer stretches if the condition says which events it favours, and otherwise
+    reading ever larger pages.
     """
-    size = max(wanted, FIRST_PAGE_EVENTS) if step.accepts else wanted
+    if not step.accepts:
+        return _read_page(partials, candidates, step, wanted, size=wanted)
     settled = []
+    size = PAGE_EVENTS
+    partials = _read_page(partials, candidates, step, wanted, size).withColumn("_stretch", _long(size))
     while True:
-        partials = _read_page(partials, candidates, step, wanted, size)
-        if not step.accepts:
-            return partials
         partials = materialize(partials)
         settled.append(partials.where(~F.col("_looking")))
-        partials = partials.where("_looking")
-        if partials.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        size = min(size * PAGE_GROWTH, MAX_PAGE_EVENTS)
+        stretches = partials.where("_looking").agg(F.collect_set("_stretch")).first()[0]
+        if not stretches:
+            return reduce(DataFrame.unionByName, settled).drop("_stretch")
+        unsettled = materialize(partials.where("_looking").hint("rebalance"))
+        if step.favours is None or size < MIN_EVENTS_TO_SKIP:
+            size = min(size * PAGE_GROWTH, MAX_PAGE_EVENTS)
+            spread = unsettled.repartition(unsettled.sparkSession.sparkContext.defaultParallelism)
+            partials = _read_page(spread, candidates, step, wanted, size, few=True)
+        else:
+            moves = (_move_on(unsettled, candidates, step, wanted, stretch) for stretch in stretches)
+            partials = reduce(DataFrame.unionByName, moves)
+
+
+def _move_on(unsettled: DataFrame, candidates: DataFrame, step: Step, wanted: int, stretch: int) -> DataFrame:
+    partials = unsettled.where(F.col("_stretch") == stretch)
+    if stretch >= PAGE_EVENTS:
+        return _skim(partials, candidates, step, stretch)
+    read = _read_page(partials, candidates, step, wanted, PAGE_EVENTS, few=True)
+    return read.withColumn("_stretch", _long(PAGE_EVENTS))
+
 
+def _long(number: int) -> Column:
+    return F.lit(number).cast("bigint")
 
-def _read_page(partials: DataFrame, candidates: DataFrame, step: Step, wanted: int, size: int) -> DataFrame:
+
+def _in_reach(rank: Column, time: Column) -> Column:
+    return rank.between(F.col("_from_rank"), F.coalesce("_to_rank", rank)) & (time < F.col("_deadline"))
+
+
+def _read_page(
+    partials: DataFrame, candidates: DataFrame, step: Step, wanted: int, size: int, few: bool = False
+) -> DataFrame:
+    """Go through one page event by event. For a ``few`` partial matches, only the pages they need are built."""
     rank = f"rank_{step.name}"
+    partials = partials.withColumn("_page", floor_to(F.col("_from_rank"), size))
+    # Pages overlap by half, so that at least ``size`` events lie ahead of any rank.
     own_page = floor_to(F.col("_mark")[rank], size)
-    # Pages overlap by half, so that a full page's worth lies ahead of any rank.
-    pages = (
-        candidates.withColumn("_page", F.explode(F.array(own_page - size, own_page)))
-        .groupBy("_key", "_page")
-        .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
-    )
-
-    def in_reach(mark: Column) -> Column:
-        in_range = mark[rank].between(F.col("_from_rank"), F.coalesce("_to_rank", mark[rank]))
-        return in_range & (mark["stamp"]["time"] < F.col("_deadline"))
+    paged = candidates.withColumn("_page", F.explode(F.array(own_page - size, own_page)))
+    if few:
+        paged = paged.join(partials.select("_key", "_page").distinct(), ["_key", "_page"], "left_semi")
+    pages = paged.groupBy("_key", "_page").agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
 
     def consider(taken: Column, mark: Column) -> Column:
-        takes = (F.size(taken) < wanted) & in_reach(mark)
+        takes = (F.size(taken) < wanted) & _in_reach(mark[rank], mark["stamp"]["time"])
         if step.accepts:
             takes &= step.accepts(mark["event"], taken["event"])
         return F.when(takes, F.concat(taken, F.array(mark))).otherwise(taken)
 
     reads = F.col("_looking") & F.col("_marks").isNotNull()
     next_rank = F.col("_page") + 2 * size
-    page_end = F.element_at("_marks", -1)
-    more_ahead = (page_end[rank] + 1 == next_rank) & in_reach(page_end)
+    last = F.element_at("_marks", -1)
+    more_ahead = (last[rank] + 1 == next_rank) & _in_reach(last[rank], last["stamp"]["time"])
     return (
-        look_up(partials.withColumn("_page", floor_to(F.col("_from_rank"), size)), pages, ["_key", "_page"])
+        look_up(partials, pages, ["_key", "_page"])
         .withColumn("_taken", F.when(reads, F.aggregate("_marks", "_taken", consider)).otherwise(F.col("_taken")))
         .withColumns({"_looking": reads & more_ahead & (F.size("_taken") < wanted), "_from_rank": next_rank})
         .drop("_page", "_marks")
     )
+
+
+def _skim(partials: DataFrame, candidates: DataFrame, step: Step, stretch: int) -> DataFrame:
+    """Judge a page of stretches of ranks, each by the event in it that the condition favours most.
+
+    The search goes on with shorter stretches inside the first one that could hold an accepted event, or with longer
+    ones after the page if there is none. It thus takes a logarithmic number of passes to cross any distance.
+    """
+    length = stretch * STRETCHES_PER_PAGE
+    mark = F.col("_mark")
+    pages = (
+        candidates.groupBy("_key", floor_to(mark[f"rank_{step.name}"], stretch).alias("rank"))
+        .agg(
+            F.min(mark["stamp"]["time"]).alias("time"),
+            F.max_by(mark["event"], mark["event"][step.favours]).alias("best"),
+        )
+        .groupBy("_key", floor_to(F.col("rank"), length).alias("_page"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "time", "best"))).alias("_stretches"))
+    )
+
+    def promising(each: Column) -> Column:
+        return _in_reach(each["rank"], each["time"]) & step.accepts(each["best"], F.col("_taken")["event"])
+
+    hit = F.col("_hit").isNotNull()
+    last = F.element_at("_stretches", -1)
+    more_ahead = (last["rank"] + stretch == F.col("_page") + length) & _in_reach(last["rank"], last["time"])
+    onward = {
+        "_looking": hit | F.coalesce(more_ahead, F.lit(False)),
+        "_from_rank": F.coalesce("_hit", F.col("_page") + length),
+        "_stretch": F.when(hit, _long(stretch // STRETCHES_PER_PAGE)).otherwise(_long(length)),
+    }
+    return (
+        look_up(partials.withColumn("_page", floor_to(F.col("_from_rank"), length)), pages, ["_key", "_page"])
+        .withColumn("_hit", F.get(F.filter("_stretches", promising), 0)["rank"])
+        .withColumns(onward)
+        .drop("_page", "_stretches", "_hit")
+    )

@@ -302,8 +302,8 @@ def pattern_iterative_condition(spark: SparkSession, data_dir: str) -> DataFrame
         return F.when(F.size(taken) == 0, True).otherwise(event["temperature"] > total / F.size(taken))
 
     thermal = (F.col("kind") == "thermal") & is_finite(F.col("temperature"))
-    pattern = Pattern.begin("rise", thermal).times(4).given(above_the_mean).within(LIMIT_SECONDS)
-    return _match(spark, data_dir, pattern, WITH_TEMPERATURE).select(
+    pattern = Pattern.begin("rise", thermal).times(4).given(above_the_mean, favours="temperature")
+    return _match(spark, data_dir, pattern.within(LIMIT_SECONDS), WITH_TEMPERATURE).select(
         F.col("rise.first.event_id").alias("first_id"),
         "sensor_id",
         F.col("rise.events.event_id").alias("event_ids"),

@@ -44,7 +44,7 @@ class S:
         return self.fits(event) and (not self.rising or event.value > (taken[-1].value if taken else 1))
 
 
-def declare(steps, limit, lead_in):
+def declare(steps, limit, lead_in, favours=None):
     def rising(event, taken):
         return event["temperature"] > F.coalesce(F.try_element_at(taken, F.lit(-1))["temperature"], F.lit(1.0))
 
@@ -55,7 +55,7 @@ def declare(steps, limit, lead_in):
         pattern = pattern.optional() if step.optional else pattern
         pattern = pattern.greedy() if step.greedy else pattern
         pattern = pattern.until(F.col("event_name").isin(*step.until)) if step.until else pattern
-        pattern = pattern.given(rising) if step.rising else pattern
+        pattern = pattern.given(rising, favours) if step.rising else pattern
         pattern = pattern.begins_attempt() if index + 1 == lead_in else pattern
     return pattern.within(limit) if limit else pattern
 
@@ -221,6 +221,17 @@ def test_pattern_on_a_table(spark, name):
     assert_same_rows(ids_of(results), expected)
 
 
+@pytest.mark.parametrize("limit", [None, 1500])
+def test_a_search_that_skips_stretches_finds_the_same_events(spark, limit):
+    rng = random.Random(5)
+    values = [2.0 + (rng.randrange(9) if rng.random() < 0.004 else 0) for _ in range(2600)]
+    events = [Event("x", number * SECOND, number, "a", value) for number, value in enumerate(values)]
+    steps = [S("begin", "a", 1, 3, greedy=True, rising=True)]
+    pattern = declare(steps, limit, 0, favours="temperature")
+    results = match_pattern(frame_of(spark, events), pattern, EventColumns(reported=["temperature"]))
+    assert_same_rows(ids_of(results), ends_of(by_hand(events, steps, limit, 0)))
+
+
 @pytest.mark.parametrize("name", ["plain steps", "open range", "greedy"])
 def test_pattern_across_blocks(spark, tiny_blocks, name):
     test_pattern_on_a_table(spark, name)
