@@ -10,4 +10,7 @@ def python_values(column: pa.Array) -> list:
     numeric = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
     if (numeric and not column.null_count) or pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_struct(column.type) and not column.null_count:
+        names = [field.name for field in column.type]
+        return [dict(zip(names, fields)) for fields in zip(*map(python_values, column.flatten()))]
     return column.to_pylist()

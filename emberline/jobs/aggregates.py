@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.inputs import SENSOR, folders, line_job, reading_job, stream_readings
+from emberline.operators.folds import Reducer
 from emberline.operators.measures import EXTREMES, count, count_if, first, highest, last, merge, seed, summarize, total
 from emberline.operators.readings import READING_FIELDS
 from emberline.operators.routing import HIGH_ABOVE, HIGH_LOW_OUTPUTS, band, route
 from emberline.operators.windows import Windows, top_per_group
 from emberline.sinks.tables import AppendTable, KeyedTable, Sink
+from emberline.streaming.folds import rolling_results
 from emberline.streaming.job import StreamJob, sink_job
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import count_windows, rolling
@@ -70,6 +72,17 @@ def rolling_sums(spark: SparkSession, source: str, output: str, checkpoint: str)
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "sums"))
 
 
+def reduce_readings(spark: SparkSession, source: str, output: str, checkpoint: str, *, reducer: Reducer) -> StreamJob:
+    """Append to ``results``, after every line, its sensor's records of ``ts`` and ``temperature`` reduced so far."""
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        records = readings.withColumn("record", F.struct("ts", "temperature"))
+        results = rolling_results(batch, records, SENSOR, "record", reducer)
+        batch.emit("results", results.select("seq", "sensor_id", "reduced.*"))
+
+    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "results"))
+
+
 def sensor_totals(spark: SparkSession, source: str, output: str | Sink, checkpoint: str) -> StreamJob:
     """Keep ``totals``, each sensor's count, sum, extremes and last temperature, current across stops and failures."""
     measures = {

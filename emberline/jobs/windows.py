@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import equals_ignoring_ascii_case
 from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job, set_malformed_aside, stream_readings
+from emberline.operators.folds import Reducer
 from emberline.operators.measures import COUNTED_EXTREMES, EXTREMES, count, lowest, of_summaries, summarize
 from emberline.operators.readings import READING_FIELDS, parse_lines
 from emberline.operators.windows import Windows
 from emberline.sinks.tables import AppendTable, KeyedTable, Sink
 from emberline.sources.topics import stream_topic
 from emberline.streaming.deduplication import first_deliveries
+from emberline.streaming.folds import closing_window_results
 from emberline.streaming.job import EndSignal, StreamJob, sink_job
 from emberline.streaming.micro_batch import MicroBatch, step_job
 from emberline.streaming.watermarks import Stamped, advance_clock, stamp, stamp_by_slowest
@@ -167,6 +169,21 @@ def window_update_log(
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "emissions"))
 
 
+def reduced_windows(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, reducer: Reducer, size: int = 5, delay: int = 20
+) -> StreamJob:
+    """Append event-time ``windows`` as they close, their temperatures ``reduced`` by the caller in arrival order."""
+    windows = Windows.tumbling(size)
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        stamped = stamp(batch, readings, delay)
+        assigned = accepted(stamped.rows, windows)
+        closed = closing_window_results(batch, assigned, SENSOR, windows, "temperature", reducer, stamped.after)
+        batch.emit("windows", closed)
+
+    return reading_job(spark, source, checkpoint, step, folders(spark, output, "windows"))
+
+
 def periodic_windows(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 5, delay: int = 3
 ) -> StreamJob:

@@ -31,6 +31,23 @@ class Fold:
     state_type: str
 
 
+@dataclass(frozen=True)
+class Reducer:
+    """A caller's ``combine(result, value)``. The result starts as the first value, and null values are skipped.
+
+    Results have the type of the values, and a struct arrives as a dict. Any function gives the sequential result.
+    Declaring it ``associative`` lets a busy key finish in two passes even if, like a sum, it never forgets.
+    """
+
+    combine: Callable[[Any, Any], Any]
+    associative: bool = False
+
+    def step(self, result: Any, value: Any) -> Any:
+        if result is None or value is None:
+            return value if result is None else result
+        return self.combine(result, value)
+
+
 def fold_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
     """Set the column ``STATE`` to the state after each row. Where ``rows`` has it already, a group starts from it.
 
@@ -102,55 +119,33 @@ def _settled_starts(timeline: Timeline, fold: Fold, handover: Measure) -> DataFr
     return blocks.select(*groups, STATE)
 
 
-def rolling_reduce(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    combine: Callable[[Any, Any], Any],
-    *,
-    name: str = "reduced",
-    associative: bool = False,
-) -> DataFrame:
-    """Add the key's values up to each row, reduced with the caller's ``combine(result, value)``.
-
-    The result starts as the key's first value and has its type; a struct arrives as a dict. Null values are skipped.
-    Any function gives the sequential result. Declaring it ``associative`` lets a busy key finish in two passes even
-    if, like a sum, it never forgets.
-    """
+def _reduced_starts(timeline: Timeline, fold: Fold) -> DataFrame:
+    """The starting state of every block of an associative fold: the fold of the earlier blocks' own results."""
+    ends = _block_ends(timeline.cut_rows, timeline, fold)
+    through_block = fold_groups(ends, timeline.keys, [BLOCK], replace(fold, values=["_end"]))
+    before_block = F.lag(STATE).over(Window.partitionBy(*timeline.keys).orderBy(BLOCK))
+    return checkpoint(through_block.select(*timeline.groups, before_block.alias(STATE)))
 
-    def step(result: Any, new: Any) -> Any:
-        if result is None or new is None:
-            return new if result is None else result
-        return combine(result, new)
 
-    fold = Fold(step, [value], rows.schema[value].dataType.simpleString())
+def rolling_reduce(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reducer: Reducer
+) -> DataFrame:
+    """Add ``reduced``: the result of the key's values up to and including each row."""
+    fold = Fold(reducer.step, [value], rows.schema[value].dataType.simpleString())
     timeline = Timeline.of(rows, keys, order)
-    if not (associative and timeline.is_cut):
-        return fold_timeline(timeline, fold).withColumnRenamed(STATE, name)
-    ends = _block_ends(timeline.cut_rows, timeline, fold)
-    through_block = fold_groups(ends, keys, [BLOCK], replace(fold, values=["_end"]))
-    starts = through_block.select(
-        *timeline.groups, F.lag(STATE).over(Window.partitionBy(*keys).orderBy(BLOCK)).alias(STATE)
-    )
-    started = attach(timeline.frame, checkpoint(starts), timeline.groups)
-    return fold_blocks(started, timeline, fold).withColumnRenamed(STATE, name)
+    if reducer.associative and timeline.is_cut:
+        folded = fold_blocks(attach(timeline.frame, _reduced_starts(timeline, fold), timeline.groups), timeline, fold)
+    else:
+        folded = fold_timeline(timeline, fold)
+    return folded.withColumnRenamed(STATE, "reduced")
 
 
 def reduce_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    combine: Callable[[Any, Any], Any],
-    *,
-    name: str = "reduced",
-    associative: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reducer: Reducer
 ) -> DataFrame:
-    """One row per key with ``n_rows`` and the final result of :func:`rolling_reduce`.
+    """One row per key with ``n_rows`` and ``reduced``, the result of all its values.
 
     To reduce per key and window, assign windows first and make ``window_start`` one of the keys.
     """
-    narrow = rows.select(*dict.fromkeys([*keys, *order, value]))
-    rolling = rolling_reduce(narrow, keys, order, value, combine, name="_reduced", associative=associative)
-    return summarize(rolling, keys, {"n_rows": count(), name: last("_reduced")}, order)
+    rolling = rolling_reduce(rows.select(*dict.fromkeys([*keys, *order, value])), keys, order, value, reducer)
+    return summarize(rolling, keys, {"n_rows": count(), "reduced": last("reduced")}, order)

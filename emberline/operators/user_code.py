@@ -39,10 +39,9 @@ def convert(function: Callable[[Record], Record]) -> Stage:
 def apply_stages(rows: DataFrame, schema: str, *stages: Stage) -> DataFrame:
     """Pass every row, as a dict, through the stages in turn. However many there are, rows enter Python once."""
     output = to_arrow_schema(StructType.fromDDL(schema))
-    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (dict(zip(names, row)) for batch in batches for row in zip(*map(python_values, batch.columns)))
+        records = chain.from_iterable(python_values(batch.to_struct_array()) for batch in batches)
         for stage in stages:
             records = iter(stage(records))
         while chunk := list(islice(records, OUTPUT_BATCH_ROWS)):

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import aggregates as jobs
-from emberline.operators.folds import reduce_by_key
+from emberline.jobs.windows import reduced_windows
+from emberline.operators.folds import Reducer, reduce_by_key
+from emberline.operators.user_code import Record
 from emberline.operators.windows import Windows
-from emberline.plans.common import LINE_READINGS_SQL, READINGS_SQL, feed_by_arrival, load_readings
+from emberline.plans.common import CLOCKED_SQL, LINE_READINGS_SQL, READINGS_SQL, feed_by_arrival, load_readings
 from emberline.sinks.tables import KeyedTable
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
 from emberline.storage import scratch_folder
@@ -106,9 +108,7 @@ def count_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _smooth(result: float, temperature: float) -> float:
-    return 0.9 * result + 0.1 * temperature
-
+SMOOTHING = Reducer(lambda result, temperature: 0.9 * result + 0.1 * temperature)
 
 SMOOTHING_SQL = """count(*) AS n_readings,
     list_reduce(list(temperature ORDER BY seq), lambda r, t: 0.9 * r + 0.1 * t) AS smoothed"""
@@ -118,10 +118,8 @@ SMOOTHED_PER_SENSOR_SQL = f"WITH {READINGS_SQL} SELECT sensor_id, {SMOOTHING_SQL
 
 def user_fold_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature, folded by an ordinary Python function."""
-    smoothed = reduce_by_key(
-        load_readings(spark, data_dir), ["sensor_id"], ["seq"], "temperature", _smooth, name="smoothed"
-    )
-    return smoothed.withColumnRenamed("n_rows", "n_readings")
+    smoothed = reduce_by_key(load_readings(spark, data_dir), ["sensor_id"], ["seq"], "temperature", SMOOTHING)
+    return smoothed.withColumnsRenamed({"n_rows": "n_readings", "reduced": "smoothed"})
 
 
 SMOOTHED_PER_MINUTE_SQL = f"""WITH {READINGS_SQL}
@@ -131,5 +129,33 @@ SELECT sensor_id, ts // 60 * 60 AS window_start, {SMOOTHING_SQL} FROM readings G
 def user_fold_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same smoothing, begun afresh for each sensor and minute of event time."""
     assigned = Windows.tumbling(60).assign(load_readings(spark, data_dir))
-    smoothed = reduce_by_key(assigned, ["sensor_id", "window_start"], ["seq"], "temperature", _smooth, name="smoothed")
-    return smoothed.withColumnRenamed("n_rows", "n_readings")
+    smoothed = reduce_by_key(assigned, ["sensor_id", "window_start"], ["seq"], "temperature", SMOOTHING)
+    return smoothed.withColumnsRenamed({"n_rows": "n_readings", "reduced": "smoothed"})
+
+
+SMOOTHED_AS_PUBLISHED_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL},
+minutes AS (SELECT sensor_id, ts // 60 * 60 AS minute, {SMOOTHING_SQL} FROM clocked
+            WHERE clock IS NULL OR clock - 20 < minute + 60 GROUP BY sensor_id, minute)
+SELECT sensor_id, minute AS window_start, smoothed FROM minutes"""
+
+
+def user_fold_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same smoothing per sensor and minute, on a stream whose watermark closes each minute after 20 seconds."""
+    job = replay(spark, reduced_windows, feed_by_arrival(SENSOR_READINGS, spark, data_dir), reducer=SMOOTHING, size=60)
+    return job.read("windows").withColumnRenamed("reduced", "smoothed")
+
+
+REDUCED_RECORDS_SQL = f"""WITH {LINE_READINGS_SQL}
+SELECT seq, sensor_id, max(ts) OVER so_far AS ts, min(temperature) OVER so_far AS temperature
+FROM readings WINDOW so_far AS (PARTITION BY sensor_id ORDER BY seq)"""
+
+
+def rolling_user_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every line, its sensor's latest time and lowest temperature, from a Python function over two records."""
+
+    def latest_and_lowest(result: Record, record: Record) -> Record:
+        return {"ts": max(result["ts"], record["ts"]), "temperature": min(result["temperature"], record["temperature"])}
+
+    feed = feed_by_arrival(SENSOR_LINES, spark, data_dir)
+    reducer = Reducer(latest_and_lowest, associative=True)
+    return replay(spark, jobs.reduce_readings, feed, reducer=reducer).read("results")

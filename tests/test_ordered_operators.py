@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.blocks import BLOCK, MIN_BLOCK_ROWS_SETTING
 from emberline.operators.disordered_sessions import reduce_disordered_sessions
-from emberline.operators.folds import reduce_by_key, rolling_reduce
+from emberline.operators.folds import Reducer, reduce_by_key, rolling_reduce
 from emberline.operators.joins import as_of_join
 from emberline.operators.measures import count, first, highest, last, lowest, total
 from emberline.operators.sessions import GAPS_PER_STRETCH, reduce_sessions
@@ -117,12 +117,14 @@ def test_a_fold_that_never_forgets_is_exact(frame, any_blocks):
     expected = [
         (rows[0][0], len(rows), reduce(mix, (row[3] for row in rows if row[3] is not None))) for rows in in_order()
     ]
-    assert_same_rows(rows_of(reduce_by_key(frame, ["key"], ["time", "seq"], "value", mix)), expected)
+    assert_same_rows(rows_of(reduce_by_key(frame, ["key"], ["time", "seq"], "value", Reducer(mix))), expected)
 
 
 def test_an_associative_fold_keeps_its_order(frame, tiny_blocks):
     texts = frame.withColumn("value", F.col("seq").cast("string"))
-    joined = rolling_reduce(texts, ["key"], ["time", "seq"], "value", lambda a, b: f"{a} {b}", associative=True)
+    joined = rolling_reduce(
+        texts, ["key"], ["time", "seq"], "value", Reducer(lambda a, b: f"{a} {b}", associative=True)
+    )
     expected = [
         (row[2], text)
         for rows in in_order()
@@ -133,7 +135,8 @@ def test_an_associative_fold_keeps_its_order(frame, tiny_blocks):
 
 def test_a_fold_over_records(frame):
     records = frame.withColumn("value", F.struct("time", "seq"))
-    reduced = reduce_by_key(records, ["key"], ["seq"], "value", lambda a, b: {**a, "time": max(a["time"], b["time"])})
+    latest_time = Reducer(lambda result, record: {**result, "time": max(result["time"], record["time"])})
+    reduced = reduce_by_key(records, ["key"], ["seq"], "value", latest_time)
     expected = [(rows[0][0], rows[-1][1], min(row[2] for row in rows)) for rows in in_order()]
     assert_same_rows(rows_of(reduced.select("key", "reduced.*")), expected)
 

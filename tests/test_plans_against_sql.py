@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from emberline.plans import (
     aggregates,
@@ -50,6 +53,8 @@ STATED_RESULTS = {
     aggregates.count_sliding_windows: aggregates.LAST_TEN_READINGS_SQL,
     aggregates.user_fold_smoothing: aggregates.SMOOTHED_PER_SENSOR_SQL,
     aggregates.user_fold_per_window: aggregates.SMOOTHED_PER_MINUTE_SQL,
+    aggregates.user_fold_window_stream: aggregates.SMOOTHED_AS_PUBLISHED_SQL,
+    aggregates.rolling_user_reduce: aggregates.REDUCED_RECORDS_SQL,
     watermarks.bounded_watermark_status: watermarks.LATENESS_SQL,
     watermarks.ascending_order_violations: watermarks.ORDER_VIOLATIONS_SQL,
     watermarks.watermark_delay_sweep: watermarks.DELAY_SWEEP_SQL,
@@ -105,6 +110,15 @@ STATED_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, fleet):
+    """The selected queries, run a few at a time: on small data, one alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(inheritable_thread_target(spark)(query), spark, fleet) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_gives_what_its_sql_states(spark, fleet, query):
-    assert_matches_sql(query(spark, fleet), STATED_RESULTS[query], fleet)
+def test_query_gives_what_its_sql_states(results, fleet, query):
+    assert_matches_sql(results[query].result(), STATED_RESULTS[query], fleet)
