@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import MICROS_PER_SECOND
-from emberline.jobs.inputs import ReadingStep, folders, line_job, on_readings, reading_job, stream_readings
+from emberline.jobs.inputs import Order, ReadingStep, folders, line_job, on_readings, reading_job, stream_readings
 from emberline.operators.alerts import JUMP_ABOVE, JUMP_COLUMNS, is_jump
 from emberline.operators.readings import READING_FIELDS, valid_readings
 from emberline.operators.routing import HIGH_ABOVE, label_where
@@ -51,7 +51,7 @@ def expiring_jump_alerts(
             "alerts", with_recent_previous(batch, readings, expiry).where(is_jump(threshold)).select(*JUMP_COLUMNS)
         )
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), in_seq_order=False)
+    return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), order=Order.CLOCK)
 
 
 def backfilled_jump_alerts(
@@ -92,7 +92,7 @@ def rise_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("alerts", fired_rise_timers(batch, readings, hold))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "alerts"), in_seq_order=False)
+    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "alerts"), order=Order.CLOCK)
 
 
 def throttled_rise_alerts(
@@ -103,7 +103,7 @@ def throttled_rise_alerts(
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("alerts", fired_rise_timers(batch, readings, hold, cancel_on_drop=False))
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), in_seq_order=False)
+    return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), order=Order.CLOCK)
 
 
 def combined_alerts(

@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import ingestion_time
-from emberline.operators.readings import OK, READING_FIELDS, parse_lines, valid_readings
+from emberline.operators.readings import OK, parse_lines, valid_readings
 from emberline.sinks.tables import AppendTable, Sink
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
 from emberline.streaming.job import StreamJob
-from emberline.streaming.micro_batch import MicroBatch, step_job
+from emberline.streaming.micro_batch import MicroBatch, Step, step_job
 
 ReadingStep = Callable[[MicroBatch, DataFrame], None]
 SENSOR = ("sensor_id",)
 REJECTED = "rejected"
 
 
+class Order(Enum):
+    """The order in which a job needs its deliveries. Steps that go by a clock check its order themselves."""
+
+    SEQ = auto()
+    CLOCK = auto()
+    ANY = auto()
+
+
 def folders(spark: SparkSession, output: str, *names: str) -> dict[str, AppendTable]:
     """An append-only table for each name, in the folder of that name."""
     return {name: AppendTable(spark, f"{output}/{name}") for name in names}
@@ -45,20 +54,25 @@ def line_job(
     sinks: Mapping[str, Sink],
     *,
     trim: bool = False,
-    in_seq_order: bool = True,
+    order: Order = Order.SEQ,
     clock_column: str | None = "received_at",
 ) -> StreamJob:
-    """A job over a stream of numbered raw lines. Empty lines are dropped, and ``step`` gets each batch's readings."""
+    """A job over a stream of numbered raw lines. Empty lines are dropped, and ``step`` gets each batch's readings.
+
+    In clock order they also have ``received_at``, from ``clock_column`` or without one from the wall clock.
+    """
 
     def parse_and_step(batch: MicroBatch) -> None:
         readings = set_malformed_aside(batch, batch.rows, "seq")
-        if in_seq_order:
+        if order is Order.SEQ:
             batch.require_order("seq", readings, "seq")
         step(batch, readings)
 
-    lines = SENSOR_LINES.stream(spark, source).withColumn("received_at", ingestion_time(clock_column))
+    clock = [ingestion_time(clock_column).alias("received_at")] if order is Order.CLOCK else []
+    lines = SENSOR_LINES.stream(spark, source, any_order=order is Order.ANY).select("seq", "line", *clock)
     parsed = keeping_only_bad_lines(parse_lines(lines, trim=trim))
-    return step_job(parsed, parse_and_step, {**sinks, **folders(spark, output, REJECTED)}, checkpoint)
+    sinks = {**sinks, **folders(spark, output, REJECTED)}
+    return step_job(parsed, parse_and_step, sinks, checkpoint, holds_back=order is not Order.ANY)
 
 
 def stream_readings(spark: SparkSession, source: str, *, any_order: bool = False) -> DataFrame:
@@ -73,21 +87,21 @@ def reading_job(
     step: ReadingStep,
     sinks: Mapping[str, Sink],
     *,
-    in_seq_order: bool = True,
+    order: Order = Order.SEQ,
 ) -> StreamJob:
     """A job over a stream of typed rows. ``step`` gets each batch's valid readings."""
-    readings = stream_readings(spark, source)
-    if in_seq_order:
-        readings = readings.select("seq", *READING_FIELDS)
-    return step_job(readings, on_readings(step, in_seq_order), sinks, checkpoint)
+    readings = stream_readings(spark, source, any_order=order is Order.ANY)
+    if order is not Order.CLOCK:
+        readings = readings.drop("received_at")
+    return step_job(readings, on_readings(step, order), sinks, checkpoint, holds_back=order is not Order.ANY)
 
 
-def on_readings(step: ReadingStep, in_seq_order: bool = True) -> Callable[[MicroBatch], None]:
+def on_readings(step: ReadingStep, order: Order = Order.SEQ) -> Step:
     """Give ``step`` a batch's rows, cached and checked for order."""
 
     def check_and_step(batch: MicroBatch) -> None:
         readings = batch.cache(batch.rows)
-        if in_seq_order:
+        if order is Order.SEQ:
             batch.require_order("seq", readings, "seq")
         step(batch, readings)
 

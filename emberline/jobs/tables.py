@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.inputs import (
     REJECTED,
+    Order,
     folders,
     keeping_only_bad_lines,
     line_job,
@@ -56,7 +57,7 @@ def select_and_filter(
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("rows", readings.where(where).selectExpr(f"struct({select}) AS selected").select("selected.*"))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "rows"), in_seq_order=False)
+    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "rows"), order=Order.ANY)
 
 
 def query_readings(readings: DataFrame, sql: str) -> DataFrame:

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import equals_ignoring_ascii_case
-from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job, set_malformed_aside, stream_readings
+from emberline.jobs.inputs import (
+    REJECTED,
+    SENSOR,
+    Order,
+    folders,
+    line_job,
+    reading_job,
+    set_malformed_aside,
+    stream_readings,
+)
 from emberline.operators.folds import Reducer
 from emberline.operators.measures import COUNTED_EXTREMES, EXTREMES, count, lowest, of_summaries, summarize
 from emberline.operators.readings import READING_FIELDS, parse_lines
@@ -88,7 +97,7 @@ def processing_time_windows(
         batch.emit("windows", closing_windows(batch, assigned, SENSOR, windows, COUNTED_EXTREMES, now))
 
     sinks = folders(spark, output, "windows")
-    return line_job(spark, source, output, checkpoint, step, sinks, in_seq_order=False, clock_column=clock_column)
+    return line_job(spark, source, output, checkpoint, step, sinks, order=Order.CLOCK, clock_column=clock_column)
 
 
 def punctuated_windows(

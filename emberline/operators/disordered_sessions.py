@@ -17,10 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import floor_to
 from emberline.operators.folds import STATE, Fold, fold_timeline
-from emberline.operators.measures import Measures, first, lowest, merge, seed
+from emberline.operators.measures import Measures, first, highest, lowest, merge, seed
 from emberline.operators.timeline import Timeline
 from emberline.operators.watermarks import BEGINNING_OF_TIME, has_passed
+from emberline.storage import materialize
 
 
 def reduce_disordered_sessions(
@@ -39,23 +41,15 @@ def reduce_disordered_sessions(
     ``still_open`` holds sessions of earlier rows that had not closed when the watermark stood at ``open_at``.
     """
     spanned = {"first_seq": lowest(seq), "session_start": lowest(time), **measures}
-    at, watermark = F.col(time), F.col("watermark")
-    stale = has_passed(at + gap)
-    points = seed(stamped, spanned).select(
-        *keys,
-        *spanned,
-        F.when(stale, watermark - gap).otherwise(at).alias("_at"),
-        F.when(stale, F.col(seq)).alias("_stale_seq"),
-        F.when(~stale, F.greatest(at, watermark + 1) - gap).alias("_holds_from"),
-    )
+    points = _rows_as_points(seed(stamped, spanned), keys, gap, spanned, F.col(time), F.col(seq))
     if still_open is not None:
-        points = points.unionByName(_as_points(still_open, keys, gap, spanned, open_at), allowMissingColumns=True)
-    points = merge(points, [*keys, "_at", "_stale_seq"], {**spanned, "_holds_from": lowest("_holds_from")})
+        carried = _sessions_as_points(still_open, keys, gap, spanned, open_at)
+        points = points.unionByName(carried, allowMissingColumns=True)
 
     fresh = F.col("_stale_seq").isNull()
     own_end = F.when(fresh & ~F.coalesce(F.col("_held_from") <= F.col("_at"), F.lit(False)), F.col("_at") + gap)
     by_arrival = (
-        Timeline.of(points, keys, ["_at", "_stale_seq"])
+        Timeline.of(materialize(points), keys, ["_at", "_stale_seq", "_early"])
         .after(_held_from=lowest("_holds_from"))
         .after(session_end=first(own_end))
         .with_columns({"session_end": F.coalesce(own_end, "session_end"), "_fresh": fresh.cast("int")})
@@ -72,7 +66,33 @@ def reduce_disordered_sessions(
     return merge(folded.where(F.col("session_start") + gap >= F.col(STATE)), [*keys, "session_end"], spanned)
 
 
-def _as_points(sessions: DataFrame, keys: Sequence[str], gap: int, measures: Measures, watermark: int) -> DataFrame:
+def _rows_as_points(
+    seeded: DataFrame, keys: Sequence[str], gap: int, measures: Measures, time: Column, seq: Column
+) -> DataFrame:
+    """Place rows in time: fresh ones ``_at`` their own, and stale ones where the sessions open to them begin.
+
+    A fresh point keeps sessions from ending at any time from ``_holds_from`` up to its own. Fresh rows of one instant
+    make one point. So do all rows of a gap-long cell that came before the watermark reached it, which is most rows:
+    they share a session, and no stale row that came between them could touch it.
+    """
+    watermark, cell = F.col("watermark"), floor_to(time, gap)
+    stale, early = has_passed(time + gap), ~has_passed(cell)
+    placed = seeded.withColumns(
+        {
+            "_at": F.when(stale, watermark - gap).otherwise(time),
+            "_holds_from": F.when(~stale, F.greatest(time, watermark + 1) - gap),
+            "_stale_seq": F.when(stale, seq),
+            "_early": early,
+            "_point": F.when(early, cell).otherwise(time),
+        }
+    )
+    located = {**measures, "_at": highest("_at"), "_holds_from": lowest("_holds_from")}
+    return merge(placed, [*keys, "_stale_seq", "_early", "_point"], located).drop("_point")
+
+
+def _sessions_as_points(
+    sessions: DataFrame, keys: Sequence[str], gap: int, measures: Measures, watermark: int
+) -> DataFrame:
     """Stand in for each open session by fresh points, one gap apart, over the part that new fresh rows can touch."""
     last_time = F.col("session_end") - gap
     first_time = F.greatest("session_start", F.lit(watermark - gap))

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Small files are still read by all cores, and writing to a few folders at once needs no sort.
-FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k", "spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Small files are still read by all cores, writing to a few folders needs no sort, and timestamps are plain numbers.
+FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 SESSION_SETTINGS = {
     **FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",

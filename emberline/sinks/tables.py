@@ -47,11 +47,14 @@ class AppendTable:
         if not self.exists():
             self._schema_file.write_text(rows.schema.json())
         staged = OwnFolder(self.folder, "_staged")
+        try:
+            rows.write.parquet(staged.path, partitionBy=self.label)
+        except Exception:
+            staged.discard()
+            raise
         if self.label is None:
-            rows.write.parquet(staged.path)
             staged.move_to(self.folder / batch)
             return
-        rows.write.partitionBy(self.label).parquet(staged.path)
         for name in staged.names():
             target = self.folder / name / batch
             if name.startswith(f"{self.label}=") and not target.exists():

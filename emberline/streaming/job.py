@@ -15,18 +15,20 @@ from emberline.session import FILE_SETTINGS, default_settings, is_local
 from emberline.sinks.tables import Sink
 from emberline.storage import Location
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # What a job runs with, unless its session says otherwise.
 STREAM_SETTINGS = {
     **FILE_SETTINGS,
     # Keyed state may outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.providerClass": f"{STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Cached frames last for one batch: too short to repay compression, and of a size that isn't known beforehand.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# On a local disk, the default manager starts a subprocess for every file that it renames.
+LOCAL_CHECKPOINT_MANAGER = f"{STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 AFTER_ALL_INPUT_SECONDS = 2 * MAX_EPOCH_SECONDS
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -69,6 +71,8 @@ class StreamJob:
 
     def _start(self, **trigger: Any) -> StreamingQuery:
         settings = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        if is_local(self.spark):
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = LOCAL_CHECKPOINT_MANAGER
         with default_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start()
 

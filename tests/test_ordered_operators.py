@@ -181,6 +181,17 @@ def test_sessions_join_up_across_stretches(spark):
     assert_same_rows(rows_of(reduce_sessions(rows, ["key"], gap, {"n": count()})), rows_of(expected))
 
 
+@pytest.mark.parametrize(("gap", "delay"), [(3, 0), (4, 6), (10, 3)])
+def test_disordered_sessions(spark, gap, delay):
+    rng = random.Random(gap)
+    times = [seq // 6 - int(rng.expovariate(1 / (gap + delay))) for seq in range(5000)]
+    readings = [by_hand.Reading(seq, str(int(rng.expovariate(0.2))), ts, 0.0, 0) for seq, ts in enumerate(times)]
+    stamped = with_watermark(spark.createDataFrame(readings).coalesce(2), delay)
+    sessions = reduce_disordered_sessions(stamped, ["sensor_id"], gap, {"n": count(), "low": lowest("temperature")})
+    columns = ["first_seq", "sensor_id", "session_start", "session_end", "n", "low"]
+    assert_same_rows(rows_of(sessions.select(*columns)), by_hand.disordered_sessions(readings, gap, delay))
+
+
 def test_stale_rows_extend_an_open_session_one_after_another(spark, any_blocks):
     rng = random.Random(4)
     backlog = [100, 105, 110, *(95 - 2 * step - rng.randrange(7) for step in range(60))]

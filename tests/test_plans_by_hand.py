@@ -80,10 +80,11 @@ def test_frequent_words_keep_their_bounds(spark, test_data, many_deliveries):
     folder = f"{test_data}/sf0.01"
     lines = pq.read_table(f"{folder}/text_lines.parquet")["line"].to_pylist()
     counts = Counter(word for line in lines for word in line.split(" ") if word)
+    n_words = counts.total()
     reported = dict(rows_of(words.approx_frequent_words(spark, folder)))
-    assert {word for word, count in counts.items() if count >= counts.total() / 1000} <= set(reported)
+    assert {word for word, count in counts.items() if count >= n_words / 1000} <= set(reported)
     for word, estimate in reported.items():
-        assert abs(estimate - counts[word]) <= counts.total() / 2000 <= counts[word]
+        assert abs(estimate - counts[word]) <= n_words / 2000 <= counts[word]
 
 
 def test_active_sensor_estimates(spark, fleet, readings):
