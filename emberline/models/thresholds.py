@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.alerts import JUMP_ABOVE
-from emberline.operators.measures import count_if, highest
+from emberline.operators.measures import count, highest
 from emberline.operators.statistics import ranked_percentile, with_ranks, with_steps
 from emberline.operators.timeline import Timeline
 
@@ -25,11 +25,10 @@ def learn_jump_thresholds(
     It is ``factor`` times an exact percentile of the early steps, or ``fallback`` with fewer than ``min_steps``.
     """
     step = F.col("step")
-    is_early = 2 * F.col("step_no") <= F.col("n_steps")
+    is_early = 2 * (F.col("number") - 1) < F.col("n")
+    numbered = Timeline.of(readings, ["sensor_id"], ["seq"]).running(number=count()).overall(n=count())
     steps = (
-        with_steps(Timeline.of(readings, ["sensor_id"], ["seq"]), "temperature")
-        .running(step_no=count_if(step.isNotNull()))
-        .overall(n_steps=count_if(step.isNotNull()))
+        with_steps(numbered, "temperature")
         .with_columns({"early": F.when(is_early, step), "later": F.when(~is_early, step)})
         .select("early", "later")
     )

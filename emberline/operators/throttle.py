@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,21 +25,26 @@ def throttle(timeline: Timeline, gap: int) -> DataFrame:
     if gap <= 0:
         raise ValueError("the gap must be positive")
     clock = timeline.order[0]
+    timeline = timeline.with_columns({"_due": F.col(clock) + gap})
+    if timeline.is_cut:
+        timeline = replace(timeline, frame=materialize(timeline.frame))
+        entered = attach(timeline.frame, _entries(_doors(timeline, gap), timeline), timeline.groups)
+        entered = entered.where(F.col(BLOCK).isNull() | (F.col(clock) >= F.col("_entry"))).drop("_entry")
+        timeline = replace(timeline, frame=entered)
+    return _follow_chain(timeline).drop("_due")
 
-    def step(state: tuple[int, bool] | None, now: int) -> tuple[int, bool]:
-        return (now + gap, True) if state is None or now >= state[0] else (state[0], False)
 
-    rows = timeline.frame
-    if timeline.is_cut:
-        rows = materialize(rows)
-        doors = _doors(rows.where(F.col(BLOCK).isNotNull()), timeline, gap)
-        rows = attach(rows, _entries(doors, timeline), timeline.groups)
-        rows = rows.where(F.col(BLOCK).isNull() | (F.col(clock) >= F.col("_entry"))).drop("_entry")
-    folded = fold_blocks(rows, timeline, Fold(step, [clock], "struct<due:bigint,kept:boolean>"))
-    return folded.where(F.col(STATE)["kept"]).drop(STATE)
+def _follow_chain(timeline: Timeline) -> DataFrame:
+    """Within each block, keep the first row, and then always the first at or after the last one's ``_due`` time."""
+
+    def step(state: tuple[int, bool] | None, now: int, due: int) -> tuple[int, bool]:
+        return (due, True) if state is None or now >= state[0] else (state[0], False)
 
+    fold = Fold(step, [timeline.order[0], "_due"], "struct<due:bigint,kept:boolean>")
+    return fold_blocks(timeline.frame, timeline, fold).where(F.col(STATE)["kept"]).drop(STATE)
 
-def _doors(cut_rows: DataFrame, timeline: Timeline, gap: int) -> DataFrame:
+
+def _doors(timeline: Timeline, gap: int) -> DataFrame:
     """Every time at which the chain could enter a block, with the time ``_due`` at which it would be free again."""
 
     def cross_block(block: pa.Table) -> pa.Table:
@@ -50,13 +57,21 @@ def _doors(cut_rows: DataFrame, timeline: Timeline, gap: int) -> DataFrame:
         doors = block.slice(0, n_doors).drop_columns("_time").append_column("_time", pa.array(times[:n_doors]))
         return doors.append_column("_due", pa.array(times[last_kept[:n_doors]] + gap))
 
-    times = cut_rows.select(*timeline.groups, F.col(timeline.order[0]).cast("bigint").alias("_time"))
+    times = timeline.cut_rows.select(*timeline.groups, F.col(timeline.order[0]).cast("bigint").alias("_time"))
     schema = times.withColumn("_due", F.col("_time")).schema
     return materialize(times.groupBy(*timeline.groups).applyInArrow(cross_block, schema))
 
 
 def _entries(doors: DataFrame, timeline: Timeline) -> DataFrame:
-    """The door that the chain takes into each block it visits, found by doubling the hops from door to door."""
+    """The time ``_entry`` of the door that the chain takes into each block it visits."""
+    in_order = Timeline.of(doors.withColumnRenamed(BLOCK, "_into"), timeline.keys, ["_time", "_into"])
+    if in_order.is_cut:
+        return _entries_by_doubling(doors, timeline)
+    return checkpoint(_follow_chain(in_order).drop("_due").withColumnsRenamed({"_into": BLOCK, "_time": "_entry"}))
+
+
+def _entries_by_doubling(doors: DataFrame, timeline: Timeline) -> DataFrame:
+    """For keys so dense that even their doors don't fit in a block: each pass doubles the hops from door to door."""
     doors = doors.select(
         F.struct(F.lit(0), *timeline.keys).alias("_key"), "_due", F.struct("_time", BLOCK).alias("_door")
     )

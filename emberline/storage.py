@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import is_local
+from emberline.session import FILE_SETTINGS, default_settings, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -124,11 +124,13 @@ def scratch_scope() -> Iterator[None]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a small frame in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, FILE_SETTINGS):
+        return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a large frame by writing it as a table, so that later scans prune and push down."""
     path = f"{scratch_folder(rows.sparkSession, 'table').path}/rows"
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, FILE_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

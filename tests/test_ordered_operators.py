@@ -110,6 +110,13 @@ def test_throttle(frame, any_blocks, gap):
     assert_same_rows(rows_of(throttle(Timeline.of(frame, ["key"], ["time", "seq"]), gap)), expected)
 
 
+def test_throttle_over_blocks_that_are_much_longer_than_the_gap(spark):
+    with default_settings(spark, {MIN_BLOCK_ROWS_SETTING: "2000"}):
+        timeline = Timeline.of(spark.range(0, 60_000, 3).selectExpr("'busy' AS key", "id"), ["key"], ["id"])
+        assert timeline.is_cut
+        assert_same_rows(rows_of(throttle(timeline, 10)), [("busy", time) for time in range(0, 60_000, 12)])
+
+
 def test_a_fold_that_never_forgets_is_exact(frame, any_blocks):
     def mix(result, value):
         return (result * 31 + value) % 1_000_003
