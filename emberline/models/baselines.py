@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.blocks import BLOCK, attach
 from emberline.operators.timeline import Timeline
-from emberline.storage import checkpoint, materialize
+from emberline.storage import materialize
 
 BASELINE_SCHEMA = (
     "sensor_id string, n_readings bigint, n_kept bigint, n_rounds int, "
@@ -77,7 +77,7 @@ def _clip_across_tasks(counts: DataFrame, n_deviations: float, slack: float) ->
         F.max(temperature).alias("max_temperature"),
     ]
     start = {"n_readings": F.col("n_kept"), "n_rounds": F.lit(0), "_clipping": F.lit(True)}
-    state = checkpoint(counts.groupBy(*sensor).agg(*of_kept).withColumns(start))
+    state = materialize(counts.groupBy(*sensor).agg(*of_kept).withColumns(start))
     while not (clipping := state.where("_clipping")).isEmpty():
         kept = attach(counts, clipping, sensor, "inner").where(
             temperature.between(F.col("min_temperature"), F.col("max_temperature"))
@@ -92,5 +92,5 @@ def _clip_across_tasks(counts: DataFrame, n_deviations: float, slack: float) ->
             .agg(*of_kept)
             .withColumns({"n_rounds": F.col("n_rounds") + removed_some.cast("int"), "_clipping": removed_some})
         )
-        state = checkpoint(state.where(~F.col("_clipping")).unionByName(clipped.drop("_n_before")))
+        state = materialize(state.where(~F.col("_clipping")).unionByName(clipped.drop("_n_before")))
     return state.select(*BASELINE_COLUMNS)

@@ -19,7 +19,10 @@ from emberline.storage import checkpoint, materialize
 
 STATE = "_state"
 # Passes in which all blocks with a wrong starting state are folded again, before they are taken one at a time.
-PARALLEL_PASSES = 3
+PARALLEL_PASSES = 4
+# The pass that tries each correction on all following blocks too. Over a long run of equal values, such as those of a
+# stuck sensor, even a forgetful fold passes its last digits through unchanged.
+SPREADING_PASS = 1
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,12 @@ def _settled_starts(timeline: Timeline, fold: Fold, handover: Measure) -> DataFr
     wrong = ~F.col("_start").eqNullSafe(F.col(STATE))
     for n_passes in itertools.count():
         again = wrong if n_passes < PARALLEL_PASSES else wrong & (F.count_if(wrong).over(earlier) == 0)
-        blocks = checkpoint(blocks.withColumn(STATE, handover.framed("_end").over(earlier)).withColumn("_again", again))
+        handed_over = blocks.withColumn(STATE, handover.framed("_end").over(earlier))
+        if n_passes == SPREADING_PASS:
+            corrected = F.when(wrong, F.col(STATE))
+            nearest = F.last(corrected, ignorenulls=True).over(earlier)
+            handed_over = handed_over.withColumn(STATE, F.coalesce(corrected, nearest, STATE))
+        blocks = materialize(handed_over.withColumn("_again", again))
         chosen = blocks.where("_again").select(*groups, STATE)
         low, high = chosen.agg(F.min(BLOCK), F.max(BLOCK)).first()
         if low is None:

@@ -1,5 +1,6 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A streaming query replays its tables through the job, stopping and restarting it on the way, and returns what the job
-wrote. Beside most queries stands a constant that states the same result in DuckDB's SQL; the tests compare the two.
+A streaming query runs its job over the tables and returns what the job wrote. Where order or recovery matters, the
+tables are replayed in several deliveries, and the job is stopped and started again between them. Beside most queries
+stands a constant that states the same result in DuckDB's SQL; the tests compare the two.
 """

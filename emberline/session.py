@@ -13,9 +13,8 @@ FILE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-SESSION_SETTINGS = {
-    **FILE_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
+# Settings that can only be given before a session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch compiles more classes than the default cache holds, and builds its plans anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -27,8 +26,10 @@ def build_session(
     app_name: str = "emberline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_unset(spark, {**FILE_SETTINGS, "spark.sql.session.timeZone": "UTC"})
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,11 +41,16 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = _set_where_unset(spark, settings)
     try:
         yield
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -129,7 +129,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a large frame by writing it as a table, so that later scans prune and push down."""
+    """Cut the lineage of a frame by writing it as a table.
+
+    Unlike a checkpoint, a table lets scans prune and push down, and has a true size. Loops need that: a checkpoint
+    keeps its plan's size estimate, which joins multiply in every pass until the number is too long to plan with.
+    """
     path = f"{scratch_folder(rows.sparkSession, 'table').path}/rows"
     with default_settings(rows.sparkSession, FILE_SETTINGS):
         rows.write.parquet(path)

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from emberline.models.baselines import clipped_baselines
 from emberline.models.clusters import with_clusters
 from emberline.models.forecasts import forecast_next_temperature, score_high_risk
 from tests.comparison import assert_same_rows, rows_of
@@ -36,6 +37,11 @@ def test_scores_stay_finite(spark, temperatures):
     assert all(0 <= row.risk <= 1 for row in score_high_risk(readings).collect())
 
 
+def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, any_blocks):
+    temperatures = [0.0] * 30 + [10.0**power for power in range(20)]
+    assert rows_of(clipped_baselines(readings_of(spark, temperatures))) == [("a", 50, 30, 20, 0.0, 0.0, 0.0)]
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 5, 6])
 def test_as_many_clusters_are_used_as_the_distinct_points_allow(spark, n_points):
     points = [(1.0, 10.0**-n) for n in range(n_points)]

@@ -6,10 +6,12 @@ import random
 import statistics
 from functools import reduce
 from itertools import accumulate, groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.operators import folds
 from emberline.operators.blocks import BLOCK, MIN_BLOCK_ROWS_SETTING
 from emberline.operators.disordered_sessions import reduce_disordered_sessions
 from emberline.operators.folds import Reducer, reduce_by_key, rolling_reduce
@@ -127,6 +129,19 @@ def test_a_fold_that_never_forgets_is_exact(frame, any_blocks):
     assert_same_rows(rows_of(reduce_by_key(frame, ["key"], ["time", "seq"], "value", Reducer(mix))), expected)
 
 
+def test_smoothing_a_stuck_sensor_takes_few_passes(spark, monkeypatch):
+    def smooth(result, value):
+        return 0.9 * result + 0.1 * value
+
+    tables = Mock(wraps=folds.materialize)
+    monkeypatch.setattr(folds, "materialize", tables)
+    rows = spark.range(60_000).selectExpr("'stuck' AS key", "id", "if(id % 30000 = 0, 99D, 20.3D) AS value")
+    with default_settings(spark, {MIN_BLOCK_ROWS_SETTING: "2000"}):
+        [(_, _, smoothed)] = rows_of(reduce_by_key(rows, ["key"], ["id"], "value", Reducer(smooth)))
+    assert smoothed == reduce(smooth, [99.0, *[20.3] * 29_999] * 2) != reduce(smooth, [20.3] * 2000)
+    assert tables.call_count <= 6
+
+
 def test_an_associative_fold_keeps_its_order(frame, tiny_blocks):
     texts = frame.withColumn("value", F.col("seq").cast("string"))
     joined = rolling_reduce(

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from emberline.operators.joins import interval_anti_join, interval_join
 from emberline.plans import joins, patterns, table_windows, watermarks
+from emberline.session import default_settings
 
 
 @pytest.fixture
@@ -50,3 +52,20 @@ def test_a_plain_pattern_is_one_sorted_pass_over_the_events_it_names(plan_of):
 )
 def test_joins_along_time_use_neither_nested_loops_nor_python(plan_of, query):
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", plan_of(query))
+
+
+@pytest.mark.parametrize("join", [interval_join, interval_anti_join])
+def test_adaptive_execution_splits_a_bucket_with_a_third_of_the_rows(spark, capsys, join):
+    rows = spark.range(30_000).selectExpr("'a' AS key", "if(id % 3 = 0, 0, id) AS t", "xxhash64(id) AS bulk")
+    others = spark.range(0, 30_000, 50).selectExpr("'a' AS key", "id AS u")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, small_scale):
+        joined = join(rows, others, ["key"], "t", "u", 0, 4)
+        joined.collect()
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
