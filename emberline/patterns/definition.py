@@ -133,7 +133,7 @@ class Pattern:
     def greedy(self) -> Pattern:
         """Report only the longest repeat, which ends at the first event that fits the following step but not this one.
 
-        A greedy optional step is left out only when it finds too few events.
+        Once a match has begun, a greedy optional step is left out only when it finds too few events.
         """
         return self._amend(greedy=True)
 

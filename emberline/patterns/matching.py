@@ -166,7 +166,8 @@ def _settle(partials: DataFrame, step: Step, reports_timeouts: bool) -> DataFram
         partials = partials.where(~failed | ended_at.isNull() | (ended_at >= F.col("_deadline")))
         partials = partials.withColumn("_timed_out", F.col("_timed_out") | failed)
     elif step.optional and step.greedy:
-        partials = partials.withColumn(step.name, F.when(took, F.col(step.name)))
+        began_here = F.col("_found.stamp.id").eqNullSafe(F.col("_id"))
+        partials = partials.where(took | ~began_here).withColumn(step.name, F.when(took, F.col(step.name)))
     else:
         partials = partials.where(~failed)
     linked = "link" in partials.schema["_at"].dataType.names
@@ -186,8 +187,7 @@ def _with_ranked(partials: DataFrame, events: MarkedEvents, step: Step, rank: Co
 
 def _explode_range(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
     """One row per number from ``low`` to ``high``, in chunks so that no long range is ever held as an array."""
-    chunks = rows.withColumn("_high", high).withColumn(
-        "_chunk", F.explode(F.sequence(low, "_high", F.lit(RANGE_CHUNK)))
-    )
+    chunk_starts = F.sequence(low, "_high", F.lit(RANGE_CHUNK))
+    chunks = rows.withColumn("_high", high).withColumn("_chunk", F.explode(chunk_starts))
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + (RANGE_CHUNK - 1), F.col("_high")))
     return chunks.withColumn(name, F.explode(numbers)).drop("_high", "_chunk")

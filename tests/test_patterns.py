@@ -208,6 +208,7 @@ PATTERNS = {
         10,
         1,
     ),
+    "greedy optional start": ([S("begin", "a", 2, MANY, optional=True, greedy=True), S("followed_by", "c")], 4, 0),
     "long iterative search": ([S("begin", "ab", 3, 3, rising=True), S("next", "abcd", rising=True)], None, 0),
 }
 
