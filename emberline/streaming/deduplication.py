@@ -1,4 +1,4 @@
-"""Removing redelivered messages and resent rows from a stream."""
+"""Removing redelivered messages and events from a stream."""
 
 from __future__ import annotations
 

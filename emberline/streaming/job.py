@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.functions.times import MAX_EPOCH_SECONDS
 from emberline.session import FILE_SETTINGS, default_settings, is_local
 from emberline.sinks.tables import Sink
 from emberline.storage import Location
@@ -29,7 +28,8 @@ STREAM_SETTINGS = {
 }
 # On a local disk, the default manager starts a subprocess for every file that it renames.
 LOCAL_CHECKPOINT_MANAGER = f"{STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-AFTER_ALL_INPUT_SECONDS = 2 * MAX_EPOCH_SECONDS
+# Well beyond the year 9999.
+AFTER_ALL_INPUT_SECONDS = 10**12
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

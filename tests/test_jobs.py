@@ -289,6 +289,16 @@ def test_keyed_logic_may_hold_several_timers(site):
     assert_same_rows(rows_of(site.run(echoes, SENSOR_READINGS, end=True).read("echoes")), expected)
 
 
+def test_timers_work_before_1970_and_in_the_far_future(site):
+    early, late = -(10**9) * SECOND, 250 * 10**9 * SECOND
+    site.land(SENSOR_READINGS, (1, "a", 0, 0.0, early))
+    site.run(alerts.silence_notices, SENSOR_READINGS)
+    site.land(SENSOR_READINGS, (2, "a", 0, 0.0, early + SECOND), (3, "a", 0, 0.0, late))
+    notices = site.run(alerts.silence_notices, SENSOR_READINGS, end=True).read("notices")
+    expected = [(early, "online"), (early + 61 * SECOND, "offline"), (late, "online"), (late + 60 * SECOND, "offline")]
+    assert picked(notices, "noticed_at", "notice") == expected
+
+
 def test_sql_without_aggregates_gives_the_same_rows_from_a_table_and_a_stream(site):
     site.land(SENSOR_READINGS, (1, "a", 1, 30.0), (2, "a", 1, 31.0), (3, None, 1, 31.0))
     sql = "SELECT seq FROM banded_readings WHERE band = 'high'"
