@@ -31,7 +31,11 @@ CUT_ABOVE_BLOCKS = 1.5
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where each busy key is cut: one row per such key, with at most ``most_per_key`` sorted positions."""
+    """Where the busy keys are cut.
+
+    ``frame`` is one row: the array ``positions`` holds each busy key's cuts in order, at most ``most_per_key`` of them,
+    and ``ranges`` says for each such key where in that array they begin and end.
+    """
 
     frame: DataFrame
     keys: Sequence[str]
@@ -39,9 +43,14 @@ class Cuts:
     most_per_key: int
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``BLOCK``: the number of the row's block within a key that is cut, and null for other keys."""
-        with_cuts = attach(rows, self.frame, self.keys) if self.keys else rows.withColumn("_cuts", self.frame.scalar())
-        return count_cuts_passed(with_cuts, self.position, self.most_per_key, BLOCK)
+        """Add ``BLOCK``: a number that rises from block to block of a key that is cut, and null for other keys."""
+        positions = self.frame.select("positions").scalar()
+        if not self.keys:
+            return count_cuts_passed(rows, positions, self.position, self.most_per_key, BLOCK)
+        ranged = attach(rows, self.frame.select(F.inline("ranges")), self.keys)
+        own_range = {"at_least": F.col("_cuts_begin"), "at_most": F.col("_cuts_end")}
+        numbered = count_cuts_passed(ranged, positions, self.position, self.most_per_key, BLOCK, **own_range)
+        return numbered.drop("_cuts_begin", "_cuts_end")
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -69,26 +78,46 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
 
 def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int, most_cuts: int) -> DataFrame:
-    """Every ``stride``-th sampled position of each key, as a sorted array. There are a few dozen samples per block."""
+    """Every ``stride``-th sampled position of each key. There are a few dozen samples per block."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
     chosen = sample.withColumn("_rank", rank).where(f"_rank % {stride} = 0 AND _rank div {stride} <= {most_cuts}")
-    return chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    per_key = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("positions"))
+    if not keys:
+        return per_key
+    end = F.sum(F.size("positions")).over(Window.orderBy(*keys)).cast("int")
+    ranged = per_key.withColumn("_cuts_end", end).withColumn("_cuts_begin", F.col("_cuts_end") - F.size("positions"))
+    return ranged.agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("_cuts_begin", "positions")))["positions"]).alias("positions"),
+        F.collect_list(F.struct(*keys, "_cuts_begin", "_cuts_end")).alias("ranges"),
+    )
 
 
 def count_cuts_passed(
-    rows: DataFrame, position: Column, most_cuts: int, name: str, at_least: Column | int = 0
+    rows: DataFrame,
+    cuts: Column,
+    position: Column,
+    most_cuts: int,
+    name: str,
+    *,
+    at_least: Column | int = 0,
+    at_most: Column | None = None,
 ) -> DataFrame:
-    """Replace the sorted array ``_cuts`` by the number of its elements at or below ``position``; null gives null.
+    """Add the number of elements of the array ``cuts`` that are at or below ``position``.
 
-    The number is known to be from ``at_least`` to ``most_cuts`` more than that. It is found by a binary search with one
-    projection per halving, which keeps it inside generated code.
+    The first ``at_least`` count unseen, and null there gives null. After them come up to ``most_cuts`` sorted ones,
+    which end at ``at_most``. They are searched with one projection per halving, which keeps the search inside generated
+    code. The array is a constant and never becomes a column, so it isn't copied from row to row.
     """
-    rows = rows.withColumns({"_position": position, "_passed": F.when(F.col("_cuts").isNotNull(), at_least)})
+    passed = F.col("_passed")
+    rows = rows.withColumns({"_position": position, "_passed": F.lit(at_least)})
     for bit in reversed(range(most_cuts.bit_length())):
-        passes = f"get(_cuts, _passed + {(1 << bit) - 1}) <= _position"
-        rows = rows.withColumn("_passed", F.expr(f"if({passes}, _passed + {1 << bit}, _passed)"))
+        further = passed + (1 << bit)
+        passes = F.get(cuts, further - 1) <= F.col("_position")
+        if at_most is not None:
+            passes = (further <= at_most) & passes
+        rows = rows.withColumn("_passed", F.when(passes, further).otherwise(passed))
     # A generator stops filters on the result from being pushed into the search, doubling in size at each halving.
-    return rows.withColumn(name, F.explode(F.array("_passed"))).drop("_cuts", "_position", "_passed")
+    return rows.withColumn(name, F.explode(F.array(passed))).drop("_position", "_passed")
 
 
 def attach(rows: DataFrame, per_block: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -77,9 +77,8 @@ def _look_up_clock(rows: DataFrame, order: str, arrivals: np.ndarray, times: np.
     before = F.try_subtract(F.col(order).cast("bigint"), F.lit(1))
     slot = F.least(F.greatest(F.shiftright(before, shift) - (low >> shift), F.lit(0)), F.lit(len(directory) - 1))
     at_least = F.get(shared(directory), slot.cast("int"))
-    located = count_cuts_passed(
-        rows.withColumn("_cuts", shared(arrivals)), before, int(steps_per_slot.max()), "_n_steps", at_least
-    )
+    most_steps = int(steps_per_slot.max())
+    located = count_cuts_passed(rows, shared(arrivals), before, most_steps, "_n_steps", at_least=at_least)
     return located.withColumn("watermark", F.get(shared(times), F.col("_n_steps") - 1)).drop("_n_steps")
 
 

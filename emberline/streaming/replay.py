@@ -69,8 +69,8 @@ def _write_deliveries(rows: DataFrame, order: Column, folder: str) -> None:
     needed = math.ceil(n_rows / (ROWS_PER_CORE * n_cores))
     if needed > least:
         _, cuts = _count_and_cut(rows, order, needed)
-    with_cuts = rows.withColumn("_cuts", F.lit(cuts).cast("array<bigint>"))
-    writer = count_cuts_passed(with_cuts, order, len(cuts), "delivery").write.partitionBy("delivery")
+    numbered = count_cuts_passed(rows, F.lit(cuts).cast("array<bigint>"), order, len(cuts), "delivery")
+    writer = numbered.write.partitionBy("delivery")
     with default_settings(spark, FILE_SETTINGS):
         writer.option("maxRecordsPerFile", max(MIN_FILE_ROWS, n_rows // ((len(cuts) + 1) * n_cores))).parquet(folder)
 
