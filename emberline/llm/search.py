@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from emberline.llm.arrays import bounds_of, changes, from_blobs, owners_of, run_bounds
 from emberline.llm.frames import map_rows, staged
 from emberline.llm.tokens import ALPHANUMERIC, chunks, split_words
-from emberline.llm.wand import ShardIndex
+from emberline.llm.wand import Query, ShardIndex
 
 # A shard is stored in parts by term. Its first part also lists its documents, to which postings refer by place.
 _INDEX_SCHEMA = (
@@ -182,7 +182,7 @@ def _search_shard(shard: ShardIndex, block: pa.Table, n_documents: int, k: int)
     terms, frequencies = _values(block["terms"]), _values(block["dfs"])
     weights = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5)) * _SCORE_UNITS
     bounds = bounds_of(block["terms"].combine_chunks().value_lengths().to_numpy())
-    tops = [shard.top(terms[start:end], weights[start:end], k) for start, end in pairwise(bounds.tolist())]
+    tops = list(shard.top((Query(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)), k))
     return pa.table(
         {
             "query_id": block["query_id"],

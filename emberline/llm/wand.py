@@ -1,113 +1,131 @@
 """Exact top-k retrieval from one shard of an inverted index, by block-max WAND (Ding and Suel, 2011).
 
-Blocks are ranges of documents that all lists share, so the cursors move over all blocks at once in NumPy rather than
-from document to document. Each term's score is rounded to a whole number of units. Sums are then exact in any order,
-and a document scores the same in whichever shard it lies.
+A document is only scored in full if it passes two tests against the threshold, the k-th best score so far. Its block
+must be *live*: the block maxima of the query's lists reach the threshold. And it must be a *pivot*: the block maxima of
+those lists that hold it do, which is the weak AND.
+
+Blocks are ranges of documents that all lists share. So instead of moving cursors from document to document, both tests
+are matrix products for a batch of queries. Short lists hold few postings and about one to a block, so their exact
+scores stand in for their maxima.
+
+Each term's score is rounded up to a whole number. Sums are then exact in any order, and a document scores the same in
+whichever shard it lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
+from typing import NamedTuple
+
 import numpy as np
 
-from emberline.llm.arrays import bounds_of, owners_of, ranges, run_bounds
+from emberline.llm.arrays import bounds_of, ranges
+
+BLOCK_SIZE = 16
 
-BLOCK_BITS = 6
+# The pivot test takes this many blocks at a time, for those queries to which any of them is live.
+_STRETCH_BLOCKS = 32
+# A list is long if it holds one document in this many. Bounds on the cells of all long lists, and of a batch's scores.
+_LONG_LIST_SHARE = 64
+_LONG_LIST_CELLS = 1 << 23
+_BATCH_CELLS = 1 << 20
+# Bounds are summed in single precision; this makes up for the rounding of any number of lists that fit.
+_SAFETY = 1.001
 
-# The longest lists are only entered at candidates, as long as their bounds add up to this share of the threshold.
-_TRAILING_SHARE = 0.3
-# The first threshold comes from the best documents among about this many postings of the shortest lists.
-_SEED_POSTINGS = 8192
+
+class Query(NamedTuple):
+    """Distinct terms and their weights."""
+
+    terms: np.ndarray
+    weights: np.ndarray
 
 
 class ShardIndex:
-    """Posting lists in the order of ``terms``, each sorted by document, with the greatest impact of each block."""
+    """Posting lists in the order of ``terms``, each sorted by document, with the impact of each posting."""
 
     def __init__(
         self, terms: np.ndarray, list_sizes: np.ndarray, documents: np.ndarray, impacts: np.ndarray, doc_ids: np.ndarray
     ):
-        self.terms, self.list_sizes, self.doc_ids = terms, list_sizes, doc_ids
-        self.documents, self.impacts = documents, impacts
-        self.list_bounds = bounds_of(list_sizes)
-        self.n_blocks = (len(doc_ids) >> BLOCK_BITS) + 1
-        self.addresses = owners_of(self.list_bounds) << 32
-        self.addresses |= documents
-        self.block_bounds = run_bounds(self.addresses >> BLOCK_BITS)
-        self.block_numbers = documents[self.block_bounds[:-1]] >> BLOCK_BITS
-        self.block_maxima = np.maximum.reduceat(impacts, self.block_bounds[:-1])
-        self.first_blocks = np.searchsorted(self.block_bounds, self.list_bounds)
-        self.list_maxima = np.maximum.reduceat(self.block_maxima, self.first_blocks[:-1])
+        self.terms, self.list_sizes, self.list_bounds = terms, list_sizes, bounds_of(list_sizes)
+        self.documents, self.impacts, self.doc_ids = documents, impacts, doc_ids
+        self.n_blocks = len(doc_ids) // BLOCK_SIZE + 1
+        self.width = self.n_blocks * BLOCK_SIZE
         self.fully_scored = 0
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents that have any of the distinct terms; lesser ids win ties."""
-        lists = np.searchsorted(self.terms, terms)
+        long = np.flatnonzero(list_sizes * _LONG_LIST_SHARE >= self.width)
+        long = long[np.argsort(-list_sizes[long])][: min(_LONG_LIST_CELLS // self.width, 4096)]
+        self.long_numbers = np.full(len(terms), -1)
+        self.long_numbers[long] = np.arange(len(long))
+        # Long lists have a cell for every document, so that a cursor reaches any of them in one step.
+        self.long_impacts = np.zeros((self.width, len(long)))
+        for number, (start, end) in enumerate(zip(self.list_bounds[long], self.list_bounds[long + 1])):
+            self.long_impacts[documents[start:end], number] = impacts[start:end]
+        blocks = self.long_impacts.reshape(self.n_blocks, BLOCK_SIZE, len(long))
+        self.block_maxima = (blocks.max(axis=1) * _SAFETY).astype(np.float32)
+        self.held_maxima = ((blocks > 0) * self.block_maxima[:, None]).reshape(self.width, len(long))
+
+    def top(self, queries: Iterable[Query], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of the ``k`` best documents that have any term; lesser ids win ties."""
+        for batch in batched(queries, max(_BATCH_CELLS // self.width, 1)):
+            yield from self._top_of_batch(batch, k)
+
+    def _top_of_batch(self, queries: Sequence[Query], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        weights, partial = map(np.array, zip(*map(self._read_short_lists, queries)))
+        short_maxima = reduce(np.maximum, (partial[:, place::BLOCK_SIZE] for place in range(BLOCK_SIZE)))
+        thresholds = np.array([self._first_threshold(*query, k) for query in zip(weights, partial, short_maxima)])
+
+        rounded = weights.astype(np.float32)
+        live = rounded @ self.block_maxima.T + short_maxima >= thresholds[:, None]
+        bounds = np.zeros(partial.shape, np.float32)
+        for first in range(0, self.n_blocks, _STRETCH_BLOCKS):
+            asking = np.flatnonzero(live[:, first : first + _STRETCH_BLOCKS].any(axis=1))
+            stretch = slice(first * BLOCK_SIZE, (first + _STRETCH_BLOCKS) * BLOCK_SIZE)
+            bounds[asking, stretch] = rounded[asking] @ self.held_maxima[stretch].T
+        for own_weights, own_partial, own_bounds, threshold in zip(weights, partial, bounds, thresholds):
+            yield self._score_pivots(own_weights, own_partial, own_partial + own_bounds, threshold, k)
+
+    def _read_short_lists(self, query: Query) -> tuple[np.ndarray, np.ndarray]:
+        """The query's weight for each long list, and each document's score from the short ones."""
+        lists = np.searchsorted(self.terms, query.terms)
         known = np.flatnonzero(lists < len(self.terms))
-        known = known[self.terms[lists[known]] == terms[known]]
-        known = known[np.argsort(self.list_sizes[lists[known]])]
-        lists, weights = lists[known], weights[known]
-        if not len(lists):
-            return self.doc_ids[:0], weights
-
-        threshold = self._first_threshold(lists, weights, k)
-        tail_bounds = np.cumsum(np.ceil(weights * self.list_maxima[lists])[::-1])
-        leading = len(lists) - np.searchsorted(tail_bounds, _TRAILING_SHARE * threshold)
-        pivots, partial, bounds = self._pivots(lists, weights, leading, threshold)
-
-        # The most promising pivots are finished first; each batch raises the threshold for the rest.
-        order = np.argsort(-bounds)
-        best, scores, batch = pivots[:0], partial[:0], 2 * k
-        while len(order):
-            now, order = order[:batch], order[batch:]
-            finished = partial[now] + self._seek(lists[leading:], weights[leading:], pivots[now])
-            best, scores = np.append(best, pivots[now]), np.append(scores, finished)
+        known = known[self.terms[lists[known]] == query.terms[known]]
+        lists, weights = lists[known], query.weights[known]
+        numbers = self.long_numbers[lists]
+        short = numbers < 0
+        long_weights = np.zeros(self.long_impacts.shape[1])
+        long_weights[numbers[~short]] = weights[~short]
+        sizes = self.list_sizes[lists[short]]
+        postings = ranges(self.list_bounds[lists[short]], sizes)
+        gains = np.ceil(np.repeat(weights[short], sizes) * self.impacts.take(postings))
+        return long_weights, np.bincount(self.documents.take(postings), gains, self.width)
+
+    def _first_threshold(self, weights: np.ndarray, partial: np.ndarray, short_maxima: np.ndarray, k: int) -> float:
+        """A score that ``k`` documents are known to reach, or else the least that any match can have."""
+        if k > self.n_blocks:
+            return 1.0
+        blocks = np.argsort(short_maxima)[-k:]
+        promising = blocks * BLOCK_SIZE + partial.reshape(-1, BLOCK_SIZE)[blocks].argmax(axis=1)
+        return max(self._score(weights, partial, promising).min(), 1.0)
+
+    def _score_pivots(
+        self, weights: np.ndarray, partial: np.ndarray, bounds: np.ndarray, threshold: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Score the most promising pivots first; each handful raises the threshold for the rest."""
+        pivots = np.flatnonzero(bounds >= threshold)
+        pivots = pivots[np.argsort(-bounds[pivots])]
+        best, scores, handful = pivots[:0], bounds[:0], 3 * k
+        while len(pivots):
+            now, pivots = pivots[:handful], pivots[handful:]
+            best, scores = np.concatenate([best, now]), np.concatenate([scores, self._score(weights, partial, now)])
             kept = np.lexsort((self.doc_ids[best], -scores))[:k]
             best, scores = best[kept], scores[kept]
-            order, batch = order[bounds[order] >= scores[-1]], min(4 * batch, 4096)
+            pivots, handful = pivots[bounds[pivots] >= scores[-1]], 4 * handful
         return self.doc_ids[best], scores
 
-    def _first_threshold(self, lists: np.ndarray, weights: np.ndarray, k: int) -> float:
-        """A score that ``k`` documents are known to reach, or else the least that any can have."""
-        sizes = self.list_sizes[lists]
-        used = np.searchsorted(np.cumsum(sizes), _SEED_POSTINGS) + 1
-        postings = ranges(self.list_bounds[lists[:used]], sizes[:used])
-        gains = np.repeat(weights[:used], sizes[:used]) * self.impacts.take(postings)
-        rough = np.bincount(self.documents.take(postings), gains)
-        if len(rough) <= k:
-            return 1.0
-        return max(self._seek(lists, weights, np.sort(np.argpartition(-rough, k)[:k])).min(), 1.0)
-
-    def _pivots(
-        self, lists: np.ndarray, weights: np.ndarray, leading: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The documents that may reach the threshold, their scores from the leading lists, and their upper bounds."""
-        counts = self.first_blocks[lists + 1] - self.first_blocks[lists]
-        entries, entry_weights = ranges(self.first_blocks[lists], counts), np.repeat(weights, counts)
-        blocks, maxima = self.block_numbers.take(entries), np.ceil(entry_weights * self.block_maxima.take(entries))
-        split = counts[:leading].sum()
-        trailing = np.bincount(blocks[split:], maxima[split:], self.n_blocks)
-
-        # A block whose maxima fall short is skipped in all lists, without reading a posting.
-        live = np.bincount(blocks[:split], maxima[:split], self.n_blocks) + trailing >= threshold
-        opened = np.flatnonzero(live.take(blocks[:split]))
-        entries = entries.take(opened)
-        starts = self.block_bounds.take(entries)
-        sizes = self.block_bounds.take(entries + 1) - starts
-        postings = ranges(starts, sizes)
-        documents = self.documents.take(postings).astype(np.intp)
-
-        # The weak AND: a document is a pivot if the block maxima of the lists that may hold it reach the threshold.
-        slack = np.repeat(trailing, 1 << BLOCK_BITS)
-        is_pivot = np.bincount(documents, np.repeat(maxima.take(opened), sizes), len(slack)) + slack >= threshold
-        read = np.flatnonzero(is_pivot.take(documents))
-        gains = np.repeat(entry_weights.take(opened), sizes).take(read) * self.impacts.take(postings.take(read))
-        partial = np.bincount(documents.take(read), np.ceil(gains), len(slack))
-        pivots = np.flatnonzero(partial + slack >= threshold)
-        return pivots, partial[pivots], partial[pivots] + slack[pivots]
-
-    def _seek(self, lists: np.ndarray, weights: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """The documents' scores from these lists, whose cursors jump straight to them."""
+    def _score(self, weights: np.ndarray, partial: np.ndarray, documents: np.ndarray) -> np.ndarray:
         self.fully_scored += len(documents)
-        wanted = lists[:, None] << 32 | documents
-        postings = np.searchsorted(self.addresses, wanted)
-        impacts = self.impacts.take(postings, mode="clip") * (self.addresses.take(postings, mode="clip") == wanted)
-        return np.ceil(weights[:, None] * impacts).sum(axis=0)
+        lists = np.flatnonzero(weights)
+        impacts = self.long_impacts.take(documents[:, None] * len(weights) + lists)
+        return partial[documents] + np.ceil(impacts * weights[lists]).sum(axis=1)

@@ -12,7 +12,7 @@ import pytest
 
 from emberline.llm import queries
 from emberline.llm.search import InvertedIndex, build_index, search
-from emberline.llm.wand import ShardIndex
+from emberline.llm.wand import Query, ShardIndex
 from tests.llm.corpus import assert_states, documents, prose, with_odd_rows
 
 
@@ -44,7 +44,7 @@ def test_pruning_changes_no_result_and_spares_most_documents(n_terms, k):
         weights = np.log1p(4000 / present[terms].sum(axis=1)) * 2**32
         scores = np.ceil(weights[:, None] * impacts[terms]).sum(axis=0)
         best = [place for place in np.lexsort((doc_ids, -scores))[:k] if scores[place]]
-        found = shard.top(np.append(terms, [-1, 999]), np.append(weights, [1, 1]), k)
+        (found,) = shard.top([Query(np.append(terms, [-1, 999]), np.append(weights, [1, 1]))], k)
         assert np.array_equal(found, (doc_ids[best], scores[best]))
     assert k > 10 or shard.fully_scored < 30 * 4000 / 20
 
