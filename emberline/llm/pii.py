@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,8 +21,22 @@ LEARNT_KINDS = ("name", "secret")
 KINDS = PATTERN_KINDS + LEARNT_KINDS
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
+# Words that tend to come just before a name, in English, French, German and Spanish, and just before a secret. They are
+# features, so all words of a list share what is learnt about any of them.
+NAME_CUES = (
+    "Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "name", "contact", "signed", "Regards",
+    "Monsieur", "Madame", "Mme", "appelle", "Herr", "Frau", "heiße", "Señor", "Señora", "Sr", "llamo",
+)
+SECRET_CUES = ("token", "password", "passwd", "secret", "key", "apikey", "Bearer", "Passwort", "contraseña")
+
+_NAME_FORMS, _SECRET_FORMS, _VERB_FORMS = (
+    split_words([" ".join(words).lower().encode()]).hashes for words in (NAME_CUES, SECRET_CUES, ("is", "est", "ist", "es"))
+)
 _FEATURE_BITS = 18
 _BATCH_BYTES = 1 << 13
+# The capitals of Latin-1 in UTF-8, which keep their length in lower case.
+_LATIN_CAPITAL = re.compile(rb"\xc3[\x80-\x9e]")
+_PUNCTUATION = np.array([0 if ALPHANUMERIC[code] else code for code in range(256)], np.uint64)
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 _CLASSES = bytes(
     _DIGIT if byte.isdigit() else _UPPER if byte.isupper() else _LOWER if byte.islower() else 0
@@ -59,7 +74,7 @@ def find_personal_data(
 
     All matches of the fixed patterns are reported. To them the tagger adds the runs of tokens that have a label with
     at least ``min_probability``. Within a document, each capitalised or digit-bearing token is tied to its next
-    mention, in any case of A-Z and however far away, so a name or secret that is given away once is found again
+    mention, in any case and however far away, so a name or secret that is given away once is found again
     where nothing marks it. Added spans never overlap a pattern's.
 
     Each whole text is judged on its own, in memory proportional to its length, and nothing is shuffled. A null or
@@ -123,9 +138,13 @@ def _learnt_spans(weights: Weights, texts: Sequence[bytes], min_probability: flo
         yield int(owner), Span(LEARNT_KINDS[labels[first]], start, characters)
 
 
+def _lowered(capital: re.Match[bytes]) -> bytes:
+    return capital[0].decode().lower().encode()
+
+
 def _graph(texts: Sequence[bytes]) -> tuple[Tokens, Graph]:
     """The tokens with their features: their form and shape, the punctuation around them, and their neighbours."""
-    words = split_words([text.lower() for text in texts], ALPHANUMERIC)
+    words = split_words([_LATIN_CAPITAL.sub(_lowered, text.lower()) for text in texts], ALPHANUMERIC)
     margin = words.joined[: words.origins[0]]
     cased = margin + b"\n".join(texts) + margin
     data, classes = np.frombuffer(cased, np.uint8), np.frombuffer(cased.translate(_CLASSES), np.uint8)
@@ -133,8 +152,8 @@ def _graph(texts: Sequence[bytes]) -> tuple[Tokens, Graph]:
     follows = owners[1:] == owners[:-1]
     lows, highs = words.origins[owners], words.origins[owners + 1] - 1
 
-    def byte_at(places: np.ndarray) -> np.ndarray:
-        return np.where((places >= lows) & (places < highs), data[places], ord("\n")).astype(np.uint64)
+    def punctuation_at(places: np.ndarray) -> np.ndarray:
+        return _PUNCTUATION[np.where((places >= lows) & (places < highs), data[places], ord("\n"))]
 
     def previous(values: np.ndarray) -> np.ndarray:
         return np.concatenate([values[:1] * 0, values[:-1] * follows])
@@ -142,29 +161,30 @@ def _graph(texts: Sequence[bytes]) -> tuple[Tokens, Graph]:
     def following(values: np.ndarray) -> np.ndarray:
         return np.concatenate([values[1:] * follows, values[:1] * 0])
 
-    # In UTF-8, the capitals of Latin-1 are C3 80 to C3 9E.
-    capital = (classes[starts] == _UPPER) | ((data[starts] == 0xC3) & (data[starts + 1] < 0x9F))
+    lowered = np.frombuffer(words.joined, np.uint8)
+    capital = (classes[starts] == _UPPER) | ((data[starts] > 127) & (data[starts + 1] != lowered[starts + 1]))
     inner = np.bitwise_or.reduceat(classes, starts) if len(starts) else classes[:0]
-    shape = inner.astype(np.uint64) << 1 | capital
+    shape = (inner | capital * _UPPER).astype(np.uint64) << 1 | capital
     size = np.frexp(np.minimum(ends - starts, 64) ** 2)[1].astype(np.uint64)
-    before, after = byte_at(starts - 2) << 8 | byte_at(starts - 1), byte_at(ends)
+    before, after = punctuation_at(starts - 2) << 8 | punctuation_at(starts - 1), punctuation_at(ends)
     form, last_form = words.hashes, previous(words.hashes)
+    cue = previous((np.isin(form, _NAME_FORMS) + 2 * np.isin(form, _SECRET_FORMS)).astype(np.uint64))
+    # A cue reaches over the verb in "my name is" or "the password is".
+    cue |= previous(cue) * np.isin(last_form, _VERB_FORMS)
     templates = (
         form,
         shape << 8 | size,
         shape << 16 | before,
         shape << 8 | after,
-        shape << 8 | previous(shape) << 4 | following(shape),
         last_form + shape,
-        last_form + (before << 1 | capital),
-        previous(last_form) * 31 + last_form + capital,
-        previous(last_form) + (previous(shape) << 4 | shape),
         following(form) + shape,
+        cue << 4 | shape,
+        previous(cue) << 24 | shape << 20 | previous(shape) << 16 | before,
     )
     features = np.array([mix(values * 16 + index) >> (64 - _FEATURE_BITS) for index, values in enumerate(templates)])
 
     notable = np.flatnonzero((capital | (inner & _DIGIT > 0)) & (ends - starts > 2))
     mentions = notable[np.argsort(form[notable], kind="stable")]
     earlier, later = mentions[:-1], mentions[1:]
-    same = (form[earlier] == form[later]) & (owners[earlier] == owners[later])
+    same = (form[earlier] == form[later]) & (owners[earlier] == owners[later]) & (later - earlier > 2)
     return words, Graph(features.view(np.int64), follows, np.array([earlier[same], later[same]]))

@@ -15,20 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import map_rows, staged
-from emberline.llm.pii import SPANS_TYPE
+from emberline.llm.pii import NAME_CUES, SECRET_CUES, SPANS_TYPE
 from emberline.llm.pii_patterns import Span
 
-# Phrases that introduce a person, in English, French, German and Spanish.
-_NAME_CUES = (
-    "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}", "Name: {}", "contact {}",
-    "signed {}", "Regards, {}", "Monsieur {}", "Madame {}", "Mme {}", "je m'appelle {}", "Herr {}", "Frau {}",
-    "ich heiße {}", "Señor {}", "Señora {}", "Sr. {}", "me llamo {}",
-)
-# What a secret is called where it is assigned, and the ways to write that assignment.
-_SECRET_NAMES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key", "Passwort", "contraseña")
-_ASSIGNMENTS = ('{} = "{{}}"', "{} = '{{}}'", '{}="{{}}"', "{}={{}}", "{} = {{}}", "{}: {{}}", '"{}": "{{}}"', "{} is {{}}")
-_SECRET_CUES = (*(form.format(name) for name in _SECRET_NAMES for form in _ASSIGNMENTS), "Bearer {}")
-_ASSIGNED_SECRET = re.compile(rf"(?i)(?:{'|'.join(_SECRET_NAMES)})\W{{1,5}}\w+")
+# The ways in which a cue word is followed by a name or by a secret.
+_INTRODUCTIONS = (" {}", " {}", ". {}", ": {}", ", {}", " is {}")
+_ASSIGNMENTS = (' = "{}"', " = '{}'", '="{}"', "={}", " = {}", ": {}", '": "{}"', " is {}", " {}")
+_ASSIGNED_SECRET = re.compile(rf"(?i)(?:{'|'.join(SECRET_CUES)})\W{{1,5}}\w+")
 
 
 def surrogate_examples(
@@ -56,17 +49,26 @@ def plant_surrogates(excerpt: str, draws: random.Random) -> tuple[str, list[Span
     """Put a name, a secret and harmless look-alikes of both between the words of an excerpt."""
     name = [_word(draws) for _ in range(draws.choice((1, 2, 2)))]
     secret = _code(draws)
-    phrases = [(draws.choice(_NAME_CUES), " ".join(name), "name"), (draws.choice(_SECRET_CUES), secret, "secret")]
+    phrases = [
+        (draws.choice(NAME_CUES) + draws.choice(_INTRODUCTIONS), " ".join(name), "name"),
+        (draws.choice(SECRET_CUES) + draws.choice(_ASSIGNMENTS), secret, "secret"),
+    ]
     short_forms = name[0], name[-1], name[-1].upper(), " ".join(name)
     phrases += [("{}", draws.choice(short_forms), "name") for _ in range(draws.randrange(4))]
     phrases += [("{}", secret, "secret")] * draws.randrange(3)
-    for harmless in (_word(draws), f"{_word(draws)} {_word(draws)}", _code(draws)):
-        phrases += [("{}", harmless, None)] * draws.randrange(4)
+    title = [_word(draws) for _ in range(draws.randint(4, 6))]
+    for harmless in (title[0], title[1].upper(), " ".join(title[2:]), _code(draws)):
+        phrases += [("{}", harmless, None)] * draws.choice((0, 0, 1, 1, 2))
+    plain = draws.choice(NAME_CUES + SECRET_CUES) + draws.choice((" {}", " is {}"))
+    phrases.append((plain, _word(draws).lower(), None))
 
     # Secrets that the corpus has itself must not be learnt as ordinary text.
     pieces = [("{}", word, None) for word in _ASSIGNED_SECRET.sub("", excerpt).split(" ")]
-    for frame, value, kind in phrases:
-        pieces.insert(draws.randrange(len(pieces) + 1), (frame + draws.choice(("", "", "", ".", ",")), value, kind))
+    gaps = draws.sample(range(len(pieces) + 1), min(len(phrases), len(pieces) + 1))
+    for gap, (frame, value, kind) in sorted(zip(gaps, phrases), reverse=True):
+        # A capital right after a name would read as part of it, so there the phrase ends a sentence.
+        ends_sentence = any(word[:1].isupper() for _, word, _ in pieces[gap : gap + 1])
+        pieces.insert(gap, (frame + ("." if ends_sentence else draws.choice(("", "", "", ","))), value, kind))
     text, spans = "", []
     for frame, value, kind in pieces:
         opening, closing = frame.split("{}")

@@ -11,6 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Evidence travels one edge per round of messages.
+ROUNDS = 10
+
+_MEMORY = 0.9
+# Keeps the product of a token's four messages within single precision.
+_MAX_EDGE_WEIGHT = 14
+
 
 class Graph(NamedTuple):
     """Any number of documents, end to end.
@@ -26,7 +33,10 @@ class Graph(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """Log potentials: of labels by features, and of the earlier end's label by the later one's for each kind of edge."""
+    """Log potentials: of labels by features, and of the earlier end's label by the later one's for each kind of edge.
+
+    ``skip`` rewards agreement on any label alike. Otherwise mere repetition would count as evidence for some label.
+    """
 
     unary: np.ndarray
     chain: np.ndarray
@@ -42,7 +52,7 @@ class _Messages(NamedTuple):
     from_later: np.ndarray
 
 
-def marginals(weights: Weights, graph: Graph, rounds: int = 16) -> np.ndarray:
+def marginals(weights: Weights, graph: Graph, rounds: int = ROUNDS) -> np.ndarray:
     """The approximate probability of each label (row) for each token (column)."""
     return _propagate(weights, graph, rounds)[0]
 
@@ -53,21 +63,23 @@ def fit(
     n_features: int,
     *,
     epochs: int = 6,
-    rate: float = 0.3,
-    rounds: int = 8,
+    rate: float = 0.7,
+    rounds: int = ROUNDS,
 ) -> Weights:
-    """Maximise the likelihood of the batches' labels by AdaGrad, with the loopy beliefs as expectations."""
+    """Maximise the likelihood of the batches' labels by RMSProp, with the loopy beliefs as expectations."""
     shapes = (n_labels, n_features), (n_labels, n_labels), (n_labels, n_labels)
     weights = Weights(*(np.zeros(shape, np.float32) for shape in shapes))
-    squares = [np.ones(shape, np.float32) for shape in shapes]
-    for _ in range(epochs):
+    squares = [np.zeros(shape, np.float32) for shape in shapes]
+    for epoch in range(epochs):
         for graph, labels in batches:
             used, slots = np.unique(graph.features, return_inverse=True)
             local = weights._replace(unary=weights.unary[:, used])
             slopes = gradient(local, graph._replace(features=slots), labels, rounds)
             for table, square, slope, columns in zip(weights, squares, slopes, (used, slice(None), slice(None))):
-                square[:, columns] += slope**2
-                table[:, columns] += rate * slope / np.sqrt(square[:, columns])
+                square[:, columns] = _MEMORY * square[:, columns] + slope**2
+                table[:, columns] += rate * (1 - epoch / epochs) * slope / np.sqrt(1 + square[:, columns])
+            for table in (weights.chain, weights.skip):
+                table.clip(-_MAX_EDGE_WEIGHT, _MAX_EDGE_WEIGHT, out=table)
     return weights
 
 
@@ -86,11 +98,9 @@ def gradient(weights: Weights, graph: Graph, labels: np.ndarray, rounds: int) ->
 
     before = np.flatnonzero(graph.follows)
     neighbours = np.array([before, before + 1])
-    return Weights(
-        unary,
-        of_edges(weights.chain, neighbours, messages.from_next[:, before], messages.from_previous[:, before]),
-        of_edges(weights.skip, graph.skips, messages.from_later, messages.from_earlier),
-    )
+    chain = of_edges(weights.chain, neighbours, messages.from_next[:, before], messages.from_previous[:, before])
+    skip = of_edges(weights.skip, graph.skips, messages.from_later, messages.from_earlier)
+    return Weights(unary, chain, np.trace(skip) * np.eye(n_labels))
 
 
 def _propagate(weights: Weights, graph: Graph, rounds: int) -> tuple[np.ndarray, _Messages]:
