@@ -1,8 +1,16 @@
-"""Reading Arrow batches inside Python workers."""
+"""Passing rows to and from Python workers in Arrow batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
+
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+ROWS_PER_BATCH = 1024
 
 
 def python_values(column: pa.Array) -> list:
@@ -13,4 +21,24 @@ def python_values(column: pa.Array) -> list:
     if pa.types.is_struct(column.type) and not column.null_count:
         names = [field.name for field in column.type]
         return [dict(zip(names, fields)) for fields in zip(*map(python_values, column.flatten()))]
-    return column.to_pylist()
+    return column.to_pylist(maps_as_pydicts="strict")
+
+
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType
+) -> DataFrame:
+    """Stream each partition through ``function`` as plain tuples, which travel in Arrow batches both ways."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
+        for results in batched(function(tuples), ROWS_PER_BATCH):
+            yield record_batch(results, arrow_schema)
+
+    return rows.mapInArrow(mapped, struct)
