@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emberline.llm.frames import map_rows
+from emberline.functions.arrow import map_rows
 from emberline.llm.tokens import chunks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, batched
+from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberline.functions.arrow import python_values
+from emberline.functions.arrow import record_batch
 from emberline.session import default_settings
 from emberline.storage import materialize
 
@@ -20,7 +20,6 @@ _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
-_ROWS_PER_BATCH = 1024
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small table that executors read without starting Python."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_batches([_batch(rows, to_arrow_schema(struct))]), struct)
+    return spark.createDataFrame(pa.Table.from_batches([record_batch(rows, to_arrow_schema(struct))]), struct)
 
 
 def with_offsets(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[DataFrame, int]:
@@ -79,21 +78,3 @@ def with_offsets(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[Da
         .drop("range", "base")
     )
     return placed, sum(totals.values())
-
-
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``function`` as plain tuples, which travel in Arrow batches both ways."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
-        for results in batched(function(tuples), _ROWS_PER_BATCH):
-            yield _batch(results, arrow_schema)
-
-    return rows.mapInArrow(mapped, struct)
-
-
-def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(schema)
-    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)

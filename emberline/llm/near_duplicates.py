@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.arrow import map_rows
 from emberline.llm import hyperminhash
 from emberline.llm.arrays import bounds_of, changes, from_blobs, ranges
 from emberline.llm.components import connected_components
-from emberline.llm.frames import map_rows, packed, row_key, staged, unpacked, utf8
+from emberline.llm.frames import packed, row_key, staged, unpacked, utf8
 from emberline.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard
 from emberline.llm.tokens import chunks, gram_hashes, split_words
 

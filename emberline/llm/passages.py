@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.arrow import python_values
+from emberline.functions.arrow import map_rows
 from emberline.llm.arrays import changes, from_blobs, mix, run_bounds, to_blobs
-from emberline.llm.frames import map_rows, packed, row_key, shuffle_partitions, staged, utf8
+from emberline.llm.frames import packed, row_key, shuffle_partitions, staged, utf8
 from emberline.llm.tokens import Tokens, chunks, gram_hashes, sliding_minima
 
 PASSAGE_SCHEMA = "doc_id long, digest long, start long, end long, text binary, home long, salt long"

@@ -14,7 +14,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import map_rows, staged
+from emberline.functions.arrow import map_rows
+from emberline.llm.frames import staged
 from emberline.llm.pii import NAME_CUES, SECRET_CUES, SPANS_TYPE
 from emberline.llm.pii_patterns import Span
 

@@ -14,9 +14,10 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.arrow import map_rows
 from emberline.llm.chat import ChatFormat, format_conversations, read_back
 from emberline.llm.decontamination import find_contamination
-from emberline.llm.frames import map_rows, utf8
+from emberline.llm.frames import utf8
 from emberline.llm.language import fit_language_model, identify_languages
 from emberline.llm.mixing import cyclic_weights, mix_sources, word_count
 from emberline.llm.near_duplicates import Similarity, find_near_duplicates

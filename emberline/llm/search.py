@@ -13,8 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.arrow import map_rows
 from emberline.llm.arrays import bounds_of, changes, from_blobs, owners_of, run_bounds
-from emberline.llm.frames import map_rows, staged
+from emberline.llm.frames import staged
 from emberline.llm.tokens import ALPHANUMERIC, chunks, split_words
 from emberline.llm.wand import Query, ShardIndex
 

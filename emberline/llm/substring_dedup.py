@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import local_table, map_rows, staged, unpacked
+from emberline.functions.arrow import map_rows
+from emberline.llm.frames import local_table, staged, unpacked
 from emberline.llm.passages import PASSAGE_SCHEMA, Anchoring, Passage, cut_repeats, find_repeats, judge_homes
 from emberline.llm.suffix_automaton import SuffixAutomaton
 from emberline.llm.tokens import split_words
