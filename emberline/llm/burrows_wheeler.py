@@ -25,7 +25,7 @@ class Transform(NamedTuple):
 
 
 class Merged(NamedTuple):
-    """``rows`` numbers the rows of the transforms end to end. ``common`` is a row's prefix shared with the one above."""
+    """``rows`` numbers the rows of the transforms end to end. ``common`` is what each shares with the one above."""
 
     rows: np.ndarray
     common: np.ndarray

@@ -164,7 +164,8 @@ def _classes(
     rooted = staged(_with_root(nodes.select("node", "content", "rank"), roots))
     leaders = rooted.groupBy("root").agg(F.min("rank").key.alias("leader"))
     by_content = rooted.join(leaders, "root").select("content", "leader")
-    rows = sketches.groupBy("key", "content", "size").agg(F.count("*").alias("copies")).join(by_content, "content", "left")
+    rows = sketches.groupBy("key", "content", "size").agg(F.count("*").alias("copies"))
+    rows = rows.join(by_content, "content", "left")
     return staged(rows.select("key", "copies", "size", F.coalesce("leader", "key").alias("leader")))
 
 

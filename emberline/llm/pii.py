@@ -28,9 +28,10 @@ NAME_CUES = (
     "Monsieur", "Madame", "Mme", "appelle", "Herr", "Frau", "heiße", "Señor", "Señora", "Sr", "llamo",
 )
 SECRET_CUES = ("token", "password", "passwd", "secret", "key", "apikey", "Bearer", "Passwort", "contraseña")
+_VERBS = ("is", "est", "ist", "es")
 
 _NAME_FORMS, _SECRET_FORMS, _VERB_FORMS = (
-    split_words([" ".join(words).lower().encode()]).hashes for words in (NAME_CUES, SECRET_CUES, ("is", "est", "ist", "es"))
+    split_words([" ".join(words).lower().encode()]).hashes for words in (NAME_CUES, SECRET_CUES, _VERBS)
 )
 _FEATURE_BITS = 18
 _BATCH_BYTES = 1 << 13

@@ -36,12 +36,13 @@ def surrogate_examples(
     text = F.col(text_column)
     lot = F.xxhash64(F.lit(seed), text)
     start = F.pmod(lot, F.greatest(F.length(text) - excerpt_chars, F.lit(1))).cast("int")
-    cut = documents.where(text != "").select(lot.alias("lot"), F.substring(text, start + 1, excerpt_chars).alias("text"))
+    excerpt = F.substring(text, start + 1, excerpt_chars)
+    cut = documents.where(text != "").select(lot.alias("lot"), excerpt.alias("text"))
     sample = staged(cut.orderBy("lot").limit(excerpts))
     plantings = range(excerpts // max(sample.count(), 1))
 
     def planted(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return (plant_surrogates(excerpt, random.Random(lot + again)) for lot, excerpt in rows for again in plantings)
+        return (plant_surrogates(own, random.Random(drawn + again)) for drawn, own in rows for again in plantings)
 
     return map_rows(sample, planted, f"text string, spans {SPANS_TYPE}")
 

@@ -195,7 +195,7 @@ WITH terms AS (
     )) / 2 ** 32 AS score
     FROM postings q JOIN postings d USING (term) WHERE q.doc_id % 100 = 0 GROUP BY ALL
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS INT) AS rank, doc_id, score
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
 FROM scores QUALIFY rank <= 10
 """
 

@@ -40,7 +40,8 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
         for language in model.languages:
             own = [grams_of(text) for _, text, lang in LABELLED if lang == language]
             counts = sum(own, Counter())
-            chances = ((counts[gram] + 0.01) / (counts.total() + 0.01 * 2**20) for gram in grams_of(row.text).elements())
+            total = counts.total() + 0.01 * 2**20
+            chances = ((counts[gram] + 0.01) / total for gram in grams_of(row.text).elements())
             odds[language] = len(own) * math.prod(chances)
         assert row.lang_pred == max(odds, key=odds.get)
         assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)

@@ -144,8 +144,8 @@ def test_the_word_report_matches_its_sql(spark, sample):
 
 def test_the_byte_report_matches_a_dictionary_of_windows(spark, sample):
     texts = rows_of(queries.read_table(spark, sample, "documents").select("doc_id", "text"))
-    expected = [
-        (doc_id, len(data := text.encode()), len(gone), len(runs_of(gone)), sha256(bytes(without(data, gone))).hexdigest())
-        for (doc_id, text), gone in zip(texts, repeated_places(texts, bytes, 50))
-    ]
+    expected = []
+    for (doc_id, text), gone in zip(texts, repeated_places(texts, bytes, 50)):
+        kept = bytes(without(text.encode(), gone))
+        expected.append((doc_id, len(text.encode()), len(gone), len(runs_of(gone)), sha256(kept).hexdigest()))
     assert_same_rows(rows_of(queries.repeated_bytes(spark, sample)), expected)

@@ -58,7 +58,8 @@ def test_shards_merge_to_the_exact_ranking(spark, tmp_path):
 
     build_index(documents(spark, rows), shard_bytes=30_000).parts.write.parquet(str(tmp_path / "index"))
     index = InvertedIndex.of(spark.read.parquet(str(tmp_path / "index")))
-    hits = sorted(search(index, documents(spark, query_rows, "query_id long, text string"), 7, block_terms=3000).collect())
+    query_table = documents(spark, query_rows, "query_id long, text string")
+    hits = sorted(search(index, query_table, 7, block_terms=3000).collect())
     assert index.n_shards > 8 and {hit.query_id for hit in hits} == {1, 2, 3, 4, 7, 8}
     for query_id, query in asked.items():
         own, expected = [hit for hit in hits if hit.query_id == query_id], scored_in_full(rows, query, 7)
