@@ -40,7 +40,7 @@ def match_stream(
     columns: EventColumns = EventColumns(),
     delay: int = 20,
 ) -> StreamJob:
-    """Append the ``results`` of any pattern with a time limit, in one folder for matches and one for timeouts."""
+    """Append the ``results`` of any pattern with a time limit, in a folder for each status."""
     matcher = StreamMatcher(pattern, columns, delay)
 
     def step(batch: MicroBatch) -> None:

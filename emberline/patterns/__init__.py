@@ -2,6 +2,16 @@
 
 from emberline.patterns.definition import InvalidPattern, Pattern
 from emberline.patterns.events import EventColumns
-from emberline.patterns.matching import MATCHED, TIMED_OUT, match_pattern
+from emberline.patterns.matching import BROKEN, MATCHED, NEGATED, TIMED_OUT, match_pattern, matched_events
 
-__all__ = ["MATCHED", "TIMED_OUT", "EventColumns", "InvalidPattern", "Pattern", "match_pattern"]
+__all__ = [
+    "BROKEN",
+    "MATCHED",
+    "NEGATED",
+    "TIMED_OUT",
+    "EventColumns",
+    "InvalidPattern",
+    "Pattern",
+    "match_pattern",
+    "matched_events",
+]

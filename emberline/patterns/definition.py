@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import MICROS_PER_SECOND
 
-# Repeats of up to this many events are reported with all of them, longer ones by their ends and count.
-MAX_LISTED_EVENTS = 64
-
 
 class InvalidPattern(ValueError):
     """The pattern has no well-defined matches."""
@@ -46,8 +43,9 @@ class Step:
         return self.most != 1
 
     @property
-    def is_listed(self) -> bool:
-        return self.most is not None and self.most <= MAX_LISTED_EVENTS
+    def takes_range(self) -> bool:
+        """Whether the step takes consecutive ones of the events that fit it, so that two ranks say which."""
+        return self.repeats and not self.accepts
 
     @property
     def is_required(self) -> bool:
@@ -72,6 +70,7 @@ class Pattern:
     steps: tuple[Step, ...]
     limit_micros: int | None = None
     lead_in: int = 0
+    reports_all: bool = False
 
     @classmethod
     def begin(cls, name: str, condition: Column) -> Pattern:
@@ -148,11 +147,26 @@ class Pattern:
     def begins_attempt(self) -> Pattern:
         """From here on, report an attempt that runs out of time, or of events, as timed out.
 
-        The steps so far, which must be single neighbouring events, make the attempt however long they take. An attempt
-        that a negation, a strict step or a stop condition ends in time is not reported.
+        The steps so far make the attempt; if they are single neighbouring events, they do so however long they take. An
+        attempt that a negation, a strict step or a stop condition ends in time is not reported.
         """
         return replace(self, lead_in=len(self.steps))
 
+    def reporting_all_attempts(self) -> Pattern:
+        """Report what becomes of every event that fits the first step, with the events that its attempt had taken.
+
+        An attempt that doesn't match is ``negated`` by a negation, ``broken`` by a strict step or a stop condition, or
+        ``timed_out``.
+        """
+        return replace(self, reports_all=True)
+
+    @property
+    def untimed_steps(self) -> int:
+        """How many steps at the beginning the time limit doesn't apply to."""
+        lead_in = self.steps[: self.lead_in]
+        neighbours = all(step.contiguity is Contiguity.NEXT for step in lead_in[1:])
+        return self.lead_in if neighbours and all(step.is_plain and step.is_required for step in lead_in) else 0
+
     def validated(self) -> Pattern:
         """The pattern in the form that is matched, or :class:`InvalidPattern` saying what is wrong with it."""
         steps = list(self.steps)
@@ -166,13 +180,10 @@ class Pattern:
             followed = any(later.is_required for later in steps[index + 1 :])
             _require(followed or not step.negated, f"the negation {step.name} needs a required step after it")
         _require(self.limit_micros is None or self.limit_micros > 0, "the time limit must be positive")
-        if self.lead_in:
-            lead_in, rest = steps[: self.lead_in], steps[self.lead_in :]
+        if self.lead_in or self.reports_all:
             _require(self.limit_micros is not None, "attempts can only time out if the pattern has a time limit")
-            _require(any(step.is_required for step in rest), "an attempt needs a required step to wait for")
-            neighbours = all(step.contiguity is Contiguity.NEXT for step in lead_in[1:])
-            single = all(step.is_plain and step.is_required for step in lead_in)
-            _require(neighbours and single, "an attempt must begin with single neighbouring events")
+            waits = any(step.is_required for step in steps[self.lead_in :])
+            _require(waits, "an attempt needs a required step to wait for")
         return replace(self, steps=tuple(steps))
 
     def _then(self, step: Step) -> Pattern:
@@ -191,7 +202,6 @@ def _validate_step(step: Step) -> None:
     _require(step.is_plain or not step.negated, f"the negation {name} can't be optional, repeated or iterative")
     _require(step.repeats or step.stop is None, f"{name} has a stop condition but doesn't repeat")
     _require(step.repeats or step.optional or not step.greedy, f"{name} is greedy but has no choice to make")
-    _require(step.is_listed or not step.accepts, f"{name} is iterative and may take at most {MAX_LISTED_EVENTS} events")
     picky = step.greedy and step.optional and step.contiguity is Contiguity.ANY_LATER
     _require(not picky, f"{name} can't both skip fitting events and be left out only for lack of them")
 

@@ -87,7 +87,8 @@ class MarkedEvents:
     * ``rank_<step>``: how many of the key's events up to here fit the step. The first later one has the next rank, so
       finding it is an equi-join whose keys are as many as the events.
     * ``fence_<step>``: the furthest place at which a strict, negated or greedy optional step lets the match go on.
-    * ``stop_<step>``: the time at which a repeat through this event is stopped, and the last rank before that.
+    * ``stop_<step>``: the time and id of the event that stops a repeat through this one, and the last rank before it.
+    * ``ends_<step>``: for an iterative repeat, whether any later event fits the required step that follows it.
     * ``link``: for patterns of plain steps only, in place of ranks, the mark of the event that the next step takes.
       Such patterns need no join at all.
     """
@@ -96,7 +97,7 @@ class MarkedEvents:
         self.pattern = pattern
         self.taking = [step for step in pattern.steps if not step.negated]
         self.is_linked = all(step.is_plain for step in pattern.steps)
-        self.spanning = [step for step in self.taking if step.contiguity is Contiguity.ANY_LATER or not step.is_listed]
+        self.spanning = [step for step in self.taking if step.contiguity is Contiguity.ANY_LATER or step.takes_range]
 
         if self.spanning:
             timeline = Timeline.of(self._with_probes(flagged), ["_key"], ["_time", "_real", "_id"], distinct=has_copies)
@@ -171,10 +172,15 @@ class MarkedEvents:
                 outlook[f"_fence_{step.name}"] = first(F.when(yields, stamp()))
             if step.repeats and (step.greedy or step.stop is not None):
                 stops = yields if step.stop is None else yields | F.col(f"_stops_{step.name}")
-                where = F.struct(F.col("_time").alias("time"), F.col(f"_rank_{step.name}").alias("rank"))
+                where = F.struct(*_unprefixed(["_time", "_id"]), F.col(f"_rank_{step.name}").alias("rank"))
                 outlook[f"_stop_{step.name}"] = first(F.when(stops, where))
+            if step.repeats and step.accepts and (required := self._required_after(step)):
+                outlook[f"_ends_{step.name}"] = first(F.when(fits(required), True))
         return outlook
 
+    def _required_after(self, step: Step) -> Step | None:
+        return next((later for later in self.taking[self.taking.index(step) + 1 :] if later.is_required), None)
+
     def _yields(self, step: Step) -> Column:
         """Whether a greedy step gives way to the following one at this event."""
         if not step.greedy or step is self.taking[-1]:

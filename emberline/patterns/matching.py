@@ -5,57 +5,128 @@ A partial match has a column for each step so far, and:
 * ``_at``: the mark of the last event it took (see :class:`MarkedEvents`), and ``_id``: the id of its first;
 * ``_deadline``: the time from which it can take no more;
 * ``_fence``: the furthest place of its next event, as set by negations since the last one;
-* ``_timed_out``: it has ended, and only passes through the remaining steps.
+* ``_failure``: null while it is under way. Otherwise it says how the attempt ended, and the row only passes through the
+  remaining steps.
+
+A repeat without an iterative condition is a range of ranks, however long. Its events are only joined in at the end.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.patterns.definition import Contiguity, InvalidPattern, Pattern, Step
 from emberline.patterns.events import EventColumns, MarkedEvents, flag_events, involved
 from emberline.patterns.search import gather
+from emberline.storage import materialize
 
 MATCHED = "matched"
 TIMED_OUT = "timed_out"
+NEGATED = "negated"
+BROKEN = "broken"
 RANGE_CHUNK = 4096
 
+_FAILURE_TYPE = "struct<status:string,time:bigint,id:bigint>"
+
 
 def match_pattern(events: DataFrame, pattern: Pattern, columns: EventColumns = EventColumns()) -> DataFrame:
-    """One row per match, and per timed-out attempt if the pattern asks for those: the key, ``status`` and the steps.
+    """One row per match, and per failed attempt if the pattern asks for those: the key, ``status`` and the steps.
 
-    A single step's column is its event. A repeated step's is a struct of ``count``, ``first`` and ``last``, and of all
-    its ``events`` if it has a small upper bound. A step that was left out or not reached is null.
+    A single step's column is its event. A repeated step's is a struct of ``count``, ``first``, ``last`` and all its
+    ``events``, which cost nothing unless they are selected. A step that was left out or not reached is null. A pattern
+    that reports all attempts also has ``ended_by``, the id and time of the event that negated or broke one.
     """
     pattern = pattern.validated()
     flagged = flag_events(events.where(involved(pattern, columns)), pattern, columns)
     return match_flagged(flagged, pattern, columns, has_copies=True).drop("_id")
 
 
+def matched_events(events: DataFrame, pattern: Pattern, columns: EventColumns = EventColumns()) -> DataFrame:
+    """The results of :func:`match_pattern` with a row per event, for repeats that are too long to hold in one.
+
+    Rows have the key, ``status``, ``match`` (an arbitrary number for the result), ``first_id`` (the id of its first
+    event), ``step``, ``place`` within the step from 1, and ``event``.
+    """
+    pattern = pattern.validated()
+    flagged = flag_events(events.where(involved(pattern, columns)), pattern, columns)
+    marked = MarkedEvents(flagged, pattern, columns, has_copies=True)
+    results = materialize(_results(marked, columns).withColumn("_match", F.monotonically_increasing_id()))
+    about = [F.col("_key").alias(columns.key), "status", F.col("_match").alias("match"), F.col("_id").alias("first_id")]
+
+    def of_step(step: Step) -> DataFrame:
+        own = F.col(step.name)
+        taken = results.where(own.isNotNull())
+        if step.takes_range:
+            rows = _with_range_events(_with_range(taken, step), marked, step)
+        else:
+            listed = own["events"] if step.repeats else F.array(own)
+            rows = taken.select("*", F.posexplode(listed).alias("_index", "_event"))
+        place = F.col("_index").cast("bigint") + 1
+        return rows.select(*about, F.lit(step.name).alias("step"), place.alias("place"), F.col("_event").alias("event"))
+
+    return reduce(DataFrame.union, map(of_step, marked.taking))
+
+
 def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool = False) -> DataFrame:
     """Match a validated pattern on flagged events. Results also have ``_id``, the id of their first event."""
-    if {step.name.lower() for step in pattern.steps} & {columns.key.lower(), "status"}:
-        raise InvalidPattern(f"no step may be named status or {columns.key}")
     events = MarkedEvents(flagged, pattern, columns, has_copies)
+    listed = results = _results(events, columns)
+    span = ["_key", "_low", "_top"]
+    for step in (step for step in events.taking if step.takes_range):
+        ranges = _with_range(results.where(F.col(step.name).isNotNull()), step).select(*span).distinct()
+        in_order = F.array_sort(F.collect_list(F.struct("_index", "_event")), _by_index)["_event"]
+        lists = _with_range_events(ranges, events, step).groupBy(*span).agg(in_order.alias("_events"))
+        whole = F.col(step.name).withField("events", F.col("_events")).dropFields("rank")
+        listed = _with_range(listed, step).join(lists, span, "left").withColumn(step.name, whole)
+        listed = listed.select(*results.columns)
+    return listed.withColumnRenamed("_key", columns.key)
+
+
+def _by_index(one: Column, other: Column) -> Column:
+    return F.signum(one["_index"] - other["_index"]).cast("int")
+
+
+def _with_range(results: DataFrame, step: Step) -> DataFrame:
+    """Add the ranks ``_low`` to ``_top`` of a repeat. Results without it get an empty range of their own."""
+    own = F.col(step.name)
+    low, top = F.coalesce(own["rank"], F.xxhash64("_id")), F.coalesce(own["rank"] + own["count"] - 1, F.lit(0))
+    return results.withColumns({"_low": low, "_top": top})
+
+
+def _with_range_events(ranges: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
+    """A row for each ``_event`` in each range of ranks, with its ``_index`` from 0."""
+    ranks = _explode_range(ranges, F.col("_low"), F.col("_top"), "_rank")
+    marks = _with_ranked(ranks, events, step, F.col("_rank"), "_mark")
+    return marks.withColumns({"_index": F.col("_rank") - F.col("_low"), "_event": F.col("_mark.event")})
+
+
+def _results(events: MarkedEvents, columns: EventColumns) -> DataFrame:
+    """Like :func:`match_flagged`, but a repeat that is a range has its first ``rank`` in the place of its events."""
+    pattern = events.pattern
+    if {step.name.lower() for step in pattern.steps} & {columns.key.lower(), "status", "ended_by"}:
+        raise InvalidPattern(f"no step may be named status, ended_by or {columns.key}")
     partials = None
     may_begin = True
     for index, step in enumerate(pattern.steps):
         if step.negated:
             partials = _with_negation(partials, step)
             continue
-        reports_timeouts = 0 < pattern.lead_in <= index and step.is_required
         if partials is not None:
-            partials = _find_first(partials, events, step, timed=index >= pattern.lead_in)
+            partials = _find_first(partials, events, step, timed=index >= pattern.untimed_steps)
         if may_begin:
             begun = _begin(events, step)
             partials = begun if partials is None else partials.unionByName(begun, allowMissingColumns=True)
-        partials = _settle(_repeat(partials, events, step), step, reports_timeouts)
+        reports_failures = (pattern.reports_all or 0 < pattern.lead_in <= index) and step.is_required
+        partials = _settle(_repeat(partials, events, step), step, reports_failures, pattern.reports_all)
         may_begin = may_begin and step.optional
-    status = F.when(F.col("_timed_out"), TIMED_OUT).otherwise(MATCHED)
-    return partials.select(
-        F.col("_key").alias(columns.key), status.alias("status"), *(step.name for step in events.taking), "_id"
-    )
+    failure = F.col("_failure")
+    ender = F.struct(failure["id"].alias(columns.id), F.timestamp_micros(failure["time"]).alias(columns.time))
+    ended_by = [F.when(failure["status"] != TIMED_OUT, ender).alias("ended_by")] if pattern.reports_all else []
+    status = F.coalesce(failure["status"], F.lit(MATCHED)).alias("status")
+    return partials.select("_key", status, *(step.name for step in events.taking), *ended_by, "_id")
 
 
 def _begin(events: MarkedEvents, step: Step) -> DataFrame:
@@ -63,7 +134,8 @@ def _begin(events: MarkedEvents, step: Step) -> DataFrame:
     mark = F.col("_mark")
     nowhere = F.when(F.lit(False), mark["stamp"])
     opening = {"_at": mark, "_found": mark, "_fence": nowhere, "_own_fence": nowhere}
-    begun = events.beginning(step).withColumns({**opening, "_timed_out": F.lit(False), "_tries": F.lit(True)})
+    opening |= {"_failure": F.lit(None).cast(_FAILURE_TYPE), "_tries": F.lit(True)}
+    begun = events.beginning(step).withColumns(opening)
     return (begun.where(_accepts_as_first(step)) if step.accepts else begun).drop("_mark")
 
 
@@ -84,7 +156,7 @@ def _with_negation(partials: DataFrame, step: Step) -> DataFrame:
 
 def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bool) -> DataFrame:
     """Set ``_found`` to the mark of the step's first event, or null. ``_tries`` is false where the step is skipped."""
-    alive = ~F.col("_timed_out")
+    alive = F.col("_failure").isNull()
     if step.optional and not step.greedy:
         partials = partials.withColumn("_tries", F.explode(F.array_distinct(F.array(F.lit(False), alive))))
     else:
@@ -120,20 +192,20 @@ def _find_first(partials: DataFrame, events: MarkedEvents, step: Step, timed: bo
 
 
 def _repeat(partials: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
-    """Go on from ``_found`` to every allowed length: set ``_count``, ``_last``, ``_stopped_at`` and the step."""
+    """Go on from ``_found`` to every allowed length: set ``_count``, ``_last``, ``_stop`` and the step."""
     found = F.col("_found")
+    stops = step.repeats and (step.greedy or step.stop is not None)
+    stop = found[f"stop_{step.name}"] if stops else F.lit(None).cast("struct<time:bigint,id:bigint,rank:bigint>")
     if not step.repeats:
-        single = {"_count": found.isNotNull().cast("int"), "_last": found, "_stopped_at": F.lit(None).cast("bigint")}
+        single = {"_count": found.isNotNull().cast("int"), "_last": found, "_stop": stop}
         return partials.withColumns({**single, step.name: found["event"]})
 
-    stops = step.greedy or step.stop is not None
-    stop = found[f"stop_{step.name}"] if stops else F.lit(None).cast("struct<time:bigint,rank:bigint>")
     # Rows without a first event join at the rank they stand at, rather than all at null.
     first_rank = F.coalesce(found, F.col("_at"))[f"rank_{step.name}"]
-    partials = partials.withColumn("_stopped_at", stop["time"])
-    if step.is_listed:
+    partials = partials.withColumn("_stop", stop)
+    if step.accepts:
         search = {
-            "_looking": found.isNotNull(),
+            "_looking": _worth_searching(partials, events.pattern, step),
             "_taken": F.array(found),
             "_from_rank": first_rank + 1,
             "_to_rank": stop["rank"],
@@ -148,23 +220,39 @@ def _repeat(partials: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
     if not step.greedy and step.least != step.most:
         partials = _explode_range(partials, F.least("_count", F.lit(step.least)), F.col("_count"), "_count")
     fields = [F.col("_count").alias("count"), found["event"].alias("first"), F.col("_last.event").alias("last")]
-    if step.is_listed:
+    if step.accepts:
         length = F.col("_count").cast("int")
         partials = partials.withColumn("_last", F.get("_taken", length - 1))
         fields.append(F.slice(F.col("_taken.event"), 1, length).alias("events"))
     else:
         partials = _with_ranked(partials.drop("_last"), events, step, first_rank + F.col("_count") - 1, "_last")
+        fields.append(first_rank.alias("rank"))
     return partials.withColumn(step.name, F.when(found.isNotNull(), F.struct(*fields)))
 
 
-def _settle(partials: DataFrame, step: Step, reports_timeouts: bool) -> DataFrame:
-    """Advance the partial matches that took enough events, and drop, pass on or time out the others."""
+def _worth_searching(partials: DataFrame, pattern: Pattern, step: Step) -> Column:
+    """An attempt that can neither match nor be reported need not read all the events that its key has left."""
+    if pattern.lead_in or pattern.reports_all or f"ends_{step.name}" not in partials.schema["_found"].dataType.names:
+        return F.col("_found").isNotNull()
+    return F.col("_found")[f"ends_{step.name}"].isNotNull()
+
+
+def _failure() -> Column:
+    """How an attempt ends whose step has taken too few events."""
+    began = F.col("_count") > 0
+    time, ender = (F.when(began, F.col("_stop")[name]).otherwise(F.col("_own_fence")[name]) for name in ("time", "id"))
+    in_time = F.when(~began & (F.col("_own_fence") == F.col("_fence")), NEGATED).otherwise(BROKEN)
+    return F.struct(F.when(time < F.col("_deadline"), in_time).otherwise(TIMED_OUT), time, ender).cast(_FAILURE_TYPE)
+
+
+def _settle(partials: DataFrame, step: Step, reports_failures: bool, reports_all: bool) -> DataFrame:
+    """Advance the partial matches that took enough events, and drop, pass on or report the others."""
     took = F.col("_count") >= step.least
     failed = F.col("_tries") & ~took
-    if reports_timeouts:
-        ended_at = F.when(F.col("_count") > 0, F.col("_stopped_at")).otherwise(F.col("_own_fence.time"))
-        partials = partials.where(~failed | ended_at.isNull() | (ended_at >= F.col("_deadline")))
-        partials = partials.withColumn("_timed_out", F.col("_timed_out") | failed)
+    if reports_failures:
+        partials = partials.withColumn("_failure", F.when(failed, _failure()).otherwise(F.col("_failure")))
+        if not reports_all:
+            partials = partials.where(~failed | (F.col("_failure.status") == TIMED_OUT))
     elif step.optional and step.greedy:
         began_here = F.col("_found.stamp.id").eqNullSafe(F.col("_id"))
         partials = partials.where(took | ~began_here).withColumn(step.name, F.when(took, F.col(step.name)))
@@ -173,7 +261,7 @@ def _settle(partials: DataFrame, step: Step, reports_timeouts: bool) -> DataFram
     linked = "link" in partials.schema["_at"].dataType.names
     moved = F.col("_last") if linked else F.when(took, F.col("_last")).otherwise(F.col("_at"))
     # A generator keeps the optimizer from inlining each step's expressions into all later ones.
-    state = F.struct(moved.alias("_at"), F.when(~took, F.col("_fence")).alias("_fence"), "_timed_out")
+    state = F.struct(moved.alias("_at"), F.when(~took, F.col("_fence")).alias("_fence"), "_failure")
     lasting = [name for name in partials.columns if not name.startswith("_") or name.startswith("_last_rank_")]
     return partials.select("_key", "_id", "_deadline", *lasting, F.inline(F.array(state)))
 

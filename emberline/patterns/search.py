@@ -1,4 +1,4 @@
-"""Taking several events for one step, or searching for those that an iterative condition accepts.
+"""Searching for the events that an iterative condition accepts.
 
 A search extends a partial match's array of marks ``_taken``, looking at the step's candidates from rank ``_from_rank``
 on, as far as ``_deadline`` and ``_to_rank``, which may be null. Only rows with ``_looking`` set take part. Candidates
@@ -25,15 +25,12 @@ MIN_EVENTS_TO_SKIP = 128
 STRETCHES_PER_PAGE = 64
 
 
-def gather(partials: DataFrame, candidates: DataFrame, step: Step, wanted: int) -> DataFrame:
-    """Search until every partial match has ``wanted`` events or has seen all candidates in its reach.
+def gather(partials: DataFrame, candidates: DataFrame, step: Step, wanted: int | None) -> DataFrame:
+    """Search until every partial match has seen all candidates in its reach or has ``wanted`` events, if that is given.
 
-    Without an iterative condition one page is always enough. With one, the matches that remain unsettled go on in
-    further passes: skipping over ever longer stretches if the condition says which events it favours, and otherwise
-    reading ever larger pages.
+    The matches that one page leaves unsettled go on in further passes: skipping over ever longer stretches if the
+    condition says which events it favours, and otherwise reading ever larger pages.
     """
-    if not step.accepts:
-        return _read_page(partials, candidates, step, wanted, size=wanted)
     settled = []
     size = PAGE_EVENTS
     partials = _read_page(partials, candidates, step, wanted, size).withColumn("_stretch", _long(size))
@@ -53,7 +50,7 @@ def gather(partials: DataFrame, candidates: DataFrame, step: Step, wanted: int)
             partials = reduce(DataFrame.unionByName, moves)
 
 
-def _move_on(unsettled: DataFrame, candidates: DataFrame, step: Step, wanted: int, stretch: int) -> DataFrame:
+def _move_on(unsettled: DataFrame, candidates: DataFrame, step: Step, wanted: int | None, stretch: int) -> DataFrame:
     partials = unsettled.where(F.col("_stretch") == stretch)
     if stretch >= PAGE_EVENTS:
         return _skim(partials, candidates, step, stretch)
@@ -70,7 +67,7 @@ def _in_reach(rank: Column, time: Column) -> Column:
 
 
 def _read_page(
-    partials: DataFrame, candidates: DataFrame, step: Step, wanted: int, size: int, few: bool = False
+    partials: DataFrame, candidates: DataFrame, step: Step, wanted: int | None, size: int, few: bool = False
 ) -> DataFrame:
     """Go through one page event by event. For a ``few`` partial matches, only the pages they need are built."""
     rank = f"rank_{step.name}"
@@ -82,10 +79,12 @@ def _read_page(
         paged = paged.join(partials.select("_key", "_page").distinct(), ["_key", "_page"], "left_semi")
     pages = paged.groupBy("_key", "_page").agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
 
+    def has_room(taken: Column) -> Column:
+        return F.lit(wanted is None or F.size(taken) < wanted)
+
     def consider(taken: Column, mark: Column) -> Column:
-        takes = (F.size(taken) < wanted) & _in_reach(mark[rank], mark["stamp"]["time"])
-        if step.accepts:
-            takes &= step.accepts(mark["event"], taken["event"])
+        takes = has_room(taken) & _in_reach(mark[rank], mark["stamp"]["time"])
+        takes &= step.accepts(mark["event"], taken["event"])
         return F.when(takes, F.concat(taken, F.array(mark))).otherwise(taken)
 
     reads = F.col("_looking") & F.col("_marks").isNotNull()
@@ -95,7 +94,7 @@ def _read_page(
     return (
         look_up(partials, pages, ["_key", "_page"])
         .withColumn("_taken", F.when(reads, F.aggregate("_marks", "_taken", consider)).otherwise(F.col("_taken")))
-        .withColumns({"_looking": reads & more_ahead & (F.size("_taken") < wanted), "_from_rank": next_rank})
+        .withColumns({"_looking": reads & more_ahead & has_room(F.col("_taken")), "_from_rank": next_rank})
         .drop("_page", "_marks")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numbers import is_finite
 from emberline.jobs import patterns as jobs
 from emberline.jobs.patterns import START_CODE, is_warm, named, warm_start
-from emberline.patterns import EventColumns, Pattern, match_pattern
+from emberline.patterns import EventColumns, Pattern, match_pattern, matched_events
 from emberline.plans.common import EVENTS_SQL, feed_by_arrival
 from emberline.sources.tables import DEVICE_EVENTS
 from emberline.storage import scratch_folder
@@ -335,3 +335,54 @@ def pattern_user_defined(spark: SparkSession, data_dir: str) -> DataFrame:
     results = replay(spark, jobs.match_stream, feed, pattern=troubled_run()).read("results")
     n_warns = F.coalesce("warns.count", F.lit(0)).alias("n_warns")
     return results.select(_id_of("start"), "sensor_id", n_warns, _id_of("fault"), _id_of("end"), "status")
+
+
+def pattern_open_repeat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event from a fault to its reset, but those over 10 degrees from the mean of the trail taken before them."""
+
+    def near_the_mean(event: Column, taken: Column) -> Column:
+        known = F.filter(taken["temperature"], is_finite)
+        mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda so_far, more: so_far + more), F.size(known))
+        strays = F.when(is_finite(event["temperature"]), F.abs(event["temperature"] - mean) > 10)
+        return ~F.coalesce(strays, F.lit(False))
+
+    pattern = (
+        Pattern.begin("fault", named("fault"))
+        .next("trail", F.lit(True))
+        .one_or_more()
+        .given(near_the_mean)
+        .until(named("reset"))
+        .greedy()
+        .followed_by("reset", named("reset"))
+    )
+    columns = EventColumns(reported=["event_name", "temperature"])
+    rows = matched_events(DEVICE_EVENTS.load(spark, data_dir), pattern, columns)
+    return rows.selectExpr("first_id AS fault_id", "step", "place", "sensor_id", "event.event_id", "event.event_name")
+
+
+def unacknowledged_escalation() -> Pattern:
+    """Two warnings, a fault, and an end that comes before any acknowledgement; every warning begins an attempt."""
+    return (
+        Pattern.begin("warns", named("warn"))
+        .times(2)
+        .followed_by("fault", named("fault"))
+        .not_followed_by("ack", named("ack"))
+        .followed_by("end", named("end"))
+        .within(LIMIT_SECONDS)
+        .reporting_all_attempts()
+    )
+
+
+def pattern_partial_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every warning, how far its escalation got within 10 seconds, and whether an acknowledgement ended it."""
+    event_ids = F.concat("warns.events.event_id", F.array_compact(F.array("fault.event_id", "end.event_id")))
+    expires_at = F.col("warns.first.event_time") + F.make_dt_interval(secs=F.lit(LIMIT_SECONDS))
+    return _match(spark, data_dir, unacknowledged_escalation()).select(
+        F.col("warns.first.event_id").alias("first_id"),
+        "sensor_id",
+        "status",
+        (F.size(event_ids) - 1).alias("steps_done"),
+        event_ids.alias("event_ids"),
+        F.col("ended_by.event_id").alias("ack_id"),
+        F.coalesce("ended_by.event_time", "end.event_time", expires_at).alias("decided_at"),
+    )

@@ -50,9 +50,9 @@ class StreamMatcher:
             return results.drop("_id")
         expired = deadline(self.pattern) <= stamped.after
         undecided = events.where(~expired)
-        if self.pattern.lead_in > 1:
+        if self.pattern.untimed_steps > 1:
             # The steps that begin an attempt have no deadline, so each key's newest events wait for their neighbours.
-            newest = top_per_group(settled, ["_key"], [F.desc("_time"), F.desc("_id")], self.pattern.lead_in - 1)
+            newest = top_per_group(settled, ["_key"], [F.desc("_time"), F.desc("_id")], self.pattern.untimed_steps - 1)
             undecided = batch.cache(undecided.unionByName(newest.where(expired).drop("place")))
         batch.carry("events", undecided)
         return results.join(undecided.select("_id"), "_id", "left_anti").drop("_id")

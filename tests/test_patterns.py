@@ -6,19 +6,28 @@ import math
 import random
 from collections import namedtuple
 from dataclasses import dataclass
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs.patterns import match_stream
-from emberline.patterns import EventColumns, InvalidPattern, Pattern, match_pattern
-from emberline.plans.patterns import TIMELY_EVENTS_SQL, pattern_user_defined
+from emberline.patterns import EventColumns, InvalidPattern, Pattern, match_pattern, matched_events
+from emberline.plans.common import EVENTS_SQL
+from emberline.plans.patterns import (
+    TIMELY_EVENTS_SQL,
+    pattern_open_repeat_events,
+    pattern_partial_timeouts,
+    pattern_user_defined,
+)
 from emberline.sources.tables import DEVICE_EVENTS
 from emberline.streaming.replay import Feed, replay
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 SECOND = 1_000_000
 Event = namedtuple("Event", "sensor time id name value")
+# In the place of a number of steps that begin an attempt: report every attempt, however it ends.
+ALL_ATTEMPTS = -1
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,7 @@ def declare(steps, limit, lead_in, favours=None):
         pattern = pattern.until(F.col("event_name").isin(*step.until)) if step.until else pattern
         pattern = pattern.given(rising, favours) if step.rising else pattern
         pattern = pattern.begins_attempt() if index + 1 == lead_in else pattern
+    pattern = pattern.reporting_all_attempts() if lead_in == ALL_ATTEMPTS else pattern
     return pattern.within(limit) if limit else pattern
 
 
@@ -65,6 +75,8 @@ class TryEverything:
         self.events, self.steps, self.lead_in = sorted(events), steps, lead_in
         self.limit = limit * SECOND if limit else math.inf
         self.taking = [index for index, step in enumerate(steps) if not step.how.startswith("not")]
+        neighbours = all(step.how in ("begin", "next") and step == S(step.how, step.names) for step in steps[:lead_in])
+        self.untimed = lead_in if neighbours else 0
 
     def results(self):
         for index in self.upcoming(0):
@@ -82,11 +94,14 @@ class TryEverything:
         step = self.steps[index]
         return step.greedy and not step.fits(event) and any(self.steps[i].fits(event) for i in self.upcoming(index + 1))
 
-    def report(self, status, taken):
-        return self.events[0].sensor, status, *([event.id for event in taken.get(index, [])] for index in self.taking)
+    def report(self, status, taken, *ended_by):
+        lists = [taken.get(index, []) for index in self.taking] + [ended_by] * (self.lead_in == ALL_ATTEMPTS)
+        return self.events[0].sensor, status, *([event.id for event in events] for events in lists)
 
-    def may_time_out(self, index):
-        return 0 < self.lead_in <= index and not self.steps[index].optional
+    def fail(self, index, taken, ended):
+        wanted = self.lead_in == ALL_ATTEMPTS or (0 < self.lead_in <= index and not ended)
+        if wanted and not self.steps[index].optional:
+            yield self.report(ended[0], taken, ended[1]) if ended else self.report("timed_out", taken)
 
     def run_from(self, index, place, deadline):
         step, places = self.steps[index], [place]
@@ -95,18 +110,17 @@ class TryEverything:
             if event.time >= deadline or len(places) == step.most:
                 break
             if step.stops(event) or self.gives_way(index, event):
-                return places, True
+                return places, ("broken", event)
             if step.accepts(event, [self.events[places[-1]]]):
                 places.append(later)
-        return places, False
+        return places, None
 
     def repeat(self, index, place, taken, deadline):
         step = self.steps[index]
         places, stopped = self.run_from(index, place, deadline)
         run = [self.events[each] for each in places]
         if len(run) < step.least:
-            if self.may_time_out(index) and not stopped:
-                yield self.report("timed_out", {**taken, index: run})
+            yield from self.fail(index, {**taken, index: run}, stopped)
             return
         for length in [len(run)] if step.greedy else range(step.least, len(run) + 1):
             yield from self.go_on(index + 1, places[length - 1], {**taken, index: run[:length]}, deadline, [])
@@ -119,17 +133,19 @@ class TryEverything:
         if index not in self.taking:
             yield from self.go_on(index + 1, place, taken, deadline, [*negations, step])
             return
-        firsts, ended = [], False
+        firsts, ended = [], None
         for later in range(place + 1, len(self.events)):
             event = self.events[later]
-            if event.time >= deadline and index >= self.lead_in:
+            if event.time >= deadline and index >= self.untimed:
                 break
-            if ended := later == place + 1 and any(each.how == "not_next" and each.fits(event) for each in negations):
+            if later == place + 1 and any(each.how == "not_next" and each.fits(event) for each in negations):
+                ended = "negated", event
                 break
             if step.accepts(event, []):
                 firsts.append(later)
             barred = any(each.how == "not_followed_by" and each.fits(event) for each in negations)
-            ended = barred or step.how == "next" or (step.optional and self.gives_way(index, event))
+            if barred or step.how == "next" or (step.optional and self.gives_way(index, event)):
+                ended = "negated" if barred else "broken", event
             if ended or (firsts and step.how != "followed_by_any"):
                 break
         for first in firsts:
@@ -137,8 +153,8 @@ class TryEverything:
         enough = any(len(self.run_from(index, first, deadline)[0]) >= step.least for first in firsts)
         if step.optional and not (step.greedy and enough):
             yield from self.go_on(index + 1, place, taken, deadline, negations)
-        if not firsts and not ended and self.may_time_out(index):
-            yield self.report("timed_out", taken)
+        if not firsts:
+            yield from self.fail(index, taken, ended)
 
 
 def by_hand(events, steps, limit, lead_in):
@@ -149,19 +165,14 @@ def by_hand(events, steps, limit, lead_in):
 def ids_of(results):
     def ids(step):
         if step is None or "count" not in step:
-            return step and (1, step.event_id, step.event_id)
-        if "events" in step:
-            assert (len(step.events), step.events[0], step.events[-1]) == (step["count"], step.first, step.last)
-        return step["count"], step.first.event_id, step.last.event_id
+            return [step.event_id] if step else []
+        assert (len(step.events), step.events[0], step.events[-1]) == (step["count"], step.first, step.last)
+        return [event.event_id for event in step.events]
 
     names = [name for name in results.columns if name not in ("sensor_id", "status")]
     return [(row.sensor_id, row.status, *(ids(row[name]) for name in names)) for row in results.collect()]
 
 
-def ends_of(expected):
-    return [(*row[:2], *((len(ids), ids[0], ids[-1]) if ids else None for ids in row[2:])) for row in expected]
-
-
 def made_up_events(count=400, seed=0):
     rng, now, events = random.Random(seed), 100, []
     for number in range(count):
@@ -210,13 +221,20 @@ PATTERNS = {
     ),
     "greedy optional start": ([S("begin", "a", 2, MANY, optional=True, greedy=True), S("followed_by", "c")], 4, 0),
     "long iterative search": ([S("begin", "ab", 3, 3, rising=True), S("next", "abcd", rising=True)], None, 0),
+    "open iterative": ([S("begin", "d"), S("followed_by", "ab", 1, MANY, rising=True), S("followed_by", "c")], 9, 0),
+    "repeat begins an attempt": ([S("begin", "a", 2, 2), S("followed_by", "d"), S("followed_by", "c")], 4, 2),
+    "all attempts": (
+        [S("begin", "b", 2, 2, until="d"), S("next", "ab"), S("not_followed_by", "a"), S("followed_by", "c")],
+        3,
+        ALL_ATTEMPTS,
+    ),
 }
 
 
 @pytest.mark.parametrize("name", PATTERNS)
 def test_pattern_on_a_table(spark, name):
     events = made_up_events()
-    expected = ends_of(by_hand(events, *PATTERNS[name]))
+    expected = list(by_hand(events, *PATTERNS[name]))
     assert expected
     results = match_pattern(frame_of(spark, events), declare(*PATTERNS[name]), EventColumns(reported=["temperature"]))
     assert_same_rows(ids_of(results), expected)
@@ -230,7 +248,7 @@ def test_a_search_that_skips_stretches_finds_the_same_events(spark, limit):
     steps = [S("begin", "a", 1, 3, greedy=True, rising=True)]
     pattern = declare(steps, limit, 0, favours="temperature")
     results = match_pattern(frame_of(spark, events), pattern, EventColumns(reported=["temperature"]))
-    assert_same_rows(ids_of(results), ends_of(by_hand(events, steps, limit, 0)))
+    assert_same_rows(ids_of(results), list(by_hand(events, steps, limit, 0)))
 
 
 @pytest.mark.parametrize("name", ["plain steps", "open range", "greedy"])
@@ -238,7 +256,7 @@ def test_pattern_across_blocks(spark, tiny_blocks, name):
     test_pattern_on_a_table(spark, name)
 
 
-@pytest.mark.parametrize("name", ["plain steps", "optional ends"])
+@pytest.mark.parametrize("name", ["plain steps", "optional ends", "all attempts"])
 def test_pattern_on_a_stream_leaves_out_only_late_events(spark, many_deliveries, name):
     events = made_up_events()
     timely = [
@@ -247,7 +265,7 @@ def test_pattern_on_a_stream_leaves_out_only_late_events(spark, many_deliveries,
     job = replay(
         spark, match_stream, Feed(frame_of(spark, events), "event_id"), pattern=declare(*PATTERNS[name]), delay=5
     )
-    assert_same_rows(ids_of(job.read("results")), ends_of(by_hand(timely, *PATTERNS[name])))
+    assert_same_rows(ids_of(job.read("results")), list(by_hand(timely, *PATTERNS[name])))
 
 
 def test_troubled_runs_on_the_event_stream(spark, fleet):
@@ -268,6 +286,62 @@ def test_troubled_runs_on_the_event_stream(spark, fleet):
     assert_same_rows(rows_of(pattern_user_defined(spark, fleet)), expected)
 
 
+@pytest.mark.parametrize("rising", [False, True])
+def test_an_open_repeat_returns_all_events_of_a_long_match(spark, rising):
+    events = [Event("x", number, number, name, number + 2.0) for number, name in enumerate("a" + "b" * 200 + "c")]
+    steps = [S("begin", "a"), S("next", "b", 1, MANY, greedy=True, rising=rising), S("followed_by", "c")]
+    arguments = frame_of(spark, events), declare(steps, None, 0), EventColumns(reported=["temperature"])
+    assert ids_of(match_pattern(*arguments)) == [("x", "matched", [0], list(range(1, 201)), [201])]
+    rows = rows_of(matched_events(*arguments).select("step", "place", "event.event_id"))
+    assert sorted(rows) == [("s0", 1, 0), *(("s1", place, place) for place in range(1, 201)), ("s2", 1, 201)]
+
+
+def stored_events(data_dir):
+    table = run_sql(f"WITH {EVENTS_SQL} SELECT sensor_id, us, event_id, event_name, temperature FROM events", data_dir)
+    return sorted((Event(*row) for row in rows_of(table)), key=lambda event: event[:3])
+
+
+def test_every_escalation_is_reported_with_how_far_it_got(spark, fleet):
+    steps = [
+        S("begin", ("warn",), 2, 2),
+        S("followed_by", ("fault",)),
+        S("not_followed_by", ("ack",)),
+        S("followed_by", ("end",)),
+    ]
+    events = stored_events(fleet)
+    times, expected = {event.id: event.time for event in events}, []
+    for sensor, status, warns, fault, end, ack in by_hand(events, steps, 10, ALL_ATTEMPTS):
+        steps_done = len(warns) // 2 + len(fault) + len(end)
+        decided_at = times[(ack + end)[0]] if ack + end else times[warns[0]] + 10 * SECOND
+        expected.append((warns[0], sensor, status, steps_done, warns + fault + end, *(ack or [None]), decided_at))
+    assert {row[2] for row in expected} == {"matched", "negated", "timed_out"}
+    assert_same_rows(rows_of(pattern_partial_timeouts(spark, fleet)), expected)
+
+
+def test_trails_from_a_fault_to_its_reset(spark, fleet):
+    def steps_of(fault, later):
+        trail, total, n_known = [], 0.0, 0
+        for event in later:
+            if event.name == "reset":
+                return {"fault": [fault], "trail": trail, "reset": [event]} if trail else {}
+            known = event.value is not None and math.isfinite(event.value)
+            if not (known and n_known and abs(event.value - total / n_known) > 10):
+                trail.append(event)
+                total, n_known = (total + event.value, n_known + 1) if known else (total, n_known)
+        return {}
+
+    expected = [
+        (fault.id, step, place, event.sensor, event.id, event.name)
+        for own in (list(events) for _, events in groupby(stored_events(fleet), lambda event: event.sensor))
+        for index, fault in enumerate(own)
+        if fault.name == "fault"
+        for step, taken in steps_of(fault, own[index + 1 :]).items()
+        for place, event in enumerate(taken, 1)
+    ]
+    assert expected
+    assert_same_rows(rows_of(pattern_open_repeat_events(spark, fleet)), expected)
+
+
 def test_the_three_contiguities(spark):
     events = frame_of(spark, [Event("x", number * SECOND, number, name, 0.0) for number, name in enumerate("acbb")])
     for how, expected in (("next", []), ("followed_by", [(0, 2)]), ("followed_by_any", [(0, 2), (0, 3)])):
@@ -287,10 +361,9 @@ def test_the_three_contiguities(spark):
         ("empty range", lambda start, fits: start.times(3, 2)),
         ("doesn't repeat", lambda start, fits: start.until(fits)),
         ("no choice", lambda start, fits: start.greedy()),
-        ("at most", lambda start, fits: start.one_or_more().given(lambda event, taken: fits)),
         ("must be positive", lambda start, fits: start.within(0)),
         ("has a time limit", lambda start, fits: start.begins_attempt().next("b", fits)),
-        ("neighbouring", lambda start, fits: start.followed_by("b", fits).begins_attempt().next("c", fits).within(1)),
+        ("has a time limit", lambda start, fits: start.next("b", fits).reporting_all_attempts()),
     ],
 )
 def test_invalid_patterns_are_refused(spark, complaint, build):
