@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -13,9 +14,9 @@ from emberline.operators.statistics import ranked_median, with_ranks, with_steps
 from emberline.operators.timeline import Timeline
 from emberline.storage import materialize
 
-MAX_FITS = 8
-# A fit that leaves more than this share of the variance inside its clusters is tried again from another start.
-GOOD_ENOUGH_SHARE = 0.35
+
+class PoorFit(RuntimeError):
+    """No clustering was found that is as tight and as settled as asked for."""
 
 
 def sensor_traits(readings: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -29,8 +30,22 @@ def sensor_traits(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     return traits.where(F.col("n_readings") >= min_readings).drop("n_readings")
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], n_clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add ``cluster_no``, from k-means on the standardised features, numbered in the order of the centres."""
+def with_clusters(
+    rows: DataFrame,
+    features: Sequence[str],
+    n_clusters: int = 5,
+    seed: int = 0,
+    *,
+    max_unexplained: float = 0.4,
+    min_settled: float = 0.98,
+    attempts: int = 8,
+) -> DataFrame:
+    """Add ``cluster_no``, from k-means on the standardised features, numbered in the order of the centres.
+
+    All clusters are used, at most ``max_unexplained`` of the variance is left inside them, and at least ``min_settled``
+    of the rows are nearest to the mean of their own. If none of ``attempts`` starts gets there, :class:`PoorFit` is
+    raised.
+    """
     rows = materialize(rows)
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
     point = [
@@ -40,26 +55,39 @@ def with_clusters(rows: DataFrame, features: Sequence[str], n_clusters: int = 5,
     points = rows.select(F.array(*point).alias("point"))
     centres = [row.point for row in points.distinct().limit(n_clusters + 1).collect()]
     if len(centres) > n_clusters:
-        centres = _fit_centres(points, n_clusters, seed, variance=sum(bool(deviation) for _, deviation in moments))
+        most_spread = max_unexplained * sum(bool(deviation) for _, deviation in moments)
+        fits = (_fit(points, n_clusters, seed, attempt) for attempt in range(attempts))
+        good = (found for found, spread, settled in fits if spread <= most_spread and settled >= min_settled)
+        if not (centres := next(good, None)):
+            raise PoorFit(f"none of {attempts} fits of {n_clusters} clusters is tight and settled enough")
     return rows.withColumn("cluster_no", _nearest(point, sorted(centres)))
 
 
-def _fit_centres(points: DataFrame, n_clusters: int, seed: int, variance: float) -> list[list[float]]:
+def _fit(points: DataFrame, n_clusters: int, seed: int, attempt: int) -> tuple[list[list[float]], float, float]:
+    """Centres, the mean squared distance of points to their cluster's mean, and the share that has no nearer mean.
+
+    Each attempt starts more carefully than the one before, and may run for longer.
+    """
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fits = []
-    for attempt in range(MAX_FITS):
-        model = KMeans(k=n_clusters, seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3).fit(vectors)
-        sizes = model.summary.clusterSizes
-        n_unused = n_clusters - sum(size > 0 for size in sizes)
-        unexplained = model.summary.trainingCost / (sum(sizes) * variance)
-        fits.append((n_unused, unexplained, [centre.tolist() for centre in model.clusterCenters()]))
-        if not n_unused and unexplained <= GOOD_ENOUGH_SHARE:
-            break
-    return min(fits)[2]
+    effort = {"initSteps": 2 + attempt, "maxIter": 100 << attempt, "tol": 1e-3 / 10**attempt}
+    model = KMeans(k=n_clusters, seed=seed + attempt, **effort).fit(vectors)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    point = [F.col("point")[axis] for axis in range(len(centres[0]))]
+    cluster = _nearest(point, centres)
+    means = [mean for _, *mean in sorted(points.groupBy(cluster).agg(*map(F.avg, point)).collect())]
+    if len(means) < n_clusters:
+        return centres, math.inf, 0.0
+    distances = _distances(point, means)
+    own = F.get(distances, cluster)
+    return centres, *points.agg(F.avg(own), F.avg((own <= F.array_min(distances)).cast("int"))).first()
+
+
+def _distances(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(*(sum((axis - at) * (axis - at) for axis, at in zip(point, centre)) for centre in centres))
 
 
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     if not centres:
         return F.lit(0)
-    distances = F.array(*(sum((axis - at) * (axis - at) for axis, at in zip(point, centre)) for centre in centres))
+    distances = _distances(point, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
