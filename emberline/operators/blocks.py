@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from emberline.session import FILE_SETTINGS, default_settings
 from emberline.storage import checkpoint
@@ -23,6 +24,7 @@ MIN_BLOCK_ROWS = 1 << 16
 MAX_BLOCK_ROWS = 1 << 21
 # Blocks grow beyond MAX_BLOCK_ROWS rather than outnumber this. It bounds every frame with one row per block.
 MAX_BLOCKS = 1 << 18
+MAX_BROADCAST_BYTES = 256 << 20
 BLOCKS_PER_CORE = 4
 SAMPLES_PER_BLOCK = 64
 # A key is cut once it fills this many blocks, so that sampling noise doesn't cut keys that fit in one.
@@ -121,7 +123,19 @@ def count_cuts_passed(
 
 
 def attach(rows: DataFrame, per_block: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a frame that has at most one row per block, and so at most about ``MAX_BLOCKS`` rows. Null keys match."""
+    """Join a frame that has at most one row per block, and so at most about ``MAX_BLOCKS`` rows. Null keys match.
+
+    It is broadcast, unless it has strings or collections and these are measured to be too large.
+    """
     renamed = {name: f"_on_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(F.broadcast(per_block.withColumnsRenamed(renamed)), condition, how).drop(*renamed.values())
+    strategy = "broadcast" if _flexible_bytes(per_block) <= MAX_BROADCAST_BYTES else "merge"
+    return rows.join(per_block.withColumnsRenamed(renamed).hint(strategy), condition, how).drop(*renamed.values())
+
+
+def _flexible_bytes(rows: DataFrame) -> int:
+    """A bound on the size of the columns without a fixed width: no value takes over four times its text."""
+    flexible = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    if not flexible:
+        return 0
+    return 4 * (rows.agg(F.sum(F.octet_length(F.struct(*flexible).cast("string")))).first()[0] or 0)

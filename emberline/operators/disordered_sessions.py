@@ -8,13 +8,15 @@ unless its watermark has passed the whole span. Three facts make the rule parall
   start back, so the fresh rows alone decide where sessions end.
 * A session ends after the time t unless a fresh row in (t, t + gap] arrived before the watermark reached t + gap.
 * A stale row can only join the first session that ends after its watermark.
+
+Only the rare stale rows that lie before all fresh ones of their session depend on each other, and only they are folded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
@@ -52,18 +54,22 @@ def reduce_disordered_sessions(
         Timeline.of(materialize(points), keys, ["_at", "_stale_seq", "_early"])
         .after(_held_from=lowest("_holds_from"))
         .after(session_end=first(own_end))
-        .with_columns({"session_end": F.coalesce(own_end, "session_end"), "_fresh": fresh.cast("int")})
+        .with_columns({"session_end": F.coalesce(own_end, "session_end")})
         .where(F.col("session_end").isNotNull() & F.col("first_seq").isNotNull())
         .reordered(["first_seq"], within=["session_end"])
+        .running(_fresh_start=lowest(F.when(fresh, F.col("session_start"))))
     )
+    placed, session = materialize(by_arrival.rows), [*keys, "session_end"]
+    inside = F.col("session_start") >= F.col("_fresh_start")
 
-    def move_start(start: int | None, row_time: int, is_fresh: int) -> int | None:
-        if start is None:
-            return row_time if is_fresh else None
-        return min(start, row_time) if is_fresh or row_time + gap >= start else start
+    def move_start(start: int | None, row_time: int, fresh_start: int) -> int:
+        start = fresh_start if start is None else min(start, fresh_start)
+        return min(start, row_time) if row_time + gap >= start else start
 
-    folded = fold_timeline(by_arrival, Fold(move_start, ["session_start", "_fresh"], "bigint"), handover=lowest)
-    return merge(folded.where(F.col("session_start") + gap >= F.col(STATE)), [*keys, "session_end"], spanned)
+    fold = Fold(move_start, ["session_start", "_fresh_start"], "bigint")
+    before = fold_timeline(Timeline.of(placed.where(~inside), session, ["first_seq"]), fold, handover=lowest)
+    touching = before.where(F.col("session_start") + gap >= F.col(STATE)).drop(STATE)
+    return merge(placed.where(inside).unionByName(touching), session, spanned)
 
 
 def _rows_as_points(

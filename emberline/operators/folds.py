@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.arrow import python_values
+from emberline.functions.arrow import map_rows, python_values
 from emberline.operators.blocks import BLOCK, attach
-from emberline.operators.measures import Measure, count, last, merge, summarize
+from emberline.operators.measures import Measure, last, merge, total
 from emberline.operators.timeline import Timeline
 from emberline.storage import checkpoint, materialize
 
@@ -92,17 +92,37 @@ def fold_timeline(timeline: Timeline, fold: Fold, handover: Callable[[str], Meas
     """
     rows = timeline.frame
     if timeline.is_cut:
-        rows = attach(rows, _settled_starts(timeline, fold, handover("_end")), timeline.groups)
+        starts = _settled_blocks(timeline, fold, handover("_end")).select(*timeline.groups, STATE)
+        rows = attach(rows, starts, timeline.groups)
     return fold_blocks(rows, timeline, fold)
 
 
 def _block_ends(rows: DataFrame, timeline: Timeline, fold: Fold) -> DataFrame:
-    folded = fold_groups(rows, timeline.groups, timeline.order, fold)
-    return merge(folded, timeline.groups, {STATE: last(STATE)}, timeline.order).withColumnRenamed(STATE, "_end")
-
-
-def _settled_starts(timeline: Timeline, fold: Fold, handover: Measure) -> DataFrame:
-    """The true starting state of every block."""
+    """Like :func:`fold_groups`, but only one row comes back per block: its ``n_rows`` and its last state, ``_end``."""
+    if STATE not in rows.columns:
+        rows = rows.withColumn(STATE, F.lit(None).cast(fold.state_type))
+    groups, step, width = timeline.groups, fold.step, len(fold.values)
+
+    def run(values: Iterator[tuple]) -> Iterator[tuple]:
+        group, n_rows, state = [], 0, None
+        for row in values:
+            if row[width] == 1:
+                if n_rows:
+                    yield *group, n_rows, state
+                _, state, *group = row[width:]
+            state, n_rows = step(state, *row[:width]), row[width]
+        if n_rows:
+            yield *group, n_rows, state
+
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*timeline.order))
+    ordered = rows.withColumn("_place", place).sortWithinPartitions(*groups, *timeline.order)
+    inputs = (F.col(name).alias(f"_value_{index}") for index, name in enumerate(fold.values))
+    ends = rows.select(*groups, F.lit(0).cast("bigint").alias("n_rows"), F.col(STATE).alias("_end"))
+    return map_rows(ordered.select(*inputs, "_place", STATE, *groups), run, ends.schema.toNullable())
+
+
+def _settled_blocks(timeline: Timeline, fold: Fold, handover: Measure) -> DataFrame:
+    """Every block with its ``n_rows``, its true starting state ``STATE``, and the ``_end`` that this leads to."""
     keys, groups = timeline.keys, timeline.groups
     needed = dict.fromkeys([*groups, *timeline.order, *fold.values])
     rows = materialize(timeline.cut_rows.select(*needed).sortWithinPartitions(BLOCK))
@@ -124,7 +144,7 @@ def _settled_starts(timeline: Timeline, fold: Fold, handover: Measure) -> DataFr
         ends = _block_ends(attach(rows.where(F.col(BLOCK).between(low, high)), chosen, groups, "inner"), timeline, fold)
         redone = attach(ends, chosen.withColumnRenamed(STATE, "_start"), groups)
         blocks = blocks.where(~F.col("_again")).select(*redone.columns).unionByName(redone)
-    return blocks.select(*groups, STATE)
+    return blocks
 
 
 def _reduced_starts(timeline: Timeline, fold: Fold) -> DataFrame:
@@ -155,5 +175,15 @@ def reduce_by_key(
 
     To reduce per key and window, assign windows first and make ``window_start`` one of the keys.
     """
-    rolling = rolling_reduce(rows.select(*dict.fromkeys([*keys, *order, value])), keys, order, value, reducer)
-    return summarize(rolling, keys, {"n_rows": count(), "reduced": last("reduced")}, order)
+    fold = Fold(reducer.step, [value], rows.schema[value].dataType.simpleString())
+    timeline = Timeline.of(rows.select(*dict.fromkeys([*keys, *order, value])), keys, order)
+    if not timeline.is_cut:
+        return _block_ends(timeline.frame, timeline, fold).withColumnRenamed("_end", "reduced")
+    if reducer.associative:
+        ends = _block_ends(timeline.cut_rows, timeline, fold)
+        ends = fold_groups(ends, keys, [BLOCK], replace(fold, values=["_end"])).withColumn("_end", F.col(STATE))
+    else:
+        ends = _settled_blocks(timeline, fold, last("_end"))
+    whole_keys = _block_ends(timeline.frame.where(F.col(BLOCK).isNull()), timeline, fold)
+    cut_keys = merge(ends, keys, {"n_rows": total("n_rows"), "_end": last("_end")}, [BLOCK])
+    return whole_keys.drop(BLOCK).unionByName(cut_keys).withColumnRenamed("_end", "reduced")

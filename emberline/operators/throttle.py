@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.blocks import BLOCK, attach
-from emberline.operators.folds import STATE, Fold, fold_blocks
 from emberline.operators.measures import first
 from emberline.operators.timeline import Timeline
+from emberline.operators.watermarks import BEGINNING_OF_TIME
 from emberline.storage import checkpoint, materialize
 
 
@@ -36,12 +37,38 @@ def throttle(timeline: Timeline, gap: int) -> DataFrame:
 
 def _follow_chain(timeline: Timeline) -> DataFrame:
     """Within each block, keep the first row, and then always the first at or after the last one's ``_due`` time."""
+    clock, groups = timeline.order[0], timeline.sorted_groups
 
-    def step(state: tuple[int, bool] | None, now: int, due: int) -> tuple[int, bool]:
-        return (due, True) if state is None or now >= state[0] else (state[0], False)
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = BEGINNING_OF_TIME
+        for batch in batches:
+            opens, times, dues = (batch[name].to_numpy(zero_copy_only=False) for name in ("_opens", clock, "_due"))
+            kept = _chain(opens, times, dues, due)
+            due = dues[kept[-1]] if len(kept) else due
+            yield batch.drop_columns("_opens").take(kept)
 
-    fold = Fold(step, [timeline.order[0], "_due"], "struct<due:bigint,kept:boolean>")
-    return fold_blocks(timeline.frame, timeline, fold).where(F.col(STATE)["kept"]).drop(STATE)
+    opens_group = F.row_number().over(Window.partitionBy(*groups).orderBy(*timeline.order)) == 1
+    ordered = timeline.frame.withColumn("_opens", opens_group).sortWithinPartitions(*groups, *timeline.order)
+    return replace(timeline, frame=ordered.mapInArrow(follow, timeline.frame.schema)).rows
+
+
+def _chain(opens: np.ndarray, times: np.ndarray, dues: np.ndarray, due_before: int) -> np.ndarray:
+    """The places of the rows to keep, among sorted groups of which the first may continue one that is ``due_before``.
+
+    Each row points to the first of its group that isn't before its due time, or else to the next group. Doubling the
+    pointers finds the whole chain in a logarithmic number of steps.
+    """
+    groups, instants = np.cumsum(opens), np.unique(times)
+
+    def key(group: np.ndarray | int, time: np.ndarray | int) -> np.ndarray:
+        return group * (len(instants) + 1) + np.searchsorted(instants, time)
+
+    keys, end = key(groups, times), len(times)
+    jumps = np.append(np.searchsorted(keys, key(groups, dues)), end)
+    kept = np.searchsorted(keys, [key(0, due_before)])
+    while kept[-1] < end:
+        kept, jumps = np.concatenate([kept, jumps[kept]]), jumps[jumps]
+    return kept[kept < end]
 
 
 def _doors(timeline: Timeline, gap: int) -> DataFrame:
