@@ -26,25 +26,31 @@ JOBS: Sequence[Callable[..., Any]] = (
     ingest.drop_resends,
     ingest.publish_latest_temperatures,
     tables.stream_csv_table,
+    tables.stream_declared_csv,
     tables.select_and_filter,
     tables.sql_on_table,
     tables.sql_on_stream,
+    tables.sql_on_catalog,
     aggregates.route_readings,
     aggregates.route_rolling_extremes,
     aggregates.rolling_sums,
     aggregates.sensor_totals,
     aggregates.sensor_profiles,
     aggregates.count_window_summaries,
+    aggregates.band_counts,
+    aggregates.clocked_snapshots,
     windows.event_time_windows,
     windows.processing_time_windows,
     windows.punctuated_windows,
     windows.periodic_windows,
     windows.topic_windows,
+    windows.active_topic_windows,
     windows.sliding_windows,
     windows.sliding_windows_with_grace,
     windows.chained_windows,
     windows.window_update_log,
     windows.stream_sessions,
+    windows.hot_window_alerts,
     summaries.window_means,
     summaries.rollups,
     summaries.ingestion_lag,
@@ -52,6 +58,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     repair.publish_windows,
     repair.merge_late_readings,
     alerts.jump_alerts,
+    alerts.topic_jump_alerts,
     alerts.expiring_jump_alerts,
     alerts.backfilled_jump_alerts,
     alerts.rise_alerts,
@@ -80,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
             mode = command.add_mutually_exclusive_group()
             mode.add_argument("--follow", metavar="INTERVAL", help="keep running, and look for input this often")
             mode.add_argument("--end-of-input", action="store_true", help="close all windows and fire all timers")
+            command.add_argument("--set-aside", metavar="FOLDER", help="put rows that are out of order here, and go on")
     return parser
 
 
@@ -99,7 +107,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. A streaming one processes the input that is there and stops, unless it is told to ``--follow``."""
     options = vars(build_parser().parse_args(arguments))
     define, follow, end_of_input = options.pop("job"), options.pop("follow", None), options.pop("end_of_input", False)
+    set_aside = options.pop("set_aside", None)
     job = define(build_session(f"emberline {define.__name__}"), **options)
+    if set_aside:
+        job.set_aside_out_of_order(set_aside)
     if follow:
         job.start(every=follow).awaitTermination()
     elif isinstance(job, StreamJob):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import sys
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,9 @@ from emberline.functions.text import matches_whole
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Magnitudes that print without an exponent.
 PLAIN_RANGE = (1e-3, 1e7)
+# No two decimals of up to this many digits are the same normal double.
+UNIQUE_DIGITS = 15
+PART_BITS = 18
 
 
 def is_finite(number: Column) -> Column:
@@ -27,15 +32,31 @@ def parse_decimal(text: Column) -> Column:
     return F.when(matches_whole(text, DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def parse_integer(text: Column) -> Column:
+    """The value of a sign and ASCII digits, or null for other text and for more than 64 bits."""
+    return F.when(matches_whole(text, "[+-]?[0-9]++"), text.try_cast("bigint"))
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The greatest multiple of ``step`` at or below a whole number of either sign."""
     return number - F.pmod(number, F.lit(step))
 
 
+def fixed_point_parts(number: Column) -> list[Column]:
+    """Four doubles that add up to a finite number: its whole part, two runs of 18 bits, and what is left.
+
+    Each has so few bits that 2^35 of them add up without rounding, and thus in any order. That holds for sums below
+    2^53 and for bits down to 2^-54.
+    """
+    rests = [number, *(number % 2.0 ** -(PART_BITS * index) for index in range(3)), F.lit(0.0)]
+    return [coarse - fine for coarse, fine in pairwise(rests)]
+
+
 def shortest_text(number: Column) -> Column:
     """The shortest text that reads back as the same finite double, such as ``6.0`` or ``1.0E7``.
 
-    A cast to string won't do: before Java 19 it prints spare digits for some very large and very small values.
+    Before Java 19, a cast to string prints spare digits for some values. It is right whenever it gives few digits, as
+    it does for measured values, so only the others are printed in Python.
     """
 
     def print_one(value: float) -> str:
@@ -46,6 +67,8 @@ def shortest_text(number: Column) -> Column:
 
     @F.pandas_udf("string")
     def print_all(values: pd.Series) -> pd.Series:
-        return pd.Series([None if math.isnan(value) else print_one(value) for value in values.tolist()], dtype=object)
+        return values.astype(object).map(print_one, na_action="ignore").astype("string")
 
-    return print_all(number)
+    text = number.cast("string")
+    is_shortest = (F.length(text) <= UNIQUE_DIGITS + 1) & ((number == 0) | (F.abs(number) >= sys.float_info.min))
+    return F.when(is_shortest, text).otherwise(print_all(F.when(~is_shortest, number)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs.inputs import SENSOR, folders, line_job, reading_job, stream_readings
+from emberline.functions.numbers import fixed_point_parts
+from emberline.functions.times import MICROS_PER_SECOND
+from emberline.jobs.inputs import SENSOR, Order, folders, line_job, reading_job, stream_readings
 from emberline.operators.folds import Reducer
 from emberline.operators.measures import EXTREMES, count, count_if, first, highest, last, merge, seed, summarize, total
 from emberline.operators.readings import READING_FIELDS
@@ -16,6 +18,7 @@ from emberline.streaming.folds import rolling_results
 from emberline.streaming.job import StreamJob, sink_job
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import count_windows, rolling
+from emberline.streaming.windows import due_snapshots
 
 
 def route_readings(
@@ -61,13 +64,15 @@ def route_rolling_extremes(
 
 
 def rolling_sums(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:
-    """Append to ``sums``, after every reading, its sensor's running sum and the time of its first reading."""
-    measures = {"first_ts": first("ts"), "running_sum": total("temperature")}
+    """Append to ``sums``, after every reading, its sensor's running sum and the time of its first reading.
+
+    The sum is kept exactly and only rounded for output, so not even its last digit depends on batches or blocks.
+    """
+    parts = {f"_part_{index}": total(part) for index, part in enumerate(fixed_point_parts(F.col("temperature")))}
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit(
-            "sums", rolling(batch, "sums", readings, SENSOR, ["seq"], measures).select("seq", "sensor_id", *measures)
-        )
+        sums = rolling(batch, "sums", readings, SENSOR, ["seq"], {"first_ts": first("ts"), **parts})
+        batch.emit("sums", sums.select("seq", "sensor_id", "first_ts", sum(map(F.col, parts)).alias("running_sum")))
 
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "sums"))
 
@@ -101,26 +106,19 @@ def sensor_profiles(
 ) -> StreamJob:
     """Keep ``profiles`` current: each sensor's most recent temperatures, its counts by band and its mean."""
     is_high = F.col("temperature") > limit
-    measures = {
-        "n_high": count_if(is_high),
-        "n_low": count_if(~is_high),
-        "_sum": total("temperature"),
-        "_changed": highest("true"),
-    }
+    measures = {"n_high": count_if(is_high), "n_low": count_if(~is_high), "_sum": total("temperature")}
+    reading = F.struct("seq", "temperature")
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        seeded = seed(readings, measures).select("sensor_id", *measures)
-        totals = batch.cache(merge(batch.with_carried("totals", seeded), SENSOR, measures))
-        batch.carry("totals", totals.withColumn("_changed", F.lit(False)))
-        candidates = batch.with_carried("recent", readings.select("sensor_id", "seq", "temperature"))
-        recent = batch.cache(top_per_group(candidates, SENSOR, [F.desc("seq")], n_recent).drop("place"))
-        batch.carry("recent", recent)
-
-        in_order = F.sort_array(F.collect_list(F.struct("seq", "temperature")))["temperature"]
-        listed = recent.groupBy("sensor_id").agg(in_order.alias("last_temperatures"))
-        profiles = listed.join(totals.where("_changed"), "sensor_id")
-        mean = F.col("_sum") / (F.col("n_high") + F.col("n_low"))
-        batch.emit("profiles", profiles.withColumn("mean_temperature", mean).drop("_sum", "_changed"))
+        new = seed(readings, measures).select("sensor_id", *measures, F.array(reading).alias("_recent"))
+        together = new.unionByName(batch.recall("profiles", SENSOR, like=new))
+        recent = top_per_group(together.select("sensor_id", F.inline("_recent")), SENSOR, [F.desc("seq")], n_recent)
+        listed = recent.groupBy("sensor_id").agg(F.sort_array(F.collect_list(reading)).alias("_recent"))
+        profiles = batch.cache(merge(together, SENSOR, measures).join(listed, "sensor_id"))
+        batch.remember("profiles", SENSOR, profiles)
+        temperatures = F.col("_recent.temperature").alias("last_temperatures")
+        mean = (F.col("_sum") / (F.col("n_high") + F.col("n_low"))).alias("mean_temperature")
+        batch.emit("profiles", profiles.select("sensor_id", temperatures, "n_high", "n_low", mean))
 
     return reading_job(spark, source, checkpoint, step, {"profiles": KeyedTable(spark, f"{output}/profiles", SENSOR)})
 
@@ -137,3 +135,52 @@ def count_window_summaries(
         batch.emit("windows", full.withColumn("mean_temperature", F.col("_sum") / F.col("n_readings")).drop("_sum"))
 
     return reading_job(spark, source, checkpoint, step, folders(spark, output, "windows"))
+
+
+def band_counts(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, limit: float = HIGH_ABOVE
+) -> StreamJob:
+    """Keep ``counts`` of the sensors whose latest reading is high or low, and append each change to ``changes``.
+
+    A sensor that changes its band is retracted from the old one, with a ``delta`` of -1, and added to the new one.
+    """
+    moves = F.inline(F.expr("array(struct(band, 1 AS delta), struct(_old_band AS band, -1 AS delta))"))
+    counted = {"n_sensors": total("bigint(delta)")}
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        banded = readings.withColumn("band", band(F.col("temperature"), limit))
+        banded = rolling(batch, "bands", banded, SENSOR, ["seq"], {"_old_band": last("band")}, including_own_row=False)
+        deltas = banded.where(~F.col("band").eqNullSafe(F.col("_old_band"))).select("seq", "sensor_id", moves).dropna()
+        changes = rolling(batch, "counts", batch.cache(deltas), ["band"], ["seq"], counted)
+        changes = batch.cache(changes.select("seq", "band", "sensor_id", "delta", "n_sensors"))
+        batch.emit("changes", changes)
+        batch.emit("counts", summarize(changes, ["band"], {"n_sensors": last("n_sensors")}, ["seq"]))
+
+    sinks = {**folders(spark, output, "changes"), "counts": KeyedTable(spark, f"{output}/counts", ["band"])}
+    return reading_job(spark, source, checkpoint, step, sinks)
+
+
+def clocked_snapshots(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    every: int = 5,
+    max_age: int = 60,
+    clock_column: str | None = None,
+) -> StreamJob:
+    """Append to ``snapshots``, each ``every`` seconds, each sensor's last temperature until it is ``max_age`` old.
+
+    Time is that of ``clock_column``, or else of the wall clock, by which ticks come even while no lines do. A value
+    that was in the previous snapshot already is marked as ``held``.
+    """
+    interval = every * MICROS_PER_SECOND
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        due = due_snapshots(batch, readings.drop("ts"), SENSOR, interval, max_age * MICROS_PER_SECOND)
+        tick, held = F.expr(f"tick div {MICROS_PER_SECOND}"), F.col("tick") - F.col("clock") > interval
+        batch.emit("snapshots", due.select("sensor_id", tick.alias("tick"), "seq", "temperature", held.alias("held")))
+
+    sinks = folders(spark, output, "snapshots")
+    return line_job(spark, source, output, checkpoint, step, sinks, order=Order.CLOCK, clock_column=clock_column)

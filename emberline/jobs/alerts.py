@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import floor_to
 from emberline.functions.times import MICROS_PER_SECOND
-from emberline.jobs.inputs import Order, ReadingStep, folders, line_job, on_readings, reading_job, stream_readings
+from emberline.jobs.inputs import (
+    Order,
+    ReadingStep,
+    folders,
+    line_job,
+    on_readings,
+    reading_job,
+    stream_readings,
+    topic_job,
+)
 from emberline.operators.alerts import JUMP_ABOVE, JUMP_COLUMNS, is_jump
 from emberline.operators.readings import READING_FIELDS, valid_readings
 from emberline.operators.routing import HIGH_ABOVE, label_where
@@ -17,8 +26,9 @@ from emberline.operators.windows import Windows
 from emberline.sinks.tables import AppendTable
 from emberline.sources.tables import SENSOR_READINGS
 from emberline.streaming.alerts import fired_rise_timers, with_previous, with_recent_previous
-from emberline.streaming.job import EndSignal, StreamJob, sink_job
-from emberline.streaming.keyed_process import KeyContext, KeyedLogic, process_by_key
+from emberline.streaming.deduplication import TOPIC_ORDER
+from emberline.streaming.job import StreamJob
+from emberline.streaming.keyed_process import KeyContext, KeyedLogic, keyed_process_job
 from emberline.streaming.micro_batch import MicroBatch, prime
 from emberline.streaming.watermarks import stamp
 from emberline.streaming.windows import too_late
@@ -41,6 +51,27 @@ def jump_alerts(
     return line_job(spark, source, output, checkpoint, step, folders(spark, output, "alerts"))
 
 
+def topic_jump_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    topic: str = "sensor",
+    threshold: float = JUMP_ABOVE,
+) -> StreamJob:
+    """Append jump ``alerts`` straight from a topic, each with the partition and offset of its message.
+
+    A reading is compared with its sensor's previous one by the queue's clock, from whichever partition.
+    """
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        jumps = with_previous(batch, readings, order=TOPIC_ORDER).where(is_jump(threshold))
+        batch.emit("alerts", jumps.select("partition_id", "msg_offset", "sensor_id", "ts", *JUMP_COLUMNS[2:]))
+
+    return topic_job(spark, source, topic, output, checkpoint, step, "alerts")
+
+
 def expiring_jump_alerts(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, threshold: float = JUMP_ABOVE, expiry: int = 60
 ) -> StreamJob:
@@ -86,24 +117,46 @@ def backfilled_jump_alerts(
     return reading_job(spark, source, checkpoint, step_in("live"), sinks)
 
 
-def rise_alerts(spark: SparkSession, source: str, output: str, checkpoint: str, *, hold: int = 10) -> StreamJob:
-    """Append ``alerts`` for sensors whose temperature rises and then doesn't drop for ``hold`` of receipt time."""
+def rise_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    hold: int = 10,
+    clock_column: str | None = "received_at",
+) -> StreamJob:
+    """Append ``alerts`` for sensors whose temperature rises and then doesn't drop for ``hold``.
+
+    Time is that of ``clock_column``. If that is empty, timers run on the wall clock and fire on an idle feed too.
+    """
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("alerts", fired_rise_timers(batch, readings, hold))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "alerts"), order=Order.CLOCK)
+    sinks = folders(spark, output, "alerts")
+    return line_job(spark, source, output, checkpoint, step, sinks, order=Order.CLOCK, clock_column=clock_column)
 
 
 def throttled_rise_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, hold: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    hold: int = 10,
+    clock_column: str | None = "received_at",
 ) -> StreamJob:
-    """Append ``alerts`` for any rise in typed readings, at most one per sensor in ``hold`` of receipt time."""
+    """Append ``alerts`` for any rise in typed readings, at most one per sensor in ``hold``.
+
+    Time is that of ``clock_column``. If that is empty, timers run on the wall clock and fire on an idle feed too.
+    """
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("alerts", fired_rise_timers(batch, readings, hold, cancel_on_drop=False))
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "alerts"), order=Order.CLOCK)
+    sinks = folders(spark, output, "alerts")
+    return reading_job(spark, source, checkpoint, step, sinks, order=Order.CLOCK, clock_column=clock_column)
 
 
 def combined_alerts(
@@ -140,6 +193,7 @@ class SilenceWatch(KeyedLogic):
     """Reports a sensor ``offline`` after ``silence`` microseconds without a reading, and ``online`` when it's heard."""
 
     schema = "seq bigint, notice string, sensor_id string, clock bigint"
+    state_schema = "last_seq bigint"
 
     def __init__(self, silence: int):
         self.silence = silence
@@ -153,17 +207,30 @@ class SilenceWatch(KeyedLogic):
     def on_timer(self, due: int, context: KeyContext) -> None:
         context.emit(context.state.pop("last_seq"), "offline", context.key, due)
 
-    def thin(self, rows: pd.DataFrame) -> pd.DataFrame:
+    def thin(self, rows: DataFrame) -> DataFrame:
         """A reading between two others that are less than one silence apart changes nothing."""
-        rows = rows.sort_values(["clock", "seq"])
-        periods = pd.DataFrame({"sensor": rows["sensor_id"], "period": rows["clock"] // self.silence})
-        return rows[~(periods.duplicated(keep="first") & periods.duplicated(keep="last"))]
-
-
-def silence_notices(spark: SparkSession, source: str, output: str, checkpoint: str, *, silence: int = 60) -> StreamJob:
-    """Append ``notices``, in an ``offline`` and an ``online`` folder, for sensors that fall silent and that return."""
-    end = EndSignal(spark, checkpoint)
-    heard = stream_readings(spark, source).select("sensor_id", F.unix_micros("received_at").alias("clock"), "seq")
-    notices = process_by_key(heard, "sensor_id", "clock", "seq", SilenceWatch(silence * MICROS_PER_SECOND), checkpoint)
-    notices = notices.withColumn("noticed_at", F.timestamp_micros("clock")).drop("clock")
-    return sink_job(notices, "notices", AppendTable(spark, f"{output}/notices", label="notice"), checkpoint, end=end)
+        place = F.struct("clock", "seq")
+        ends = F.array_distinct(F.array(F.min(place), F.max(place))).alias("ends")
+        periods = rows.groupBy("sensor_id", floor_to(F.col("clock"), self.silence)).agg(ends)
+        return periods.select("sensor_id", F.inline("ends"))
+
+    def finish(self, results: DataFrame) -> DataFrame:
+        return results.withColumn("noticed_at", F.timestamp_micros("clock")).drop("clock")
+
+
+def silence_notices(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    silence: int = 60,
+    clock_column: str | None = "received_at",
+) -> StreamJob:
+    """Append ``notices``, in an ``offline`` and an ``online`` folder, for sensors that fall silent and that return.
+
+    Time is that of ``clock_column``. If that is empty it is the wall clock, which notices a wholly silent fleet too.
+    """
+    heard = stream_readings(spark, source).select("sensor_id", "received_at", "seq")
+    logic, sink = SilenceWatch(silence * MICROS_PER_SECOND), AppendTable(spark, f"{output}/notices", label="notice")
+    return keyed_process_job(heard, "sensor_id", logic, "notices", sink, checkpoint, clock_column=clock_column)

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to, shortest_text
 from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job, set_malformed_aside
-from emberline.operators.measures import count, last, summarize
+from emberline.operators.joins import having_keys_of
+from emberline.operators.measures import last, summarize
 from emberline.operators.readings import OK, READING_FIELDS, parse_lines, valid_readings
 from emberline.operators.routing import merge_feeds
-from emberline.operators.timeline import Timeline
 from emberline.sinks.hash_store import open_hash_store
 from emberline.sinks.tables import AppendTable, Sink
 from emberline.sources.generator import WALK, stream_ticks, with_random_steps
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, TOPIC_MESSAGES
-from emberline.sources.text import stream_text
 from emberline.sources.topics import is_kafka, stream_topic, topic_lines
 from emberline.streaming.deduplication import first_deliveries, skip_archived
 from emberline.streaming.job import StreamJob
 from emberline.streaming.micro_batch import MicroBatch, prime, step_job
+from emberline.streaming.numbering import number_text, stream_placed_text
 from emberline.streaming.rolling import rolling
 
-SECONDS_PER_DAY = 86_400
+SECONDS_PER_HOUR = 3600
 
 
 def collect_lines(
@@ -32,22 +32,11 @@ def collect_lines(
 
     The column ``number`` counts lines from 1: by file, oldest first and then by name, and by their place in it.
     """
-    place = ["_written_at", "_file", "_split", "_row"]
 
     def step(batch: MicroBatch) -> None:
-        lines = batch.cache(batch.rows.withColumn("_row", F.monotonically_increasing_id()))
-        n_before = batch.marks.get("n_lines", 0)
-        batch.marks["n_lines"] = n_before + lines.count()
-        numbered = Timeline.of(lines, [], place).running(_number=count()).rows
-        batch.emit("lines", numbered.select((F.col("_number") + n_before).alias(number), "line", "received_at"))
-
-    lines = stream_text(spark, source, line_end).select(
-        "line",
-        F.current_timestamp().alias("received_at"),
-        F.col("_metadata.file_modification_time").alias("_written_at"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-    )
+        batch.emit("lines", number_text(batch).select(F.col("seq").alias(number), "line", "received_at"))
+
+    lines = stream_placed_text(spark, source, line_end)
     return step_job(lines, step, folders(spark, output, "lines"), checkpoint, holds_back=False)
 
 
@@ -99,16 +88,16 @@ def ingest_topic(
         readings = set_malformed_aside(batch, parsed, "partition_id", "msg_offset")
         batch.emit("readings", readings.select("partition_id", "msg_offset", *READING_FIELDS, "appended_at"))
 
-    messages = stream_topic(spark, source, topic, start)
+    messages = stream_topic(spark, source, topic, start, any_order=True)
     if start == "latest" and not is_kafka(source):
         prime(topic_lines(TOPIC_MESSAGES.read(spark, source), topic), skip_archived, {}, checkpoint)
-    return step_job(messages, step, folders(spark, output, "readings", REJECTED), checkpoint)
+    return step_job(messages, step, folders(spark, output, "readings", REJECTED), checkpoint, holds_back=False)
 
 
 def _all_sources(spark: SparkSession, lines: str, messages: str, readings: str, topic: str) -> dict[str, DataFrame]:
     return {
         "text": SENSOR_LINES.stream(spark, lines, any_order=True).select("seq", "line"),
-        "topic": stream_topic(spark, messages, topic).drop("appended_at"),
+        "topic": stream_topic(spark, messages, topic, any_order=True).drop("appended_at"),
         "typed": SENSOR_READINGS.stream(spark, readings, any_order=True).drop("received_at"),
     }
 
@@ -181,20 +170,22 @@ def merge_reading_feeds(
 def drop_resends(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:
     """Insert into ``readings`` only the first of all readings that agree in sensor, time and temperature.
 
-    Copies may come any time later, so the table itself is the memory. Its column ``day`` lets a batch skip the files
-    that hold none of its days.
+    Copies may come any time later, so the table itself is the memory. Its column ``hour`` lets a batch skip what holds
+    none of its hours, and of the rest only the rows that share a hash with the batch reach the join.
     """
     table = AppendTable(spark, f"{output}/readings")
+    reading_hash = F.xxhash64("sensor_id", "ts")
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        readings = readings.withColumn("day", floor_to(F.col("ts"), SECONDS_PER_DAY))
+        readings = readings.withColumns({"hour": floor_to(F.col("ts"), SECONDS_PER_HOUR), "_hash": reading_hash})
         as_sent = F.min_by("temperature", "seq").alias("_as_sent")
-        firsts = readings.groupBy(*READING_FIELDS, "day").agg(F.min("seq").alias("seq"), as_sent)
-        if table.batch_ids():
-            days = readings.agg(F.collect_set("day")).first()[0]
-            firsts = firsts.join(table.read().where(F.col("day").isin(days)), list(READING_FIELDS), "left_anti")
-        unseen = firsts.select("seq", "sensor_id", "ts", F.col("_as_sent").alias("temperature"), "day")
-        batch.emit("readings", unseen.sortWithinPartitions("day"))
+        firsts = readings.groupBy(*READING_FIELDS, "hour").agg(F.min("seq").alias("seq"), as_sent)
+        if table.holds(0):
+            hours = readings.agg(F.collect_set("hour")).first()[0]
+            stored = table.read().where(F.col("hour").isin(hours)).withColumn("_hash", reading_hash)
+            firsts = firsts.join(having_keys_of(stored, readings, ["_hash"]), list(READING_FIELDS), "left_anti")
+        unseen = firsts.select("seq", "sensor_id", "ts", F.col("_as_sent").alias("temperature"), "hour")
+        batch.emit("readings", unseen.sortWithinPartitions("hour"))
 
     return reading_job(spark, source, checkpoint, step, {"readings": table})
 

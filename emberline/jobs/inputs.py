@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from enum import Enum, auto
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,24 @@ from emberline.functions.times import ingestion_time
 from emberline.operators.readings import OK, parse_lines, valid_readings
 from emberline.sinks.tables import AppendTable, Sink
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
+from emberline.sources.topics import stream_topic
+from emberline.streaming.deduplication import ordered_deliveries
 from emberline.streaming.job import StreamJob
 from emberline.streaming.micro_batch import MicroBatch, Step, step_job
+from emberline.streaming.numbering import number_messages, number_text, stream_placed_text
 
 ReadingStep = Callable[[MicroBatch, DataFrame], None]
 SENSOR = ("sensor_id",)
 REJECTED = "rejected"
+TEXT_SCHEME = "text:"
+TOPIC_SCHEME = "topic:"
 
 
 class Order(Enum):
-    """The order in which a job needs its deliveries. Steps that go by a clock check its order themselves."""
+    """The order in which a job needs its deliveries. Steps check it themselves, unless it is plain ``SEQ``."""
 
     SEQ = auto()
+    SEQ_WITH_WATERMARK = auto()
     CLOCK = auto()
     ANY = auto()
 
@@ -51,28 +58,55 @@ def line_job(
     output: str,
     checkpoint: str,
     step: ReadingStep,
-    sinks: Mapping[str, Sink],
+    sinks: dict[str, Sink],
     *,
     trim: bool = False,
     order: Order = Order.SEQ,
     clock_column: str | None = "received_at",
 ) -> StreamJob:
-    """A job over a stream of numbered raw lines. Empty lines are dropped, and ``step`` gets each batch's readings.
+    """A job over a stream of raw lines. Empty lines are dropped, and ``step`` gets each batch's readings.
 
-    In clock order they also have ``received_at``, from ``clock_column`` or without one from the wall clock.
+    The source holds numbered lines, or is ``text:<folder>`` for plain files or ``topic:<name>@<source>`` for a topic,
+    whose lines are numbered here. In clock order, readings also have ``received_at``: from ``clock_column`` or, without
+    one, from the wall clock, which then goes on while the source is idle.
     """
+    if source.startswith(TEXT_SCHEME):
+        lines, numbered = stream_placed_text(spark, source.removeprefix(TEXT_SCHEME)), number_text
+    elif source.startswith(TOPIC_SCHEME):
+        topic, _, location = source.removeprefix(TOPIC_SCHEME).partition("@")
+        lines, numbered = stream_topic(spark, location, topic), number_messages
+        lines = lines.withColumn("received_at", F.col("appended_at"))
+    else:
+        lines, numbered = SENSOR_LINES.stream(spark, source, any_order=order is Order.ANY), attrgetter("rows")
 
     def parse_and_step(batch: MicroBatch) -> None:
-        readings = set_malformed_aside(batch, batch.rows, "seq")
-        if order is Order.SEQ:
-            batch.require_order("seq", readings, "seq")
-        step(batch, readings)
-
-    clock = [ingestion_time(clock_column).alias("received_at")] if order is Order.CLOCK else []
-    lines = SENSOR_LINES.stream(spark, source, any_order=order is Order.ANY).select("seq", "line", *clock)
-    parsed = keeping_only_bad_lines(parse_lines(lines, trim=trim))
+        readings = set_malformed_aside(batch, keeping_only_bad_lines(parse_lines(numbered(batch), trim=trim)), "seq")
+        step(batch, batch.in_order("seq", readings, "seq") if order is Order.SEQ else readings)
+
     sinks = {**sinks, **folders(spark, output, REJECTED)}
-    return step_job(parsed, parse_and_step, sinks, checkpoint, holds_back=order is not Order.ANY)
+    return _ordered_job(lines, parse_and_step, sinks, checkpoint, order, clock_column)
+
+
+def topic_job(
+    spark: SparkSession, source: str, topic: str, output: str, checkpoint: str, step: ReadingStep, *outputs: str
+) -> StreamJob:
+    """A job over a topic in the queue's order. ``step`` gets each batch's new readings, with their messages' places."""
+
+    def parse_and_step(batch: MicroBatch) -> None:
+        parsed = keeping_only_bad_lines(parse_lines(ordered_deliveries(batch, batch.rows)))
+        step(batch, set_malformed_aside(batch, parsed, "partition_id", "msg_offset"))
+
+    sinks = folders(spark, output, *outputs, REJECTED)
+    return step_job(stream_topic(spark, source, topic), parse_and_step, sinks, checkpoint)
+
+
+def _ordered_job(
+    rows: DataFrame, step: Step, sinks: dict[str, Sink], checkpoint: str, order: Order, clock_column: str | None
+) -> StreamJob:
+    if order is not Order.CLOCK:
+        return step_job(rows.drop("received_at"), step, sinks, checkpoint, holds_back=order is not Order.ANY)
+    clocked = rows.withColumn("received_at", ingestion_time(clock_column))
+    return step_job(clocked, step, sinks, checkpoint, heartbeat=not clock_column)
 
 
 def stream_readings(spark: SparkSession, source: str, *, any_order: bool = False) -> DataFrame:
@@ -85,15 +119,14 @@ def reading_job(
     source: str,
     checkpoint: str,
     step: ReadingStep,
-    sinks: Mapping[str, Sink],
+    sinks: dict[str, Sink],
     *,
     order: Order = Order.SEQ,
+    clock_column: str | None = "received_at",
 ) -> StreamJob:
-    """A job over a stream of typed rows. ``step`` gets each batch's valid readings."""
+    """A job over a stream of typed rows. ``step`` gets each batch's valid readings; see also :func:`line_job`."""
     readings = stream_readings(spark, source, any_order=order is Order.ANY)
-    if order is not Order.CLOCK:
-        readings = readings.drop("received_at")
-    return step_job(readings, on_readings(step, order), sinks, checkpoint, holds_back=order is not Order.ANY)
+    return _ordered_job(readings, on_readings(step, order), sinks, checkpoint, order, clock_column)
 
 
 def on_readings(step: ReadingStep, order: Order = Order.SEQ) -> Step:
@@ -101,8 +134,6 @@ def on_readings(step: ReadingStep, order: Order = Order.SEQ) -> Step:
 
     def check_and_step(batch: MicroBatch) -> None:
         readings = batch.cache(batch.rows)
-        if order is Order.SEQ:
-            batch.require_order("seq", readings, "seq")
-        step(batch, readings)
+        step(batch, batch.in_order("seq", readings, "seq") if order is Order.SEQ else readings)
 
     return check_and_step

@@ -41,11 +41,12 @@ def setpoint_alerts(
     checkpoint: str,
     *,
     tolerance: float = 10.0,
-    max_wait: int | None = None,
+    max_wait: int | None = 30,
 ) -> StreamJob:
     """Append ``alerts`` for readings too far from the target that their sensor had last received.
 
-    Readings wait until the setpoint stream has caught up with them, but no longer than ``max_wait`` if that is given.
+    Readings wait until the setpoint stream has caught up with them, but no longer than ``max_wait``, even if both
+    streams fall idle. Without that limit the result doesn't depend on how the streams interleave, as a replay needs.
     """
     wait = None if max_wait is None else max_wait * MICROS_PER_SECOND
     reading_columns = ["sensor_id", "clock", "seq", "temperature"]
@@ -55,8 +56,8 @@ def setpoint_alerts(
         rows = batch.cache(batch.rows)
         measured = rows.where(F.col("feed") == "readings").select(*reading_columns)
         targets = rows.where(F.col("feed") == "setpoints").select(*target_columns)
-        batch.require_order("reading receipt", measured, "clock")
-        batch.require_order("setpoint receipt", targets, "clock")
+        measured = batch.in_order("reading receipt", measured, "clock")
+        targets = batch.in_order("setpoint receipt", targets, "clock")
         targeted = with_latest_control(batch, measured, targets, SENSOR, "clock", "seq", "change_id", wait)
         alerts = targeted.where(F.abs(F.col("temperature") - F.col("setpoint")) > tolerance)
         batch.emit("alerts", alerts.select("seq", "sensor_id", "temperature", "change_id", "setpoint"))
@@ -67,7 +68,8 @@ def setpoint_alerts(
         "readings": stream_readings(spark, readings).withColumn("clock", clock).select(*reading_columns),
         "setpoints": changes.withColumn("clock", clock).select(*target_columns),
     }
-    return step_job(merge_feeds(feeds, "feed"), step, folders(spark, output, "alerts"), checkpoint)
+    sinks = folders(spark, output, "alerts")
+    return step_job(merge_feeds(feeds, "feed"), step, sinks, checkpoint, heartbeat=wait is not None)
 
 
 def readings_before_faults(
@@ -88,7 +90,6 @@ def readings_before_faults(
     def step(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         measured = rows.where(F.col("feed") == "readings").select("seq", *READING_FIELDS)
-        batch.require_order("seq", measured, "seq")
         logged = first_event_deliveries(batch, rows.where(F.col("feed") == "events").select(*event_log.columns))
         logged = stamp(batch, logged, delay, time="event_ts", order="event_id", name="event_clock")
         faults = replace(logged, rows=logged.rows.where("is_fault").drop("is_fault"))

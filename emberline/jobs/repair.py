@@ -35,16 +35,15 @@ def merge_late_readings(spark: SparkSession, output: str, *, size: int = 5) -> D
     in arrival order, so a merge can be repeated, or run again after more have come, without counting any twice.
     """
     table = _window_table(spark, output)
-    current = table.read()
-    merged_through = current.agg(F.max("last_late_seq")).first()[0]
+    merged_through = table.versions().agg(F.max("last_late_seq")).first()[0]
     missing = Windows.tumbling(size).assign(AppendTable(spark, f"{output}/late").read())
     if merged_through is not None:
         missing = missing.where(F.col("seq") > merged_through)
 
-    measures = {**COUNTED_EXTREMES, "n_late": count(), "last_late_seq": highest("seq"), "_changed": highest("true")}
+    measures = {**COUNTED_EXTREMES, "n_late": count(), "last_late_seq": highest("seq")}
     additions = seed(missing, measures).select(*SENSOR_WINDOW, *measures)
-    merged = merge(additions.unionByName(current, allowMissingColumns=True), SENSOR_WINDOW, measures)
-    table.write(merged.where("_changed").drop("_changed"), table.next_batch_id())
+    merged = merge(additions.unionByName(table.read(keys_of=additions)), SENSOR_WINDOW, measures)
+    table.write(merged, table.next_batch_id())
 
     n_late = F.col("n_late")
     outcome = F.when(n_late == 0, "unchanged").when(n_late == F.col("n_readings"), "inserted").otherwise("updated")

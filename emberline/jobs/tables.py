@@ -16,11 +16,12 @@ from emberline.jobs.inputs import (
     set_malformed_aside,
     stream_readings,
 )
-from emberline.operators.readings import valid_readings
+from emberline.operators.readings import parse_lines, valid_readings
 from emberline.operators.routing import band
 from emberline.sinks.tables import AppendTable, KeyedTable
-from emberline.sources.tables import SENSOR_READINGS
-from emberline.sources.text import register_csv_table
+from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, STORE_ENTRIES, TOPIC_MESSAGES
+from emberline.sources.text import parse_declared, register_csv_table, stream_text
+from emberline.sources.topics import topic_lines
 from emberline.streaming.job import StreamJob, sink_job
 from emberline.streaming.micro_batch import MicroBatch, step_job
 
@@ -49,13 +50,35 @@ def stream_csv_table(
     )
 
 
+def stream_declared_csv(
+    spark: SparkSession, source: str, output: str, checkpoint: str, *, table: str, schema: str
+) -> StreamJob:
+    """Register headerless CSV files as a table with the caller's schema, and append the rows that fit to ``rows``.
+
+    The schema has string, bigint and double columns, the required ones marked NOT NULL. Other non-empty lines go to
+    ``rejected``; in the table they have a ``_fault`` and their ``_line``.
+    """
+    parsed = parse_declared(stream_text(spark, source), schema)
+    parsed.selectExpr("row.*", "fault AS _fault", "nvl2(fault, line, NULL) AS _line").createOrReplaceTempView(table)
+
+    def step(batch: MicroBatch) -> None:
+        rows = batch.cache(batch.rows)
+        batch.emit("rows", rows.where("_fault IS NULL").drop("_fault", "_line"))
+        batch.emit(REJECTED, rows.where("_fault IS NOT NULL").selectExpr("_fault AS status", "_line AS line"))
+
+    return step_job(spark.table(table), step, folders(spark, output, "rows", REJECTED), checkpoint, holds_back=False)
+
+
 def select_and_filter(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, select: str, where: str = "true"
 ) -> StreamJob:
-    """Append to ``rows`` the comma-separated expressions ``select`` of the readings for which ``where`` holds."""
+    """Append to ``rows`` the comma-separated expressions ``select`` of each reading, if ``where`` holds.
+
+    The filter may name what is selected, by its alias, as well as the reading's own fields.
+    """
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        batch.emit("rows", readings.where(where).selectExpr(f"struct({select}) AS selected").select("selected.*"))
+        batch.emit("rows", readings.selectExpr(f"struct({select}) AS selected").select("selected.*").where(where))
 
     return line_job(spark, source, output, checkpoint, step, folders(spark, output, "rows"), order=Order.ANY)
 
@@ -86,3 +109,42 @@ def sql_on_stream(
     if keys:
         return sink_job(result, "result", KeyedTable(spark, f"{output}/result", keys), checkpoint, mode="update")
     return sink_job(result, "result", AppendTable(spark, f"{output}/result"), checkpoint)
+
+
+def sql_on_catalog(
+    spark: SparkSession,
+    lines: str,
+    messages: str,
+    store: str,
+    output: str,
+    *,
+    sql: str,
+    database: str = "fleet",
+    topic: str = "sensor",
+) -> DataFrame:
+    """Register stored lines, messages and store entries in a new database, and write what SQL makes of them to a table.
+
+    The SQL can name the tables ``lines``, ``messages`` and ``store``, and the views ``file_readings`` and
+    ``queue_readings``, which parse the first two. Its result becomes the table ``result``, stored in a new folder.
+    """
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :output", {"name": database, "output": output})
+    for name, table, location in (
+        ("lines", SENSOR_LINES, lines),
+        ("messages", TOPIC_MESSAGES, messages),
+        ("store", STORE_ENTRIES, store),
+    ):
+        table.register(spark, f"{database}.{name}", location)
+    queue = topic_lines(spark.table(f"{database}.messages"), topic)
+    for name, readings in (
+        ("file_readings", parse_lines(spark.table(f"{database}.lines"), on_malformed="drop").drop("line", "status")),
+        ("queue_readings", parse_lines(queue, on_malformed="drop").drop("line", "status").distinct()),
+    ):
+        readings.createOrReplaceTempView(name)
+
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        spark.sql(sql).write.saveAsTable(f"{database}.result")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return spark.table(f"{database}.result")

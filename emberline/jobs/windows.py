@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import equals_ignoring_ascii_case
-from emberline.jobs.inputs import (
-    REJECTED,
-    SENSOR,
-    Order,
-    folders,
-    line_job,
-    reading_job,
-    set_malformed_aside,
-    stream_readings,
-)
+from emberline.functions.times import MICROS_PER_SECOND
+from emberline.jobs.inputs import SENSOR, TEXT_SCHEME, Order, folders, line_job, reading_job, stream_readings, topic_job
 from emberline.operators.folds import Reducer
-from emberline.operators.measures import COUNTED_EXTREMES, EXTREMES, count, lowest, of_summaries, summarize
-from emberline.operators.readings import READING_FIELDS, parse_lines
+from emberline.operators.measures import COUNTED_EXTREMES, EXTREMES, count, highest, lowest, of_summaries, summarize
+from emberline.operators.readings import READING_FIELDS
+from emberline.operators.routing import HIGH_ABOVE
+from emberline.operators.watermarks import BEGINNING_OF_TIME, END_OF_TIME
+from emberline.operators.window_functions import WindowFunction, apply_to_windows
 from emberline.operators.windows import Windows
 from emberline.sinks.tables import AppendTable, KeyedTable, Sink
-from emberline.sources.topics import stream_topic
-from emberline.streaming.deduplication import first_deliveries
+from emberline.streaming.deduplication import TOPIC_ORDER
 from emberline.streaming.folds import closing_window_results
 from emberline.streaming.job import EndSignal, StreamJob, sink_job
-from emberline.streaming.micro_batch import MicroBatch, step_job
-from emberline.streaming.watermarks import Stamped, advance_clock, stamp, stamp_by_slowest
-from emberline.streaming.windows import accepted, closing_sessions, closing_windows, too_late, window_emissions
+from emberline.streaming.micro_batch import MicroBatch
+from emberline.streaming.watermarks import Stamped, stamp, stamp_by_slowest, stamp_by_slowest_active
+from emberline.streaming.windows import (
+    accepted,
+    closing_sessions,
+    closing_window_rows,
+    closing_windows,
+    too_late,
+    window_emissions,
+)
 
 SENSOR_WINDOW = ("sensor_id", "window_start")
 
+_stamping_line_job = partial(line_job, order=Order.SEQ_WITH_WATERMARK)
+_stamping_reading_job = partial(reading_job, order=Order.SEQ_WITH_WATERMARK)
+
 
 def _close(batch: MicroBatch, stamped: Stamped, windows: Windows, grace: int = 0) -> DataFrame:
     """The new results of closed windows: the latest time, lowest temperature and count of their accepted readings."""
@@ -59,7 +66,7 @@ def event_time_windows(
             "windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace)
         )
 
-    return line_job(spark, source, output, checkpoint, step, _table_and_late_output(spark, output))
+    return _stamping_line_job(spark, source, output, checkpoint, step, _table_and_late_output(spark, output))
 
 
 def sliding_windows_with_grace(
@@ -81,19 +88,25 @@ def sliding_windows_with_grace(
             "windows", _close(batch, _stamp_and_divert_late(batch, readings, windows, delay, grace), windows, grace)
         )
 
-    return reading_job(spark, source, checkpoint, step, _table_and_late_output(spark, output))
+    return _stamping_reading_job(spark, source, checkpoint, step, _table_and_late_output(spark, output))
 
 
 def processing_time_windows(
     spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 5, clock_column: str | None = None
 ) -> StreamJob:
-    """Append each sensor's ``windows`` of processing time: that of ``clock_column``, or else of the wall clock."""
+    """Append each sensor's ``windows`` of processing time: that of ``clock_column``, or else of the wall clock.
+
+    By the wall clock, a window closes on time even if no further line arrives.
+    """
     windows = Windows.tumbling(size)
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         assigned = windows.assign(readings, F.unix_seconds("received_at"))
-        batch.require_order("processing window", assigned, "window_start")
-        now = advance_clock(batch, "clock", assigned, "window_start")
+        assigned = batch.in_order("processing window", assigned, "window_start")
+        if batch.is_last or batch.wall_clock:
+            now = END_OF_TIME if batch.is_last else batch.wall_clock // MICROS_PER_SECOND
+        else:
+            now = batch.reached("processing window") or BEGINNING_OF_TIME
         batch.emit("windows", closing_windows(batch, assigned, SENSOR, windows, COUNTED_EXTREMES, now))
 
     sinks = folders(spark, output, "windows")
@@ -117,7 +130,7 @@ def punctuated_windows(
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("windows", _close(batch, stamp(batch, readings, delay, time=marker_time), windows))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows"))
+    return _stamping_line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows"))
 
 
 def sliding_windows(
@@ -129,7 +142,7 @@ def sliding_windows(
     def step(batch: MicroBatch, readings: DataFrame) -> None:
         batch.emit("windows", _close(batch, stamp(batch, readings, delay), windows))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows"), trim=True)
+    return _stamping_line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows"), trim=True)
 
 
 def chained_windows(
@@ -162,7 +175,7 @@ def chained_windows(
         assigned = long.assign(results.withColumnRenamed("window_start", "ts"))
         batch.emit("windows", closing_windows(batch, assigned, SENSOR, long, measures, final_until, name="long"))
 
-    return line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows", "late"))
+    return _stamping_line_job(spark, source, output, checkpoint, step, folders(spark, output, "windows", "late"))
 
 
 def window_update_log(
@@ -175,7 +188,7 @@ def window_update_log(
         stamped = stamp(batch, readings, delay)
         batch.emit("emissions", window_emissions(batch, stamped, SENSOR, windows, COUNTED_EXTREMES, grace))
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "emissions"))
+    return _stamping_reading_job(spark, source, checkpoint, step, folders(spark, output, "emissions"))
 
 
 def reduced_windows(
@@ -190,7 +203,66 @@ def reduced_windows(
         closed = closing_window_results(batch, assigned, SENSOR, windows, "temperature", reducer, stamped.after)
         batch.emit("windows", closed)
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "windows"))
+    return _stamping_reading_job(spark, source, checkpoint, step, folders(spark, output, "windows"))
+
+
+def processed_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    function: WindowFunction,
+    keys: Sequence[str] = SENSOR,
+    size: int = 60,
+    delay: int = 20,
+) -> StreamJob:
+    """Append to ``results`` what the caller's function gives for each event-time window, once, when that closes.
+
+    It reads a window's readings in (ts, seq) order. Without ``keys``, a window spans the whole fleet.
+    """
+    windows = Windows.tumbling(size)
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        stamped = stamp(batch, readings, delay)
+        closed = closing_window_rows(batch, accepted(stamped.rows, windows).drop("watermark"), windows, stamped.after)
+        batch.emit("results", apply_to_windows(closed, keys, windows, ["ts", "seq"], function))
+
+    return _stamping_reading_job(spark, source, checkpoint, step, folders(spark, output, "results"))
+
+
+def hot_window_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    limit: float = HIGH_ABOVE,
+    size: int = 5,
+    delay: int = 20,
+    grace: int = 1,
+) -> StreamJob:
+    """Append ``alerts`` for the windows in which a sensor stayed above the limit, from a folder of plain text files.
+
+    An alert cites its first and last line, counted across files, and is written once, when its window's grace ends.
+    Later readings go to ``late``.
+    """
+    windows = Windows.tumbling(size)
+    measures = {
+        "min_temperature": lowest("temperature"),
+        "n_readings": count(),
+        "first_line": lowest("seq"),
+        "last_line": highest("seq"),
+    }
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        stamped = _stamp_and_divert_late(batch, readings, windows, delay, grace)
+        assigned = accepted(stamped.rows, windows, grace)
+        final = closing_windows(batch, assigned, SENSOR, windows, measures, stamped.after - grace)
+        batch.emit("alerts", final.where(F.col("min_temperature") > limit))
+
+    sinks = folders(spark, output, "alerts", "late")
+    return _stamping_line_job(spark, TEXT_SCHEME + source, output, checkpoint, step, sinks)
 
 
 def periodic_windows(
@@ -224,16 +296,37 @@ def topic_windows(
     delay: int = 20,
 ) -> StreamJob:
     """Append event-time ``windows`` of a topic, closed by the slowest of the ``n_partitions`` that carry readings."""
-    windows = Windows.tumbling(size)
-    order = ["appended_at", "partition_id", "msg_offset"]
 
-    def step(batch: MicroBatch) -> None:
-        parsed = parse_lines(first_deliveries(batch, batch.rows, position=("appended_at", "msg_offset")))
-        readings = set_malformed_aside(batch, parsed, "partition_id", "msg_offset")
-        stamped = stamp_by_slowest(batch, readings, delay, "partition_id", n_partitions, order)
-        batch.emit("windows", _close(batch, stamped, windows))
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        stamped = stamp_by_slowest(batch, readings, delay, "partition_id", n_partitions, TOPIC_ORDER)
+        batch.emit("windows", _close(batch, stamped, Windows.tumbling(size)))
+
+    return topic_job(spark, source, topic, output, checkpoint, step, "windows")
+
+
+def active_topic_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    idle: int = 10,
+    topic: str = "sensor",
+    size: int = 5,
+    delay: int = 20,
+) -> StreamJob:
+    """Append event-time ``windows`` of a topic, closed by the slowest partition that hasn't been ``idle`` that long.
+
+    Idleness goes by the queue's clock. A silent partition thus holds no window open, and none need be known beforehand.
+    """
+    order = ["appended_micros", *TOPIC_ORDER[1:]]
+
+    def step(batch: MicroBatch, readings: DataFrame) -> None:
+        timed = readings.withColumn("appended_micros", F.unix_micros("appended_at")).drop("appended_at")
+        stamped = stamp_by_slowest_active(batch, timed, delay, "partition_id", order, idle * MICROS_PER_SECOND)
+        batch.emit("windows", _close(batch, stamped, Windows.tumbling(size)))
 
-    return step_job(stream_topic(spark, source, topic), step, folders(spark, output, "windows", REJECTED), checkpoint)
+    return topic_job(spark, source, topic, output, checkpoint, step, "windows")
 
 
 def stream_sessions(
@@ -246,4 +339,4 @@ def stream_sessions(
         sessions = closing_sessions(batch, stamp(batch, readings, delay), SENSOR, gap, measures)
         batch.emit("sessions", sessions.select("first_seq", "sensor_id", "session_start", "session_end", *measures))
 
-    return reading_job(spark, source, checkpoint, step, folders(spark, output, "sessions"))
+    return _stamping_reading_job(spark, source, checkpoint, step, folders(spark, output, "sessions"))

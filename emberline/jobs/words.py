@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.inputs import folders
 from emberline.operators.measures import count
-from emberline.operators.windows import Windows, reduce_windows, top_per_group
+from emberline.operators.windows import top_per_group
 from emberline.operators.words import count_words, tokenize, words
 from emberline.sinks.tables import KeyedTable, LatestTable
 from emberline.sources.tables import TEXT_LINES
@@ -29,11 +29,8 @@ def running_word_counts(spark: SparkSession, source: str, output: str, checkpoin
     """Append a word's updated count to ``updates`` at each of its occurrences."""
 
     def step(batch: MicroBatch) -> None:
-        lines = batch.cache(batch.rows)
-        batch.require_order("line_no", lines, "line_no")
-        counted = rolling(
-            batch, "totals", tokenize(lines), ["word"], ["line_no", "token_no"], {"running_count": count()}
-        )
+        tokens = batch.cache(tokenize(batch.in_order("line_no", batch.rows, "line_no")))
+        counted = rolling(batch, "totals", tokens, ["word"], ["line_no", "token_no"], {"running_count": count()})
         batch.emit("updates", counted)
 
     lines = TEXT_LINES.stream(spark, source).select("line_no", "line")
@@ -75,13 +72,25 @@ class WordRanking(KeyedTable):
 
 
 def top_words(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, size: int = 600, n_places: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    size: int = 600,
+    n_places: int = 10,
+    keep_open: int | None = 86_400,
 ) -> StreamJob:
-    """Keep ``ranking``, the most frequent words of every window of receipt time, up to date."""
-    received = words(TEXT_LINES.stream(spark, source, any_order=True))
-    counts = reduce_windows(
-        received, ["word"], Windows.tumbling(size), {"total": count()}, F.unix_seconds("received_at")
-    )
+    """Keep ``ranking``, the most frequent words of every window of receipt time, up to date.
+
+    A window's counts are released, and it takes no more lines, once receipt time is ``keep_open`` past its end. Without
+    that limit lines may come in any order, as in a backfill, and all counts are kept.
+    """
+    received = words(TEXT_LINES.stream(spark, source, any_order=keep_open is None))
+    if keep_open is not None:
+        received = received.withWatermark("received_at", f"{keep_open} seconds")
+    counts = received.groupBy(F.window("received_at", f"{size} seconds"), "word").agg(F.count("*").alias("total"))
+    counts = counts.select(F.unix_seconds("window.start").alias("window_start"), "word", "total")
     return sink_job(counts, "ranking", WordRanking(spark, f"{output}/ranking", n_places), checkpoint, mode="update")
 
 

@@ -25,6 +25,15 @@ def look_up(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop("_complement")
 
 
+def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, which may be null, occur in ``others``.
+
+    Spark broadcasts those keys if it finds them small enough, and ``rows`` are then filtered without a shuffle.
+    """
+    wanted = others.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys)).distinct()
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")
+
+
 def interval_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, lower: int, upper: int
 ) -> DataFrame:

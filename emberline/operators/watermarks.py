@@ -6,23 +6,43 @@ results don't depend on batch boundaries, and late rows can be kept, counted or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
-from emberline.operators.blocks import count_cuts_passed
 from emberline.operators.measures import highest, lowest
 from emberline.operators.timeline import Timeline
+from emberline.storage import materialize
 
 # Times before and after every real one, with room to add or subtract a duration.
 BEGINNING_OF_TIME = -(1 << 62)
 END_OF_TIME = 1 << 62
-# The most distinct times whose first arrivals are broadcast: at most 64 MB, or 24 days of seconds.
+# The most distinct times whose first arrivals are broadcast: about 64 MB, or 24 days of seconds.
 MAX_CLOCK_STEPS = 1 << 21
+TIMES_PER_SLOT = 16
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """``firsts`` has the first ``arrival`` of each distinct ``time``. The numbers are None if there are no rows."""
+
+    firsts: DataFrame
+    n_times: int
+    first: int | None
+    last: int | None
+    greatest_time: int | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, time: Column | str, order: str, keep: Callable[[DataFrame], DataFrame] = materialize
+    ) -> Arrivals:
+        """Read the rows once, and ``keep`` the result for further use."""
+        per_time = rows.select(time, order).toDF("time", "arrival").groupBy("time")
+        firsts = keep(per_time.agg(F.min("arrival").alias("arrival"), F.max("arrival").alias("last")))
+        return cls(firsts, *firsts.selectExpr("count(time)", "min(arrival)", "max(last)", "max(time)").first())
 
 
 def with_watermark(
@@ -33,53 +53,46 @@ def with_watermark(
     order: str = "seq",
     seen: int | None = None,
     max_steps: int = MAX_CLOCK_STEPS,
+    arrivals: Arrivals | None = None,
 ) -> DataFrame:
     """Add ``watermark``: the greatest ``time`` of all earlier rows minus ``delay``, or null if there is none.
 
     Rows whose ``time`` is null don't move it, so ``when(is_marker, ts)`` gives a punctuated watermark. ``seen`` is the
-    greatest time of any rows that came before this frame.
+    greatest time of any rows that came before this frame. A caller that has the rows' ``arrivals`` can pass them in.
 
     The greatest time only changes when a time arrives for the first time. If there are at most ``max_steps`` distinct
     times, those arrivals are broadcast and no row is shuffled. Otherwise the rows are sorted in blocks.
     """
-    time = F.col(time) if isinstance(time, str) else time
-    steps = _clock_steps(rows, time, order, max_steps) if max_steps else None
-    if steps is None:
-        clocked = Timeline.of(rows, [], [order]).before(watermark=highest(time)).rows
+    if max_steps and not arrivals:
+        arrivals = Arrivals.of(rows, time, order)
+    if arrivals and arrivals.n_times <= max_steps:
+        clocked = _look_up_clock(rows, order, arrivals)
     else:
-        clocked = _look_up_clock(rows, order, *steps)
+        clocked = Timeline.of(rows, [], [order]).before(watermark=highest(time)).rows
     return clocked.withColumn("watermark", F.greatest("watermark", F.lit(seen).cast("bigint")) - delay)
 
 
-def _clock_steps(rows: DataFrame, time: Column, order: str, max_steps: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """The arrivals that raised the greatest time, and the times they raised it to; None if there may be too many."""
-    timed = rows.select(time.cast("bigint").alias("time"), order).where("time IS NOT NULL")
-    firsts = timed.groupBy("time").agg(F.min(order).cast("bigint").alias("arrival")).limit(max_steps + 1).toArrow()
-    if firsts.num_rows > max_steps:
-        return None
-    times, arrivals = (column.to_numpy() for column in firsts.sort_by("arrival").columns)
-    raised = times == np.maximum.accumulate(times)
-    return arrivals[raised], times[raised]
-
-
-def _look_up_clock(rows: DataFrame, order: str, arrivals: np.ndarray, times: np.ndarray) -> DataFrame:
-    """Find each row's last step. A directory by the high bits of the arrival number leaves few steps to search."""
-    if not len(arrivals):
+def _look_up_clock(rows: DataFrame, order: str, arrivals: Arrivals) -> DataFrame:
+    """Join each row, by the high bits of its arrival number, to the few steps of the clock that hold in that slot."""
+    if not arrivals.n_times:
         return rows.withColumn("watermark", F.lit(None).cast("bigint"))
-    low, high = int(arrivals[0]), int(arrivals[-1])
-    shift = max(1, ((high - low) // (4 * len(arrivals))).bit_length())
-    steps_per_slot = np.bincount((arrivals >> shift) - (low >> shift))
-    directory = (np.cumsum(steps_per_slot) - steps_per_slot).astype(np.int32)
-
-    def shared(values: np.ndarray) -> Column:
-        return rows.sparkSession.createDataFrame(pa.table({"values": [values]})).scalar()
-
-    before = F.try_subtract(F.col(order).cast("bigint"), F.lit(1))
-    slot = F.least(F.greatest(F.shiftright(before, shift) - (low >> shift), F.lit(0)), F.lit(len(directory) - 1))
-    at_least = F.get(shared(directory), slot.cast("int"))
-    most_steps = int(steps_per_slot.max())
-    located = count_cuts_passed(rows, shared(arrivals), before, most_steps, "_n_steps", at_least=at_least)
-    return located.withColumn("watermark", F.get(shared(times), F.col("_n_steps") - 1)).drop("_n_steps")
+    shift = min(((arrivals.last - arrivals.first) * TIMES_PER_SLOT // arrivals.n_times).bit_length(), 63)
+    so_far = Window.orderBy("arrival")
+    raised = arrivals.firsts.coalesce(1).withColumn("greatest", F.max("time").over(so_far)).where("time = greatest")
+    steps = raised.withColumn("until", F.lead("arrival", 1, arrivals.last).over(so_far))
+    slots = steps.selectExpr("*", f"explode(sequence(arrival >> {shift}, until >> {shift})) AS _slot").groupBy("_slot")
+    slots = slots.agg(F.expr("sort_array(collect_list(struct(arrival, time)))").alias("_steps"))
+
+    # A binary search with a column for each halving stays inside generated code, however many steps share a slot.
+    depth = arrivals.n_times.bit_length()
+    halvings = (
+        f"_n{bit + 1} + if(get(_steps, _n{bit + 1} + {(1 << bit) - 1}).arrival < `{order}`, {1 << bit}, 0) AS _n{bit}"
+        for bit in reversed(range(depth))
+    )
+    joined = rows.join(F.broadcast(slots), F.expr(f"`{order}` >> {shift} = _slot"), "left")
+    searched = joined.selectExpr("*", f"0 AS _n{depth}", *halvings)
+    # A generator stops filters on the result from being pushed into the search, doubling in size at each halving.
+    return searched.select(*rows.columns, F.expr("explode(array(get(_steps, _n0 - 1).time))").alias("watermark"))
 
 
 def with_slowest_watermark(rows: DataFrame, delay: int, *, clock: str, order: Sequence[str], slowest: int) -> DataFrame:

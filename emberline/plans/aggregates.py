@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,14 @@ from emberline.jobs.windows import reduced_windows
 from emberline.operators.folds import Reducer, reduce_by_key
 from emberline.operators.user_code import Record
 from emberline.operators.windows import Windows
-from emberline.plans.common import CLOCKED_SQL, LINE_READINGS_SQL, READINGS_SQL, feed_by_arrival, load_readings
+from emberline.plans.common import (
+    CLOCKED_SQL,
+    LINE_READINGS_SQL,
+    READINGS_SQL,
+    feed_by_arrival,
+    feed_by_clock,
+    load_readings,
+)
 from emberline.sinks.tables import KeyedTable
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
 from emberline.storage import scratch_folder
@@ -53,16 +63,17 @@ def checkpoint_resume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
     totals = KeyedTable(spark, f"{folder}/totals", ["sensor_id"])
     drill = CrashDrill(totals, batch_id=1)
-    job = jobs.sensor_totals(spark, feed.location, drill, f"{folder}/checkpoint")
-    feed.deliver()
-    job.run()
+    define = partial(jobs.sensor_totals, spark, feed.location, drill, f"{folder}/checkpoint")
     feed.deliver()
-    try:
-        job.run()
-    except StreamingQueryException:
+    define().run()
+    if not feed.exhausted:
+        feed.deliver()
+        with suppress(StreamingQueryException):
+            define().run()
         if not drill.has_crashed:
-            raise
-    play(job, feed)
+            raise RuntimeError("the drill did not reach its planned crash")
+        define().run()
+    play(define, feed)
     return totals.read()
 
 
@@ -159,3 +170,28 @@ def rolling_user_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = feed_by_arrival(SENSOR_LINES, spark, data_dir)
     reducer = Reducer(latest_and_lowest, associative=True)
     return replay(spark, jobs.reduce_readings, feed, reducer=reducer).read("results")
+
+
+BAND_CHANGES_SQL = f"""WITH {READINGS_SQL},
+banded AS (SELECT *, lag(band) OVER (PARTITION BY sensor_id ORDER BY seq) AS old_band
+           FROM (SELECT seq, sensor_id, if(temperature > 30, 'high', 'low') AS band FROM readings))
+SELECT *, (sum(delta) OVER (PARTITION BY band ORDER BY seq))::BIGINT AS n_sensors
+FROM (SELECT seq, band, sensor_id, 1 AS delta FROM banded WHERE old_band IS DISTINCT FROM band
+      UNION ALL SELECT seq, old_band, sensor_id, -1 FROM banded WHERE old_band <> band)"""
+
+
+def band_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change in the number of sensors that are high or low just now, retractions included."""
+    return replay(spark, jobs.band_counts, feed_by_arrival(SENSOR_READINGS, spark, data_dir)).read("changes")
+
+
+SNAPSHOTS_SQL = f"""WITH {LINE_READINGS_SQL},
+offers AS (SELECT *, epoch_us(received_at) // 5000000 * 5 + unnest(range(5, 65, 5)) AS tick FROM readings)
+SELECT sensor_id, tick, seq, temperature, tick * 1000000 - epoch_us(received_at) > 5000000 AS held FROM offers
+QUALIFY row_number() OVER (PARTITION BY sensor_id, tick ORDER BY received_at DESC, seq DESC) = 1"""
+
+
+def clocked_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's last temperature at every 5 seconds of the collector's clock, until it is a minute old."""
+    feed = feed_by_clock(SENSOR_LINES, spark, data_dir)
+    return replay(spark, jobs.clocked_snapshots, feed, clock_column="received_at").read("snapshots")

@@ -12,11 +12,13 @@ from emberline.plans.common import (
     COMPARED_SQL,
     LINE_READINGS_SQL,
     READINGS_SQL,
+    SENSOR_MESSAGES_SQL,
     feed_by_arrival,
     feed_by_clock,
     load_readings,
+    parsed_sql,
 )
-from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
+from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, TOPIC_MESSAGES
 from emberline.streaming.replay import Feed, replay
 
 JUMPS_SQL = f"""WITH {LINE_READINGS_SQL}, {COMPARED_SQL}
@@ -99,3 +101,17 @@ UNION ALL SELECT seq, 'offline', sensor_id, due FROM heard WHERE heard_next IS N
 def sensor_silence_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices of sensors that fall silent for a minute, and of their return."""
     return replay(spark, jobs.silence_notices, feed_by_clock(SENSOR_READINGS, spark, data_dir)).read("notices")
+
+
+TOPIC_JUMPS_SQL = f"""WITH {SENSOR_MESSAGES_SQL}
+SELECT partition_id, msg_offset, sensor_id, ts,
+       lag(temperature, 1, 0.0) OVER (PARTITION BY sensor_id ORDER BY appended_at, partition_id, msg_offset)
+         AS previous_temperature,
+       temperature
+FROM ({parsed_sql("messages")}) QUALIFY abs(temperature - previous_temperature) > 10"""
+
+
+def topic_change_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of more than 10 degrees in the sensor topic, each traceable to its message."""
+    feed = feed_by_clock(TOPIC_MESSAGES, spark, data_dir, "appended_at")
+    return replay(spark, jobs.topic_jump_alerts, feed).read("alerts")

@@ -20,10 +20,10 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(SENSOR_READINGS.load(spark, data_dir))
 
 
-def feed_by_arrival(table: Table, spark: SparkSession, data_dir: str) -> Feed:
-    """A table in the order of its first column, its arrival number. The bulky ``detail`` of events is left behind."""
-    rows = table.load(spark, data_dir).drop("detail")
-    return Feed(rows, rows.columns[0])
+def feed_by_arrival(table: Table, spark: SparkSession, data_dir: str, deliveries: int | None = None) -> Feed:
+    """A table in the order of its first column, its arrival number."""
+    rows = table.load(spark, data_dir)
+    return Feed(rows, rows.columns[0], deliveries)
 
 
 def feed_by_clock(table: Table, spark: SparkSession, data_dir: str, clock: str = "received_at") -> Feed:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.jobs import ingest as jobs
 from emberline.operators.offsets import audit_offsets
@@ -12,11 +11,10 @@ from emberline.plans.common import (
     READINGS_SQL,
     SENSOR_MESSAGES_SQL,
     feed_by_arrival,
-    load_readings,
+    feed_by_clock,
     parsed_sql,
 )
 from emberline.sinks.hash_store import TableHashStore
-from emberline.sources.generator import random_walks
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, STORE_ENTRIES, TOPIC_MESSAGES
 from emberline.storage import scratch_folder
 from emberline.streaming.replay import replay
@@ -55,7 +53,7 @@ SELECT partition_id, msg_offset, sensor_id, ts, temperature, appended_at FROM ({
 
 def topic_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of the sensor topic once, landed by a consumer that was restarted on the way."""
-    feed = feed_by_arrival(TOPIC_MESSAGES, spark, data_dir)
+    feed = feed_by_clock(TOPIC_MESSAGES, spark, data_dir, "appended_at")
     return replay(spark, jobs.ingest_topic, feed, start="earliest").read("readings")
 
 
@@ -99,7 +97,7 @@ FIRST_SENDS_SQL = f"WITH {READINGS_SQL} SELECT min(seq) AS seq, sensor_id, ts, t
 def resend_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings without those that their sensor had sent before."""
     feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
-    return replay(spark, jobs.drop_resends, feed).read("readings").drop("day")
+    return replay(spark, jobs.drop_resends, feed).read("readings").drop("hour")
 
 
 # This holds for temperatures that print without an exponent.
@@ -117,9 +115,3 @@ def latest_temperature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write(STORE_ENTRIES.load(spark, data_dir), batch_id=0)
     replay(spark, jobs.publish_latest_temperatures, feed_by_arrival(SENSOR_LINES, spark, data_dir), store=store)
     return store.read()
-
-
-def generated_fleet_readings(spark: SparkSession, data_dir: str, n_ticks: int = 60) -> DataFrame:
-    """A minute of generated load for the real fleet: a random walk per sensor, starting after its last reading."""
-    fleet = load_readings(spark, data_dir).groupBy("sensor_id").agg((F.max("ts") + 1).alias("start_ts"))
-    return random_walks(fleet, n_ticks)

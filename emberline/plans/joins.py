@@ -96,7 +96,7 @@ WHERE abs(temperature - setpoint) > 10"""
 def live_setpoint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings more than 10 degrees from the target that their sensor had last received on a control stream."""
     feeds = (feed_by_clock(table, spark, data_dir) for table in (SENSOR_READINGS, SETPOINT_CHANGES))
-    return replay(spark, jobs.setpoint_alerts, *feeds).read("alerts")
+    return replay(spark, jobs.setpoint_alerts, *feeds, max_wait=None).read("alerts")
 
 
 RULE_VIOLATIONS_SQL = f"""WITH {READINGS_SQL},

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import summaries
 from emberline.jobs import windows as jobs
 from emberline.operators.readings import parse_lines
+from emberline.operators.window_functions import Aggregate, WindowContents, WindowFunction
 from emberline.plans.common import (
     CLOCKED_SQL,
     COUNTED_EXTREMES_SQL,
@@ -112,9 +119,10 @@ def sliding_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, jobs.sliding_windows_with_grace, feed).read("late")
 
 
-def periodic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-second windows under a watermark that moves only between batches, so that some late readings still count."""
-    return replay(spark, jobs.periodic_windows, feed_by_arrival(SENSOR_READINGS, spark, data_dir)).read("windows")
+def periodic_watermark_windows(spark: SparkSession, data_dir: str, publications: int = 4) -> DataFrame:
+    """5-second windows under a watermark that is published only so many times, so that some late readings count."""
+    feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir, deliveries=publications)
+    return replay(spark, jobs.periodic_windows, feed).read("windows")
 
 
 SLOWEST_PARTITION_WINDOWS_SQL = f"""WITH {SENSOR_MESSAGES_SQL},
@@ -166,3 +174,73 @@ def window_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many sensors were heard in each minute, hour and day."""
     return replay(spark, summaries.active_sensors, SENSOR_READINGS.location(data_dir)).read("summaries")
+
+
+def idle_partition_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-second windows of the sensor topic, under a watermark that passes over partitions idle for 10 seconds."""
+    feed = feed_by_clock(TOPIC_MESSAGES, spark, data_dir, "appended_at")
+    return replay(spark, jobs.active_topic_windows, feed, idle=10).read("windows")
+
+
+def _far_from_the_median(window: WindowContents) -> Iterator[tuple]:
+    counts = Counter(reading.temperature for reading in window.rows())
+    values, n_readings = sorted(counts), counts.total()
+    median = values[bisect_left(list(accumulate(map(counts.get, values))), n_readings / 2)]
+    for place, reading in enumerate(window.rows(), 1):
+        if abs(reading.temperature - median) > 10:
+            yield reading.seq, reading.sensor_id, window.start, place, reading.temperature, median, n_readings
+
+
+OUTLIERS = WindowFunction(
+    _far_from_the_median,
+    "seq bigint, sensor_id string, window_start bigint, place bigint, temperature double, median_temperature double,"
+    " n_readings bigint",
+    passes=2,
+)
+
+WINDOW_OUTLIERS_SQL = f"""WITH {READINGS_SQL}, {CLOCKED_SQL},
+accepted AS (SELECT * REPLACE (ts // 60 * 60 AS window_start) FROM clocked
+             WHERE clock IS NULL OR clock - 20 < ts // 60 * 60 + 60)
+SELECT seq, sensor_id, window_start, row_number() OVER (own ORDER BY ts, seq) AS place, temperature,
+       quantile_disc(temperature, 0.5) OVER own AS median_temperature, count(*) OVER own AS n_readings
+FROM accepted WINDOW own AS (PARTITION BY sensor_id, window_start) QUALIFY abs(temperature - median_temperature) > 10"""
+
+
+def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings over 10 degrees from the median of their sensor's minute, found by a function over whole windows."""
+    feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
+    return replay(spark, jobs.processed_windows, feed, function=OUTLIERS).read("results")
+
+
+def _add_counts(counts: dict[float, int], more: dict[float, int]) -> dict[float, int]:
+    for degree, n_readings in more.items():
+        counts[degree] = counts.get(degree, 0) + n_readings
+    return counts
+
+
+def _commonest(counts: dict[float, int]) -> tuple:
+    degree = min(counts, key=lambda degree: (-counts[degree], degree))
+    return sum(counts.values()), len(counts), degree, counts[degree]
+
+
+COMMONEST_DEGREE = Aggregate(
+    create=dict,
+    add=lambda counts, reading: _add_counts(counts, {float(math.floor(reading.temperature)): 1}),
+    merge=_add_counts,
+    result=_commonest,
+    accumulator_type="map<double, bigint>",
+    schema="n_readings bigint, n_degrees bigint, commonest_degree double, n_commonest bigint",
+)
+
+COMMONEST_DEGREES_SQL = f"""WITH {READINGS_SQL}
+SELECT sensor_id, window_start, sum(n)::BIGINT AS n_readings, count(*) AS n_degrees,
+       first(degree ORDER BY n DESC, degree) AS commonest_degree, max(n) AS n_commonest
+FROM (SELECT sensor_id, ts // 3600 * 3600 AS window_start, floor(temperature) + 0.0 AS degree, count(*) AS n
+      FROM readings GROUP BY ALL)
+GROUP BY ALL"""
+
+
+def user_window_accumulator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's commonest whole degree per hour, from an aggregate with a mergeable accumulator of its own."""
+    feed = feed_by_arrival(SENSOR_READINGS, spark, data_dir)
+    return replay(spark, summaries.aggregated_windows, feed, aggregate=COMMONEST_DEGREE).read("summaries")

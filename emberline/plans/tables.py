@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import tables as jobs
-from emberline.plans.common import LINE_END, LINE_READINGS_SQL, READINGS_SQL, as_text_files, load_readings
-from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS
+from emberline.plans.common import (
+    LINE_END,
+    LINE_READINGS_SQL,
+    READINGS_SQL,
+    SENSOR_MESSAGES_SQL,
+    as_text_files,
+    load_readings,
+    parsed_sql,
+)
+from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, STORE_ENTRIES, TOPIC_MESSAGES
+from emberline.storage import scratch_folder
 from emberline.streaming.replay import replay
 
 CSV_ROWS_SQL = f"WITH {LINE_READINGS_SQL} SELECT sensor_id, ts, temperature FROM readings"
@@ -47,3 +58,31 @@ def sql_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     if not both.groupBy(*both.columns).count().where("count <> 2").isEmpty():
         raise RuntimeError("the streaming and the batch summary differ")
     return streamed
+
+
+RECONCILIATION = """
+WITH heard AS (
+    SELECT sensor_id, count_if(in_file) AS n_file, count_if(NOT in_file) AS n_queue, max(ts) AS max_ts
+    FROM (SELECT sensor_id, ts, true AS in_file FROM file_readings
+          UNION ALL SELECT sensor_id, ts, false FROM queue_readings)
+    GROUP BY sensor_id),
+stored AS (SELECT field_name AS sensor_id, stored_value FROM store WHERE hash_name = 'sensor_temp')
+SELECT sensor_id, coalesce(n_file, 0) AS n_file, coalesce(n_queue, 0) AS n_queue, max_ts, stored_value,
+       CASE WHEN max_ts IS NULL THEN 'silent' WHEN stored_value IS NULL THEN 'unstored' ELSE 'known' END AS status
+FROM heard FULL JOIN stored USING (sensor_id)"""
+
+RECONCILED_SENSORS_SQL = f"""WITH {LINE_READINGS_SQL}, {SENSOR_MESSAGES_SQL},
+files AS (SELECT sensor_id, count(*) AS n, max(ts) AS ts FROM readings GROUP BY ALL),
+queue AS (SELECT sensor_id, count(*) AS n, max(ts) AS ts FROM ({parsed_sql("messages")}) GROUP BY ALL),
+store AS (SELECT field_name AS sensor_id, stored_value FROM store_entries WHERE hash_name = 'sensor_temp')
+SELECT sensor_id, coalesce(files.n, 0) AS n_file, coalesce(queue.n, 0) AS n_queue,
+       greatest(files.ts, queue.ts) AS max_ts, stored_value,
+       CASE WHEN max_ts IS NULL THEN 'silent' WHEN stored_value IS NULL THEN 'unstored' ELSE 'known' END AS status
+FROM files FULL JOIN queue USING (sensor_id) FULL JOIN store USING (sensor_id)"""
+
+
+def catalog_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sensor in the files, the topic or the store is silent, unstored or known, by one SQL text."""
+    sources = (table.location(data_dir) for table in (SENSOR_LINES, TOPIC_MESSAGES, STORE_ENTRIES))
+    output, database = scratch_folder(spark, "catalog").path, f"fleet_{uuid.uuid4().hex}"
+    return jobs.sql_on_catalog(spark, *sources, output, sql=RECONCILIATION, database=database)

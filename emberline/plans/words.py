@@ -52,7 +52,7 @@ FROM counts QUALIFY place <= 10"""
 
 def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every ten minutes."""
-    return replay(spark, jobs.top_words, TEXT_LINES.location(data_dir)).read("ranking")
+    return replay(spark, jobs.top_words, TEXT_LINES.location(data_dir), keep_open=None).read("ranking")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

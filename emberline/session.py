@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCK = threading.Lock()
+_HOLDERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "emberline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,13 +46,22 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    unset = _set_where_unset(spark, settings)
+    """Apply, for the length of the block, those of ``settings`` that the session leaves unset.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last one that relies on it ends.
+    """
+    with _LOCK:
+        holders = _HOLDERS.setdefault(spark, Counter())
+        held = {*_set_where_unset(spark, settings), *(name for name in settings if holders[name])}
+        holders.update(held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _LOCK:
+            holders.subtract(held)
+            for name in held:
+                if not holders[name]:
+                    spark.conf.unset(name)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -7,13 +7,16 @@ not at all. A batch that is already there is left alone; nothing is ever overwri
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.operators.joins import having_keys_of
 from emberline.storage import Location, OwnFolder
 
 BATCH_ID = "batch_id"
@@ -37,13 +40,17 @@ class AppendTable:
         self.shared = shared
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.add(rows, batch_id)
+
+    def add(self, rows: DataFrame, batch_id: int) -> OwnFolder | None:
+        """Store a batch. Returns its folder, if it has a single one that this call made."""
         if not self.shared:
             self._claim(rows.sparkSession)
         batch = f"{BATCH_ID}={batch_id}"
         if (self.folder / batch).exists():
             # Spark's stateful operators only save a batch's state while its rows are being computed.
             rows.write.format("noop").mode("append").save()
-            return
+            return None
         if not self.exists():
             self._schema_file.write_text(rows.schema.json())
         staged = OwnFolder(self.folder, "_staged")
@@ -54,20 +61,26 @@ class AppendTable:
             raise
         if self.label is None:
             staged.move_to(self.folder / batch)
-            return
+            return staged
         for name in staged.names():
             target = self.folder / name / batch
             if name.startswith(f"{self.label}=") and not target.exists():
                 (staged / name).move_to(target)
         staged.discard()
+        return None
 
     def exists(self) -> bool:
         return self._schema_file.exists()
 
-    def read_batches(self) -> DataFrame:
-        """The rows with their ``batch_id``."""
+    def holds(self, batch_id: int) -> bool:
+        """Whether a table without a label has this batch."""
+        return (self.folder / f"{BATCH_ID}={batch_id}").exists()
+
+    def read_batches(self, batch_ids: Sequence[int] = ()) -> DataFrame:
+        """The rows with their ``batch_id``: of all batches, or of the given ones without listing the others."""
         schema = StructType.fromJson(json.loads(self._schema_file.read_text())).add(BATCH_ID, "long")
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
+        paths = [f"{self.folder.path}/{BATCH_ID}={batch_id}" for batch_id in batch_ids] or [self.folder.path]
+        return self.folder.spark.read.load(paths, "parquet", schema, basePath=self.folder.path).select(*schema.names)
 
     def read(self) -> DataFrame:
         return self.read_batches().drop(BATCH_ID)
@@ -101,34 +114,83 @@ class KeyedTable:
     """The latest row of every key, for jobs that upsert.
 
     A batch stores only the rows it changed, at most one per key, and readers take each key's newest. Every
-    ``snapshot_every`` batches the whole table is saved, so that a read never merges more batches than that.
+    ``merge_every`` batches are merged into one, every ``merge_every`` such merges again, and so on. So both the number
+    of times that a row is rewritten and the number of folders that a read opens grow with the logarithm of the table's
+    age. What a writer has made and merged, it removes at its next merge, unless it is to ``keep_history``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], *, snapshot_every: int = 64, shared: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        merge_every: int = 16,
+        keep_history: bool = False,
+        shared: bool = False,
     ):
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two batches")
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
+        self.keep_history = keep_history
         self._changes = AppendTable(spark, f"{path}/changes", shared=shared)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", shared=shared)
+        self._merges = AppendTable(spark, f"{path}/merges-of-{merge_every}", shared=True)
+        self._made: list[tuple[int, OwnFolder]] = []
+        self._superseded: list[OwnFolder] = []
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.write(rows, batch_id)
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._snapshots.write(self.read(as_of=batch_id), batch_id)
+        if folder := self._changes.add(rows, batch_id):
+            self._made.append((batch_id, folder))
+        if self._span(batch_id) > 1 and not self._merges.holds(batch_id):
+            self._merge(batch_id - self._span(batch_id) + 1, batch_id)
+
+    def holds(self, batch_id: int) -> bool:
+        return self._changes.holds(batch_id)
 
     def next_batch_id(self) -> int:
         return max(self._changes.batch_ids(), default=-1) + 1
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as the batch ``as_of`` left it."""
-        batches = [batch for batch in self._changes.batch_ids() if as_of is None or batch <= as_of]
-        snapshot = max(set(self._snapshots.batch_ids()) & set(batches), default=None)
-        newer = [batch for batch in batches if snapshot is None or batch > snapshot]
-        rows = self._changes.read_batches().where(F.col(BATCH_ID).isin(newer))
-        if snapshot is not None:
-            rows = rows.unionByName(self._snapshots.read_batches().where(F.col(BATCH_ID) == snapshot))
-        if len(newer) + (snapshot is not None) > 1:
+    def read(self, as_of: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table now, or as the batch ``as_of`` left it. ``keys_of`` narrows it before its versions are merged."""
+        if as_of is not None and not self.holds(as_of):
+            raise FileNotFoundError(f"{self._changes.folder.path} has no batch {as_of}")
+        return self._newest(-1, self.next_batch_id() - 1 if as_of is None else as_of, keys_of)
+
+    def versions(self) -> DataFrame:
+        """The latest rows together with some that they replaced, which takes no shuffle."""
+        return self._versions(-1, self.next_batch_id() - 1)[0]
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches the merge that ends with this one covers."""
+        span = 1
+        while batch_id > 0 and (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _merge(self, first: int, last: int) -> None:
+        merged = self._merges.add(self._newest(first, last), last)
+        for folder in () if self.keep_history else self._superseded:
+            folder.discard()
+        self._superseded = [folder for batch_id, folder in self._made if batch_id >= first]
+        self._made = [*(made for made in self._made if made[0] < first), (last, merged)]
+
+    def _versions(self, first: int, last: int) -> tuple[DataFrame, int]:
+        """The rows of the fewest folders that cover these batches, and the number of folders."""
+        needed: dict[AppendTable, list[int]] = defaultdict(list)
+        while last >= first:
+            merged = self._span(last) > 1 and self._merges.holds(last)
+            if merged or self.holds(last):
+                needed[self._merges if merged else self._changes].append(last)
+            last -= self._span(last) if merged else 1
+        parts = [table.read_batches(batch_ids) for table, batch_ids in needed.items()]
+        return reduce(DataFrame.unionByName, parts or [self._changes.read_batches()]), sum(map(len, needed.values()))
+
+    def _newest(self, first: int, last: int, keys_of: DataFrame | None = None) -> DataFrame:
+        rows, n_folders = self._versions(first, last)
+        if keys_of is not None:
+            rows = having_keys_of(rows, keys_of, self.keys)
+        if n_folders > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_ID)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_age", BATCH_ID)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BYTES_PER_BATCH_SETTING = "spark.emberline.bytesPerBatch"
 BYTES_PER_CORE = 256 << 20
+FILES_IN_ORDER_SETTING = "spark.emberline.filesInOrder"
+TABLE_SCHEME = "table:"
 
 
 def bytes_per_batch(spark: SparkSession) -> str:
@@ -32,14 +35,22 @@ class Table:
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(location)
 
+    def register(self, spark: SparkSession, name: str, location: str) -> None:
+        """Enter the data at a location in the catalog, as an external table."""
+        schema = StructType.fromDDL(self.schema)
+        spark.catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
+
     def stream(self, spark: SparkSession, location: str, *, any_order: bool = False) -> DataFrame:
-        """The rows at a location, and those that land there later.
+        """The rows at a location, and those that land there later. ``table:<name>`` streams from the catalog instead.
 
-        A micro-batch takes all files that have landed, so that deliveries are never split and stay in order. A job that
-        can take its rows in ``any_order`` works through a backlog in batches of bounded size instead.
+        A backlog is worked through in batches of bounded size if the job can take its rows in ``any_order``, or if the
+        session says that each file follows the older ones. Otherwise a micro-batch takes all files that have landed, so
+        that deliveries are never split and stay in order.
         """
+        if location.startswith(TABLE_SCHEME):
+            return spark.readStream.table(location.removeprefix(TABLE_SCHEME)).to(StructType.fromDDL(self.schema))
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if any_order:
+        if any_order or spark.conf.get(FILES_IN_ORDER_SETTING, "false") == "true":
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch(spark))
         return reader.parquet(location)
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberline.operators.readings import READING_FIELDS, parse_lines
+from emberline.functions.numbers import is_finite, parse_decimal, parse_integer
+from emberline.functions.text import trim_padding
+from emberline.operators.readings import READING_FIELDS, drop_empty_lines, parse_lines
 from emberline.sources.tables import bytes_per_batch
 
 
@@ -27,3 +31,33 @@ def register_csv_table(spark: SparkSession, name: str, location: str, line_end:
     """
     parsed = parse_lines(stream_text(spark, location, line_end))
     parsed.select(*READING_FIELDS, "status", "line").createOrReplaceTempView(name)
+
+
+def parse_declared(lines: DataFrame, schema: str) -> DataFrame:
+    """Each non-empty ``line`` as a struct ``row`` of the declared columns, or with the ``fault`` that it has.
+
+    ``schema`` lists string, bigint and double columns, the required ones with ``NOT NULL``. Fields map by position,
+    surplus ones are ignored, and quotes are ordinary characters. Numbers may be padded and must be finite. A missing or
+    empty field is null.
+    """
+    fields = StructType.fromDDL(schema).fields
+    if unknown := [field.name for field in fields if field.dataType.simpleString() not in _FIELD_PARSERS]:
+        raise ValueError(f"only {', '.join(_FIELD_PARSERS)} columns can be declared, which {unknown[0]} is not")
+    values, faults = [], []
+    for index, field in enumerate(fields):
+        kind, text = field.dataType.simpleString(), F.get("fields", index)
+        text = F.nullif(text if kind == "string" else trim_padding(text), F.lit(""))
+        values.append(_FIELD_PARSERS[kind](text).alias(field.name))
+        missing = F.lit(None if field.nullable else f"missing_{field.name}")
+        faults.append(F.when(F.col("row")[field.name].isNull(), F.nvl2(text, F.lit(f"bad_{field.name}"), missing)))
+    split = drop_empty_lines(lines).select("line", F.split("line", ",", len(fields) + 1).alias("fields"))
+    # A generator stops later filters from being pushed below it, where each would parse the line again.
+    parsed = split.withColumn("row", F.explode(F.array(F.struct(*values))))
+    return parsed.select("line", "row", F.coalesce(*faults).alias("fault"))
+
+
+def _finite_decimal(text: Column) -> Column:
+    return F.when(is_finite(text.try_cast("double")), parse_decimal(text))
+
+
+_FIELD_PARSERS = {"string": lambda text: text, "bigint": parse_integer, "double": _finite_decimal}

@@ -10,6 +10,7 @@ from emberline.sources.tables import TOPIC_MESSAGES
 
 KAFKA_SCHEME = "kafka://"
 START_POSITIONS = ("latest", "earliest")
+MESSAGES_PER_BATCH = 50_000_000
 
 
 def is_kafka(source: str) -> bool:
@@ -40,14 +41,18 @@ def topic_lines(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def stream_topic(spark: SparkSession, source: str, topic: str, start: str = "earliest") -> DataFrame:
+def stream_topic(
+    spark: SparkSession, source: str, topic: str, start: str = "earliest", *, any_order: bool = False
+) -> DataFrame:
     """Subscribe to a topic, giving :func:`topic_lines`. A Kafka source needs Spark's Kafka connector.
 
     ``start`` tells Kafka where a new job begins. A folder is always read whole; see ``skip_archived`` for that case.
+    A job that can take the partitions' messages in ``any_order`` gets a backlog in batches of bounded size.
     """
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}")
     if is_kafka(source):
-        records = spark.readStream.format("kafka").options(**kafka_options(source, topic, start)).load()
+        limit = {"maxOffsetsPerTrigger": MESSAGES_PER_BATCH} if any_order else {}
+        records = spark.readStream.format("kafka").options(**kafka_options(source, topic, start), **limit).load()
         return topic_lines(from_kafka_records(records), topic)
-    return topic_lines(TOPIC_MESSAGES.stream(spark, source), topic)
+    return topic_lines(TOPIC_MESSAGES.stream(spark, source, any_order=any_order), topic)

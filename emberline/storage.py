@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """Names of the folder's entries; none if the folder is missing."""
         if not self.exists():
@@ -58,6 +63,9 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def set_modification_time(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._path, epoch_millis, -1)
+
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
@@ -91,7 +99,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="emberline-")
+        own = OwnFolder(Location(spark, Path(tempfile.gettempdir()).as_uri()), "emberline")
+        own.make_folder()
+        own.discard_on_exit()
+        folder = own.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

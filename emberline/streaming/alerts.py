@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,23 @@ from emberline.operators.measures import highest
 from emberline.operators.windows import top_per_group
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import rolling
-from emberline.streaming.watermarks import advance_clock
+from emberline.streaming.watermarks import on_receiving_clock
 
 
-def with_previous(batch: MicroBatch, readings: DataFrame, initial: float | None = 0.0) -> DataFrame:
-    """Add ``previous_temperature`` in ``seq`` order, carrying each sensor's last temperature for good."""
+def with_previous(
+    batch: MicroBatch, readings: DataFrame, initial: float | None = 0.0, order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Add ``previous_temperature`` along ``order``, remembering each sensor's last temperature for good."""
     compared = rolling(
-        batch, "last_temperatures", readings, ["sensor_id"], ["seq"], LAST_TEMPERATURE, including_own_row=False
+        batch, "last_temperatures", readings, ["sensor_id"], order, LAST_TEMPERATURE, including_own_row=False
     )
     return starting_from(compared, initial)
 
 
-def on_receiving_clock(batch: MicroBatch, readings: DataFrame) -> tuple[DataFrame, int]:
-    """The readings with ``clock``, their ``received_at`` in microseconds, and the time that the stream has reached."""
-    clocked = readings.select("sensor_id", F.unix_micros("received_at").alias("clock"), "seq", "temperature")
-    batch.require_order("receipt", clocked, "clock", "seq")
-    return clocked, advance_clock(batch, "clock", clocked, "clock")
-
-
 def with_recent_previous(batch: MicroBatch, readings: DataFrame, expiry_seconds: int) -> DataFrame:
     """Add ``previous_temperature`` in order of receipt, or null if it is too old. Idle sensors are forgotten."""
     expiry = expiry_seconds * MICROS_PER_SECOND
-    clocked, now = on_receiving_clock(batch, readings)
+    clocked, now = on_receiving_clock(batch, readings.drop("ts"))
     compared = rolling(
         batch,
         "last_temperatures",
@@ -41,7 +38,7 @@ def with_recent_previous(batch: MicroBatch, readings: DataFrame, expiry_seconds:
         ["clock", "seq"],
         {**LAST_TEMPERATURE, "_heard_at": highest("clock")},
         including_own_row=False,
-        remember=F.col("_heard_at") + expiry > now,
+        only_while=F.col("_heard_at") + expiry > now,
     )
     recent = F.col("clock") - F.col("_heard_at") < expiry
     return compared.withColumn("previous_temperature", F.when(recent, F.col("previous_temperature"))).drop("_heard_at")
@@ -52,13 +49,14 @@ def fired_rise_timers(
 ) -> DataFrame:
     """The rise timers that come due by this batch's clock, those of sensors that have gone quiet included.
 
-    Each sensor's last reading is carried, and the reading that armed its timer while that is pending.
+    Each sensor's last reading is remembered, and the reading that armed its timer is carried while that is pending.
     """
     hold = hold_seconds * MICROS_PER_SECOND
-    clocked, now = on_receiving_clock(batch, readings)
-    recent = batch.with_carried("last_readings", clocked.withColumn("trend", F.lit(None).cast("double")))
-    latest = top_per_group(recent, ["sensor_id"], [F.desc("clock"), F.desc("seq")], 1)
-    batch.carry("last_readings", latest.drop("place").withColumn("trend", F.lit(0.0)))
+    clocked, now = on_receiving_clock(batch, readings.drop("ts"))
+    new = clocked.withColumn("trend", F.lit(None).cast("double"))
+    recent = new.unionByName(batch.recall("last_readings", ["sensor_id"], like=new))
+    latest = top_per_group(clocked, ["sensor_id"], [F.desc("clock"), F.desc("seq")], 1)
+    batch.remember("last_readings", ["sensor_id"], latest.drop("place").withColumn("trend", F.lit(0.0)))
 
     pending = batch.carried("pending_timers", like=clocked.drop("temperature")).withColumn("trend", F.lit(1.0))
     together = recent.unionByName(pending, allowMissingColumns=True)

@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.watermarks import advance_clock
 
+# The offsets that a job has seen are bits, 64 to a word.
+_WORD = ("partition_id", "_word")
+_WORD_OF_OFFSET = "shiftright(msg_offset, 6)"
+_BIT_OF_OFFSET = "shiftleft(1L, int(msg_offset & 63))"
+# The order of a topic's messages across its partitions.
+TOPIC_ORDER = ("appended_at", "partition_id", "msg_offset")
+
+
+def first_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
+    """Each message once, in whatever order and however much later offsets are delivered, or delivered again."""
+    seen_before = _note_offsets(batch, messages)
+    located = messages.withColumn("_word", F.expr(_WORD_OF_OFFSET)).join(seen_before, [*_WORD], "left")
+    unseen = F.coalesce(F.col("_seen").bitwiseAND(F.expr(_BIT_OF_OFFSET)), F.lit(0)) == 0
+    return located.where(unseen).select(*messages.columns).distinct()
 
-def first_deliveries(batch: MicroBatch, messages: DataFrame, position: Sequence[str] = ("msg_offset",)) -> DataFrame:
-    """Each message once, however often and however much later it is delivered again.
 
-    A log delivers new messages in order, so it is enough to remember how far each ``partition_id`` has got.
-    """
-    reached = _advance_partitions(batch, messages, position)
-    unseen = F.col("_reached").isNull() | (F.struct(*position) > F.col("_reached"))
-    return messages.join(reached, "partition_id", "left").where(unseen).select(*messages.columns).distinct()
+def ordered_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
+    """:func:`first_deliveries` for jobs that need them in ``TOPIC_ORDER``. Redeliveries may still come at any time."""
+    unseen = batch.cache(first_deliveries(batch, messages))
+    return batch.in_order("message", unseen, F.unix_micros("appended_at"), *TOPIC_ORDER[1:])
 
 
 def skip_archived(batch: MicroBatch) -> None:
     """A step that marks messages as delivered without processing them, so that a job starts after them."""
-    _advance_partitions(batch, batch.rows, ("msg_offset",))
+    _note_offsets(batch, batch.rows)
 
 
-def _advance_partitions(batch: MicroBatch, messages: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Carry each partition's furthest position, and return those from before this batch."""
-    positions = messages.select("partition_id", F.struct(*position).alias("_reached"))
-    reached = batch.carried("partition_positions", like=positions)
-    furthest = positions.unionByName(reached).groupBy("partition_id").agg(F.max("_reached").alias("_reached"))
-    batch.carry("partition_positions", furthest)
-    return reached
+def _note_offsets(batch: MicroBatch, messages: DataFrame) -> DataFrame:
+    """Remember the messages' offsets, and return their words as they were before this batch."""
+    bits = messages.selectExpr("partition_id", f"{_WORD_OF_OFFSET} AS _word", f"{_BIT_OF_OFFSET} AS _seen")
+    before = batch.recall("offsets", _WORD, like=bits)
+    batch.remember("offsets", _WORD, bits.unionByName(before).groupBy(*_WORD).agg(F.bit_or("_seen").alias("_seen")))
+    return before
 
 
 def first_event_deliveries(batch: MicroBatch, events: DataFrame, arrival: str = "event_id") -> DataFrame:

@@ -17,10 +17,11 @@ BEFORE_ALL_ROWS = -(1 << 63)
 
 def rolling_results(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], value: str, reducer: Reducer) -> DataFrame:
     """For every row, in ``seq`` order, its key's values so far ``reduced``."""
-    together = batch.with_carried("results", rows.select(*keys, "seq", value, F.lit(True).alias("_new")))
+    new = rows.select(*keys, "seq", value, F.lit(True).alias("_new"))
+    together = new.unionByName(batch.recall("results", keys, like=new))
     results = batch.cache(rolling_reduce(together, keys, ["seq"], value, reducer).drop(value))
     latest = summarize(results, keys, {"seq": highest("seq"), value: last("reduced")}, ["seq"])
-    batch.carry("results", latest.withColumn("_new", F.lit(False)))
+    batch.remember("results", keys, latest.withColumn("_new", F.lit(False)))
     return results.where("_new").drop("_new")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.session import FILE_SETTINGS, default_settings, is_local
-from emberline.sinks.tables import Sink
+from emberline.sinks.tables import AppendTable, Sink
 from emberline.storage import Location
 
 STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -31,6 +31,7 @@ LOCAL_CHECKPOINT_MANAGER = f"{STREAMING_PACKAGE}.checkpointing.FileSystemBasedCh
 # Well beyond the year 9999.
 AFTER_ALL_INPUT_SECONDS = 10**12
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+OUT_OF_ORDER = "out_of_order"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,8 +47,8 @@ class StreamJob:
 
     spark: SparkSession
     writer: DataStreamWriter
-    outputs: Mapping[str, Any]
-    announce_end: Callable[[], None] = field(default=lambda: None)
+    outputs: dict[str, Any]
+    announce_end: Callable[[], None] | None = None
     complete_end: Callable[[], None] = field(default=lambda: None)
 
     def start(self, every: str = "1 second") -> StreamingQuery:
@@ -59,11 +60,20 @@ class StreamJob:
 
         With ``end_of_input``, open windows close and pending timers fire, and the job takes no input afterwards.
         """
-        if end_of_input:
-            self.announce_end()
         self._start(availableNow=True).awaitTermination()
-        if end_of_input:
-            self.complete_end()
+        if end_of_input and self.announce_end:
+            self.finish()
+
+    def finish(self) -> None:
+        """End the input. Any that is still unread must fit in one micro-batch, which is then the last."""
+        if self.announce_end:
+            self.announce_end()
+        self.run()
+        self.complete_end()
+
+    def set_aside_out_of_order(self, folder: str) -> None:
+        """Append rows that come too late for their order to the output ``out_of_order``, as JSON, and go on."""
+        self.outputs[OUT_OF_ORDER] = AppendTable(self.spark, folder)
 
     def read(self, output: str) -> DataFrame:
         """What the job has written to one of its outputs so far."""
@@ -77,6 +87,42 @@ class StreamJob:
             return self.writer.trigger(**trigger).start()
 
 
+@dataclass(frozen=True)
+class RunningChain:
+    """Queries that run, and stop, together."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """As for a single query: wait until any of them ends, and raise its error."""
+        while not any(query.awaitTermination((timeout or 1) / len(self.queries)) for query in self.queries):
+            if timeout:
+                return False
+        return True
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+@dataclass(frozen=True, kw_only=True)
+class ChainedJob(StreamJob):
+    """A job whose query reads a table that the job ``upstream`` fills."""
+
+    upstream: StreamJob
+
+    def start(self, every: str = "1 second") -> RunningChain:
+        return RunningChain([self.upstream.start(every), super().start(every)])
+
+    def run(self, end_of_input: bool = False) -> None:
+        self.upstream.run(end_of_input)
+        super().run()
+
+    def finish(self) -> None:
+        self.upstream.finish()
+        super().run()
+
+
 class EndSignal:
     """Tells Spark's own watermark that input has ended, which a finite stream otherwise never does.
 

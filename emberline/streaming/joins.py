@@ -54,12 +54,17 @@ def with_latest_control(
     """An as-of join of a stream with a stream of control rows. Each arrives in the order of ``clock``, a whole number.
 
     A row waits until the control stream has moved past it, since an earlier control row could still be on its way.
-    ``max_wait`` bounds that wait, for control streams that may fall silent. Each key's latest control never expires.
+    ``max_wait`` bounds that wait, for control streams that may fall silent. It runs on the rows' clock and, in a job
+    with a heartbeat, on the wall clock while no rows come. Each key's latest control never expires.
     """
+    reached_before = batch.marks.get("rows_clock")
     rows_reached = advance_clock(batch, "rows_clock", rows, clock)
     controls_reached = advance_clock(batch, "controls_clock", controls, clock)
     if max_wait is not None:
-        controls_reached = max(controls_reached, rows_reached - max_wait)
+        if rows_reached != reached_before or not batch.marks.get("rows_heard_at"):
+            batch.marks["rows_heard_at"] = batch.wall_clock
+        idle_for = batch.wall_clock - batch.marks["rows_heard_at"] if batch.wall_clock else 0
+        controls_reached = max(controls_reached, rows_reached + idle_for - max_wait)
     rows, controls = batch.with_carried("waiting_rows", rows), batch.with_carried("controls", controls)
 
     ready = F.col(clock) < controls_reached

@@ -1,25 +1,37 @@
-"""A caller's own per-key logic, with state and timers, on Spark's state store."""
+"""A caller's own per-key logic, on Spark's keyed state and timers.
+
+Spark hands a stateful processor a key's rows in no order. So a first query checks, thins and sorts each batch, and
+writes every key's rows as ordered pages. A second query runs the logic over the pages with ``transformWithState``.
+"""
 
 from __future__ import annotations
 
-import pickle
 from abc import ABC, abstractmethod
+from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 from pyspark.sql.types import StructType
 
-from emberline.storage import Location
-from emberline.streaming.job import EndSignal, shuffle_partitions
+from emberline.functions.times import MICROS_PER_SECOND, ingestion_time
+from emberline.operators.measures import count
+from emberline.operators.timeline import Timeline
+from emberline.sinks.tables import AppendTable, Sink
+from emberline.streaming.job import AFTER_ALL_INPUT_SECONDS, ChainedJob, StreamJob, sink_job
+from emberline.streaming.micro_batch import MicroBatch, step_job
+from emberline.streaming.watermarks import on_receiving_clock
 
-BUCKETS_PER_PARTITION = 8
-BATCHES_THINNED_TOGETHER = 50
+PAGE_ROWS = 256
 
 
 @dataclass
@@ -37,104 +49,150 @@ class KeyContext:
 
 
 class KeyedLogic(ABC):
-    """Callbacks for one key's rows and timers, made in clock order. A timer fires before any row at its due time."""
+    """Callbacks for one key's rows and timers, made in clock order. A timer fires before any row at its due time.
+
+    ``schema`` declares the output's columns and ``state_schema`` the entries of ``context.state``. Timers, and the
+    ``clock`` of each row, are epoch microseconds.
+    """
 
     schema: str
+    state_schema: str
 
     @abstractmethod
     def on_row(self, row: Any, context: KeyContext) -> None:
-        """Handle a row, given as a named tuple."""
+        """Handle a row, given as a named tuple without the key."""
 
     def on_timer(self, due: int, context: KeyContext) -> None:
         """Handle a timer that was added to ``context.timers``; it has been removed already."""
 
-    def thin(self, rows: pd.DataFrame) -> pd.DataFrame:
-        """Drop, from any mix of keys' rows, those that can't affect the output whatever the other rows are.
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """Drop those of a batch's rows that can't affect the output.
 
-        This runs before the shuffle. One key's callbacks have to run one after another, so it is how logic keeps a
-        busy key from becoming a bottleneck.
+        One key's callbacks have to run one after another, so this is how logic keeps a busy key from being slow.
         """
         return rows
 
+    def finish(self, results: DataFrame) -> DataFrame:
+        """Put the emitted rows into their final form."""
+        return results
 
-class _Bucket:
-    """The keys that share one entry of the state store."""
 
-    def __init__(self, logic: KeyedLogic, stored: bytes | None):
+class _Processor(StatefulProcessor):
+    """Spark's timers count milliseconds, so a key's exact ones are state, and one of Spark's wakes it for the first."""
+
+    def __init__(self, logic: KeyedLogic, page: StructType):
         self.logic = logic
-        self.emitted: list[tuple] = []
-        saved = pickle.loads(stored) if stored else {}
-        self.contexts = {key: KeyContext(key, state, timers, self.emitted) for key, (state, timers) in saved.items()}
-
-    def handle_row(self, key: Any, clock: int, row: Any) -> None:
-        if key not in self.contexts:
-            self.contexts[key] = KeyContext(key, emitted=self.emitted)
-        context = self.contexts[key]
-        self.fire_timers(context, clock)
-        self.logic.on_row(row, context)
-
-    def fire_timers(self, context: KeyContext, now: int) -> None:
+        self.page = page
+        self.stored = StructType.fromDDL(f"_timers array<bigint>, {logic.state_schema}")
+        self.as_row = namedtuple("KeyRow", page["rows"].dataType.elementType.names)._make
+        self.as_result = Row(*StructType.fromDDL(logic.schema).names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("state", self.stored)
+        self.parked = handle.getMapState("parked", "clock bigint, seq bigint", self.page)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        context = self._load(key)
+        if context.timers:
+            self.handle.deleteTimer(_wake_time(context))
+        for page in self._in_order(rows):
+            for row in map(self.as_row, page):
+                self._fire(context, row.clock)
+                self.logic.on_row(row, context)
+            yield from self._results(context)
+        self._save(context)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        context = self._load(key)
+        self._fire(context, timerValues.getCurrentWatermarkInMs() * 1000)
+        self._save(context)
+        return self._results(context)
+
+    def _in_order(self, rows: Iterator[Row]) -> Iterator[list[tuple]]:
+        """A key's pages. If there are several they wait in the state store, so that only one is in memory."""
+        pages = ([tuple(row.values()) for row in page.rows] for page in rows)
+        first_two = list(islice(pages, 2))
+        if len(first_two) == 1:
+            yield from first_two
+            return
+        starts = []
+        for page in chain(first_two, pages):
+            starts.append(page[0][:2])
+            self.parked.updateValue(starts[-1], (page,))
+        for start in sorted(starts):
+            yield self.parked.getValue(start)[0]
+        self.parked.clear()
+
+    def _fire(self, context: KeyContext, now: int) -> None:
         while context.timers and (due := min(context.timers)) <= now:
             context.timers.remove(due)
             self.logic.on_timer(due, context)
 
-    def next_due(self) -> int | None:
-        return min((due for context in self.contexts.values() for due in context.timers), default=None)
+    def _results(self, context: KeyContext) -> Iterator[Row]:
+        emitted, context.emitted = context.emitted, []
+        return (self.as_result(*values) for values in emitted)
 
-    def pickled(self) -> bytes | None:
-        kept = {key: (each.state, each.timers) for key, each in self.contexts.items() if each.state or each.timers}
-        return pickle.dumps(kept) if kept else None
+    def _load(self, key: tuple) -> KeyContext:
+        timers, *values = self.state.get() or [()]
+        state = {name: value for name, value in zip(self.stored.names[1:], values) if value is not None}
+        return KeyContext(key[0], state, set(timers))
 
+    def _save(self, context: KeyContext) -> None:
+        if context.timers:
+            self.handle.registerTimer(_wake_time(context))
+        if context.timers or context.state:
+            self.state.update((list(context.timers), *map(context.state.get, self.stored.names[1:])))
+        else:
+            self.state.clear()
 
-def process_by_key(stream: DataFrame, key: str, clock: str, seq: str, logic: KeyedLogic, checkpoint: str) -> DataFrame:
-    """Run the logic over a stream that arrives in (clock, seq) order. ``clock`` and timers are epoch microseconds.
 
-    The stream's greatest clock drives the timers of all keys, so those of quiet keys fire too. A call into Python costs
-    milliseconds per group, so Spark's groups are hash buckets of keys rather than single keys.
-    """
-    names = StructType.fromDDL(logic.schema).names
-    columns = stream.columns
-
-    def handle(_: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        bucket = _Bucket(logic, stored.get[0] if stored.exists else None)
-        if not stored.hasTimedOut:
-            rows = pd.concat(frames)[columns].sort_values([clock, seq])
-            for row_key, row_clock, row in zip(rows[key], rows[clock], rows.itertuples(index=False)):
-                bucket.handle_row(row_key, row_clock, row)
-        watermark_ms = stored.getCurrentWatermarkMs()
-        if watermark_ms > 0:
-            for context in bucket.contexts.values():
-                bucket.fire_timers(context, watermark_ms * 1000)
-        if pickled := bucket.pickled():
-            stored.update((pickled,))
-        else:
-            stored.remove()
-        if (due := bucket.next_due()) is not None:
-            stored.setTimeoutTimestamp(max(due // 1000, watermark_ms, 1))
-        if bucket.emitted:
-            yield pd.DataFrame(bucket.emitted, columns=names)
+def _wake_time(context: KeyContext) -> int:
+    """Spark's watermark starts at 0, so no timer of its may be that early."""
+    return max(-(-min(context.timers) // 1000), 1)
 
-    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while several := list(islice(frames, BATCHES_THINNED_TOGETHER)):
-            yield logic.thin(pd.concat(several, ignore_index=True))
 
+def keyed_process_job(
+    stream: DataFrame,
+    key: str,
+    logic: KeyedLogic,
+    name: str,
+    sink: Sink,
+    checkpoint: str,
+    *,
+    clock_column: str | None = "received_at",
+) -> StreamJob:
+    """Run the logic over a stream that arrives in the order of ``clock_column`` and ``seq``, into the output ``name``.
+
+    The stream's clock drives the timers of all keys, so those of quiet keys fire too. Without a ``clock_column`` it is
+    the wall clock, and timers fire even while the whole stream is idle.
+    """
     spark = stream.sparkSession
-    if type(logic).thin is not KeyedLogic.thin:
-        stream = stream.mapInPandas(thin, stream.schema)
-    # Spark drops rows that are behind the watermark, but not rows without an event time. So every row sends a copy to
-    # move the watermark, and itself goes on without one.
-    copies = stream.withColumn("_tick", F.explode(F.array(F.timestamp_micros(clock), F.lit(None))))
-    rows = EndSignal(spark, checkpoint).with_watermark(copies, "_tick", F.col("_tick"), "0 seconds")
-    bucket_no = F.pmod(F.xxhash64(key), F.lit(_n_buckets(Location(spark, checkpoint))))
-    buckets = rows.where(F.col("_tick").isNull()).withColumn("_bucket", bucket_no).groupBy("_bucket")
-    return buckets.applyInPandasWithState(
-        handle, logic.schema, "pickled binary", "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def _n_buckets(checkpoint: Location) -> int:
-    """A few buckets per shuffle partition. Like the number of partitions, it is fixed when a job first starts."""
-    record = checkpoint / "key-buckets"
-    if not record.exists():
-        record.write_text(str(BUCKETS_PER_PARTITION * shuffle_partitions(checkpoint.spark)))
-    return int(record.read_text())
+    values = [column for column in stream.columns if column not in (key, "seq", "received_at", clock_column)]
+    stream = stream.select(key, ingestion_time(clock_column).alias("received_at"), "seq", *values)
+    row = F.struct("clock", "seq", *values)
+
+    def write_pages(batch: MicroBatch) -> None:
+        rows, now = on_receiving_clock(batch, batch.cache(batch.rows))
+        numbered = Timeline.of(batch.cache(logic.thin(rows)), [key], ["clock", "seq"]).running(_place=count()).rows
+        paged = numbered.groupBy(key, F.expr(f"_place div {PAGE_ROWS}").alias("_page"))
+        paged = paged.agg(F.sort_array(F.collect_list(row)).alias("rows")).drop("_page")
+        # Only this row has an event time, so it alone moves Spark's watermark, and no page is ever dropped as late.
+        tick = F.timestamp_micros(F.lit(min(max(now, 0), AFTER_ALL_INPUT_SECONDS * MICROS_PER_SECOND)))
+        ticks = batch.spark.range(1, numPartitions=1).select(tick.alias("_tick"))
+        batch.emit("_pages", paged.unionByName(ticks, allowMissingColumns=True))
+
+    table = AppendTable(spark, f"{checkpoint}/pages")
+    table.folder.make_folder()
+    outputs = {"_pages": table, name: sink}
+    upstream = step_job(stream, write_pages, outputs, f"{checkpoint}/sorting", heartbeat=not clock_column)
+
+    clocked = stream.withColumn("clock", F.unix_micros("received_at"))
+    schema = clocked.select(key, F.array(row).alias("rows"), F.col("received_at").alias("_tick")).schema.toNullable()
+    pages = spark.readStream.schema(schema).parquet(table.folder.path, recursiveFileLookup=True)
+    by_key = pages.withWatermark("_tick", "0 seconds").where(F.col("_tick").isNull()).groupBy(key)
+    processor = _Processor(logic, StructType([schema["rows"]]))
+    results = logic.finish(by_key.transformWithState(processor, logic.schema, "append", "EventTime"))
+    return ChainedJob(spark, sink_job(results, name, sink, f"{checkpoint}/logic").writer, outputs, upstream=upstream)

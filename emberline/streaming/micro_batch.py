@@ -2,15 +2,15 @@
 
 Batch n reads what batch n - 1 carried, writes its outputs, and then publishes what it carries in one rename. A batch
 that fails is run again on the same input and the same carried rows, and sinks ignore what they already have, so every
-result is stored exactly once.
+result is stored exactly once. What a job keeps per key for good goes to keyed tables in the same way.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.sinks.tables import Sink
+from emberline.sinks.tables import KeyedTable, Sink
 from emberline.storage import Location, OwnFolder, scratch_scope
-from emberline.streaming.job import StreamJob
+from emberline.streaming.job import OUT_OF_ORDER, StreamJob
 
 # The batch number of the stored rows that a job starts from.
 BEFORE_STREAM = -1
 CONCURRENT_WRITES = 8
 MARKS_FILE = "marks.json"
+HEARTBEAT = "_heartbeat"
 
 
 class OutOfOrderInput(RuntimeError):
@@ -36,20 +37,37 @@ class MicroBatch:
     """One batch of a stream, as a step function sees it.
 
     ``rows`` is the new input, and ``is_last`` says that no more will come. ``marks`` holds a few JSON values, such as
-    the stream's clock, that last from batch to batch. Writes start at once and run side by side.
+    the stream's clock, that last from batch to batch. ``wall_clock`` is when the batch was first planned, in epoch
+    microseconds, if the job has a heartbeat. Writes start at once and run side by side.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, is_last: bool, carried: Location, sinks: Mapping[str, Sink]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        is_last: bool,
+        carried: Location,
+        sinks: Mapping[str, Sink],
+        keyed_table: Callable[[str, Sequence[str]], KeyedTable],
+    ):
+        self.wall_clock: int | None = None
+        if HEARTBEAT in rows.columns:
+            beat = rows.select(HEARTBEAT).dropna().first()
+            self.wall_clock = beat and beat[0]
+            rows = rows.where(F.col(HEARTBEAT).isNull()).drop(HEARTBEAT)
         self.rows = rows
         self.id = batch_id
         self.is_last = is_last
         self.spark = rows.sparkSession
         self._sinks = sinks
+        self._keyed_table = keyed_table
         self._previous = carried / str(batch_id - 1)
         self._next = OwnFolder(carried, "_staged")
         if batch_id > 0 and not self._previous.exists():
             raise FileNotFoundError(f"the rows carried over from the previous batch are missing: {self._previous.path}")
         self.marks = json.loads((self._previous / MARKS_FILE).read_text()) if self._previous.exists() else {}
+        self._earlier_marks = dict(self.marks)
+        self._set_aside: list[DataFrame] = []
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._checks: list[Future] = []
         self._writes: list[Future] = []
@@ -74,38 +92,64 @@ class MicroBatch:
         if not self.is_last:
             self._writes.append(self._submit(lambda: rows.write.parquet(f"{self._next.path}/{name}")))
 
+    def recall(self, name: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """The rows last remembered under ``name`` for the keys that occur in ``like``, which has the same columns."""
+        table = self._keyed_table(name, keys)
+        if not table.holds(self.id - 1):
+            return like.limit(0)
+        # Starting from the batch's own frame keeps the result in the batch's session.
+        return self.cache(like.limit(0).unionByName(table.read(as_of=self.id - 1, keys_of=like)))
+
+    def remember(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+        """Replace the rows of these keys, one each, and leave all others as they are. Call this in every batch."""
+        if not self.is_last:
+            self._write_once_checked(self._keyed_table(name, keys), rows)
+
     def emit(self, output: str, rows: DataFrame) -> None:
         """Write this batch's rows of an output, once the order checks asked for so far have passed."""
-        checks = list(self._checks)
-
-        def write() -> None:
-            for check in checks:
-                check.result()
-            self._sinks[output].write(rows, self.id)
+        self._write_once_checked(self._sinks[output], rows)
 
-        self._writes.append(self._submit(write))
+    def in_order(self, name: str, rows: DataFrame, *position: Column | str) -> DataFrame:
+        """``rows``, checked not to sort before any of an earlier batch. Positions are whole numbers.
 
-    def require_order(self, name: str, rows: DataFrame, *position: Column | str) -> None:
-        """Fail the batch if one of ``rows`` sorts before a row of an earlier batch. Positions are whole numbers."""
-        mark = f"last_{name}"
-        reached = self.marks.get(mark)
+        Rows that do fail the batch, unless the job sets them aside.
+        """
+        rows = self.without_set_aside(name, rows, *position)
         order = F.array(*position) if len(position) > 1 else position[0]
+        self._checks.append(self._submit(lambda: self.pass_over(name, *rows.agg(F.min(order), F.max(order)).first())))
+        return rows
+
+    def without_set_aside(self, name: str, rows: DataFrame, *position: Column | str) -> DataFrame:
+        """The first half of :meth:`in_order`, for steps that find out the range of positions themselves."""
+        reached = self._earlier_marks.get(f"last_{name}")
+        if OUT_OF_ORDER not in self._sinks:
+            return rows
+        behind = F.array(*position) < (F.lit(reached) if isinstance(reached, list) else F.array(F.lit(reached)))
+        self._set_aside.append(rows.where(behind).select(F.lit(name), F.to_json(F.struct("*"))).toDF("order", "row"))
+        return rows.where(~behind)
+
+    def pass_over(self, name: str, low: Any, high: Any) -> None:
+        """Note that this batch's rows lie from ``low`` to ``high`` in the order ``name``; None if it has no rows."""
+        reached = self._earlier_marks.get(f"last_{name}")
+        if low is None:
+            return
+        if reached is not None and low < reached:
+            raise OutOfOrderInput(f"{name} {low} arrived after {reached}")
+        self.marks[f"last_{name}"] = high
 
-        def check() -> None:
-            low, high = rows.agg(F.min(order), F.max(order)).first()
-            if low is None:
-                return
-            if reached is not None and low < reached:
-                raise OutOfOrderInput(f"{name} {low} arrived after {reached}")
-            self.marks[mark] = high
-
-        self._checks.append(self._submit(check))
+    def reached(self, name: str) -> Any:
+        """The furthest position so far in the order ``name``, or None."""
+        for check in self._checks:
+            check.result()
+        return self.marks.get(f"last_{name}")
 
     def apply(self, step: Step) -> OwnFolder:
         """Run the step and wait for its writes. Returns the folder of carried rows, still unpublished."""
         try:
             with scratch_scope(), self._pool:
                 step(self)
+                if self._set_aside:
+                    self.emit(OUT_OF_ORDER, reduce(DataFrame.union, self._set_aside))
             for task in self._checks + self._writes:
                 task.result()
         finally:
@@ -114,6 +158,16 @@ class MicroBatch:
         (self._next / MARKS_FILE).write_text(json.dumps(self.marks))
         return self._next
 
+    def _write_once_checked(self, sink: Sink, rows: DataFrame) -> None:
+        checks = list(self._checks)
+
+        def write() -> None:
+            for check in checks:
+                check.result()
+            sink.write(rows, self.id)
+
+        self._writes.append(self._submit(write))
+
     def _submit(self, action: Callable[[], Any]) -> Future:
         return self._pool.submit(inheritable_thread_target(self.spark)(action))
 
@@ -132,6 +186,7 @@ class Stepper:
         self._step = step
         self._sinks = sinks
         self._published: list[OwnFolder] = []
+        self._tables: dict[str, KeyedTable] = {}
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         last_id = self._last_id()
@@ -156,6 +211,12 @@ class Stepper:
         if not (self._carried / str(self._last_id())).exists():
             self._apply(self._checkpoint.spark.createDataFrame([], schema).limit(0), self._last_id(), is_last=True)
 
+    def _keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        if name not in self._tables:
+            path = f"{self._checkpoint.path}/remembered/{name}"
+            self._tables[name] = KeyedTable(self._checkpoint.spark, path, keys, shared=True)
+        return self._tables[name]
+
     def _last_id(self) -> int | None:
         return int(self._last_id_file.read_text()) if self._last_id_file.exists() else None
 
@@ -163,7 +224,7 @@ class Stepper:
         target = self._carried / str(batch_id)
         if target.exists():
             return
-        carried = MicroBatch(rows, batch_id, is_last, self._carried, self._sinks).apply(self._step)
+        carried = MicroBatch(rows, batch_id, is_last, self._carried, self._sinks, self._keyed_table).apply(self._step)
         carried.move_to(target)
         self._published.append(carried)
         if len(self._published) > 2:
@@ -171,14 +232,24 @@ class Stepper:
 
 
 def step_job(
-    stream: DataFrame, step: Step, sinks: Mapping[str, Sink], checkpoint: str, *, holds_back: bool = True
+    stream: DataFrame,
+    step: Step,
+    sinks: dict[str, Sink],
+    checkpoint: str,
+    *,
+    holds_back: bool = True,
+    heartbeat: bool = False,
 ) -> StreamJob:
     """A job that applies ``step`` to every micro-batch of a stream.
 
-    A step that ``holds_back`` results is told which batch is the last, for which its sources must give all that they
-    have in one batch. To other steps, the end of input means nothing.
+    A step that ``holds_back`` results is told which batch is the last. To other steps, the end of input means nothing.
+    With a ``heartbeat``, every trigger makes a batch, so the step sees the wall clock move even while no rows arrive.
     """
     spark = stream.sparkSession
+    if heartbeat:
+        beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        beats = beats.select(F.unix_micros(F.current_timestamp()).alias(HEARTBEAT))
+        stream = beats.unionByName(stream, allowMissingColumns=True)
     stepper = Stepper(Location(spark, checkpoint), step, sinks)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(stepper)
     if not holds_back:

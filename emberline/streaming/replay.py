@@ -3,82 +3,82 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.blocks import count_cuts_passed
-from emberline.session import FILE_SETTINGS, default_settings
 from emberline.sinks.tables import Sink
-from emberline.storage import scratch_folder
+from emberline.sources.tables import TABLE_SCHEME, bytes_per_batch
+from emberline.storage import Location, scratch_folder
 from emberline.streaming.job import StreamJob
 
 MIN_DELIVERIES_SETTING = "spark.emberline.minDeliveries"
 MIN_DELIVERIES = 2
-# The size of a delivery, per core of the cluster.
-ROWS_PER_CORE = 8_000_000
-# A delivery has a file for every core, unless the files would be smaller than this.
-MIN_FILE_ROWS = 25_000
+SAMPLES_PER_DELIVERY = 128
+FILES_MEASURED = 32
 
 
 class Feed:
-    """Stored rows, cut along ``order`` into deliveries that land in a folder one after another.
+    """Stored rows, cut along ``order`` into ranges that are delivered to a stream one after another.
 
-    Rows that are equal in ``order`` are delivered together. Cutting needs no shuffle: every task writes its own rows to
-    the deliveries they belong to.
+    Nothing is copied. A delivery lands a one-line notice, which the stream joins to the stored rows of that range; the
+    range is a filter that the scan can push down. Rows that are equal in ``order`` are delivered together.
+
+    Without a number of ``deliveries``, each is about the size of a micro-batch. Given their number, the cuts depend on
+    the rows alone, not on their files or on the cluster.
     """
 
-    def __init__(self, rows: DataFrame, order: Column | str):
-        self._folder = scratch_folder(rows.sparkSession, "feed")
-        self._waiting = self._folder / "waiting"
-        self._landing = self._folder / "landing"
-        self._landing.make_folder()
-        _write_deliveries(rows, F.col(order) if isinstance(order, str) else order, self._waiting.path)
-        names = (name for name in self._waiting.names() if name.startswith("delivery="))
-        self._deliveries = sorted(names, key=lambda name: int(name.partition("=")[2]))
+    def __init__(self, rows: DataFrame, order: Column | str, deliveries: int | None = None):
+        self._rows = rows
+        self._order = F.col(order) if isinstance(order, str) else order
+        self._ranges = list(pairwise([None, *self._cuts(deliveries or _deliveries_for(rows)), None]))
+        self._notices = scratch_folder(rows.sparkSession, "feed")
+        self._view = f"feed_{uuid.uuid4().hex}"
 
     @property
     def location(self) -> str:
-        """The folder that a job reads."""
-        return self._landing.path
+        """The source for a job. A job reads the delivery that was the latest when it was defined."""
+        return f"{TABLE_SCHEME}{self._view}"
 
     @property
     def exhausted(self) -> bool:
-        return not self._deliveries
+        return not self._ranges
 
     def deliver(self) -> None:
         """Land the next delivery, if there is one."""
-        if self._deliveries:
-            name = self._deliveries.pop(0)
-            (self._waiting / name).move_to(self._landing / name)
+        if self.exhausted:
+            return
+        name, (low, high) = f"delivery-{len(self._ranges)}", self._ranges.pop(0)
+        inside = F.lit(low is None or self._order >= low) & F.lit(high is None or self._order < high)
+        (self._notices / name).write_text(name)
+        notices = self._rows.sparkSession.readStream.text(self._notices.path).toDF("_notice")
+        delivered = self._rows.where(inside).join(F.broadcast(notices), F.when(inside, name) == F.col("_notice"))
+        delivered.drop("_notice").createOrReplaceTempView(self._view)
 
     def close(self) -> None:
-        self._folder.discard()
+        self._rows.sparkSession.catalog.dropTempView(self._view)
+        self._notices.discard()
+
+    def _cuts(self, deliveries: int) -> list[int]:
+        """Quantiles of the positions with the least hashes."""
+        positions = self._rows.select(self._order.alias("position"))
+        sample = sorted(positions.orderBy(F.xxhash64("position")).limit(SAMPLES_PER_DELIVERY * deliveries).collect())
+        return sorted({sample[len(sample) * index // deliveries].position for index in range(1, deliveries) if sample})
 
 
-def _write_deliveries(rows: DataFrame, order: Column, folder: str) -> None:
+def _deliveries_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
+    files = rows.inputFiles()
+    some = files[:: len(files) // FILES_MEASURED + 1]
+    stored_bytes = sum(Location(spark, unquote(file)).size() for file in some) * len(files) / max(len(some), 1)
     least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
-    n_rows, cuts = _count_and_cut(rows, order, least)
-    if not n_rows:
-        rows.write.parquet(f"{folder}/delivery=0")
-        return
-    n_cores = spark.sparkContext.defaultParallelism
-    needed = math.ceil(n_rows / (ROWS_PER_CORE * n_cores))
-    if needed > least:
-        _, cuts = _count_and_cut(rows, order, needed)
-    numbered = count_cuts_passed(rows, F.lit(cuts).cast("array<bigint>"), order, len(cuts), "delivery")
-    writer = numbered.write.partitionBy("delivery")
-    with default_settings(spark, FILE_SETTINGS):
-        writer.option("maxRecordsPerFile", max(MIN_FILE_ROWS, n_rows // ((len(cuts) + 1) * n_cores))).parquet(folder)
-
-
-def _count_and_cut(rows: DataFrame, order: Column, n_deliveries: int) -> tuple[int, list[int]]:
-    shares = [index / n_deliveries for index in range(n_deliveries)]
-    n_rows, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, shares, 20 * n_deliveries)).first()
-    return n_rows, sorted(set((quantiles or [])[1:]))
+    return max(least, math.ceil(stored_bytes / int(bytes_per_batch(spark))))
 
 
 class CrashDrill:
@@ -96,14 +96,16 @@ class CrashDrill:
             raise RuntimeError(f"recovery drill: planned crash after batch {batch_id}")
 
 
-def play(job: StreamJob, *feeds: Feed) -> StreamJob:
-    """Deliver the feeds piece by piece to the end of input. The job stops after each delivery and starts again."""
-    done = False
-    while not done:
+def play(define: Callable[[], StreamJob], *feeds: Feed) -> StreamJob:
+    """Deliver the feeds piece by piece to the end of input. For each delivery, the job is defined and started anew."""
+    while True:
         for feed in feeds:
             feed.deliver()
-        done = all(feed.exhausted for feed in feeds)
-        job.run(end_of_input=done)
+        job = define()
+        if all(feed.exhausted for feed in feeds):
+            break
+        job.run()
+    job.finish()
     for feed in feeds:
         feed.close()
     return job
@@ -113,5 +115,9 @@ def replay(spark: SparkSession, define: Callable[..., StreamJob], *sources: Feed
     """Run the job ``define(spark, *sources, output, checkpoint, **options)`` to its end, in a scratch folder."""
     folder = scratch_folder(spark, "replay").path
     locations = [source.location if isinstance(source, Feed) else source for source in sources]
-    job = define(spark, *locations, f"{folder}/output", f"{folder}/checkpoint", **options)
-    return play(job, *(source for source in sources if isinstance(source, Feed)))
+    defined = partial(define, spark, *locations, f"{folder}/output", f"{folder}/checkpoint", **options)
+    if feeds := [source for source in sources if isinstance(source, Feed)]:
+        return play(defined, *feeds)
+    job = defined()
+    job.run(end_of_input=True)
+    return job

@@ -22,18 +22,23 @@ def rolling(
     measures: Measures,
     *,
     including_own_row: bool = True,
-    remember: Column | None = None,
+    only_while: Column | None = None,
 ) -> DataFrame:
     """Add measures over each key's rows since the stream began: one result for every row, not one per batch.
 
-    One summary row per key is carried under ``name``, and enters the next batch as the key's first row. A key
-    whose summary fails the condition ``remember`` is forgotten.
+    One summary row per key is remembered under ``name``, and enters a batch that has the key as its first row. A batch
+    writes only the summaries of its own keys. With ``only_while``, a key whose summary fails that condition is
+    forgotten; the few others are then carried as a whole.
     """
     seeded = seed(rows, measures)
-    summaries = batch.carried(name, like=seeded.select(*keys, *order, *measures))
+    like = seeded.select(*keys, *order, *measures)
+    summaries = batch.recall(name, keys, like) if only_while is None else batch.carried(name, like)
     together = seeded.withColumn("_new", F.lit(True)).unionByName(summaries, allowMissingColumns=True)
     summaries = merge(together, keys, {**measures, **{column: lowest(column) for column in order}}, order)
-    batch.carry(name, summaries if remember is None else summaries.where(remember))
+    if only_while is None:
+        batch.remember(name, keys, summaries)
+    else:
+        batch.carry(name, summaries.where(only_while))
     timeline = Timeline.of(together, keys, order)
     scan = timeline.running if including_own_row else timeline.before
     return scan(**of_summaries(measures)).rows.where("_new").drop("_new")
@@ -42,10 +47,14 @@ def rolling(
 def count_windows(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], windows: Windows, measures: Measures
 ) -> DataFrame:
-    """The count windows that this batch completes, with ``window_no``. Unfinished ones are carried as summaries."""
+    """The count windows that this batch completes, with ``window_no``. Unfinished ones are kept as summaries."""
     numbered = rolling(batch, "row_counts", rows, keys, order, {"row_no": count()})
     measures = {**measures, "row_no": highest("row_no")}
     seeded = seed(assign_count_windows(numbered, windows), measures).select(*keys, "window_no", *measures)
-    merged = batch.cache(merge(batch.with_carried("count_windows", seeded), [*keys, "window_no"], measures))
-    batch.carry("count_windows", merged.where(~is_full(windows)))
+    window = F.struct("window_no", *measures)
+    unfinished = batch.recall("count_windows", keys, like=seeded.select(*keys, F.array(window).alias("windows")))
+    together = seeded.unionByName(unfinished.select(*keys, F.inline("windows")))
+    merged = batch.cache(merge(together, [*keys, "window_no"], measures))
+    still_unfinished = F.collect_list(F.when(~is_full(windows), window)).alias("windows")
+    batch.remember("count_windows", keys, merged.groupBy(*keys).agg(still_unfinished))
     return merged.where(is_full(windows)).drop("row_no")

@@ -8,14 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.idle_partitions import with_slowest_active_clock
 from emberline.operators.measures import highest, merge, seed
+from emberline.operators.timeline import Timeline
 from emberline.operators.watermarks import (
     BEGINNING_OF_TIME,
     END_OF_TIME,
     MAX_CLOCK_STEPS,
+    Arrivals,
     with_slowest_watermark,
     with_watermark,
 )
+from emberline.operators.windows import top_per_group
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.rolling import rolling
 
@@ -31,12 +35,26 @@ class Stamped:
 
 def advance_clock(batch: MicroBatch, name: str, rows: DataFrame, time: Column | str) -> int:
     """The greatest ``time`` of the stream so far. After the last batch, all time has passed."""
-    if batch.is_last:
-        return END_OF_TIME
-    latest = rows.agg(F.max(time)).first()[0]
-    if latest is not None:
-        batch.marks[name] = max(latest, batch.marks.get(name, latest))
-    return batch.marks.get(name, BEGINNING_OF_TIME)
+    return _raise_clock(batch, name, None if batch.is_last else rows.agg(F.max(time)).first()[0])
+
+
+def _raise_clock(batch: MicroBatch, name: str, time: int | None) -> int:
+    if time is not None:
+        batch.marks[name] = max(time, batch.marks.get(name, time))
+    return END_OF_TIME if batch.is_last else batch.marks.get(name, BEGINNING_OF_TIME)
+
+
+def on_receiving_clock(batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with ``received_at`` as ``clock``, in microseconds, and the time that the stream has reached.
+
+    Rows must come in (clock, seq) order. In a job with a heartbeat, the time moves on without them.
+    """
+    clocked = rows.withColumn("clock", F.unix_micros("received_at")).drop("received_at")
+    clocked = batch.in_order("receipt", clocked, "clock", "seq")
+    if batch.is_last or batch.wall_clock:
+        return clocked, _raise_clock(batch, "clock", batch.wall_clock)
+    reached = batch.reached("receipt")
+    return clocked, _raise_clock(batch, "clock", reached and reached[0])
 
 
 def stamp(
@@ -49,11 +67,18 @@ def stamp(
     name: str = "clock",
     max_steps: int = MAX_CLOCK_STEPS,
 ) -> Stamped:
-    """Apply :func:`with_watermark` as if the whole stream were one table."""
+    """Apply :func:`with_watermark` as if the whole stream were one table. The same pass checks the rows' order."""
     seen = batch.marks.get(name)
-    stamped = with_watermark(rows, delay, time=time, order=order, seen=seen, max_steps=max_steps)
+    rows = batch.without_set_aside(order, rows, order)
+    arrivals = Arrivals.of(rows, time, order, batch.cache) if max_steps else None
+    if arrivals:
+        first, last, greatest = arrivals.first, arrivals.last, arrivals.greatest_time
+    else:
+        first, last, greatest = rows.agg(F.min(order), F.max(order), F.max(time)).first()
+    batch.pass_over(order, first, last)
+    stamped = with_watermark(rows, delay, time=time, order=order, seen=seen, max_steps=max_steps, arrivals=arrivals)
     before = BEGINNING_OF_TIME if seen is None else seen
-    return Stamped(stamped, before - delay, advance_clock(batch, name, rows, time) - delay)
+    return Stamped(stamped, before - delay, _raise_clock(batch, name, greatest) - delay)
 
 
 def stamp_by_slowest(
@@ -76,6 +101,28 @@ def stamp_by_slowest(
         raise ValueError(f"expected {n_partitions} partitions, but rows came from {n_started}")
 
     own_order = [column for column in order if column != partition]
-    clocked = rolling(batch, "partition_clocks", rows, [partition], own_order, measures, including_own_row=False)
+    scan = {"including_own_row": False, "only_while": F.lit(True)}
+    clocked = rolling(batch, "partition_clocks", rows, [partition], own_order, measures, **scan)
     stamped = with_slowest_watermark(clocked, delay, clock="_clock", order=order, slowest=slowest).drop("_clock")
     return Stamped(stamped, before - delay, (END_OF_TIME if batch.is_last else slowest) - delay)
+
+
+def stamp_by_slowest_active(
+    batch: MicroBatch, rows: DataFrame, delay: int, partition: str, order: Sequence[str], idle: int, time: str = "ts"
+) -> Stamped:
+    """Let the slowest partition set the watermark, of those with a row less than ``idle`` ago by ``order[0]``.
+
+    The watermark never falls, even when a slow partition returns. Each partition's latest row is carried.
+    """
+    new = rows.withColumns({"_clock": F.col(time), "_new": F.lit(True)})
+    own_order = [column for column in order if column != partition]
+    together = Timeline.of(batch.with_carried("partition_clocks", new), [partition], own_order)
+    clocked = batch.cache(together.running(_clock=highest("_clock")).rows)
+    latest = top_per_group(clocked, [partition], list(map(F.desc, own_order)), 1)
+    batch.carry("partition_clocks", latest.drop("place").withColumn("_new", F.lit(False)))
+
+    swept = batch.cache(with_slowest_active_clock(clocked, partition, order, "_clock", idle).where("_new"))
+    before = batch.marks.get("slowest_clock", BEGINNING_OF_TIME)
+    stamped = Timeline.of(swept, [], order).before(watermark=highest("slowest")).rows
+    stamped = stamped.select(*rows.columns, (F.greatest("watermark", F.lit(before)) - delay).alias("watermark"))
+    return Stamped(stamped, before - delay, advance_clock(batch, "slowest_clock", swept, "slowest") - delay)

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import floor_to
 from emberline.operators.disordered_sessions import reduce_disordered_sessions
-from emberline.operators.measures import Measures, highest, merge, of_summaries, seed, total
+from emberline.operators.measures import Measures, first, highest, merge, of_summaries, seed, total
 from emberline.operators.timeline import Timeline
-from emberline.operators.watermarks import has_passed
+from emberline.operators.watermarks import BEGINNING_OF_TIME, has_passed
 from emberline.operators.windows import Windows
 from emberline.streaming.micro_batch import MicroBatch
-from emberline.streaming.watermarks import Stamped
+from emberline.streaming.watermarks import Stamped, on_receiving_clock
 
 
 def accepted(stamped: DataFrame, windows: Windows, grace: int = 0, time: str = "ts") -> DataFrame:
@@ -86,3 +87,28 @@ def closing_sessions(
     sessions = batch.cache(sessions)
     batch.carry("open_sessions", sessions.where(F.col("session_end") > stamped.after))
     return sessions.where(F.col("session_end") <= stamped.after)
+
+
+def closing_window_rows(batch: MicroBatch, assigned: DataFrame, windows: Windows, watermark: int) -> DataFrame:
+    """All rows of the windows that the watermark has closed. Those of open windows are carried."""
+    rows = batch.cache(batch.with_carried("open_rows", assigned))
+    batch.carry("open_rows", rows.where(windows.end > watermark))
+    return rows.where(windows.end <= watermark)
+
+
+def due_snapshots(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], every: int, max_age: int) -> DataFrame:
+    """For each ``tick`` that the clock has newly reached, each key's last row before it, up to ``max_age`` old.
+
+    Ticks are the multiples of ``every``; like ``clock``, they are in microseconds. A key's last row is carried only for
+    as long as it can still be published.
+    """
+    published = batch.marks.get("clock", BEGINNING_OF_TIME)
+    clocked, now = on_receiving_clock(batch, rows)
+    timeline = Timeline.of(batch.with_carried("last_rows", clocked), keys, ["clock", "seq"])
+    held = batch.cache(timeline.after(_replaced_at=first("clock")).rows)
+    expires_at = F.col("clock") + max_age
+    batch.carry("last_rows", held.where(F.col("_replaced_at").isNull() & (expires_at > now)).drop("_replaced_at"))
+    first_tick = floor_to(F.greatest("clock", F.lit(published)), every) + every
+    until = F.least("_replaced_at", expires_at, F.lit(now))
+    ticks = F.explode(F.sequence(first_tick, until, F.lit(every)))
+    return held.where(first_tick <= until).withColumn("tick", ticks).drop("_replaced_at")

@@ -41,8 +41,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as the SQL gives."""
+    """The same column names, types and rows as the SQL gives, which must give some."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows, "an empty result proves nothing"
     assert [(field.name, _type_name(field.type)) for field in actual.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
     ]

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import os
 import time
-from dataclasses import dataclass
-from pathlib import Path
+from functools import partial
+from unittest.mock import Mock
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from emberline.cli import JOBS, build_parser, main
 from emberline.jobs import aggregates, alerts, ingest, joins, repair, summaries, tables, windows, words
 from emberline.plans import ingest as ingest_plans
 from emberline.plans import stream_windows
 from emberline.plans import words as word_plans
+from emberline.plans.aggregates import checkpoint_resume_totals
 from emberline.plans.common import feed_by_arrival
 from emberline.session import default_settings
 from emberline.sinks.tables import AppendTable
@@ -36,51 +33,10 @@ from emberline.sources.tables import (
     TOPIC_MESSAGES,
 )
 from emberline.sources.topics import from_kafka_records, kafka_options, topic_lines
-from emberline.streaming.job import EndSignal, sink_job
-from emberline.streaming.keyed_process import KeyedLogic, process_by_key
+from emberline.streaming.job import STREAM_SETTINGS
 from emberline.streaming.replay import CrashDrill, replay
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-
-SECOND = 1_000_000
-
-
-@dataclass
-class Site:
-    """The folders of one job. Every run defines the job anew, as a restarted application would."""
-
-    spark: SparkSession
-    folder: Path
-
-    def source(self, table):
-        (self.folder / table.name).mkdir(exist_ok=True)
-        return str(self.folder / table.name)
-
-    def land(self, table, *rows):
-        """Add a file to a table's source folder. Missing trailing values are null."""
-        schema = to_arrow_schema(StructType.fromDDL(table.schema))
-        records = [dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), f"{self.source(table)}/{time.time_ns()}.parquet")
-
-    def define(self, job, *inputs, **options):
-        return job(self.spark, *map(self.source, inputs), f"{self.folder}/out", f"{self.folder}/state", **options)
-
-    def run(self, job, *inputs, end=False, **options):
-        defined = self.define(job, *inputs, **options)
-        defined.run(end)
-        return defined
-
-    def carried(self, name):
-        latest = max((self.folder / "state" / "carried").glob("[0-9]*"), key=lambda path: int(path.name))
-        return self.spark.read.parquet(str(latest / name))
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
-def picked(rows, *columns):
-    return sorted(rows_of(rows.select(*columns)))
+from tests.site import SECOND, message, picked
 
 
 def test_a_window_is_emitted_at_its_end_updated_in_its_grace_and_then_released(site):
@@ -125,6 +81,104 @@ def test_input_out_of_arrival_order_stops_the_job_before_it_writes(site):
         job.run()
     assert job.read("sums").count() == 1
 
+    site.land(SENSOR_READINGS, (3, "a", 1, 9.0), (6, "a", 1, 2.0))
+    job.set_aside_out_of_order(f"{site.folder}/aside")
+    job.run()
+    assert picked(job.read("sums"), "seq", "running_sum") == [(5, 1.0), (6, 3.0)]
+    assert picked(job.read("out_of_order"), "order", F.get_json_object("row", "$.seq")) == [("seq", "3"), ("seq", "4")]
+
+
+def test_a_batch_writes_only_the_state_of_its_own_keys_however_often_the_job_restarts(site):
+    site.land(TEXT_LINES, *((line_no, f"w{line_no}") for line_no in range(100_000)))
+    site.run(words.running_word_counts, TEXT_LINES)
+    for restart in range(5):
+        site.land(TEXT_LINES, *((100_000 + 10 * restart + index, f"w{index}") for index in range(10)))
+        job = site.run(words.running_word_counts, TEXT_LINES)
+    stored = site.spark.read.parquet(f"{site.folder}/state/remembered/totals/changes").groupBy("batch_id").count()
+    assert sorted(rows_of(stored)) == list(enumerate([100_000, 10, 10, 10, 10, 10]))
+    assert not list((site.folder / "state" / "carried").rglob("*.parquet"))
+    assert picked(job.read("updates").where("word = 'w3'"), "running_count") == [(count,) for count in range(1, 7)]
+
+
+def test_running_sums_are_exact_whatever_the_blocks_and_batches(site, tiny_blocks):
+    temperatures = [(-1) ** seq * (seq % 97) * 1.1 + 0.3 for seq in range(300)]
+    for part in (range(100), range(100, 300)):
+        site.land(SENSOR_READINGS, *((seq, "a", 1, temperatures[seq]) for seq in part))
+        job = site.run(aggregates.rolling_sums, SENSOR_READINGS)
+    expected = [(seq, math.fsum(temperatures[: seq + 1])) for seq in range(300)]
+    assert picked(job.read("sums"), "seq", "running_sum") == expected
+
+
+def test_a_straggler_updates_the_sliding_windows_that_still_take_it(site):
+    site.land(SENSOR_READINGS, (1, "a", 11, 5.0), (2, "b", 100, 0.0), (3, "a", 12, 4.0), (4, "a", 9, 3.0))
+    job = site.run(windows.sliding_windows_with_grace, SENSOR_READINGS)
+    expected = [(0, 11, 5.0, 1), (5, 11, 5.0, 1), (10, 12, 4.0, 2)]
+    assert picked(job.read("windows"), "window_start", "max_ts", "min_temperature", "n_readings") == expected
+    assert picked(job.read("late"), "seq") == [(4,)]
+
+
+def test_chained_windows_send_late_readings_aside(site):
+    site.land(SENSOR_LINES, (1, "a,1,5"), (2, "a,6,6"), (3, "b,36,0"), (4, "a,14,4"), (5, "a,15,3"))
+    job = site.run(windows.chained_windows, SENSOR_LINES)
+    assert rows_of(job.read("late")) == [(4, "a", 14, 4.0, 16)]
+    assert picked(job.read("windows"), "window_start", "n_windows") == [(-10, 1), (-5, 2), (0, 2)]
+
+
+def test_the_update_log_releases_a_window_when_its_grace_ends(site):
+    site.land(SENSOR_READINGS, (1, "a", 1, 5.0), (2, "a", 6, 5.0), (3, "a", 85, 5.0))
+    job = site.run(windows.window_update_log, SENSOR_READINGS)
+    assert picked(job.read("emissions"), "window_start", "emission_no") == [(0, 1), (5, 1)]
+    assert picked(site.carried("open_windows"), "window_start") == [(5,), (85,)]
+
+
+def test_periodic_windows_leave_the_state_store_when_they_close(site):
+    site.land(SENSOR_READINGS, (1, "a", 101, 5.0), (2, "a", 108, 5.0))
+    assert picked(site.run(windows.periodic_windows, SENSOR_READINGS).read("windows"), "window_start") == [(100,)]
+    with default_settings(site.spark, STREAM_SETTINGS):
+        state = site.spark.read.format("statestore").load(f"{site.folder}/state")
+        assert picked(state, F.unix_seconds("key.window.start")) == [(105,)]
+
+
+def test_word_counts_of_old_windows_are_released(site):
+    site.land(TEXT_LINES, (1, "a b a", 600 * SECOND), (2, "c", 1300 * SECOND))
+    job = site.run(words.top_words, TEXT_LINES, keep_open=60)
+    ranking = picked(job.read("ranking"), "window_start", "word", "total")
+    assert ranking == [(600, "a", 2), (600, "b", 1), (1200, "c", 1)]
+    with default_settings(site.spark, STREAM_SETTINGS):
+        assert picked(site.spark.read.format("statestore").load(f"{site.folder}/state"), "key.word") == [("c",)]
+
+
+def test_malformed_lines_are_quarantined_verbatim(site):
+    # Deliberately damaged lines, made up for the test.
+    damaged = [(2, ' "a" ;1;\t2\x00 '), (3, "a, 1 ,NaN,é")]
+    site.land(SENSOR_LINES, (1, "a,1,2"), *damaged)
+    ingest.validate_lines(site.spark, site.source(SENSOR_LINES), f"{site.folder}/out")
+    assert picked(site.spark.read.parquet(f"{site.folder}/out/verdict=quarantined"), "seq", "line") == damaged
+
+
+def test_the_recovery_drill_really_crashes(spark, fleet, monkeypatch):
+    drill = Mock(wraps=CrashDrill.write)
+    monkeypatch.setattr(CrashDrill, "write", lambda *arguments: drill(*arguments))
+    checkpoint_resume_totals(spark, fleet)
+    assert [call.args[2] for call in drill.call_args_list][:3] == [0, 1, 1] and drill.call_args.args[0].has_crashed
+
+
+def test_band_counts_retract_a_sensor_that_changes_its_band(site):
+    site.land(SENSOR_READINGS, (1, "a", 0, 31.0), (2, "b", 0, 40.0), (3, "a", 0, 35.0))
+    site.run(aggregates.band_counts, SENSOR_READINGS)
+    site.land(SENSOR_READINGS, (4, "a", 0, 30.0))
+    job = site.run(aggregates.band_counts, SENSOR_READINGS)
+    changes = [(1, "high", 1, 1), (2, "high", 1, 2), (4, "high", -1, 1), (4, "low", 1, 1)]
+    assert picked(job.read("changes"), "seq", "band", "delta", "n_sensors") == changes
+    assert picked(job.read("counts"), "band", "n_sensors") == [("high", 1), ("low", 1)]
+
+
+def test_snapshots_hold_a_value_until_it_is_too_old_and_then_release_it(site):
+    site.land(SENSOR_LINES, (1, "a,0,1", 5 * SECOND), (2, "b,0,2", 16 * SECOND))
+    job = site.run(aggregates.clocked_snapshots, SENSOR_LINES, max_age=10, clock_column="received_at")
+    assert picked(job.read("snapshots"), "sensor_id", "tick", "held") == [("a", 10, False), ("a", 15, True)]
+    assert picked(site.carried("last_rows"), "sensor_id") == [("b",)]
+
 
 def test_the_timer_of_a_quiet_sensor_fires_on_the_clock_of_others(site):
     site.land(SENSOR_LINES, (1, "quiet,0,5", 100 * SECOND), (2, "other,0,-1", 110 * SECOND - 1))
@@ -178,9 +232,6 @@ def test_a_running_stream_picks_up_new_rule_versions(site):
 
 
 def test_a_new_consumer_starts_after_the_latest_message_and_ignores_redeliveries(site):
-    def message(partition, offset, payload=b"a,1,1"):
-        return offset, "sensor", partition, None, payload, 0
-
     site.land(TOPIC_MESSAGES, message(0, 7))
     assert site.run(ingest.ingest_topic, TOPIC_MESSAGES).read("readings").isEmpty()
     site.land(TOPIC_MESSAGES, message(0, 7), message(0, 8), message(1, 2), message(1, 3, b"a,1"), message(1, 4, None))
@@ -266,39 +317,6 @@ def test_the_generated_stream_continues_the_same_walks_as_the_generated_table(si
     assert_same_rows(rows_of(streamed), rows_of(random_walks(fleet, 8, seed=7)))
 
 
-def test_keyed_logic_may_hold_several_timers(site):
-    class Echo(KeyedLogic):
-        schema = "sensor_id string, due bigint, n_seen int"
-
-        def on_row(self, row, context):
-            context.state["n_seen"] = context.state.get("n_seen", 0) + 1
-            context.timers.add(row.clock + 5 * SECOND)
-
-        def on_timer(self, due, context):
-            context.emit(context.key, due // SECOND, context.state["n_seen"])
-
-    def echoes(spark, source, output, checkpoint):
-        rows = SENSOR_READINGS.stream(spark, source).withColumn("clock", F.unix_micros("received_at"))
-        results = process_by_key(rows, "sensor_id", "clock", "seq", Echo(), checkpoint)
-        return sink_job(results, "echoes", AppendTable(spark, output), checkpoint, end=EndSignal(spark, checkpoint))
-
-    site.land(SENSOR_READINGS, (1, "a", 0, 0.0, SECOND), (2, "a", 0, 0.0, 3 * SECOND), (3, "b", 0, 0.0, 7 * SECOND))
-    assert rows_of(site.run(echoes, SENSOR_READINGS).read("echoes")) == [("a", 6, 2)]
-    site.land(SENSOR_READINGS, (4, "a", 0, 0.0, 7 * SECOND), (5, "a", 0, 0.0, 8 * SECOND))
-    expected = [("a", 6, 2), ("a", 8, 3), ("a", 12, 4), ("a", 13, 4), ("b", 12, 1)]
-    assert_same_rows(rows_of(site.run(echoes, SENSOR_READINGS, end=True).read("echoes")), expected)
-
-
-def test_timers_work_before_1970_and_in_the_far_future(site):
-    early, late = -(10**9) * SECOND, 250 * 10**9 * SECOND
-    site.land(SENSOR_READINGS, (1, "a", 0, 0.0, early))
-    site.run(alerts.silence_notices, SENSOR_READINGS)
-    site.land(SENSOR_READINGS, (2, "a", 0, 0.0, early + SECOND), (3, "a", 0, 0.0, late))
-    notices = site.run(alerts.silence_notices, SENSOR_READINGS, end=True).read("notices")
-    expected = [(early, "online"), (early + 61 * SECOND, "offline"), (late, "online"), (late + 60 * SECOND, "offline")]
-    assert picked(notices, "noticed_at", "notice") == expected
-
-
 def test_sql_without_aggregates_gives_the_same_rows_from_a_table_and_a_stream(site):
     site.land(SENSOR_READINGS, (1, "a", 1, 30.0), (2, "a", 1, 31.0), (3, None, 1, 31.0))
     sql = "SELECT seq FROM banded_readings WHERE band = 'high'"
@@ -310,7 +328,7 @@ def test_sql_without_aggregates_gives_the_same_rows_from_a_table_and_a_stream(si
 @pytest.mark.parametrize(
     ("job", "inputs", "output", "sql"),
     [
-        (words.top_words, [TEXT_LINES], "ranking", word_plans.TOP_WORDS_SQL),
+        (partial(words.top_words, keep_open=None), [TEXT_LINES], "ranking", word_plans.TOP_WORDS_SQL),
         (summaries.rollups, [SENSOR_READINGS], "summaries", stream_windows.ROLLUPS_SQL),
         (
             ingest.archive_sources,

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from emberline.operators import blocks
 from emberline.operators.joins import interval_anti_join, interval_join
 from emberline.plans import joins, patterns, table_windows, watermarks
 from emberline.session import default_settings
@@ -32,7 +33,29 @@ def test_windows_prune_push_down_and_shuffle_only_partial_aggregates(plan_of):
 
 
 def test_a_watermark_over_seconds_needs_no_shuffle(plan_of):
-    assert not {"Exchange", "Sort", "Window"} & set(operators(plan_of(watermarks.bounded_watermark_status)))
+    steps = operators(plan_of(watermarks.bounded_watermark_status))
+    of_the_clock = steps[steps.index("Coalesce") : steps.index("BroadcastExchange")]
+    assert "Exchange" not in steps and "BroadcastHashJoin" in steps
+    assert all(steps.count(name) == of_the_clock.count(name) for name in ("Sort", "Window"))
+
+
+def test_a_cut_key_is_shuffled_by_block_and_meets_only_broadcast_summaries(plan_of, tiny_blocks):
+    plan = plan_of(joins.latest_setpoint_enrichment)
+    assert re.search(r"hashpartitioning\(.*_block", plan)
+    assert not re.search("SinglePartition|SortMergeJoin|Python|InArrow", plan)
+
+
+def test_block_summaries_that_are_too_large_are_not_broadcast(spark, monkeypatch):
+    def plan(n_values):
+        states = spark.range(4).selectExpr("id", f"sequence(1, {n_values}) AS state")
+        return blocks.attach(spark.range(4), states, ["id"])._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_BYTES", 10_000)
+    assert "BroadcastHashJoin" in plan(10) and "Broadcast" not in plan(10_000)
+
+
+def test_the_events_of_a_repeat_are_only_collected_if_they_are_selected(plan_of):
+    assert "collect_list" not in plan_of(patterns.pattern_repeat_until)
 
 
 def test_a_ranking_is_limited_before_its_shuffle(plan_of):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -39,6 +40,7 @@ STATED_RESULTS = {
     tables.csv_table_append_stream: tables.CSV_ROWS_SQL,
     tables.table_select_filter_stream: tables.ONE_SENSOR_SQL,
     tables.sql_view_summary: tables.BAND_SUMMARY_SQL,
+    tables.catalog_reconciliation_job: tables.RECONCILED_SENSORS_SQL,
     transforms.append_suffix: transforms.SUFFIXED_IDS_SQL,
     transforms.match_sensor_ids: transforms.ID_MATCHES_SQL,
     transforms.epoch_to_event_time: transforms.EVENT_TIMES_SQL,
@@ -55,6 +57,8 @@ STATED_RESULTS = {
     aggregates.user_fold_per_window: aggregates.SMOOTHED_PER_MINUTE_SQL,
     aggregates.user_fold_window_stream: aggregates.SMOOTHED_AS_PUBLISHED_SQL,
     aggregates.rolling_user_reduce: aggregates.REDUCED_RECORDS_SQL,
+    aggregates.clocked_snapshot_job: aggregates.SNAPSHOTS_SQL,
+    aggregates.band_count_changelog: aggregates.BAND_CHANGES_SQL,
     watermarks.bounded_watermark_status: watermarks.LATENESS_SQL,
     watermarks.ascending_order_violations: watermarks.ORDER_VIOLATIONS_SQL,
     watermarks.watermark_delay_sweep: watermarks.DELAY_SWEEP_SQL,
@@ -71,6 +75,8 @@ STATED_RESULTS = {
     stream_windows.partition_watermark_windows: stream_windows.SLOWEST_PARTITION_WINDOWS_SQL,
     stream_windows.window_mean_temperature: stream_windows.WINDOW_MEANS_SQL,
     stream_windows.window_rollup_levels: stream_windows.ROLLUPS_SQL,
+    stream_windows.user_window_accumulator: stream_windows.COMMONEST_DEGREES_SQL,
+    stream_windows.user_window_function: stream_windows.WINDOW_OUTLIERS_SQL,
     table_windows.tumbling_window_backfill: table_windows.TUMBLING_WINDOWS_SQL,
     table_windows.sliding_window_backfill: table_windows.SLIDING_WINDOWS_SQL,
     table_windows.session_windows: table_windows.SESSIONS_SQL,
@@ -80,6 +86,7 @@ STATED_RESULTS = {
     table_windows.all_sensor_windows: table_windows.FLEET_WINDOWS_SQL,
     table_windows.hottest_sensors_per_window: table_windows.HOTTEST_SENSORS_SQL,
     alerts.change_alert_job: alerts.JUMPS_SQL,
+    alerts.topic_change_alert_job: alerts.TOPIC_JUMPS_SQL,
     alerts.change_alert_expiring_state: alerts.RECENT_JUMPS_SQL,
     alerts.backfill_then_stream_alerts: alerts.PHASED_JUMPS_SQL,
     alerts.combined_alert_feed: alerts.COMBINED_ALERTS_SQL,
@@ -108,17 +115,40 @@ STATED_RESULTS = {
     patterns.pattern_iterative_condition: patterns.ABOVE_THEIR_MEAN_SQL,
     models.learned_change_thresholds: models.LEARNED_THRESHOLDS_SQL,
 }
+# A query of each kind is also run on the tables with nulls, repeated rows and repeated keys.
+ALSO_ON_ODD_TABLES = (
+    words.stream_word_count,
+    ingest.topic_reading_ingest,
+    tables.catalog_reconciliation_job,
+    aggregates.clocked_snapshot_job,
+    stream_windows.event_time_window_job,
+    alerts.topic_change_alert_job,
+    joins.latest_setpoint_enrichment,
+    patterns.pattern_repeat_counts,
+)
+CASES = [*((query, "fleet") for query in STATED_RESULTS), *((query, "odd") for query in ALSO_ON_ODD_TABLES)]
+
+
+@pytest.fixture(scope="module")
+def folders(fleet, test_data):
+    return {"fleet": fleet, "odd": f"{test_data}/odd"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, fleet):
+def results(request, spark, folders):
     """The selected queries, run a few at a time: on small data, one alone leaves most cores idle."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(inheritable_thread_target(spark)(query), spark, fleet) for query in selected}
+    yield {
+        (query, data): pool.submit(inheritable_thread_target(spark)(query), spark, folders[data])
+        for query, data in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_query_gives_what_its_sql_states(results, fleet, query):
-    assert_matches_sql(results[query].result(), STATED_RESULTS[query], fleet)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_query_gives_what_its_sql_states(results, folders, case):
+    query, data = case
+    if not os.path.isdir(folders[data]):
+        pytest.skip(f"the test data has no folder {data}")
+    assert_matches_sql(results[case].result(), STATED_RESULTS[query], folders[data])

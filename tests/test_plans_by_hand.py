@@ -10,10 +10,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from emberline.plans import alerts, ingest, models, stream_windows, table_windows, watermarks, words
+from emberline.plans import alerts, models, stream_windows, table_windows, watermarks, words
+from emberline.plans.common import SENSOR_MESSAGES_SQL, load_readings, parsed_sql
+from emberline.sources.generator import random_walks
 from tests import by_hand
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 TEN_SECONDS = 10_000_000
 
@@ -71,6 +74,19 @@ def test_periodic_windows_hold_all_timely_readings_and_appear_once(spark, fleet,
         assert min_temperature == min(reading.temperature for reading in counted)
 
 
+def test_the_watermark_passes_over_idle_partitions(spark, fleet, any_blocks):
+    sql = f"""WITH {SENSOR_MESSAGES_SQL} SELECT appended_at, partition_id, sensor_id, ts, temperature
+              FROM ({parsed_sql("messages")}) ORDER BY appended_at, partition_id, msg_offset"""
+    clocks, heard_at, watermark, windows = defaultdict(int), {}, float("-inf"), defaultdict(list)
+    for now, partition, sensor_id, ts, temperature in rows_of(run_sql(sql, fleet)):
+        if watermark < ts // 5 * 5 + 5:
+            windows[sensor_id, ts // 5 * 5].append((ts, temperature))
+        clocks[partition], heard_at[partition] = max(clocks[partition], ts), now
+        watermark = max(watermark, min(clocks[each] for each in clocks if now < heard_at[each] + TEN_SECONDS) - 20)
+    expected = [(*window, max(own)[0], min(value for _, value in own), len(own)) for window, own in windows.items()]
+    assert_same_rows(rows_of(stream_windows.idle_partition_watermark(spark, fleet)), expected)
+
+
 def test_upper_case_symbols(spark, fleet, lines):
     symbols = set("".join(lines).upper()) - {" "}
     assert_same_rows(rows_of(words.distinct_upper_chars(spark, fleet)), [(each, each == "H") for each in symbols])
@@ -121,7 +137,8 @@ def test_delay_advice(spark, fleet, readings):
 
 def test_generated_readings_are_random_walks_that_continue_each_sensor(spark, fleet, readings):
     walks = defaultdict(list)
-    for sensor_id, ts, temperature in sorted(rows_of(ingest.generated_fleet_readings(spark, fleet))):
+    starts = load_readings(spark, fleet).groupBy("sensor_id").agg((F.max("ts") + 1).alias("start_ts"))
+    for sensor_id, ts, temperature in sorted(rows_of(random_walks(starts, 60))):
         walks[sensor_id].append((ts, temperature))
     last_times = {sensor_id: own[-1].ts for sensor_id, own in by_hand.per_sensor(readings, "ts").items()}
     assert {sensor_id: [ts for ts, _ in walk] for sensor_id, walk in walks.items()} == {

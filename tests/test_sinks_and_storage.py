@@ -37,7 +37,7 @@ def test_a_failed_write_leaves_nothing_for_any_parquet_reader(spark, tmp_path):
 
 
 def test_a_keyed_table_holds_the_latest_rows_at_every_batch(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=2, keep_history=True)
     batches = [{"a": 0, None: 0}, {"a": 1, "b": 1}, {None: 2}, {"b": 3}]
     for batch_id, changes in enumerate(batches):
         table.write(spark.createDataFrame(changes.items(), "key string, value int"), batch_id)
@@ -47,6 +47,19 @@ def test_a_keyed_table_holds_the_latest_rows_at_every_batch(spark, tmp_path):
         assert_same_rows(rows_of(table.read(as_of=batch_id)), expected.items())
 
 
+def test_a_keyed_table_merges_only_recent_batches_and_removes_what_it_has_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], merge_every=2)
+    for batch_id in range(6):
+        table.write(spark.range(10 * batch_id, 10 * batch_id + 11, 1, 1).withColumn("age", F.lit(batch_id)), batch_id)
+    merges = spark.read.parquet(str(tmp_path / "merges-of-2")).groupBy("batch_id").count()
+    assert sorted(rows_of(merges)) == [(3, 41), (5, 21)]
+    assert sorted(path.name for path in tmp_path.glob("changes/batch_id=*")) == ["batch_id=4", "batch_id=5"]
+    assert_same_rows(rows_of(table.read()), [(key, min(key // 10, 5)) for key in range(61)])
+    assert rows_of(table.read(keys_of=spark.range(40, 41))) == [(40, 4)]
+    with pytest.raises(FileNotFoundError):
+        table.read(as_of=2)
+
+
 def test_hash_fields_are_set_in_bulk_and_connections_closed(spark, tmp_path):
     class RecordingClient:
         """Stands in for a Redis client, and leaves its commands in a file."""
