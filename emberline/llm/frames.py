@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberline.functions.arrow import record_batch
-from emberline.session import default_settings
-from emberline.storage import materialize
+from emberline.session import FILE_SETTINGS, default_settings
+from emberline.storage import materialize, scratch_folder, scratch_scope
 
 # A written table is never computed again, so the shuffle files that led to it can go at once.
 _STAGE_SETTINGS = {
@@ -28,6 +28,16 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def staged_step(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage what ``step`` makes of the rows, and remove the tables that it staged on the way."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table').path}/rows"
+    with scratch_scope(), default_settings(spark, {**FILE_SETTINGS, **_STAGE_SETTINGS}):
+        result = step(rows)
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

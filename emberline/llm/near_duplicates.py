@@ -18,7 +18,7 @@ from emberline.functions.arrow import map_rows
 from emberline.llm import hyperminhash
 from emberline.llm.arrays import bounds_of, changes, from_blobs, ranges
 from emberline.llm.components import connected_components
-from emberline.llm.frames import packed, row_key, staged, unpacked, utf8
+from emberline.llm.frames import packed, row_key, staged, staged_step, unpacked, utf8
 from emberline.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard
 from emberline.llm.tokens import chunks, gram_hashes, split_words
 
@@ -94,9 +94,10 @@ def find_near_duplicates(
     wordless text is alone in its class. Each row is placed by its own text, whatever its id, so repeated rows get the
     same result. A null id is never the least unless the class has no other.
     """
-    classes = _classes(documents, similarity, tile_size, id_column, text_column)
+    classes = staged_step(documents, lambda rows: _classes(rows, similarity, tile_size, id_column, text_column))
     rows = packed(documents, key=row_key(id_column, text_column)).join(classes, "key")
-    return unpacked(rows, n_shingles=F.col("size"), component_id=F.col("leader.doc_id"), kept=_leads())
+    leads = F.col("key.doc_id").eqNullSafe(F.col("leader.doc_id"))
+    return unpacked(rows, n_shingles=F.col("size"), component_id=F.col("leader.doc_id"), kept=leads)
 
 
 def drop_near_duplicates(
@@ -108,7 +109,7 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep just one row, with the least id, of each class of :func:`find_near_duplicates`. No column is added."""
-    classes = _classes(documents, similarity, tile_size, id_column, text_column)
+    classes = staged_step(documents, lambda rows: _classes(rows, similarity, tile_size, id_column, text_column))
     rows = packed(documents, key=row_key(id_column, text_column))
     leaders = rows.join(classes.where(F.col("key") == F.col("leader")), "key", "left_semi")
     if classes.where(F.col("copies") > 1).isEmpty():
@@ -135,10 +136,6 @@ def shingle_hashes(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.
     return hashes[distinct], np.searchsorted(np.flatnonzero(distinct), bounds)
 
 
-def _leads() -> Column:
-    return F.col("key.doc_id").eqNullSafe(F.col("leader.doc_id"))
-
-
 def _classes(
     documents: DataFrame, similarity: Similarity, tile_size: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -153,7 +150,7 @@ def _classes(
 
     members = staged(_shared_buckets(nodes))
     involved = nodes.join(members, "node", "left_semi").select("node", "size", "registers", "rank.key")
-    candidates = staged(involved.join(texts, "key").drop("key"))
+    candidates = staged(involved.join(texts, "key").drop("key").distinct())
     roots = connected_components(_link_to_pivots(members, candidates, similarity))
     late_links = staged(_link_in_tiles(_tiles(members, roots, tile_size), candidates, similarity))
     if not late_links.isEmpty():
@@ -166,7 +163,7 @@ def _classes(
     by_content = rooted.join(leaders, "root").select("content", "leader")
     rows = sketches.groupBy("key", "content", "size").agg(F.count("*").alias("copies"))
     rows = rows.join(by_content, "content", "left")
-    return staged(rows.select("key", "copies", "size", F.coalesce("leader", "key").alias("leader")))
+    return rows.select("key", "copies", "size", F.coalesce("leader", "key").alias("leader"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
