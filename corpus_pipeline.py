@@ -6,11 +6,13 @@ stage before it kept. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import find_contamination
-from emberline.llm.frames import packed, staged, unpacked
+from emberline.llm.frames import packed, staged_step, unpacked
 from emberline.llm.language import fit_language_model, identify_languages, is_accepted
 from emberline.llm.mixing import cyclic_weights, mix_sources, repeat_taken
 from emberline.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -68,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result to the shared folder for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_step(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
