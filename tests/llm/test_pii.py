@@ -113,8 +113,10 @@ def test_a_tagger_without_examples_adds_nothing(spark):
     assert find_personal_data(documents(spark, []), untrained).isEmpty()
 
 
-def test_the_report_keeps_all_pattern_matches_and_adds_just_the_secrets(spark, sample, corpus):
-    rows = queries.personal_data(spark, sample).join(corpus, "doc_id").collect()
+def test_the_report_keeps_all_pattern_matches_and_adds_just_the_secrets(spark, test_data):
+    # The smallest sample has no secrets.
+    folder = f"{test_data}/sf0.01"
+    rows = queries.personal_data(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
     for row in rows:
         matches = plainly_matched(row.text)
         secrets = [("secret", *match.span(1)) for match in re.finditer(r'token = "(\w+)"', row.text)]
