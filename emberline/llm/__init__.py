@@ -2,4 +2,5 @@
 
 Unless it says otherwise, an operator returns every input row with its own columns added. An input column that has the
 name of an added one is replaced; any other column passes through, whatever its name. An empty table gives no rows.
+Texts are processed whole, however long they are.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +19,7 @@ _STAGE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_MAX_PARTITIONS = 1 << 16
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -42,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_groups: int) -> int:
+    """A partition for each group of work, unless that is more than a shuffle copes with."""
+    return min(n_groups, max(_MAX_PARTITIONS, shuffle_partitions(spark)))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that tells apart different texts under one id. Being a struct, it also matches on a null id."""
     return F.struct(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("digest"))
@@ -74,17 +79,17 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def with_offsets(rows: DataFrame, order: Sequence[str], weight: str) -> tuple[DataFrame, int]:
     """Add ``offset``, the summed ``weight`` of all rows earlier in ``order``, and return the total weight as well.
 
-    Each range of the order is summed by a task of its own; only one number per range is collected. Tied rows follow
+    Each range of the order is summed by a task of its own; only one number per range is broadcast. Tied rows follow
     each other in any order, and are spread over ranges by the partition they came from.
     """
     spread = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     ranges = staged(spread.drop("origin").withColumn("range", F.spark_partition_id()))
-    totals = dict(sorted(ranges.groupBy("range").agg(F.sum(weight)).collect()))
-    bases = list(zip(totals, accumulate(totals.values(), initial=0)))
+    totals = staged(ranges.groupBy("range").agg(F.sum(weight).alias("total")))
+    bases = totals.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("base"))
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        ranges.join(F.broadcast(local_table(rows.sparkSession, bases, "range int, base long")), "range")
+        ranges.join(F.broadcast(bases), "range")
         .withColumn("offset", F.col("base") + F.sum(weight).over(so_far) - F.col(weight))
         .drop("range", "base")
     )
-    return placed, sum(totals.values())
+    return placed, totals.agg(F.sum("total")).first()[0] or 0

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from emberline.functions.arrow import python_values
 from emberline.functions.arrow import map_rows
 from emberline.llm.arrays import changes, from_blobs, mix, run_bounds, to_blobs
-from emberline.llm.frames import packed, row_key, shuffle_partitions, staged, utf8
+from emberline.llm.frames import packed, partitions_for, row_key, shuffle_partitions, staged, utf8
 from emberline.llm.tokens import Tokens, chunks, gram_hashes, sliding_minima
 
 PASSAGE_SCHEMA = "doc_id long, digest long, start long, end long, text binary, home long, salt long"
@@ -163,8 +163,9 @@ def _route(passages: DataFrame, size: int, anchoring: Anchoring) -> DataFrame:
     a common anchor is combined before the shuffle; the bucket answers for those that are shared.
     """
     n_blocks = max(math.ceil(size / _BLOCK_BYTES), shuffle_partitions(passages.sparkSession))
+    n_partitions = partitions_for(passages.sparkSession, n_blocks)
     block = F.pmod(F.xxhash64("doc_id", "digest", "start"), F.lit(n_blocks))
-    blocks = passages.withColumn("block", block).repartition(n_blocks, "block")
+    blocks = passages.withColumn("block", block).repartition(n_partitions, "block")
     tally = "block long, bucket long, anchors binary, homes binary, counts binary"
 
     def count(table: pa.Table) -> pa.Table:
@@ -173,8 +174,8 @@ def _route(passages: DataFrame, size: int, anchoring: Anchoring) -> DataFrame:
     def cut(table: pa.Table, shared: pa.Table) -> pa.Table:
         return _shared_passages(table, shared, anchoring, n_blocks)
 
-    counted = blocks.groupBy("block").applyInArrow(count, tally).repartition(n_blocks, "bucket")
-    shared = counted.groupBy("bucket").applyInArrow(_shared_anchors, tally).repartition(n_blocks, "block")
+    counted = blocks.groupBy("block").applyInArrow(count, tally).repartition(n_partitions, "bucket")
+    shared = counted.groupBy("bucket").applyInArrow(_shared_anchors, tally).repartition(n_partitions, "block")
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut, PASSAGE_SCHEMA)
 
 

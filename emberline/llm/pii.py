@@ -96,14 +96,20 @@ def find_personal_data(
 def redacted(text: Column, spans: Column) -> Column:
     """The text with ``<KIND>`` in the place of each span. Overlapping spans go as one, named after the first."""
 
-    def take(done: Column, span: Column) -> Column:
-        placeholder = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))
-        added = F.concat(F.substring(text, done.reach + 1, span.start - done.reach), placeholder)
-        so_far = F.when(span.start < done.reach, done.text).otherwise(F.concat(done.text, added))
-        return F.struct(so_far.alias("text"), F.greatest(done.reach, span.end).alias("reach"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
-    return F.aggregate(spans, nothing, take, lambda done: F.concat(done.text, F.substr(text, done.reach + 1)))
+    def redact(whole: str, found: list[dict]) -> str:
+        parts, reach = [], 0
+        for span in found:
+            if span["start"] >= reach:
+                parts += whole[reach : span["start"]], f"<{span['kind'].upper()}>"
+            reach = max(reach, span["end"])
+        return "".join([*parts, whole[reach:]])
+
+    @F.arrow_udf("string")
+    def redact_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(python_values(texts), found.to_pylist())
+        return pa.array([whole and redact(whole, own or []) for whole, own in pairs], pa.string())
+
+    return redact_all(text, spans)
 
 
 def tag_texts(weights: Weights, texts: Sequence[str], min_probability: float) -> list[list[Span]]:

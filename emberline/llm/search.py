@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.arrow import map_rows
 from emberline.llm.arrays import bounds_of, changes, from_blobs, owners_of, run_bounds
-from emberline.llm.frames import staged
+from emberline.llm.frames import partitions_for, staged
 from emberline.llm.tokens import ALPHANUMERIC, chunks, split_words
 from emberline.llm.wand import Query, ShardIndex
 
@@ -25,6 +25,8 @@ _INDEX_SCHEMA = (
     " terms array<long>, list_sizes array<long>, documents binary, counts binary"
 )
 _PART_POSTINGS = 1 << 18
+# A partition that is a little over the size of a shard stays one shard.
+_SHARD_SLACK = 1.25
 _SCORE_UNITS = float(1 << 32)
 
 
@@ -40,8 +42,8 @@ class InvertedIndex:
     @classmethod
     def of(cls, parts: DataFrame) -> InvertedIndex:
         documents = parts.select("shard", F.explode("lengths").alias("length"))
-        last_shard, count, length = documents.agg(F.max("shard"), F.count("*"), F.sum("length")).first()
-        return cls(parts, (last_shard or 0) + 1, count, length / count if length else 1.0)
+        last_shard, n_documents, length = documents.agg(F.max("shard"), F.count("*"), F.sum("length")).first()
+        return cls(parts, (last_shard or 0) + 1, n_documents, length / n_documents if length else 1.0)
 
 
 def build_index(
@@ -55,8 +57,15 @@ def build_index(
     """
     texts = _texts(documents, id_column, text_column)
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    n_shards = max(math.ceil(size / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-    return InvertedIndex.of(staged(map_rows(texts.repartition(n_shards), _index_shard, _INDEX_SCHEMA)))
+    spark = documents.sparkSession
+    n_partitions = partitions_for(spark, max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism))
+
+    def index_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
+        numbers = count(TaskContext.get().partitionId(), n_partitions)
+        for number, shard in zip(numbers, chunks(rows, lambda row: len(row[1]), int(shard_bytes * _SHARD_SLACK))):
+            yield from _index_shard(number, shard)
+
+    return InvertedIndex.of(staged(map_rows(texts.repartition(n_partitions), index_partition, _INDEX_SCHEMA)))
 
 
 def search(
@@ -133,15 +142,13 @@ def _query_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield from zip(ids, np.split(terms, np.searchsorted(owners, np.arange(1, len(ids)))))
 
 
-def _index_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _index_shard(shard: int, rows: Sequence[tuple]) -> Iterator[tuple]:
     doc_ids, counted = [], []
     for chunk in chunks(rows, lambda row: len(row[1])):
         ids, texts = zip(*chunk)
         terms, owners, counts, lengths = _term_counts(texts)
         counted.append((terms, owners + len(doc_ids), counts, lengths))
         doc_ids.extend(ids)
-    if not doc_ids:
-        return
     terms, owners, counts, lengths = map(np.concatenate, zip(*counted))
     counted.clear()
 
@@ -155,7 +162,7 @@ def _index_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
     order = np.argsort(np.cumsum(starts_list) << 32 | documents)
     documents, counts = documents[order], counts[order]
 
-    shard, listed = TaskContext.get().partitionId(), (np.array(doc_ids)[by_length], lengths[by_length])
+    listed = np.array(doc_ids)[by_length], lengths[by_length]
     cuts = run_bounds(bounds[:-1] // _PART_POSTINGS) if len(terms) else (0, 0)
     for part, (first, stop) in enumerate(pairwise(cuts)):
         postings = slice(bounds[first], bounds[stop])

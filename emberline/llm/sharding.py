@@ -71,7 +71,8 @@ def assign_shards(
     within one document of the mean :func:`stored_size`.
 
     Adds ``curve_index``, ``shard`` and ``slot``, the place in the shard from 0. Nulls come first in a dimension. Rows
-    of one cell are ordered by id and then by a hash of the text; repeated rows get slots of their own.
+    of one cell are ordered by id and then by a hash of the text; repeated rows get slots of their own. A null text
+    counts as empty, and no text is split, however long.
     """
     if shards < 1 or balance not in ("rows", "bytes"):
         raise ValueError("there must be at least one shard, balanced by 'rows' or 'bytes'")
@@ -90,7 +91,7 @@ def assign_shards(
     placed = placed.withColumn("shard", _scaled(F.col("offset"), shards, total).cast("int"))
     if balance == "bytes":
         placed, _ = with_offsets(placed.drop("offset").withColumn("weight", F.lit(1)), order, "weight")
-        placed = placed.join(placed.groupBy("shard").agg(F.min("offset").alias("first")), "shard")
+        placed = placed.join(F.broadcast(placed.groupBy("shard").agg(F.min("offset").alias("first"))), "shard")
     else:
         placed = placed.withColumn("first", total - _scaled(shards - F.col("shard"), total, shards))
     slot = F.col("offset") - F.col("first")
