@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix: languages, near duplicates, benchmarks, source weights and shards.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given.
+stage before it kept. All but the last return the columns that they were given, extra ones included. Texts are judged
+whole, however long, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ _PACKED_COLUMNS = {"id_column": "row.doc_id", "text_column": "row.text"}
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose likeliest language is less likely than not.
 
-    The languages are learnt from the labels of ``docs``. If none has a label, there is nothing to reject a document
-    by, and all stay.
+    Null and empty texts have no letter; other nulls and repeated rows make no difference. The languages are learnt
+    from the labels of ``docs``. If none has a label, there is nothing to reject a document by, and all stay.
     """
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
@@ -36,24 +37,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by sharing 80% of their five-word shingles, keep one row with the least id."""
+    """Of documents that are linked by sharing 80% of their five-word shingles, keep one row with the least id.
+
+    A repeated row stays once. Null and wordless texts are linked to nothing, and a null id is never the least.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% or more of their words inside 13-word windows of the table ``benchmark``."""
+    """Drop the documents with 5% or more of their words inside 13-word windows of the table ``benchmark``.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts are clean.
+    """
     judged = find_contamination(packed(docs), read_table(spark, sf_dir, "benchmark"), **_PACKED_COLUMNS)
     return unpacked(judged.where(~F.col("contaminated")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times, so that the sources' words weigh 1, 2, 3, 1 …"""
+    """Leave out or repeat whole documents, up to three times, so that the sources' words weigh 1, 2, 3, 1 …
+
+    Null is the last source. Texts without words are left out, and repeated rows are documents of their own.
+    """
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return unpacked(repeat_taken(mix_sources(packed(docs), weights, source_column="row.source", **_PACKED_COLUMNS)))
 
 
 def shard_along_curve(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``: 16 shards of equal row counts, by language, source and size."""
+    """Add ``curve_index``, ``shard`` and ``slot``: 16 shards of equal row counts, by language, source and size.
+
+    Nulls come first in each dimension, and repeated rows get slots of their own.
+    """
     return assign_shards(docs, ["lang", "source", stored_size()], SHARDS)
 
 
