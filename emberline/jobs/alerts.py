@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
 from emberline.functions.times import MICROS_PER_SECOND
-from emberline.jobs.inputs import (
-    Order,
-    ReadingStep,
-    folders,
-    line_job,
-    on_readings,
-    reading_job,
-    stream_readings,
-    topic_job,
-)
+from emberline.jobs.inputs import Order, ReadingStep, folders, line_job, reading_job, stream_readings, topic_job
 from emberline.operators.alerts import JUMP_ABOVE, JUMP_COLUMNS, is_jump
 from emberline.operators.readings import READING_FIELDS, valid_readings
 from emberline.operators.routing import HIGH_ABOVE, label_where
@@ -107,13 +98,11 @@ def backfilled_jump_alerts(
 
         return step
 
+    def backfill(batch: MicroBatch) -> None:
+        step_in("history")(batch, batch.in_order("seq", batch.rows, "seq"))
+
     stored = SENSOR_READINGS.read(spark, history) if isinstance(history, str) else history
-    prime(
-        valid_readings(stored).select("seq", "sensor_id", "temperature"),
-        on_readings(step_in("history")),
-        sinks,
-        checkpoint,
-    )
+    prime(valid_readings(stored).select("seq", "sensor_id", "temperature"), backfill, sinks, checkpoint)
     return reading_job(spark, source, checkpoint, step_in("live"), sinks)
 
 

@@ -1,4 +1,4 @@
-"""The two ways in which readings reach a job: as raw lines, and as typed rows."""
+"""The ways in which readings reach a job: as raw lines, as the messages of a topic, and as typed rows."""
 
 from __future__ import annotations
 
@@ -125,15 +125,10 @@ def reading_job(
     clock_column: str | None = "received_at",
 ) -> StreamJob:
     """A job over a stream of typed rows. ``step`` gets each batch's valid readings; see also :func:`line_job`."""
-    readings = stream_readings(spark, source, any_order=order is Order.ANY)
-    return _ordered_job(readings, on_readings(step, order), sinks, checkpoint, order, clock_column)
-
-
-def on_readings(step: ReadingStep, order: Order = Order.SEQ) -> Step:
-    """Give ``step`` a batch's rows, cached and checked for order."""
 
     def check_and_step(batch: MicroBatch) -> None:
         readings = batch.cache(batch.rows)
         step(batch, batch.in_order("seq", readings, "seq") if order is Order.SEQ else readings)
 
-    return check_and_step
+    rows = stream_readings(spark, source, any_order=order is Order.ANY)
+    return _ordered_job(rows, check_and_step, sinks, checkpoint, order, clock_column)

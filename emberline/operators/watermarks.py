@@ -77,7 +77,7 @@ def _look_up_clock(rows: DataFrame, order: str, arrivals: Arrivals) -> DataFrame
     if not arrivals.n_times:
         return rows.withColumn("watermark", F.lit(None).cast("bigint"))
     shift = min(((arrivals.last - arrivals.first) * TIMES_PER_SLOT // arrivals.n_times).bit_length(), 63)
-    so_far = Window.orderBy("arrival")
+    so_far = Window.partitionBy(F.isnull("time")).orderBy("arrival")
     raised = arrivals.firsts.coalesce(1).withColumn("greatest", F.max("time").over(so_far)).where("time = greatest")
     steps = raised.withColumn("until", F.lead("arrival", 1, arrivals.last).over(so_far))
     slots = steps.selectExpr("*", f"explode(sequence(arrival >> {shift}, until >> {shift})) AS _slot").groupBy("_slot")

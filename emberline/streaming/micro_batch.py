@@ -95,7 +95,7 @@ class MicroBatch:
     def recall(self, name: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
         """The rows last remembered under ``name`` for the keys that occur in ``like``, which has the same columns."""
         table = self._keyed_table(name, keys)
-        if not table.holds(self.id - 1):
+        if self.id <= 0 and not table.holds(self.id - 1):
             return like.limit(0)
         # Starting from the batch's own frame keeps the result in the batch's session.
         return self.cache(like.limit(0).unionByName(table.read(as_of=self.id - 1, keys_of=like)))
