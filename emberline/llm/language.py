@@ -18,6 +18,8 @@ from emberline.llm.frames import packed, unpacked
 from emberline.llm.tokens import CHUNK_SIZE, chunks
 
 UNDETERMINED = "und"
+# The prior odds that a text is in none of the learnt languages. In such a text, all buckets are equally likely.
+FOREIGN_ODDS = 0.01
 # The model is broadcast; at four bytes a cell, it takes at most 128 MB.
 MAX_MODEL_CELLS = 1 << 25
 
@@ -86,6 +88,8 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
+    The posterior allows for languages that were never learnt, so a text in one of them scores near 0.
+
     Only the text is read, and nothing is shuffled. A text that is null or has no letter gets ``und`` and 0, as does
     every text if the model has learnt no language. Of equally likely languages, the first by code point wins.
     """
@@ -110,16 +114,16 @@ def _predict(model: LanguageModel, texts: Sequence[str]) -> tuple[list[str], np.
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     bucket_bits = model.log_likelihoods.shape[1].bit_length() - 1
-    evidence = np.tile(model.log_priors[:, None], len(texts))
-    lettered = np.zeros(len(texts), bool)
+    evidence, n_grams = np.tile(model.log_priors[:, None], len(texts)), np.zeros(len(texts))
     for rows, cells, repeats in _sparse_counts(texts, model.longest_gram, bucket_bits):
         firsts, repeats = run_bounds(rows)[:-1], repeats.astype(float)
-        lettered[rows[firsts]] = True
+        n_grams[rows[firsts]] += np.add.reduceat(repeats, firsts)
         for sums, likelihoods in zip(evidence, model.log_likelihoods):
             sums[rows[firsts]] += np.add.reduceat(likelihoods.take(cells) * repeats, firsts)
-    posteriors = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-    best = [model.languages[index] if known else UNDETERMINED for index, known in zip(evidence.argmax(0), lettered)]
-    return best, posteriors * lettered
+    foreign = np.log(FOREIGN_ODDS) - n_grams * bucket_bits * np.log(2)
+    posteriors = np.exp(evidence.max(axis=0) - np.logaddexp.reduce([*evidence, foreign]))
+    best = [model.languages[index] if count else UNDETERMINED for index, count in zip(evidence.argmax(0), n_grams)]
+    return best, posteriors * (n_grams > 0)
 
 
 def _sparse_counts(

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from emberline.llm import queries
-from emberline.llm.language import fit_language_model, identify_languages, is_accepted
+from emberline.llm.language import FOREIGN_ODDS, fit_language_model, identify_languages, is_accepted
 from tests.llm.corpus import assert_columns_pass_through, documents
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -42,9 +42,10 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
             counts = sum(own, Counter())
             total = counts.total() + 0.01 * 2**20
             chances = ((counts[gram] + 0.01) / total for gram in grams_of(row.text).elements())
-            odds[language] = len(own) * math.prod(chances)
+            odds[language] = len(own) / 5 * math.prod(chances)
         assert row.lang_pred == max(odds, key=odds.get)
-        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
+        foreign = FOREIGN_ODDS / 2 ** (20 * grams_of(row.text).total())
+        assert row.score == pytest.approx(max(odds.values()) / (sum(odds.values()) + foreign), rel=1e-4)
     assert_columns_pass_through(result)
 
 
@@ -62,6 +63,14 @@ def test_empty_tables_teach_nothing_and_give_nothing(spark):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
+def test_a_text_in_a_language_that_was_never_learnt_is_rejected(spark, sample):
+    corpus = queries.read_table(spark, sample, "documents")
+    foreign = documents(spark, [(-1, "Это совсем другой язык"), (-2, "これは別の言語です")])
+    mixed = corpus.where("length(text) > 50").unionByName(foreign, allowMissingColumns=True)
+    rejected = identify_languages(mixed, fit_language_model(corpus)).where(~is_accepted())
+    assert sorted(row.doc_id for row in rejected.collect()) == [-2, -1]
+
+
 def test_held_out_documents_get_their_language(spark, sample):
     labels = queries.read_table(spark, sample, "documents").select("doc_id", "lang")
     held_out = queries.predicted_languages(spark, sample).where("held_out").join(labels, "doc_id").collect()
