@@ -30,6 +30,7 @@ class Arrivals:
     """``firsts`` has the first ``arrival`` of each distinct ``time``. The numbers are None if there are no rows."""
 
     firsts: DataFrame
+    keep: Callable[[DataFrame], DataFrame]
     n_times: int
     first: int | None
     last: int | None
@@ -41,8 +42,8 @@ class Arrivals:
     ) -> Arrivals:
         """Read the rows once, and ``keep`` the result for further use."""
         per_time = rows.select(time, order).toDF("time", "arrival").groupBy("time")
-        firsts = keep(per_time.agg(F.min("arrival").alias("arrival"), F.max("arrival").alias("last")))
-        return cls(firsts, *firsts.selectExpr("count(time)", "min(arrival)", "max(last)", "max(time)").first())
+        firsts = keep(per_time.agg(F.expr("min(arrival) AS arrival"), F.expr("max(arrival) AS last")))
+        return cls(firsts, keep, *firsts.selectExpr("count(time)", "min(arrival)", "max(last)", "max(time)").first())
 
 
 def with_watermark(
@@ -81,10 +82,10 @@ def _look_up_clock(rows: DataFrame, order: str, arrivals: Arrivals) -> DataFrame
     raised = arrivals.firsts.coalesce(1).withColumn("greatest", F.max("time").over(so_far)).where("time = greatest")
     steps = raised.withColumn("until", F.lead("arrival", 1, arrivals.last).over(so_far))
     slots = steps.selectExpr("*", f"explode(sequence(arrival >> {shift}, until >> {shift})) AS _slot").groupBy("_slot")
-    slots = slots.agg(F.expr("sort_array(collect_list(struct(arrival, time)))").alias("_steps"))
+    slots = arrivals.keep(slots.agg(F.expr("sort_array(collect_list(struct(arrival, time))) AS _steps")))
 
     # A binary search with a column for each halving stays inside generated code, however many steps share a slot.
-    depth = arrivals.n_times.bit_length()
+    depth = slots.selectExpr("max(size(_steps))").first()[0].bit_length()
     halvings = (
         f"_n{bit + 1} + if(get(_steps, _n{bit + 1} + {(1 << bit) - 1}).arrival < `{order}`, {1 << bit}, 0) AS _n{bit}"
         for bit in reversed(range(depth))

@@ -10,9 +10,10 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-# Small files are still read by all cores, writing to a few folders needs no sort, and timestamps are plain numbers.
+# Small data is still spread over all cores, writing to a few folders needs no sort, and timestamps are plain numbers.
 FILE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -22,6 +22,8 @@ MIN_DELIVERIES_SETTING = "spark.emberline.minDeliveries"
 MIN_DELIVERIES = 2
 SAMPLES_PER_DELIVERY = 128
 FILES_MEASURED = 32
+MIN_TASK_BYTES = 256 << 10
+ROW_GROUP_BYTES = 32 << 20
 
 
 class Feed:
@@ -35,10 +37,14 @@ class Feed:
     """
 
     def __init__(self, rows: DataFrame, order: Column | str, deliveries: int | None = None):
+        spark, size = rows.sparkSession, _stored_bytes(rows)
+        least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
+        deliveries = deliveries or max(least, math.ceil(size / int(bytes_per_batch(spark))))
         self._rows = rows
+        self._delivery_bytes = size / deliveries
         self._order = F.col(order) if isinstance(order, str) else order
-        self._ranges = list(pairwise([None, *self._cuts(deliveries or _deliveries_for(rows)), None]))
-        self._notices = scratch_folder(rows.sparkSession, "feed")
+        self._ranges = list(pairwise([None, *self._cuts(deliveries), None]))
+        self._notices = scratch_folder(spark, "feed")
         self._view = f"feed_{uuid.uuid4().hex}"
 
     @property
@@ -59,12 +65,19 @@ class Feed:
         (self._notices / name).write_text(name)
         notices = self._rows.sparkSession.readStream.text(self._notices.path).toDF("_notice")
         delivered = self._rows.where(inside).join(F.broadcast(notices), F.when(inside, name) == F.col("_notice"))
-        delivered.drop("_notice").createOrReplaceTempView(self._view)
+        self._spread(delivered.drop("_notice")).createOrReplaceTempView(self._view)
 
     def close(self) -> None:
         self._rows.sparkSession.catalog.dropTempView(self._view)
         self._notices.discard()
 
+    def _spread(self, delivered: DataFrame) -> DataFrame:
+        """A small range lies in fewer row groups than there are cores, so it is dealt out to more tasks."""
+        cores = delivered.sparkSession.sparkContext.defaultParallelism
+        if not MIN_TASK_BYTES < self._delivery_bytes < cores * ROW_GROUP_BYTES:
+            return delivered
+        return delivered.repartition(min(cores, math.ceil(self._delivery_bytes / MIN_TASK_BYTES)), self._order)
+
     def _cuts(self, deliveries: int) -> list[int]:
         """Quantiles of the positions with the least hashes."""
         positions = self._rows.select(self._order.alias("position"))
@@ -72,13 +85,11 @@ class Feed:
         return sorted({sample[len(sample) * index // deliveries].position for index in range(1, deliveries) if sample})
 
 
-def _deliveries_for(rows: DataFrame) -> int:
-    spark = rows.sparkSession
+def _stored_bytes(rows: DataFrame) -> float:
+    """About how large the files behind a frame are."""
     files = rows.inputFiles()
     some = files[:: len(files) // FILES_MEASURED + 1]
-    stored_bytes = sum(Location(spark, unquote(file)).size() for file in some) * len(files) / max(len(some), 1)
-    least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(MIN_DELIVERIES)))
-    return max(least, math.ceil(stored_bytes / int(bytes_per_batch(spark))))
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in some) * len(files) / max(len(some), 1)
 
 
 class CrashDrill:
