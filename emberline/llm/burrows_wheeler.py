@@ -83,7 +83,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 5) -> Merg
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling, in which each round sorts only the suffixes that are still tied."""
+    """Prefix doubling, in which each pass sorts only the suffixes that are still tied."""
     size, bits = len(text), len(text).bit_length()
     width = (63 - bits) // _SYMBOL_BITS
     padded = np.append(text, np.zeros(width, text.dtype)).astype(np.int64)

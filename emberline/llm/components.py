@@ -11,7 +11,7 @@ from emberline.llm.frames import staged
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each node of the two-column ``links`` but the least of its component, which is the root.
 
-    Links point from the greater node to the lesser. In a round, a node with several parents keeps the least and hands
+    Links point from the greater node to the lesser. In a pass, a node with several parents keeps the least and hands
     it to the others, and the least parent is replaced by its own. That merges trees and halves their depth, until
     only stars are left (after Liu and Tarjan, "Simple concurrent labeling algorithms", 2019). Minima are combined
     before the shuffle and joins may be split, so a node of any degree is fine.

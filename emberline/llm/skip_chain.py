@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Evidence travels one edge per round of messages.
-ROUNDS = 10
+# Evidence travels one edge per sweep of messages.
+SWEEPS = 10
 
 _MEMORY = 0.9
 # Keeps the product of a token's four messages within single precision.
@@ -52,9 +52,9 @@ class _Messages(NamedTuple):
     from_later: np.ndarray
 
 
-def marginals(weights: Weights, graph: Graph, rounds: int = ROUNDS) -> np.ndarray:
+def marginals(weights: Weights, graph: Graph, sweeps: int = SWEEPS) -> np.ndarray:
     """The approximate probability of each label (row) for each token (column)."""
-    return _propagate(weights, graph, rounds)[0]
+    return _propagate(weights, graph, sweeps)[0]
 
 
 def fit(
@@ -64,7 +64,7 @@ def fit(
     *,
     epochs: int = 6,
     rate: float = 0.7,
-    rounds: int = ROUNDS,
+    sweeps: int = SWEEPS,
 ) -> Weights:
     """Maximise the likelihood of the batches' labels by RMSProp, with the loopy beliefs as expectations."""
     shapes = (n_labels, n_features), (n_labels, n_labels), (n_labels, n_labels)
@@ -74,7 +74,7 @@ def fit(
         for graph, labels in batches:
             used, slots = np.unique(graph.features, return_inverse=True)
             local = weights._replace(unary=weights.unary[:, used])
-            slopes = gradient(local, graph._replace(features=slots), labels, rounds)
+            slopes = gradient(local, graph._replace(features=slots), labels, sweeps)
             for table, square, slope, columns in zip(weights, squares, slopes, (used, slice(None), slice(None))):
                 square[:, columns] = _MEMORY * square[:, columns] + slope**2
                 table[:, columns] += rate * (1 - epoch / epochs) * slope / np.sqrt(1 + square[:, columns])
@@ -83,10 +83,10 @@ def fit(
     return weights
 
 
-def gradient(weights: Weights, graph: Graph, labels: np.ndarray, rounds: int) -> Weights:
+def gradient(weights: Weights, graph: Graph, labels: np.ndarray, sweeps: int) -> Weights:
     """The counts that the labels have, less those that the model expects."""
     n_labels, n_features = weights.unary.shape
-    beliefs, messages = _propagate(weights, graph, rounds)
+    beliefs, messages = _propagate(weights, graph, sweeps)
     truth = (np.arange(n_labels)[:, None] == labels).astype(np.float32)
     features = graph.features.ravel()
     unary = np.array([np.bincount(features, np.tile(row, len(graph.features)), n_features) for row in truth - beliefs])
@@ -103,8 +103,8 @@ def gradient(weights: Weights, graph: Graph, labels: np.ndarray, rounds: int) ->
     return Weights(unary, chain, np.trace(skip) * np.eye(n_labels))
 
 
-def _propagate(weights: Weights, graph: Graph, rounds: int) -> tuple[np.ndarray, _Messages]:
-    """Flood the graph with sum-product messages, one column per edge, for a fixed number of rounds."""
+def _propagate(weights: Weights, graph: Graph, sweeps: int) -> tuple[np.ndarray, _Messages]:
+    """Flood the graph with sum-product messages, one column per edge, for a fixed number of sweeps."""
     scores = np.array([sum(row.take(template) for template in graph.features) for row in weights.unary])
     local = np.exp(scores - scores.max(axis=0))
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
@@ -113,7 +113,7 @@ def _propagate(weights: Weights, graph: Graph, rounds: int) -> tuple[np.ndarray,
     edges = len(graph.follows), len(graph.follows), len(earlier), len(earlier)
     messages = _Messages(*(np.ones((len(local), count), np.float32) for count in edges))
     beliefs = local
-    for _ in range(rounds):
+    for _ in range(sweeps):
         messages = _Messages(
             _normalised(chain.T @ (beliefs[:, :-1] / messages.from_next)),
             _normalised(chain @ (beliefs[:, 1:] / messages.from_previous)),

@@ -48,7 +48,7 @@ def remove_repeated_bytes(
 
 def earliest_owners(strings: Sequence[bytes], owners: Sequence[int], length: int) -> dict[bytes, np.ndarray]:
     """For each of the distinct strings and each ``length`` bytes in it, the least owner of a string that has them."""
-    # Strings that follow each other are the most alike. Apart, their suffixes sort in few rounds.
+    # Strings that follow each other are the most alike. Apart, their suffixes sort in few passes.
     shards = [range(first, len(strings), _SHARDS_PER_MERGE) for first in range(min(len(strings), _SHARDS_PER_MERGE))]
     transforms = [transform([strings[index] for index in shard]) for shard in shards]
     merged = merge([own.symbols for own in transforms], length)

@@ -1,7 +1,24 @@
+"""What the corpus tests share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
 def sample(test_data: str) -> str:
     """The folder of the smallest sample corpus."""
     return f"{test_data}/sf0.001"
+
+
+@pytest.fixture(scope="package", autouse=True)
+def few_partitions(spark: SparkSession) -> Iterator[None]:
+    """The operators have many stages, and on small corpora each task costs more than its rows do."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    yield
+    spark.conf.set(setting, usual)
