@@ -52,11 +52,16 @@ def fixed_point_parts(number: Column) -> list[Column]:
     return [coarse - fine for coarse, fine in pairwise(rests)]
 
 
+def casts_shortest(number: Column) -> Column:
+    """Whether a cast to string is sure to give the shortest text. Before Java 19, it prints spare digits for some."""
+    few_digits = F.length(number.cast("string")) <= UNIQUE_DIGITS + 1
+    return few_digits & ((number == 0) | (F.abs(number) >= sys.float_info.min))
+
+
 def shortest_text(number: Column) -> Column:
     """The shortest text that reads back as the same finite double, such as ``6.0`` or ``1.0E7``.
 
-    Before Java 19, a cast to string prints spare digits for some values. It is right whenever it gives few digits, as
-    it does for measured values, so only the others are printed in Python.
+    Only the values that a cast may get wrong are printed in Python.
     """
 
     def print_one(value: float) -> str:
@@ -69,6 +74,5 @@ def shortest_text(number: Column) -> Column:
     def print_all(values: pd.Series) -> pd.Series:
         return values.astype(object).map(print_one, na_action="ignore").astype("string")
 
-    text = number.cast("string")
-    is_shortest = (F.length(text) <= UNIQUE_DIGITS + 1) & ((number == 0) | (F.abs(number) >= sys.float_info.min))
-    return F.when(is_shortest, text).otherwise(print_all(F.when(~is_shortest, number)))
+    plain = casts_shortest(number)
+    return F.when(plain, number.cast("string")).otherwise(print_all(F.when(~plain, number)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import floor_to, shortest_text
+from emberline.functions.numbers import casts_shortest, floor_to, shortest_text
 from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job, set_malformed_aside
 from emberline.operators.joins import having_keys_of
 from emberline.operators.measures import last, summarize
@@ -196,12 +196,11 @@ def publish_latest_temperatures(
     """Upsert each sensor's last temperature into a hash of ``store``: a Redis address, a table's folder or any sink."""
 
     def step(batch: MicroBatch, readings: DataFrame) -> None:
-        latest = summarize(readings, SENSOR, {"temperature": last("temperature")}, ["seq"])
-        entries = latest.select(
-            F.lit(hash_name).alias("hash_name"),
-            F.col("sensor_id").alias("field_name"),
-            shortest_text(F.col("temperature")).alias("stored_value"),
-        )
+        latest = batch.cache(summarize(readings, SENSOR, {"temperature": last("temperature")}, ["seq"]))
+        value = F.col("temperature")
+        # Measured values have few digits, so most batches need no Python worker at all.
+        text = shortest_text(value) if latest.where(~casts_shortest(value)).count() else value.cast("string")
+        entries = latest.select(F.lit(hash_name), "sensor_id", text).toDF("hash_name", "field_name", "stored_value")
         batch.emit("store", entries)
 
     sink = open_hash_store(spark, store) if isinstance(store, str) else store

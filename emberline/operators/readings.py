@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import is_finite, parse_decimal
@@ -47,20 +49,27 @@ def parse_lines(lines: DataFrame, column: str = "line", *, trim: bool = False, o
     """
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
+    typed, status, result = _parsing(trim)
+    split = drop_empty_lines(lines, column).withColumn("_fields", F.split(column, ",", 4))
+    parsed = split.withColumns(typed).withColumn("_status", status).select(*lines.columns, result)
+    good = F.col("status") == OK
+    if on_malformed == "fail":
+        message = F.format_string("malformed line (%s): %s", "status", column)
+        return parsed.where(F.assert_true(good, message).isNull())
+    return parsed.where(good) if on_malformed == "drop" else parsed
+
+
+@cache
+def _parsing(trim: bool) -> tuple[dict[str, Column], Column, Column]:
+    """The typed values of ``_fields``, their status, and the result. They are built once, not for each batch."""
     sensor_id, ts, temperature = (F.get("_fields", index) for index in range(3))
     if trim:
         sensor_id, ts = trim_padding(sensor_id), trim_padding(ts)
-    typed = (
-        drop_empty_lines(lines, column)
-        .withColumn("_fields", F.split(column, ",", 4))
-        .withColumns(
-            {
-                "_sensor_id": sensor_id,
-                "_ts": F.when(matches_whole(ts, "[0-9]{1,10}"), ts.try_cast("bigint")),
-                "_temperature": parse_decimal(trim_padding(temperature)),
-            }
-        )
-    )
+    typed = {
+        "_sensor_id": sensor_id,
+        "_ts": F.when(matches_whole(ts, "[0-9]{1,10}"), ts.try_cast("bigint")),
+        "_temperature": parse_decimal(trim_padding(temperature)),
+    }
     status = (
         F.when(F.size("_fields") < 3, "too_few_fields")
         .when(F.col("_sensor_id") == "", "empty_id")
@@ -70,11 +79,4 @@ def parse_lines(lines: DataFrame, column: str = "line", *, trim: bool = False, o
     )
     fields = [F.when(F.col("_status") == OK, F.col(f"_{name}")).alias(name) for name in READING_FIELDS]
     # A generator stops later filters from being pushed below it, where each would split the line again.
-    parsed = typed.withColumn("_status", status).select(
-        *lines.columns, F.inline(F.array(F.struct(F.col("_status").alias("status"), *fields)))
-    )
-    good = F.col("status") == OK
-    if on_malformed == "fail":
-        message = F.format_string("malformed line (%s): %s", "status", column)
-        return parsed.where(F.assert_true(good, message).isNull())
-    return parsed.where(good) if on_malformed == "drop" else parsed
+    return typed, status, F.inline(F.array(F.struct(F.col("_status").alias("status"), *fields)))
