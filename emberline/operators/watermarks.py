@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
@@ -20,9 +20,11 @@ from emberline.storage import materialize
 # Times before and after every real one, with room to add or subtract a duration.
 BEGINNING_OF_TIME = -(1 << 62)
 END_OF_TIME = 1 << 62
-# The most distinct times whose first arrivals are broadcast: about 64 MB, or 24 days of seconds.
+# The most distinct times whose first arrivals are broadcast: about 128 MB, or 24 days of seconds.
 MAX_CLOCK_STEPS = 1 << 21
-TIMES_PER_SLOT = 16
+TIMES_PER_SLOT = 4
+MAX_TIMES_PER_SLOT = 256
+FEW_COMPARISONS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class Arrivals:
     """``firsts`` has the first ``arrival`` of each distinct ``time``. The numbers are None if there are no rows."""
 
     firsts: DataFrame
-    keep: Callable[[DataFrame], DataFrame]
+    n_rows: int | None
     n_times: int
     first: int | None
     last: int | None
@@ -42,8 +44,22 @@ class Arrivals:
     ) -> Arrivals:
         """Read the rows once, and ``keep`` the result for further use."""
         per_time = rows.select(time, order).toDF("time", "arrival").groupBy("time")
-        firsts = keep(per_time.agg(F.expr("min(arrival) AS arrival"), F.expr("max(arrival) AS last")))
-        return cls(firsts, keep, *firsts.selectExpr("count(time)", "min(arrival)", "max(last)", "max(time)").first())
+        firsts = keep(per_time.agg(*map(F.expr, ("count(*) AS n", "min(arrival) AS arrival", "max(arrival) AS last"))))
+        totals = firsts.selectExpr("sum(n)", "count(time)", "min(arrival)", "max(last)", "max(time)")
+        return cls(firsts, *totals.first())
+
+    @property
+    def slot_bits(self) -> int:
+        """Arrival numbers that differ only in this many low bits share a slot, which has a few times on average."""
+        return min(((self.last - self.first) * TIMES_PER_SLOT // self.n_times).bit_length(), 63)
+
+    def are_spread_out(self) -> bool:
+        """Whether it is cheap to compare each row with all times that first arrive in its slot."""
+        if not self.n_times or self.n_rows * self.n_times <= FEW_COMPARISONS:
+            return True
+        per_slot = self.firsts.coalesce(1).groupBy(F.expr(f"arrival >> {self.slot_bits}")).count()
+        most = per_slot.selectExpr("max(count)").first()[0]
+        return most <= MAX_TIMES_PER_SLOT or self.n_rows * most <= FEW_COMPARISONS
 
 
 def with_watermark(
@@ -62,11 +78,12 @@ def with_watermark(
     greatest time of any rows that came before this frame. A caller that has the rows' ``arrivals`` can pass them in.
 
     The greatest time only changes when a time arrives for the first time. If there are at most ``max_steps`` distinct
-    times, those arrivals are broadcast and no row is shuffled. Otherwise the rows are sorted in blocks.
+    times, and their arrivals aren't bunched, these are broadcast and no row is shuffled. Otherwise the rows are sorted
+    in blocks.
     """
     if max_steps and not arrivals:
         arrivals = Arrivals.of(rows, time, order)
-    if arrivals and arrivals.n_times <= max_steps:
+    if arrivals and arrivals.n_times <= max_steps and arrivals.are_spread_out():
         clocked = _look_up_clock(rows, order, arrivals)
     else:
         clocked = Timeline.of(rows, [], [order]).before(watermark=highest(time)).rows
@@ -74,26 +91,17 @@ def with_watermark(
 
 
 def _look_up_clock(rows: DataFrame, order: str, arrivals: Arrivals) -> DataFrame:
-    """Join each row, by the high bits of its arrival number, to the few steps of the clock that hold in that slot."""
+    """Join each row, by its slot, to the step of the clock that held when it arrived."""
     if not arrivals.n_times:
         return rows.withColumn("watermark", F.lit(None).cast("bigint"))
-    shift = min(((arrivals.last - arrivals.first) * TIMES_PER_SLOT // arrivals.n_times).bit_length(), 63)
-    so_far = Window.partitionBy(F.isnull("time")).orderBy("arrival")
-    raised = arrivals.firsts.coalesce(1).withColumn("greatest", F.max("time").over(so_far)).where("time = greatest")
-    steps = raised.withColumn("until", F.lead("arrival", 1, arrivals.last).over(so_far))
-    slots = steps.selectExpr("*", f"explode(sequence(arrival >> {shift}, until >> {shift})) AS _slot").groupBy("_slot")
-    slots = arrivals.keep(slots.agg(F.expr("sort_array(collect_list(struct(arrival, time))) AS _steps")))
-
-    # A binary search with a column for each halving stays inside generated code, however many steps share a slot.
-    depth = slots.selectExpr("max(size(_steps))").first()[0].bit_length()
-    halvings = (
-        f"_n{bit + 1} + if(get(_steps, _n{bit + 1} + {(1 << bit) - 1}).arrival < `{order}`, {1 << bit}, 0) AS _n{bit}"
-        for bit in reversed(range(depth))
+    in_order, shift = "OVER (PARTITION BY time IS NULL ORDER BY arrival)", arrivals.slot_bits
+    raised = arrivals.firsts.coalesce(1).selectExpr("*", f"max(time) {in_order} AS greatest").where("time = greatest")
+    steps = raised.selectExpr(
+        "time AS watermark", "arrival AS _after", f"lead(arrival, 1, {arrivals.last}) {in_order} AS _until"
     )
-    joined = rows.join(F.broadcast(slots), F.expr(f"`{order}` >> {shift} = _slot"), "left")
-    searched = joined.selectExpr("*", f"0 AS _n{depth}", *halvings)
-    # A generator stops filters on the result from being pushed into the search, doubling in size at each halving.
-    return searched.select(*rows.columns, F.expr("explode(array(get(_steps, _n0 - 1).time))").alias("watermark"))
+    slots = steps.selectExpr("*", f"explode(sequence(_after >> {shift}, _until >> {shift})) AS _slot")
+    holds = F.expr(f"`{order}` >> {shift} = _slot AND _after < `{order}` AND `{order}` <= _until")
+    return rows.join(F.broadcast(slots), holds, "left").drop("_after", "_until", "_slot")
 
 
 def with_slowest_watermark(rows: DataFrame, delay: int, *, clock: str, order: Sequence[str], slowest: int) -> DataFrame:

@@ -25,6 +25,9 @@ STREAM_SETTINGS = {
     # Cached frames last for one batch: too short to repay compression, and of a size that isn't known beforehand.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every stage of every batch describes its plan anew, with all the cached plans below it.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxPlanStringLength": "16k",
 }
 # On a local disk, the default manager starts a subprocess for every file that it renames.
 LOCAL_CHECKPOINT_MANAGER = f"{STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -21,7 +21,7 @@ from emberline.operators.sessions import GAPS_PER_STRETCH, reduce_sessions
 from emberline.operators.statistics import ranked_median, with_ranks
 from emberline.operators.throttle import throttle
 from emberline.operators.timeline import Timeline
-from emberline.operators.watermarks import with_watermark
+from emberline.operators.watermarks import Arrivals, with_watermark
 from emberline.operators.windows import Windows, reduce_count_windows
 from emberline.session import default_settings
 from tests import by_hand
@@ -104,6 +104,13 @@ def test_watermark_is_the_same_whether_looked_up_or_sorted(spark, tiny_blocks, m
     assert_same_rows(rows_of(stamped), expected)
 
 
+def test_bunched_arrivals_are_sorted_rather_than_compared_with_every_step(spark):
+    rows = spark.range(40_000).selectExpr("if(id = 0, -1000000000000000, id) AS seq", "id AS ts")
+    assert not Arrivals.of(rows, "ts", "seq").are_spread_out()
+    assert Arrivals.of(rows.where("ts > 0"), "ts", "seq").are_spread_out()
+    assert with_watermark(rows, 0).where("watermark = ts - 1").count() == 39_999
+
+
 @pytest.mark.parametrize("gap", [3, 25])
 def test_throttle(frame, any_blocks, gap):
     expected = []
