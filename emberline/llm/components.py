@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import staged
+from emberline.llm.crowds import salted_join
+from emberline.llm.frames import staged, staged_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,20 +15,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links point from the greater node to the lesser. In a pass, a node with several parents keeps the least and hands
     it to the others, and the least parent is replaced by its own. That merges trees and halves their depth, until
     only stars are left (after Liu and Tarjan, "Simple concurrent labeling algorithms", 2019). Minima are combined
-    before the shuffle and joins may be split, so a node of any degree is fine.
+    before the shuffle and joins are salted, so a node may have any number of parents or children.
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = staged(edges.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        least = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        handed = edges.join(least, "node").where(F.col("root") != F.col("parent")).select("root", "parent")
-        above = least.toDF("parent", "grandparent")
-        jumped = least.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("root"))
-        edges = staged(jumped.union(handed).distinct())
+        edges = staged_step(edges, _hand_over_and_jump)
     return edges
 
 
+def _hand_over_and_jump(edges: DataFrame) -> DataFrame:
+    least = staged(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    handed = salted_join(edges, least, "node", "root").where(F.col("root") != F.col("parent")).select("root", "parent")
+    jumped = salted_join(least, least.toDF("parent", "grandparent"), "parent", "node", "left")
+    return jumped.select("node", F.coalesce("grandparent", "parent").alias("root")).union(handed).distinct()
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just that one, and no child."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_child", "node"))

@@ -18,12 +18,15 @@ from emberline.functions.arrow import map_rows
 from emberline.llm import hyperminhash
 from emberline.llm.arrays import bounds_of, changes, from_blobs, ranges
 from emberline.llm.components import connected_components
+from emberline.llm.crowds import Crowds, salted_join
 from emberline.llm.frames import packed, row_key, staged, staged_step, unpacked, utf8
 from emberline.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard
 from emberline.llm.tokens import chunks, gram_hashes, split_words
 
 # An estimate only rules a pair out when it lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
+# Confirming a pair on its texts is at least as much work as joining this many rows of numbers.
+_PAIR_COST = 128
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ def find_near_duplicates(
     comes near the threshold are confirmed on their full sets. First each text is compared with one member of each of
     its buckets, which settles most groups of copies, however large. Then what is still apart in a bucket is compared
     in tiles of about ``tile_size`` by ``tile_size`` texts, which return only links that join classes. So no candidate
-    is skipped, and no task holds a whole bucket.
+    is skipped. Joins on a bucket, a pivot, a class or a text are salted, so no task gets the whole of a large one.
 
     Adds ``n_shingles``, ``component_id`` (the least id of the class) and ``kept`` (the row has that id). A null or
     wordless text is alone in its class. Each row is placed by its own text, whatever its id, so repeated rows get the
@@ -155,14 +158,14 @@ def _classes(
     late_links = staged(_link_in_tiles(_tiles(members, roots, tile_size), candidates, similarity))
     if not late_links.isEmpty():
         merged = connected_components(late_links)
-        moved = roots.join(merged.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root"))
-        roots = merged.union(moved)
+        moved = salted_join(roots, merged.toDF("root", "new"), "root", "node", "left")
+        roots = merged.union(moved.select("node", F.coalesce("new", "root")))
 
     rooted = staged(_with_root(nodes.select("node", "content", "rank"), roots))
     leaders = rooted.groupBy("root").agg(F.min("rank").key.alias("leader"))
-    by_content = rooted.join(leaders, "root").select("content", "leader")
+    by_content = salted_join(rooted, leaders, "root", "node").select("content", "leader")
     rows = sketches.groupBy("key", "content", "size").agg(F.count("*").alias("copies"))
-    rows = rows.join(by_content, "content", "left")
+    rows = Crowds.of(sketches, "content", "key").join(rows, by_content, "left")
     return rows.select("key", "copies", "size", F.coalesce("leader", "key").alias("leader"))
 
 
@@ -200,7 +203,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     banded = nodes.select("node", F.col("rank.key.doc_id"), F.posexplode("bands").alias("band", "bucket"))
     pivot = F.coalesce(F.min_by("node", "doc_id"), F.min("node"))
     buckets = staged(banded.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("count")).where("count > 1"))
-    return banded.drop("doc_id").join(buckets, "bucket")
+    return salted_join(banded.drop("doc_id"), buckets, "bucket", "node")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -208,9 +211,12 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _link_to_pivots(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    proposed = staged(members.where("node != pivot").select("node", "pivot").distinct())
+    pivots = Crowds.of(proposed, "pivot", "node", row_cost=_PAIR_COST)
+
     def with_both(pairs: DataFrame, *names: str) -> DataFrame:
         own = candidates.select("node", *names)
-        return pairs.join(own, "node").join(own.toDF("pivot", *(f"pivot_{name}" for name in names)), "pivot")
+        return pivots.join(pairs.join(own, "node"), own.toDF("pivot", *(f"pivot_{name}" for name in names)))
 
     @F.arrow_udf("double")
     def estimate(registers: pa.Array, sizes: pa.Array, others: pa.Array, other_sizes: pa.Array) -> pa.Array:
@@ -223,7 +229,7 @@ def _link_to_pivots(members: DataFrame, candidates: DataFrame, similarity: Simil
             pivot_set = similarity.shingles(pivot_text)
             yield from ((node, pivot) for *_, node, text in own if _alike(pivot_set, similarity.shingles(text), ratio))
 
-    pairs = with_both(members.where("node != pivot").select("node", "pivot").distinct(), "size", "registers")
+    pairs = with_both(proposed, "size", "registers")
     likely = pairs.where(estimate("registers", "size", "pivot_registers", "pivot_size") >= similarity.lowest_estimate)
     texts = with_both(likely.select("node", "pivot"), "text").select("pivot", "pivot_text", "node", "text")
     return map_rows(texts, confirm, "node long, other long")
@@ -246,7 +252,7 @@ def _tiles(members: DataFrame, roots: DataFrame, tile_size: int) -> DataFrame:
         F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("n_rows"),
         F.ceil(F.sum("count") / tile_size).alias("n_columns"),
     )
-    placed = rooted.join(staged(buckets.where("n_rows > 0")), "bucket")
+    placed = salted_join(rooted, staged(buckets.where("n_rows > 0")), "bucket", "node")
     placed = placed.withColumn("outsider", F.col("root") != F.col("largest"))
 
     def seats(asking: bool, own_count: str, other_count: str) -> Column:

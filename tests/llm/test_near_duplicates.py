@@ -96,6 +96,11 @@ def test_classes_are_those_of_comparing_all_pairs(spark, rows, expected, tile_si
     assert_columns_pass_through(result)
 
 
+def test_salting_every_crowd_changes_no_class(spark, rows, expected, tiny_blocks):
+    result = find_near_duplicates(documents(spark, rows), Similarity(4)).collect()
+    assert_same_rows([(row.doc_id, row.text, row.n_shingles, row.component_id, row.kept) for row in result], expected)
+
+
 def test_one_row_of_each_class_stays(spark, rows, expected):
     kept = drop_near_duplicates(documents(spark, rows * 2), Similarity(4)).collect()
     assert_same_rows([(row.doc_id, row.text) for row in kept], {row[:2] for row in expected if row[-1]})
