@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import accumulate, batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,9 @@ def python_values(column: pa.Array) -> list:
     if pa.types.is_struct(column.type) and not column.null_count:
         names = [field.name for field in column.type]
         return [dict(zip(names, fields)) for fields in zip(*map(python_values, column.flatten()))]
+    if pa.types.is_list(column.type) and not column.null_count:
+        values, bounds = python_values(column.flatten()), accumulate(python_values(column.value_lengths()), initial=0)
+        return [values[start:end] for start, end in pairwise(bounds)]
     return column.to_pylist(maps_as_pydicts="strict")
 
 

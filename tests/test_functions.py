@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from emberline.functions import numbers, text
+from emberline.functions.arrow import python_values
 from emberline.operators.readings import parse_lines
 
 
@@ -17,6 +19,11 @@ def applied(spark, function, kind, values):
     return [row[0] for row in spark.createDataFrame(zip(values), f"x {kind}").select(function(F.col("x"))).collect()]
 
 
+@pytest.mark.parametrize("lists", [[[1], [2, None], [], [3]], [[], [True], None], [[], [{"a": ["x"]}, {"a": []}]]])
+def test_lists_reach_python_unchanged_even_from_a_slice(lists):
+    assert python_values(pa.array(lists)[1:]) == lists[1:]
+
+
 def test_splitting_keeps_leading_and_inner_empty_pieces(spark):
     pieces = {"": [""], "||": [], "|a": ["", "a"], "a||b||": ["a", "", "b"], "a b": ["a b"], None: None}
     assert applied(spark, lambda x: text.split_fields(x, "|"), "string", pieces) == list(pieces.values())
