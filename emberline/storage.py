@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.session import FILE_SETTINGS, default_settings, is_local
@@ -18,17 +20,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    """Hadoop's ``Path``. Reaching it package by package would search the whole class path for each of them."""
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
+
 class Location:
-    """A file or folder on any file system that Spark can reach."""
+    """A file or folder on any file system that Spark can reach. ``files`` is that file system, if already known."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, files: JavaObject | None = None):
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = _path_class(spark._jvm)(path)
+        self._files = files or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self._files)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -55,7 +63,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}", self._files)
         stream = self._files.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -79,7 +87,7 @@ class OwnFolder(Location):
     """A folder with a fresh, random name. These are the only paths that the library ever removes."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}", parent._files)
 
     def move_to(self, target: Location) -> None:
         super().move_to(target)
