@@ -20,9 +20,8 @@ from emberline.storage import materialize
 # Times before and after every real one, with room to add or subtract a duration.
 BEGINNING_OF_TIME = -(1 << 62)
 END_OF_TIME = 1 << 62
-# The most distinct times whose first arrivals are broadcast: about 128 MB, or 24 days of seconds.
+# The most distinct times whose first arrivals are broadcast: 24 days of seconds, in up to two rows each or 200 MB.
 MAX_CLOCK_STEPS = 1 << 21
-TIMES_PER_SLOT = 4
 MAX_TIMES_PER_SLOT = 256
 FEW_COMPARISONS = 1 << 28
 
@@ -50,8 +49,8 @@ class Arrivals:
 
     @property
     def slot_bits(self) -> int:
-        """Arrival numbers that differ only in this many low bits share a slot, which has a few times on average."""
-        return min(((self.last - self.first) * TIMES_PER_SLOT // self.n_times).bit_length(), 63)
+        """Arrival numbers that differ only in this many low bits share a slot, with one or two times on average."""
+        return min(((self.last - self.first) // self.n_times).bit_length(), 63)
 
     def are_spread_out(self) -> bool:
         """Whether it is cheap to compare each row with all times that first arrive in its slot."""
