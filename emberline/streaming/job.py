@@ -18,6 +18,8 @@ STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # What a job runs with, unless its session says otherwise.
 STREAM_SETTINGS = {
     **FILE_SETTINGS,
+    # The sorts and writes of a small batch still use several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keyed state may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

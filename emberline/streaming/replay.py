@@ -22,6 +22,9 @@ MIN_DELIVERIES_SETTING = "spark.emberline.minDeliveries"
 MIN_DELIVERIES = 2
 SAMPLES_PER_DELIVERY = 128
 FILES_MEASURED = 32
+# The least stored data that is worth a task, and the usual size of a row group, which no scan can split.
+MIN_TASK_BYTES = 128 << 10
+ROW_GROUP_BYTES = 128 << 20
 
 
 class Feed:
@@ -31,7 +34,8 @@ class Feed:
     range is a filter that the scan can push down. Rows that are equal in ``order`` are delivered together.
 
     Without a number of ``deliveries``, each is about the size of a micro-batch. Given their number, the cuts depend on
-    the rows alone, not on their files or on the cluster.
+    the rows alone, not on their files or on the cluster. A delivery of too few row groups to keep the cores busy is
+    dealt out to more tasks; a larger one isn't shuffled.
     """
 
     def __init__(self, rows: DataFrame, order: Column | str, deliveries: int | None = None):
@@ -41,6 +45,7 @@ class Feed:
         self._rows = rows
         self._order = F.col(order) if isinstance(order, str) else order
         self._ranges = list(pairwise([None, *self._cuts(deliveries), None]))
+        self._tasks = _tasks_to_deal_to(size / deliveries, spark.sparkContext.defaultParallelism)
         self._notices = scratch_folder(spark, "feed")
         self._view = f"feed_{uuid.uuid4().hex}"
 
@@ -62,6 +67,8 @@ class Feed:
         (self._notices / name).write_text(name)
         notices = self._rows.sparkSession.readStream.text(self._notices.path).toDF("_notice")
         delivered = self._rows.where(inside).join(F.broadcast(notices), F.when(inside, name) == F.col("_notice"))
+        if self._tasks:
+            delivered = delivered.repartition(self._tasks, self._order)
         delivered.drop("_notice").createOrReplaceTempView(self._view)
 
     def close(self) -> None:
@@ -75,6 +82,12 @@ class Feed:
         return sorted({sample[len(sample) * index // deliveries].position for index in range(1, deliveries) if sample})
 
 
+def _tasks_to_deal_to(delivery_bytes: float, cores: int) -> int | None:
+    """Up to half the cores, since a batch's outputs are written side by side; None unless that doubles its tasks."""
+    tasks = min(cores // 2, int(delivery_bytes // MIN_TASK_BYTES))
+    return tasks if tasks >= 2 * math.ceil(delivery_bytes / ROW_GROUP_BYTES) > 0 else None
+
+
 def _stored_bytes(rows: DataFrame) -> float:
     """About how large the files behind a frame are."""
     files = rows.inputFiles()

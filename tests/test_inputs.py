@@ -7,6 +7,7 @@ import pytest
 
 from emberline.jobs import aggregates, alerts, ingest, tables, windows
 from emberline.plans import ingest as plans
+from emberline.plans.stream_windows import ACCEPTED_WINDOWS_SQL, event_time_window_job
 from emberline.session import default_settings
 from emberline.sources.tables import (
     BYTES_PER_BATCH_SETTING,
@@ -15,6 +16,7 @@ from emberline.sources.tables import (
     SENSOR_READINGS,
     TOPIC_MESSAGES,
 )
+from emberline.streaming import replay
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.site import SECOND, message, picked
 
@@ -107,3 +109,13 @@ def test_an_ordered_backlog_is_bounded_if_its_files_are_in_order(site):
     with default_settings(site.spark, {BYTES_PER_BATCH_SETTING: "1", FILES_IN_ORDER_SETTING: "true"}):
         job = site.run(aggregates.rolling_sums, SENSOR_READINGS, end=True)
     assert picked(job.outputs["sums"].read_batches(), "batch_id", "running_sum") == [(0, 1.0), (1, 2.0), (2, 3.0)]
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(0, None), (0.2, None), (1, 4), (256, 4), (257, None), (10**8, None)])
+def test_only_deliveries_of_a_few_row_groups_are_dealt_out(megabytes, tasks):
+    assert replay._tasks_to_deal_to(megabytes * 2**20, cores=8) == tasks
+
+
+def test_dealing_out_deliveries_changes_no_result(spark, fleet, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_TASK_BYTES", 1)
+    assert_matches_sql(event_time_window_job(spark, fleet), ACCEPTED_WINDOWS_SQL, fleet)
