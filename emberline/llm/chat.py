@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, compress, groupby
+from functools import lru_cache
+from itertools import chain, compress, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from emberline.functions.arrow import map_rows
 from emberline.llm.tokens import chunks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PART = "part struct<section: long, piece: long>"
+_PART = "part struct<section: long, piece: long>, whole boolean"
 
 
 @dataclass(frozen=True)
@@ -94,13 +97,28 @@ class ChatFormat:
         return cls(replace(template, reserved=template.reserved + special), tokenizer.to_str())
 
 
+class _Offsets(Sequence):
+    """An encoding's token spans, fetched singly: a binary search needs very few, and listing them all is slow."""
+
+    def __init__(self, encoding: Encoding):
+        self._encoding = encoding
+
+    def __len__(self) -> int:
+        return len(self._encoding)
+
+    def __getitem__(self, token: int) -> tuple[int, int]:
+        if (span := self._encoding.token_to_chars(token)) is None:
+            raise IndexError(token)
+        return span
+
+
 def loss_mask(token_spans: Sequence[tuple[int, int]], trained_spans: Sequence[tuple[int, int]]) -> np.ndarray:
     """Which tokens overlap a trained span. Both lists are sorted, so two binary searches find a span's tokens."""
-    starts, ends = np.fromiter(chain.from_iterable(token_spans), np.int64).reshape(-1, 2).T.copy()
     mask = np.zeros(len(token_spans), bool)
     for start, end in trained_spans:
         if start < end:
-            mask[ends.searchsorted(start, "right") : starts.searchsorted(end, "left")] = True
+            first = bisect_right(token_spans, start, key=itemgetter(1))
+            mask[first : bisect_left(token_spans, end, first, key=itemgetter(0))] = True
     return mask
 
 
@@ -115,10 +133,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``(conv_id, turn, role, text)`` of each conversation, encode it once, and mask it for the loss.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``turn_spans`` (code points), ``input_ids`` and ``loss_mask``. The
-    mask covers just the texts of ``trained_roles`` and, if asked for, the marker that ends them.
+    Returns ``conv_id``, ``part``, ``whole``, ``formatted``, ``turn_spans`` (code points), ``input_ids`` and
+    ``loss_mask``. The mask covers just the texts of ``trained_roles`` and, if asked for, the marker that ends them.
 
-    A conversation gives one row, unless its turn numbers pass a multiple of ``part_turns`` or its texts exceed
+    A conversation gives one row, marked ``whole``, unless its turn numbers reach ``part_turns`` or its texts exceed
     ``part_chars``. Then it is cut between turns, and is formatted in parallel. As no token crosses a marker, its rows
     in the order of ``part`` hold exactly the tokens of the whole.
 
@@ -127,22 +145,24 @@ def format_conversations(
     ignored.
     """
     template, trained = chat_format.template, frozenset(trained_roles)
-    vocabulary = turns.sparkSession.sparkContext.broadcast(chat_format.tokenizer_json)
+    shared = _shared_tokenizer(turns.sparkSession.sparkContext, chat_format.tokenizer_json)
     tail = len(template.end_turn) if train_end_of_turn else 0
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
+        tokenizer = shared.value
         for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
-            for piece, said in enumerate(chunks(map(itemgetter(3, 4), own), lambda turn: len(turn[1]), part_chars)):
+            for piece, (said, alone) in enumerate(_pieces(map(itemgetter(3, 4), own), part_chars)):
                 text, spans = template.render(said)
                 encoding = tokenizer.encode(text, add_special_tokens=False)
                 learnt = [(start, end + tail) for role, start, end in spans if role in trained]
-                ids = np.array(encoding.ids, np.int32)
-                yield conv_id, (section, piece), text, spans, ids, loss_mask(encoding.offsets, learnt)
+                ids, mask = np.array(encoding.ids, np.int32), loss_mask(_Offsets(encoding), learnt)
+                yield conv_id, (section, piece), alone and section == 0, text, spans, ids, mask
 
     section = F.coalesce(F.call_function("div", F.col("turn").cast("long"), F.lit(part_turns)), F.lit(0))
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", section.alias("section"), "turn", *filled)
+    notices = rows.where(F.col("section") != 0).select("conv_id", F.lit(0).alias("section")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     return map_rows(
         rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns),
         encode,
@@ -151,28 +171,46 @@ def format_conversations(
     )
 
 
+def _pieces(turns: Iterator[tuple], part_chars: int) -> Iterator[tuple[list[tuple[str, str]], bool]]:
+    """A section's turns in pieces, each with whether it is all that there is.
+
+    A first turn without a role is no turn, but the notice that the conversation has further sections.
+    """
+    first = next(turns)
+    continued = first[0] is None
+    pieces = chunks(turns if continued else chain([first], turns), lambda turn: len(turn[1]), part_chars)
+    for number, (piece, following) in enumerate(pairwise(chain(pieces, [None]))):
+        yield piece, not (continued or number or following)
+
+
 def read_back(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Decode what a model would see, from the token ids and the mask alone.
 
-    Returns ``conv_id``, ``part``, ``turns``, ``loss_text`` (all text under the mask, unescaped) and ``n_chars``.
+    Returns ``conv_id``, ``part``, ``whole``, ``turns``, ``loss_text`` (the masked text, unescaped) and ``n_chars``.
     """
     template = chat_format.template
-    vocabulary = formatted.sparkSession.sparkContext.broadcast(chat_format.tokenizer_json)
+    shared = _shared_tokenizer(formatted.sparkSession.sparkContext, chat_format.tokenizer_json)
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        for conv_id, part, ids, mask in rows:
+        tokenizer = shared.value
+        for *place, ids, mask in rows:
             text = tokenizer.decode(ids, skip_special_tokens=False)
             learnt = tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False)
-            yield conv_id, part, template.parse(text), template.unescape(learnt), len(text)
+            yield *place, template.parse(text), template.unescape(learnt), len(text)
 
     return map_rows(
-        formatted.select("conv_id", "part", "input_ids", "loss_mask"),
+        formatted.select("conv_id", "part", "whole", "input_ids", "loss_mask"),
         decode,
         f"{_id_field(formatted)}, {_PART}, turns array<struct<role: string, text: string>>, loss_text string,"
         " n_chars long",
     )
 
 
+@lru_cache(maxsize=1)
+def _shared_tokenizer(context: SparkContext, tokenizer_json: str) -> Broadcast:
+    """One broadcast for encoding and decoding, so that a worker builds the tokenizer once, not for every task."""
+    return context.broadcast(Tokenizer.from_str(tokenizer_json))
+
+
 def _id_field(rows: DataFrame) -> str:
     return f"conv_id {rows.schema['conv_id'].dataType.simpleString()}"

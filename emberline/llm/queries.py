@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,22 +158,33 @@ FROM joined
 def conversation_digests(turns: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that their tokens and masks decode to.
 
-    The parts of a long conversation are streamed through the digests in order, so it is never held whole.
+    A conversation of one row is digested where it was decoded. Only the parts of a long one are shuffled as text, and
+    are streamed through the digests in order, so it is never held whole.
     """
 
     def digest(parts: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own in groupby(parts, itemgetter(0)):
-            transcript, trained = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, said, loss_text, n_chars in own:
-                transcript.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in said).encode())
-                trained.update(loss_text.encode())
-                n_turns += len(said)
-                loss_chars += len(loss_text)
-                formatted_chars += n_chars
-            yield conv_id, n_turns, transcript.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
-
-    decoded = read_back(format_conversations(turns, chat_format), chat_format)
+            transcript, trained, totals = hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+            for _, whole, said, learnt, *counts in own:
+                transcript.update(said.encode())
+                trained.update(learnt.encode())
+                totals = list(map(add, totals, counts))
+            if not whole:
+                said, learnt = transcript.hexdigest(), trained.hexdigest()
+            n_turns, loss_chars, formatted_chars = totals
+            yield conv_id, n_turns, said, loss_chars, learnt, formatted_chars
+
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    texts = {"said": F.array_join(lines, ""), "learnt": F.col("loss_text")}
+    decoded = read_back(format_conversations(turns, chat_format), chat_format).select(
+        "conv_id",
+        "part",
+        "whole",
+        *(F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items()),
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        "n_chars",
+    )
     return map_rows(
         decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part"),
         digest,

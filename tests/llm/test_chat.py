@@ -65,7 +65,7 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark, chat_forma
     turns = documents(spark, TURNS[:7], SCHEMA)
     (whole,) = format_conversations(turns, chat_format).collect()
     parts = format_conversations(turns, chat_format, part_turns=3, part_chars=100).orderBy("part").collect()
-    assert len(parts) > 3
+    assert len(parts) > 3 and whole.whole and not any(part.whole for part in parts)
     for name in ("formatted", "input_ids", "loss_mask"):
         assert list(chain.from_iterable(part[name] for part in parts)) == list(whole[name])
 
@@ -76,6 +76,15 @@ def test_digests_run_over_all_parts(spark, chat_format):
     assert digests.loss_sha256 == sha256("".join(row[3] for row in rows).encode()).hexdigest()
 
 
+def test_only_a_conversation_of_one_row_is_marked_whole(spark, chat_format):
+    # Made up: one short conversation, then ones cut by length, by a high turn number and by a negative one.
+    places = [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2), (None, 0), (None, 10), (4, -10), (4, None)]
+    turns = documents(spark, [(*place, None, "x" * 100) for place in places], SCHEMA)
+    parts = format_conversations(turns, chat_format, part_turns=10, part_chars=200).collect()
+    assert [part.conv_id for part in parts if part.whole] == [1]
+    assert len(parts) == 7 and sum(len(part.turn_spans) for part in parts) == len(places)
+
+
 def test_no_turns_give_no_conversations(spark, chat_format):
     assert queries.conversation_digests(documents(spark, [], SCHEMA), chat_format).isEmpty()
 
