@@ -74,9 +74,9 @@ def find_personal_data(
     """Add ``pii_spans``: ``(kind, start, end)`` in code points, ordered by start and then as in :data:`KINDS`.
 
     All matches of the fixed patterns are reported. To them the tagger adds the runs of tokens that have a label with
-    at least ``min_probability``. Within a document, each capitalised or digit-bearing token is tied to its next
-    mention, in any case and however far away, so a name or secret that is given away once is found again
-    where nothing marks it. Added spans never overlap a pattern's.
+    at least ``min_probability``. Within a document, all capitalised or digit-bearing mentions of a word of three or
+    more bytes are tied to the most telling one, however many and however far away they are, so a name or secret that
+    is given away once is found again where nothing marks it. Added spans never overlap a pattern's.
 
     Each whole text is judged on its own, in memory proportional to its length, and nothing is shuffled. A null or
     empty text has no spans.
@@ -131,7 +131,7 @@ def _learnt_spans(weights: Weights, texts: Sequence[bytes], min_probability: flo
     words, graph = _graph(texts)
     if not len(words.hashes):
         return
-    beliefs = skip_chain.marginals(weights, graph)[1:]
+    beliefs = skip_chain.marginals(weights, skip_chain.centred(weights, graph))[1:]
     tagged = np.flatnonzero(beliefs.max(axis=0) >= min_probability)
     labels, owners = beliefs[:, tagged].argmax(axis=0), np.searchsorted(words.bounds, tagged, "right") - 1
     starts, ends = words.starts[tagged], words.ends[tagged]
@@ -192,6 +192,6 @@ def _graph(texts: Sequence[bytes]) -> tuple[Tokens, Graph]:
 
     notable = np.flatnonzero((capital | (inner & _DIGIT > 0)) & (ends - starts > 2))
     mentions = notable[np.argsort(form[notable], kind="stable")]
-    earlier, later = mentions[:-1], mentions[1:]
-    same = (form[earlier] == form[later]) & (owners[earlier] == owners[later])
-    return words, Graph(features.view(np.int64), follows, np.array([earlier[same], later[same]]))
+    entities = run_bounds(form[mentions], owners[mentions])
+    hubs = mentions[entities[owners_of(entities)]]
+    return words, Graph(features.view(np.int64), follows, np.array([hubs, mentions])[:, hubs != mentions])

@@ -1,7 +1,8 @@
 """Training examples for the personal-data tagger when a corpus has no labels.
 
 Excerpts of the corpus show what its ordinary text looks like. Made-up names and secrets are planted in them, once
-after a phrase that gives them away and often again without one, which is what the skip edges learn from.
+after a phrase that gives them away and often again without one, which is what the skip edges learn from. Some
+examples repeat a name, a secret or a harmless word dozens of times, as long documents do.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from emberline.llm.pii_patterns import Span
 _INTRODUCTIONS = (" {}", " {}", ". {}", ": {}", ", {}", " is {}")
 _ASSIGNMENTS = (' = "{}"', " = '{}'", '="{}"', "={}", " = {}", ": {}", '": "{}"', " is {}", " {}")
 _ASSIGNED_SECRET = re.compile(rf"(?i)(?:{'|'.join(SECRET_CUES)})\W{{1,5}}\w+")
+_REPETITIVE_SHARE = 0.05
 
 
 def surrogate_examples(
@@ -66,6 +68,10 @@ def plant_surrogates(excerpt: str, draws: random.Random) -> tuple[str, list[Span
 
     # Secrets that the corpus has itself must not be learnt as ordinary text.
     pieces = [("{}", word, None) for word in _ASSIGNED_SECRET.sub("", excerpt).split(" ")]
+    if draws.random() < _REPETITIVE_SHARE:
+        repeated = draws.choice(((name[-1], "name"), (secret, "secret"), (title[0], None), (_code(draws), None)))
+        phrases += [("{}", *repeated)] * draws.randint(50, 80)
+        pieces *= 1 + 2 * len(phrases) // len(pieces)
     gaps = draws.sample(range(len(pieces) + 1), min(len(phrases), len(pieces) + 1))
     for gap, (frame, value, kind) in sorted(zip(gaps, phrases), reverse=True):
         # A capital right after a name would read as part of it, so there the phrase ends a sentence.

@@ -1,7 +1,12 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) with loopy belief propagation.
 
-Besides the edges between neighbours, the graph has edges between distant tokens. Each kind of edge has one table of
-potentials, and a token has at most one edge of a kind in each direction, so all messages move at once as arrays.
+Besides the edges between neighbours, the graph has edges between distant mentions of one entity. They form a star: one
+mention, the hub, stands for the entity, and all others are tied to it, so any two are at most two edges apart.
+
+Repeating a word is no new evidence about it. The hub therefore hears the geometric mean of its mentions' messages; in
+their product, enough bare mentions would outvote any cue. For two mentions, that is plain belief propagation.
+
+Each kind of edge has one table of potentials, so all messages move at once as arrays.
 """
 
 from __future__ import annotations
@@ -11,11 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Evidence travels one edge per sweep of messages.
-SWEEPS = 10
+from emberline.llm.arrays import changes
+
+# A message has settled when a sweep would change none of its entries by more than this fraction.
+_TOLERANCE = 1e-4
+# Messages can swing back and forth around a loop, so their steps get shorter after every so many sweeps.
+_SWEEPS_PER_STEP_SIZE = 50
+_SHORTEST_STEP = 0.1
+_HOPELESS_SWEEPS = 100_000
 
 _MEMORY = 0.9
-# Keeps the product of a token's four messages within single precision.
+# Keeps the product of a token's messages within single precision.
 _MAX_EDGE_WEIGHT = 14
 
 
@@ -23,8 +34,8 @@ class Graph(NamedTuple):
     """Any number of documents, end to end.
 
     ``features`` has a row per feature template and a column per token. ``follows[i]`` says that token ``i + 1`` is
-    in the same document as token ``i``. ``skips`` has the earlier ends of the skip edges in its first row and the
-    later ends in its second.
+    in the same document as token ``i``. ``skips`` has the hubs of the skip edges in its first row and the other
+    mentions, each once, in its second.
     """
 
     features: np.ndarray
@@ -33,7 +44,7 @@ class Graph(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """Log potentials: of labels by features, and of the earlier end's label by the later one's for each kind of edge.
+    """Log potentials: of labels by features, and of the first end's label by the second one's for each kind of edge.
 
     ``skip`` rewards agreement on any label alike. Otherwise mere repetition would count as evidence for some label.
     """
@@ -44,17 +55,28 @@ class Weights(NamedTuple):
 
 
 class _Messages(NamedTuple):
-    """What each token is told by the token before it and after it, and by its earlier and later mention."""
+    """What each token is told by the token before it and after it, each mention by its hub, and the hub in return."""
 
     from_previous: np.ndarray
     from_next: np.ndarray
-    from_earlier: np.ndarray
-    from_later: np.ndarray
+    from_hub: np.ndarray
+    from_mention: np.ndarray
+
 
+def centred(weights: Weights, graph: Graph) -> Graph:
+    """The graph with each entity's hub moved to the mention whose features speak most for a label other than 0."""
+    old_hubs = np.unique(graph.skips[0])
+    entities, mentions = np.hstack([[old_hubs, old_hubs], graph.skips])
+    scores = _scores(weights, graph.features[:, mentions])
+    order = np.lexsort((scores[0] - scores[1:].max(axis=0), entities))
+    mentions, is_hub = mentions[order], changes(entities[order])
+    hubs = mentions[is_hub][np.cumsum(is_hub) - 1]
+    return graph._replace(skips=np.array([hubs[~is_hub], mentions[~is_hub]]))
 
-def marginals(weights: Weights, graph: Graph, sweeps: int = SWEEPS) -> np.ndarray:
-    """The approximate probability of each label (row) for each token (column)."""
-    return _propagate(weights, graph, sweeps)[0]
+
+def marginals(weights: Weights, graph: Graph) -> np.ndarray:
+    """The approximate probability of each label (row) for each token (column), once all messages have settled."""
+    return _propagate(weights, graph)[0]
 
 
 def fit(
@@ -64,7 +86,6 @@ def fit(
     *,
     epochs: int = 6,
     rate: float = 0.7,
-    sweeps: int = SWEEPS,
 ) -> Weights:
     """Maximise the likelihood of the batches' labels by RMSProp, with the loopy beliefs as expectations."""
     shapes = (n_labels, n_features), (n_labels, n_labels), (n_labels, n_labels)
@@ -74,7 +95,7 @@ def fit(
         for graph, labels in batches:
             used, slots = np.unique(graph.features, return_inverse=True)
             local = weights._replace(unary=weights.unary[:, used])
-            slopes = gradient(local, graph._replace(features=slots), labels, sweeps)
+            slopes = gradient(local, centred(local, graph._replace(features=slots)), labels)
             for table, square, slope, columns in zip(weights, squares, slopes, (used, slice(None), slice(None))):
                 square[:, columns] = _MEMORY * square[:, columns] + slope**2
                 table[:, columns] += rate * (1 - epoch / epochs) * slope / np.sqrt(1 + square[:, columns])
@@ -83,50 +104,81 @@ def fit(
     return weights
 
 
-def gradient(weights: Weights, graph: Graph, labels: np.ndarray, sweeps: int) -> Weights:
-    """The counts that the labels have, less those that the model expects."""
+def gradient(weights: Weights, graph: Graph, labels: np.ndarray) -> Weights:
+    """The counts that the labels have, less those that the model expects. A mention's context counts by its share."""
     n_labels, n_features = weights.unary.shape
-    beliefs, messages = _propagate(weights, graph, sweeps)
+    beliefs, messages = _propagate(weights, graph)
     truth = (np.arange(n_labels)[:, None] == labels).astype(np.float32)
-    features = graph.features.ravel()
-    unary = np.array([np.bincount(features, np.tile(row, len(graph.features)), n_features) for row in truth - beliefs])
+    features, shares = graph.features.ravel(), _shares(graph)
+    errors = (truth - beliefs) * shares
+    unary = np.array([np.bincount(features, np.tile(row, len(graph.features)), n_features) for row in errors])
 
-    def of_edges(table: np.ndarray, ends: np.ndarray, to_first: np.ndarray, to_second: np.ndarray) -> np.ndarray:
+    def of_edges(
+        table: np.ndarray, ends: np.ndarray, to_first: np.ndarray, to_second: np.ndarray, share: np.ndarray | int = 1
+    ) -> np.ndarray:
         first, second, potentials = beliefs[:, ends[0]] / to_first, beliefs[:, ends[1]] / to_second, np.exp(table)
         totals = (first * (potentials @ second)).sum(axis=0)
-        return truth[:, ends[0]] @ truth[:, ends[1]].T - potentials * ((first / totals) @ second.T)
+        return (share * truth[:, ends[0]]) @ truth[:, ends[1]].T - potentials * ((share * first / totals) @ second.T)
 
     before = np.flatnonzero(graph.follows)
     neighbours = np.array([before, before + 1])
-    chain = of_edges(weights.chain, neighbours, messages.from_next[:, before], messages.from_previous[:, before])
-    skip = of_edges(weights.skip, graph.skips, messages.from_later, messages.from_earlier)
+    along = messages.from_next[:, before], messages.from_previous[:, before]
+    chain = of_edges(weights.chain, neighbours, *along, shares[neighbours].min(axis=0))
+    skip = of_edges(weights.skip, graph.skips, messages.from_mention, messages.from_hub)
     return Weights(unary, chain, np.trace(skip) * np.eye(n_labels))
 
 
-def _propagate(weights: Weights, graph: Graph, sweeps: int) -> tuple[np.ndarray, _Messages]:
-    """Flood the graph with sum-product messages, one column per edge, for a fixed number of sweeps."""
-    scores = np.array([sum(row.take(template) for template in graph.features) for row in weights.unary])
+def _propagate(weights: Weights, graph: Graph) -> tuple[np.ndarray, _Messages]:
+    """Flood the graph with sum-product messages, one column per edge, until they settle; raise if they never do.
+
+    A settled message is left as it is, so a document's beliefs don't depend on how long the others take.
+    """
+    scores = _scores(weights, graph.features)
     local = np.exp(scores - scores.max(axis=0))
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
-    earlier, later = graph.skips
+    hubs, mentions = graph.skips
+    distinct_hubs, entities, counts = np.unique(hubs, return_inverse=True, return_counts=True)
     breaks = np.flatnonzero(~graph.follows)
-    edges = len(graph.follows), len(graph.follows), len(earlier), len(earlier)
+    edges = len(graph.follows), len(graph.follows), len(hubs), len(hubs)
     messages = _Messages(*(np.ones((len(local), count), np.float32) for count in edges))
     beliefs = local
-    for _ in range(sweeps):
-        messages = _Messages(
+    for sweep in range(_HOPELESS_SWEEPS):
+        targets = _Messages(
             _normalised(chain.T @ (beliefs[:, :-1] / messages.from_next)),
             _normalised(chain @ (beliefs[:, 1:] / messages.from_previous)),
-            _normalised(skip.T @ (beliefs.take(earlier, axis=1) / messages.from_later)),
-            _normalised(skip @ (beliefs.take(later, axis=1) / messages.from_earlier)),
+            _normalised(skip.T @ (beliefs.take(hubs, axis=1) / messages.from_mention)),
+            _normalised(skip @ (beliefs.take(mentions, axis=1) / messages.from_hub)),
         )
-        messages.from_previous[:, breaks] = messages.from_next[:, breaks] = 1
+        targets.from_previous[:, breaks] = targets.from_next[:, breaks] = 1
+        step = max(1 / (1 + sweep // _SWEEPS_PER_STEP_SIZE), _SHORTEST_STEP)
+        if not sum(_move(own, target, step) for own, target in zip(messages, targets)):
+            return _normalised(beliefs), messages
         beliefs = local.copy()
         beliefs[:, 1:] *= messages.from_previous
         beliefs[:, :-1] *= messages.from_next
-        beliefs[:, later] *= messages.from_earlier
-        beliefs[:, earlier] *= messages.from_later
-    return _normalised(beliefs), messages
+        beliefs[:, mentions] *= messages.from_hub
+        pooled = [np.bincount(entities, logs) / counts for logs in np.log(messages.from_mention)]
+        beliefs[:, distinct_hubs] *= np.exp(pooled)
+    raise ArithmeticError(f"belief propagation did not settle in {_HOPELESS_SWEEPS} sweeps")
+
+
+def _move(messages: np.ndarray, targets: np.ndarray, step: float) -> int:
+    """Move the messages that haven't settled by ``step`` of the way to their targets, and count them."""
+    unsettled = (np.abs(targets - messages) > _TOLERANCE * messages).any(axis=0)
+    np.copyto(messages, targets if step == 1 else messages * (targets / messages) ** step, where=unsettled)
+    return np.count_nonzero(unsettled)
+
+
+def _scores(weights: Weights, features: np.ndarray) -> np.ndarray:
+    return np.array([sum(row.take(template) for template in features) for row in weights.unary])
+
+
+def _shares(graph: Graph) -> np.ndarray:
+    """How much each token's evidence counts: in full, except that the mentions around a hub share one vote."""
+    hubs, mentions = graph.skips
+    shares = np.ones(graph.features.shape[1], np.float32)
+    shares[mentions] = 1 / np.bincount(hubs)[hubs]
+    return shares
 
 
 def _normalised(columns: np.ndarray) -> np.ndarray:

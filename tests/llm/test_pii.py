@@ -72,6 +72,14 @@ def test_beliefs_are_exact_without_loops_and_close_with_them():
         assert marginals(weights, graph) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+def test_evidence_travels_for_as_long_as_it_changes_beliefs():
+    sticky = 10 * np.eye(2, dtype=np.float32)
+    weights = Weights(np.array([[0, 0], [0, 5]], np.float32), sticky, sticky)
+    graph = Graph(np.array([[1] + [0] * 39]), np.ones(39, bool), np.zeros((2, 0), int))
+    exact = (1 + np.tanh(5 / 2) * np.tanh(10 / 2) ** np.arange(40)) / 2
+    assert marginals(weights, graph)[1] == pytest.approx(exact, abs=1e-4)
+
+
 def test_skip_edges_raise_the_recall_on_held_out_examples(corpus, tagger):
     examples = surrogate_examples(corpus.where("doc_id % 4 = 0"), excerpts=200, seed=1).collect()
     wanted = {(index, *span) for index, example in enumerate(examples) for span in example.spans}
@@ -107,6 +115,20 @@ def test_a_distant_mention_is_labelled_like_the_one_that_is_given_away(spark, ta
     assert_columns_pass_through(result)
 
 
+@pytest.mark.parametrize("repeats", [5, 60, 3000])
+@pytest.mark.parametrize("cue, word, kind", [("Dr.", "Vorelan", "name"), ("password =", "k3x9qq7a", "secret")])
+def test_one_cue_labels_any_number_of_bare_mentions(tagger, cue, word, kind, repeats):
+    # The name and the password are made up for the test.
+    bare, cued = f"and {word} is {'the thing of it is that été ' * 3}", f"so {cue} {word} and "
+    texts = [bare * before + cued + bare * (repeats - before) for before in (0, repeats // 2, repeats)]
+    wanted = [[(kind, *match.span()) for match in re.finditer(word, text)] for text in texts]
+    assert tag_texts(tagger, [*texts, bare * repeats], 0.6) == [*wanted, []]
+
+
+def test_some_examples_have_fifty_or_more_bare_mentions(corpus):
+    assert not surrogate_examples(corpus).where(F.size("spans") > 50).isEmpty()
+
+
 def test_a_tagger_without_examples_adds_nothing(spark):
     untrained = fit_tagger(surrogate_examples(documents(spark, [])))
     assert tag_texts(untrained, ["Dr. Vorelan, 1.2.3.4", "?"], 0.6) == [[("ip", 13, 20)], []]
