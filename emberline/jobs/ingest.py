@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import casts_shortest, floor_to, shortest_text
-from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job, set_malformed_aside
+from emberline.jobs.inputs import REJECTED, SENSOR, folders, line_job, reading_job
 from emberline.operators.joins import having_keys_of
 from emberline.operators.measures import last, summarize
 from emberline.operators.readings import OK, READING_FIELDS, parse_lines, valid_readings
@@ -16,9 +16,10 @@ from emberline.sinks.tables import AppendTable, Sink
 from emberline.sources.generator import WALK, stream_ticks, with_random_steps
 from emberline.sources.tables import SENSOR_LINES, SENSOR_READINGS, TOPIC_MESSAGES
 from emberline.sources.topics import is_kafka, stream_topic, topic_lines
+from emberline.storage import Location
 from emberline.streaming.deduplication import first_deliveries, skip_archived
-from emberline.streaming.job import StreamJob
-from emberline.streaming.micro_batch import MicroBatch, prime, step_job
+from emberline.streaming.job import StreamJob, sink_job
+from emberline.streaming.micro_batch import MicroBatch, step_job
 from emberline.streaming.numbering import number_text, stream_placed_text
 from emberline.streaming.rolling import rolling
 
@@ -82,31 +83,36 @@ def ingest_topic(
 
     A new job begins with the ``earliest`` message, or after the ``latest`` one that is there already.
     """
-
-    def step(batch: MicroBatch) -> None:
-        parsed = parse_lines(first_deliveries(batch, batch.rows))
-        readings = set_malformed_aside(batch, parsed, "partition_id", "msg_offset")
-        batch.emit("readings", readings.select("partition_id", "msg_offset", *READING_FIELDS, "appended_at"))
-
     messages = stream_topic(spark, source, topic, start, any_order=True)
-    if start == "latest" and not is_kafka(source):
-        prime(topic_lines(TOPIC_MESSAGES.read(spark, source), topic), skip_archived, {}, checkpoint)
-    return step_job(messages, step, folders(spark, output, "readings", REJECTED), checkpoint, holds_back=False)
+    first_start = Location(spark, checkpoint) / "start"
+    if not first_start.exists():
+        first_start.write_text(start)
+    if first_start.read_text() == "latest" and not is_kafka(source):
+        archived = topic_lines(TOPIC_MESSAGES.read(spark, source), topic)
+        messages = skip_archived(messages, archived, f"{checkpoint}/skipped")
+    sinks = folders(spark, output, "readings", REJECTED)
+    good, origin = F.col("status") == OK, ("partition_id", "msg_offset")
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(rows).persist()
+        try:
+            sinks["readings"].write(parsed.where(good).select(*origin, *READING_FIELDS, "appended_at"), batch_id)
+            sinks[REJECTED].write(parsed.where(~good).select(*origin, "status", "line"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = first_deliveries(messages).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return StreamJob(spark, writer, sinks)
 
 
 def _all_sources(spark: SparkSession, lines: str, messages: str, readings: str, topic: str) -> dict[str, DataFrame]:
     return {
         "text": SENSOR_LINES.stream(spark, lines, any_order=True).select("seq", "line"),
-        "topic": stream_topic(spark, messages, topic, any_order=True).drop("appended_at"),
+        "topic": first_deliveries(stream_topic(spark, messages, topic, any_order=True).drop("appended_at")),
         "typed": SENSOR_READINGS.stream(spark, readings, any_order=True).drop("received_at"),
     }
 
 
-def _without_redeliveries(batch: MicroBatch) -> DataFrame:
-    is_message = F.col("feed") == "topic"
-    return batch.rows.where(~is_message).unionByName(first_deliveries(batch, batch.cache(batch.rows.where(is_message))))
-
-
 def archive_sources(
     spark: SparkSession,
     lines: str,
@@ -123,25 +129,14 @@ def archive_sources(
     """Write every record of a line feed, a topic and a typed source, unparsed, to its label's folder in ``records``."""
     feed = F.col("feed")
     label = F.when(feed == "text", lines_label).when(feed == "topic", messages_label).otherwise(readings_label)
-
-    def step(batch: MicroBatch) -> None:
-        records = _without_redeliveries(batch).select(
-            label.alias("label"),
-            F.coalesce("partition_id", F.lit(0)).alias("partition_id"),
-            F.coalesce("msg_offset", "seq").alias("record_no"),
-            F.col("line").alias("content"),
-            *READING_FIELDS,
-        )
-        batch.emit("records", records)
-
-    sinks = {"records": AppendTable(spark, f"{output}/records", label="label")}
-    return step_job(
-        merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed"),
-        step,
-        sinks,
-        checkpoint,
-        holds_back=False,
+    records = merge_feeds(_all_sources(spark, lines, messages, readings, topic), "feed").select(
+        label.alias("label"),
+        F.coalesce("partition_id", F.lit(0)).alias("partition_id"),
+        F.coalesce("msg_offset", "seq").alias("record_no"),
+        F.col("line").alias("content"),
+        *READING_FIELDS,
     )
+    return sink_job(records, "records", AppendTable(spark, f"{output}/records", label="label"), checkpoint)
 
 
 def merge_reading_feeds(
@@ -155,16 +150,12 @@ def merge_reading_feeds(
     topic: str = "sensor",
 ) -> StreamJob:
     """Append the readings of a line feed, a topic and a typed source to ``readings``, equal ones included."""
-
-    def step(batch: MicroBatch) -> None:
-        batch.emit("readings", _without_redeliveries(batch).select("feed", *READING_FIELDS))
-
     feeds = {
         name: valid_readings(rows) if name == "typed" else parse_lines(rows, on_malformed="drop")
         for name, rows in _all_sources(spark, lines, messages, readings, topic).items()
     }
-    merged = merge_feeds(feeds, "feed").select("feed", "partition_id", "msg_offset", *READING_FIELDS)
-    return step_job(merged, step, folders(spark, output, "readings"), checkpoint, holds_back=False)
+    merged = merge_feeds(feeds, "feed").select("feed", *READING_FIELDS)
+    return sink_job(merged, "readings", AppendTable(spark, f"{output}/readings"), checkpoint)
 
 
 def drop_resends(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamJob:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_to
 from emberline.functions.times import ingestion_time
-from emberline.jobs.inputs import SENSOR, Order, reading_job, stream_readings
-from emberline.operators.window_functions import ACCUMULATOR, Aggregate, accumulate, merge_accumulators
+from emberline.jobs.inputs import SENSOR, stream_readings
+from emberline.operators.window_functions import Aggregate
 from emberline.operators.windows import Windows, assign_levels
 from emberline.sinks.tables import KeyedTable
+from emberline.streaming.accumulators import running_aggregates
 from emberline.streaming.job import StreamJob, sink_job
-from emberline.streaming.micro_batch import MicroBatch
 
 MINUTE_HOUR_DAY = (60, 3600, 86400)
 # Sketches have 2^13 registers, for a standard error of about 1.2%.
@@ -41,19 +41,12 @@ def aggregated_windows(
 ) -> StreamJob:
     """Keep ``summaries``, the result of a caller's own aggregate for each sensor and window, current.
 
-    Only accumulators are shuffled and remembered, and a batch touches just those of its own windows.
+    Only accumulators are shuffled and kept as state, and a batch touches just those of its own windows.
     """
     keys = [*SENSOR, "window_start"]
-
-    def step(batch: MicroBatch, readings: DataFrame) -> None:
-        new = batch.cache(accumulate(Windows.tumbling(size).assign(readings), keys, aggregate))
-        together = new.unionByName(batch.recall("accumulators", keys, like=new))
-        merged = batch.cache(merge_accumulators(together, keys, aggregate))
-        batch.remember("accumulators", keys, merged.select(*keys, ACCUMULATOR))
-        batch.emit("summaries", merged.drop(ACCUMULATOR))
-
-    sinks = {"summaries": KeyedTable(spark, f"{output}/summaries", keys)}
-    return reading_job(spark, source, checkpoint, step, sinks, order=Order.ANY)
+    readings = stream_readings(spark, source, any_order=True).drop("received_at")
+    summaries = running_aggregates(Windows.tumbling(size).assign(readings), keys, aggregate)
+    return _upserting(summaries, keys, output, checkpoint)
 
 
 def rollups(

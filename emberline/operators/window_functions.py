@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -103,21 +102,9 @@ def accumulate(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> Da
                 accumulators = {}
         yield from ((*key, accumulator) for key, accumulator in accumulators.items())
 
-    return map_rows(rows, add_up, _keys_and(rows, keys, f"{ACCUMULATOR} {aggregate.accumulator_type}"))
+    return map_rows(rows, add_up, keys_and(rows, keys, f"{ACCUMULATOR} {aggregate.accumulator_type}"))
 
 
-def merge_accumulators(partial: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
-    """One row per group, with its merged ``accumulator`` and the columns of its result."""
-
-    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, own in groupby(rows, lambda row: row[:-1]):
-            accumulator = reduce(aggregate.merge, map(itemgetter(-1), own))
-            yield *key, accumulator, *aggregate.result(accumulator)
-
-    ordered = partial.select(*keys, ACCUMULATOR).repartition(*keys).sortWithinPartitions(*keys)
-    schema = _keys_and(partial, keys, f"{ACCUMULATOR} {aggregate.accumulator_type}, {aggregate.schema}")
-    return map_rows(ordered, merge, schema)
-
-
-def _keys_and(rows: DataFrame, keys: Sequence[str], more: str) -> StructType:
+def keys_and(rows: DataFrame, keys: Sequence[str], more: str) -> StructType:
+    """The schema of the keys, followed by the columns that ``more`` declares."""
     return StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(more)])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.streaming.micro_batch import MicroBatch
+from emberline.sinks.tables import AppendTable
+from emberline.streaming.micro_batch import BEFORE_STREAM, MicroBatch
 from emberline.streaming.watermarks import advance_clock
 
-# The offsets that a job has seen are bits, 64 to a word.
+# Offsets that are kept in tables are bits, 64 to a word.
 _WORD = ("partition_id", "_word")
 _WORD_OF_OFFSET = "shiftright(msg_offset, 6)"
 _BIT_OF_OFFSET = "shiftleft(1L, int(msg_offset & 63))"
@@ -16,31 +17,40 @@ _BIT_OF_OFFSET = "shiftleft(1L, int(msg_offset & 63))"
 TOPIC_ORDER = ("appended_at", "partition_id", "msg_offset")
 
 
-def first_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
-    """Each message once, in whatever order and however much later offsets are delivered, or delivered again."""
-    seen_before = _note_offsets(batch, messages)
-    located = messages.withColumn("_word", F.expr(_WORD_OF_OFFSET)).join(seen_before, [*_WORD], "left")
-    unseen = F.coalesce(F.col("_seen").bitwiseAND(F.expr(_BIT_OF_OFFSET)), F.lit(0)) == 0
-    return located.where(unseen).select(*messages.columns).distinct()
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, in whatever order and however much later it is delivered, or delivered again."""
+    return messages.dropDuplicates(["partition_id", "msg_offset"])
 
 
 def ordered_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
-    """:func:`first_deliveries` for jobs that need them in ``TOPIC_ORDER``. Redeliveries may still come at any time."""
-    unseen = batch.cache(first_deliveries(batch, messages))
+    """:func:`first_deliveries` for steps that need them in ``TOPIC_ORDER``. Redeliveries may still come at any time."""
+    bits = _bits(messages)
+    before = batch.recall("offsets", _WORD, like=bits)
+    batch.remember("offsets", _WORD, _words(bits.unionByName(before)))
+    unseen = batch.cache(_unseen(messages, before).distinct())
     return batch.in_order("message", unseen, F.unix_micros("appended_at"), *TOPIC_ORDER[1:])
 
 
-def skip_archived(batch: MicroBatch) -> None:
-    """A step that marks messages as delivered without processing them, so that a job starts after them."""
-    _note_offsets(batch, batch.rows)
+def skip_archived(messages: DataFrame, archived: DataFrame, folder: str) -> DataFrame:
+    """A stream without the messages that were ``archived`` at the first call, which keeps their offsets in a folder."""
+    skipped = AppendTable(messages.sparkSession, folder, shared=True)
+    if not skipped.holds(BEFORE_STREAM):
+        skipped.write(_words(_bits(archived)), BEFORE_STREAM)
+    return _unseen(messages, skipped.read())
 
 
-def _note_offsets(batch: MicroBatch, messages: DataFrame) -> DataFrame:
-    """Remember the messages' offsets, and return their words as they were before this batch."""
-    bits = messages.selectExpr("partition_id", f"{_WORD_OF_OFFSET} AS _word", f"{_BIT_OF_OFFSET} AS _seen")
-    before = batch.recall("offsets", _WORD, like=bits)
-    batch.remember("offsets", _WORD, bits.unionByName(before).groupBy(*_WORD).agg(F.bit_or("_seen").alias("_seen")))
-    return before
+def _bits(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("partition_id", f"{_WORD_OF_OFFSET} AS _word", f"{_BIT_OF_OFFSET} AS _seen")
+
+
+def _words(bits: DataFrame) -> DataFrame:
+    return bits.groupBy(*_WORD).agg(F.bit_or("_seen").alias("_seen"))
+
+
+def _unseen(messages: DataFrame, words: DataFrame) -> DataFrame:
+    located = messages.withColumn("_word", F.expr(_WORD_OF_OFFSET)).join(words, [*_WORD], "left")
+    unseen = F.coalesce(F.col("_seen").bitwiseAND(F.expr(_BIT_OF_OFFSET)), F.lit(0)) == 0
+    return located.where(unseen).select(*messages.columns)
 
 
 def first_event_deliveries(batch: MicroBatch, events: DataFrame, arrival: str = "event_id") -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberline.session import default_settings
+from emberline.streaming.job import STREAM_SETTINGS
 from tests.comparison import rows_of
 
 SECOND = 1_000_000
@@ -48,6 +50,11 @@ class Site:
         latest = max((self.folder / "state" / "carried").glob("[0-9]*"), key=lambda path: int(path.name))
         return self.spark.read.parquet(str(latest / name))
 
+    def state_keys(self, **options):
+        """The keys that the job has in Spark's state store."""
+        with default_settings(self.spark, STREAM_SETTINGS):
+            return picked(self.spark.read.format("statestore").load(f"{self.folder}/state", **options), "key.*")
+
 
 def picked(rows, *columns):
     return sorted(rows_of(rows.select(*columns)))

@@ -55,6 +55,19 @@ def test_messages_in_any_order_count_once_across_a_stop(site, fleet, job, output
     assert_matches_sql(defined.read(output), sql, fleet)
 
 
+def test_seen_offsets_are_in_the_state_store_even_if_a_batch_runs_twice(site):
+    site.land(TOPIC_MESSAGES, message(0, 7), message(0, 7), message(1, 7, b"a"))
+    site.run(ingest.ingest_topic, TOPIC_MESSAGES, start="earliest")
+    # As if the job had failed after writing its outputs.
+    for record in (site.folder / "state" / "commits").iterdir():
+        record.unlink()
+    site.land(TOPIC_MESSAGES, message(0, 7), message(0, 3), message(1, 7, b"a"))
+    job = site.run(ingest.ingest_topic, TOPIC_MESSAGES)
+    assert picked(job.read("readings"), "partition_id", "msg_offset") == [(0, 3), (0, 7)]
+    assert picked(job.read("rejected"), "partition_id", "msg_offset") == [(1, 7)]
+    assert site.state_keys() == [(0, 3), (0, 7), (1, 7)]
+
+
 def test_topic_alerts_count_an_unseen_lower_offset_but_no_redelivery(site):
     site.land(TOPIC_MESSAGES, message(0, 7, b"a,1,5", 1), message(0, 9, b"a,2,20", 2))
     site.run(alerts.topic_jump_alerts, TOPIC_MESSAGES)

@@ -43,6 +43,22 @@ def test_accumulators_merge_across_batches_however_late(site):
     assert sorted(rows_of(job.read("summaries"))) == [("a", 0, 5, 3, -1.0, 2), ("a", 997_200, 1, 1, 7.0, 1)]
 
 
+def test_nested_accumulators_come_back_from_the_state_store_as_dicts(site):
+    by_seq = Aggregate(
+        create=lambda: {"seen": {}},
+        add=lambda own, row: {"seen": own["seen"] | {row.seq: row.temperature}},
+        merge=lambda own, other: {"seen": own["seen"] | other["seen"]},
+        result=lambda own: (own["seen"], (min(own["seen"]), max(own["seen"]))),
+        accumulator_type="struct<seen: map<bigint, double>>",
+        schema="seen map<bigint, double>, span struct<low: bigint, high: bigint>",
+    )
+    for reading in ((2, "a", 5, 1.5), (1, "a", 6, 2.5)):
+        site.land(SENSOR_READINGS, reading)
+        job = site.run(summaries.aggregated_windows, SENSOR_READINGS, aggregate=by_seq)
+    assert job.read("summaries").collect() == [("a", 0, {1: 2.5, 2: 1.5}, (1, 2))]
+    assert site.state_keys(stateVarName="accumulator") == [("a", 0)]
+
+
 def test_a_busy_key_sends_one_accumulator_per_task(spark):
     counting = Aggregate(int, lambda n, row: n + 1, int.__add__, lambda n: (str(n),), "bigint", "n string")
     partial = accumulate(spark.range(0, 30_000, 1, 3).selectExpr("'busy' AS key", "id"), ["key"], counting)
