@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from emberline.operators.measures import count, count_if, first, total
 from emberline.operators.routing import HIGH_ABOVE
 from emberline.operators.timeline import Timeline
+from emberline.session import tasks_for
 from emberline.storage import materialize
 
 HELD_OUT_ONE_IN = 5
@@ -26,6 +27,8 @@ DIFFERENCE_SCALES = (1.0, 4.0, 16.0)
 HEADROOM_SCALES = (0.5, 1.5, 4.0, 12.0, 40.0)
 LARGEST_TRAINED_CHANGE = 64.0
 RIDGE = 1e-4
+# Cached feature vectors are many times the size of their stored rows; this many take about 50 MB.
+EXAMPLES_PER_TASK = 1 << 18
 
 
 def _numbered(readings: DataFrame) -> Timeline:
@@ -57,15 +60,24 @@ def _with_levels(rows: DataFrame, recent: Sequence[str]) -> DataFrame:
 
 
 def _fit_score(training: DataFrame, label: Column, features: Sequence[Column], family: str) -> Column:
-    """Fit a generalised linear model, and return its linear score. Labels that never vary give a constant."""
-    vector = array_to_vector(F.array(*features))
-    examples = training.select(label.cast("double").alias("label"), vector.alias("features")).persist()
+    """Fit a generalised linear model to stored rows, and return its linear score.
+
+    Labels that never vary give a constant. Least squares takes one pass, so its vectors are made as the rows are read.
+    Other families take several, and cache the vectors in pieces whose number grows with the examples.
+    """
+    label = label.cast("double")
+    n_examples, low, high = training.agg(F.count("*"), F.min(label), F.max(label)).first()
+    if not n_examples:
+        return F.lit(0.0)
+    if low == high:
+        return F.lit(low if family == "gaussian" else math.copysign(math.log(n_examples + 1), low - 0.5))
+    example = [label.alias("label"), array_to_vector(F.array(*features)).alias("features")]
+    if family == "gaussian":
+        examples = training.select(*example)
+    else:
+        tasks = tasks_for(training.sparkSession, n_examples, EXAMPLES_PER_TASK)
+        examples = training.repartition(tasks, "seq").select(*example).persist()
     try:
-        n_examples, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if not n_examples:
-            return F.lit(0.0)
-        if low == high:
-            return F.lit(low if family == "gaussian" else math.copysign(math.log(n_examples + 1), low - 0.5))
         model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-2).fit(examples)
     finally:
         examples.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -44,6 +45,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks that they average at most ``rows_per_task``, and equally many for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(n_rows / (cores * rows_per_task))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session leaves unset.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable
 from typing import Any
 
@@ -32,6 +33,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    """The size of the largest partition, with all columns computed."""
+    return max(Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect()).values())
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

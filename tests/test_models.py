@@ -6,11 +6,13 @@ import math
 import random
 
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 
+from emberline.models import forecasts
 from emberline.models.baselines import clipped_baselines
 from emberline.models.clusters import with_clusters
 from emberline.models.forecasts import forecast_next_temperature, score_high_risk
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, most_rows_in_a_task, rows_of
 
 
 def readings_of(spark, temperatures):
@@ -37,6 +39,35 @@ def test_scores_stay_finite(spark, temperatures):
     assert all(0 <= row.risk <= 1 for row in score_high_risk(readings).collect())
 
 
+@pytest.fixture
+def cached_examples(monkeypatch):
+    """For each model that gets fitted, the most cached examples that one task reads."""
+    fit, most = GeneralizedLinearRegression.fit, []
+
+    def watched(self, examples):
+        most.append(most_rows_in_a_task(examples) if examples.is_cached else 0)
+        return fit(self, examples)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", watched)
+    return most
+
+
+def waves(spark, n_readings, sensor):
+    columns = ["id AS seq", f"string({sensor}) AS sensor_id", "id AS ts", "27 + 4 * sin(id / 100) AS temperature"]
+    return spark.range(n_readings).selectExpr(*columns)
+
+
+def test_a_fit_in_one_pass_caches_no_examples(spark, cached_examples):
+    assert forecast_next_temperature(waves(spark, 1000, "id % 10")).count() == 200
+    assert cached_examples == [0]
+
+
+def test_a_fit_in_several_passes_caches_its_examples_in_bounded_pieces(spark, cached_examples, monkeypatch):
+    monkeypatch.setattr(forecasts, "EXAMPLES_PER_TASK", 100)
+    score_high_risk(waves(spark, 4000, "id % 10"))
+    assert 0 < max(cached_examples) <= 150
+
+
 def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, any_blocks):
     temperatures = [0.0] * 30 + [10.0**power for power in range(20)]
     assert rows_of(clipped_baselines(readings_of(spark, temperatures))) == [("a", 50, 30, 20, 0.0, 0.0, 0.0)]
