@@ -91,6 +91,8 @@ class MarkedEvents:
     * ``ends_<step>``: for an iterative repeat, whether any later event fits the required step that follows it.
     * ``link``: for patterns of plain steps only, in place of ranks, the mark of the event that the next step takes.
       Such patterns need no join at all.
+
+    A joined mark only has the fences, stops and ends that matter to the step that takes it; the others are null.
     """
 
     def __init__(self, flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool):
@@ -108,29 +110,43 @@ class MarkedEvents:
         if columns.numbered:
             counts["_position"] = count_if(self._real)
             reported.append(F.col("_position").alias("position"))
-        own = [stamp().alias("stamp"), F.struct(*reported).alias("event")]
-        self._rows = (self._link if self.is_linked else self._index)(timeline.running(**counts), own)
+        self._own = [stamp().alias("stamp"), F.struct(*reported).alias("event")]
+        self._outlook = self._find_outlook()
+        self._rows = (self._link if self.is_linked else self._index)(timeline.running(**counts))
 
     def fitting(self, step: Step) -> DataFrame:
         """``_key`` and ``_mark`` of the events that fit a step."""
-        return self._rows.where(fits(step)).select("_key", "_mark")
+        return self._marked(step).select("_key", "_mark")
 
     def beginning(self, step: Step) -> DataFrame:
         """Like :meth:`fitting`, with the ``_deadline`` of an attempt and the ``_last_rank_<step>`` in time for it."""
-        events = self._rows.where(fits(step)).select("_key", "_id", "_mark", deadline(self.pattern).alias("_deadline"))
+        events = self._marked(step).select("_key", "_id", "_mark", deadline(self.pattern).alias("_deadline"))
         if not self.spanning:
             return events
         last_ranks = (F.col(f"_rank_{each.name}").alias(f"_last_rank_{each.name}") for each in self.spanning)
-        return events.join(self._rows.where(~F.col("_real")).select("_key", "_id", *last_ranks), ["_key", "_id"])
+        return events.join(self._rows.where(~F.col("_real")).select("_key", "_id", *last_ranks), ["_id", "_key"])
 
     @property
     def _real(self) -> Column:
         return F.col("_real") if self.spanning else F.lit(True)
 
-    def _link(self, timeline: Timeline, own: list[Column]) -> DataFrame:
+    def _marked(self, step: Step) -> DataFrame:
+        rows = self._rows.where(fits(step))
+        if self.is_linked:
+            return rows
+        ranks = _unprefixed([f"_rank_{each.name}" for each in self.taking])
+        needed = self._needed_by(step)
+        outlook = (F.when(F.lit(name in needed), F.col(name)).alias(name.removeprefix("_")) for name in self._outlook)
+        return rows.withColumn("_mark", F.struct(*self._own, *ranks, *outlook))
+
+    def _needed_by(self, step: Step) -> set[str]:
+        """What a match can ask of an event that the step took: its own limits, and the fences before the next event."""
+        ahead = self._through_required(self.pattern.steps[self.pattern.steps.index(step) + 1 :])
+        return {f"_stop_{step.name}", f"_ends_{step.name}", *(f"_fence_{each.name}" for each in ahead)}
+
+    def _link(self, timeline: Timeline) -> DataFrame:
         """Work back from the last step, nesting in each mark the fences and the mark of the step that follows."""
-        steps = self.pattern.steps
-        outlook = self._outlook()
+        steps, own, outlook = self.pattern.steps, self._own, self._outlook
         mark = F.struct(*own)
         for earlier, step in reversed(list(pairwise(self.taking))):
             link = {"_link": first(F.when(fits(step), mark))}
@@ -139,27 +155,25 @@ class MarkedEvents:
             mark = F.struct(*own, *_unprefixed([*(name for name in on_the_way if name in outlook), "_link"]))
         return timeline.rows.withColumn("_mark", mark)
 
-    def _index(self, timeline: Timeline, own: list[Column]) -> DataFrame:
-        """Write the marks of all events that some step could take as a table, which every step then joins."""
-        outlook = self._outlook()
-        ranks = [f"_rank_{step.name}" for step in self.taking]
+    def _index(self, timeline: Timeline) -> DataFrame:
+        """Write the events that some step could take, with the parts of their marks, as a table that steps join."""
+        needed = {}
+        for name in self._outlook:
+            askers = (fits(step) for step in self.taking if name in self._needed_by(step))
+            needed[name] = F.when(reduce(or_, askers, F.lit(False)), F.col(name))
         takeable = reduce(or_, map(fits, self.taking))
-        mark = F.when(takeable, F.struct(*own, *_unprefixed([*ranks, *outlook]))).alias("_mark")
-        rows = timeline.after(**outlook).rows.where(takeable | ~self._real)
-        return materialize(
-            rows.select("_key", "_time", "_id", self._real.alias("_real"), *map(fits, self.taking), *ranks, mark)
-        )
+        return materialize(timeline.after(**self._outlook).rows.where(takeable | ~self._real).withColumns(needed))
 
     def _with_probes(self, flagged: DataFrame) -> DataFrame:
         """Steps that take whole ranges of ranks need a probe row at each deadline, which picks up the ranks there."""
         begins = reduce(or_, map(fits, self._through_required(self.taking)))
-        probes = F.filter(F.array(F.lit(True), F.when(begins, False)), F.isnotnull)
+        probes = F.when(begins, F.lit([True, False])).otherwise(F.lit([True]))
         real = F.col("_real")
         as_probe = {name: real & F.col(name) for name in _flag_names(flagged)}
         as_probe["_time"] = F.when(real, F.col("_time")).otherwise(deadline(self.pattern))
         return flagged.withColumn("_real", F.explode(probes)).withColumns(as_probe)
 
-    def _outlook(self) -> dict[str, Measure]:
+    def _find_outlook(self) -> dict[str, Measure]:
         outlook = {}
         for step in self.pattern.steps:
             yields = self._yields(step)
@@ -189,7 +203,7 @@ class MarkedEvents:
         return reduce(or_, map(fits, following)) & ~fits(step)
 
     @staticmethod
-    def _through_required(steps: list[Step]) -> list[Step]:
+    def _through_required(steps: Sequence[Step]) -> Sequence[Step]:
         """The steps that may take the next event: all up to the first that can't be left out."""
         n_optional = next((index for index, step in enumerate(steps) if step.is_required), len(steps))
         return steps[: n_optional + 1]

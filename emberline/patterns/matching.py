@@ -70,17 +70,32 @@ def matched_events(events: DataFrame, pattern: Pattern, columns: EventColumns =
     return reduce(DataFrame.union, map(of_step, marked.taking))
 
 
-def match_flagged(flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool = False) -> DataFrame:
-    """Match a validated pattern on flagged events. Results also have ``_id``, the id of their first event."""
+def match_flagged(
+    flagged: DataFrame, pattern: Pattern, columns: EventColumns, has_copies: bool = False, *, used_whole: bool = False
+) -> DataFrame:
+    """Match a validated pattern on flagged events. Results also have ``_id``, the id of their first event.
+
+    Listing a repeat's events reads the results once more. If they will be ``used_whole``, lists included, they are
+    stored first, so that the steps are matched only once.
+    """
     events = MarkedEvents(flagged, pattern, columns, has_copies)
-    listed = results = _results(events, columns)
+    repeats = [step for step in events.taking if step.takes_range]
+    results = _results(events, columns)
+    listed = results = materialize(results) if used_whole and repeats else results
     span = ["_key", "_low", "_top"]
-    for step in (step for step in events.taking if step.takes_range):
-        ranges = _with_range(results.where(F.col(step.name).isNotNull()), step).select(*span).distinct()
+    for step in repeats:
+        # A result already has a repeat's first and last event, so only those between them are looked up.
+        own = F.col(step.name)
+        ranges = _with_range(results.where(own["count"] > 2), step, margin=1).select(*span).distinct()
         in_order = F.array_sort(F.collect_list(F.struct("_index", "_event")), _by_index)["_event"]
-        lists = _with_range_events(ranges, events, step).groupBy(*span).agg(in_order.alias("_events"))
-        whole = F.col(step.name).withField("events", F.col("_events")).dropFields("rank")
-        listed = _with_range(listed, step).join(lists, span, "left").withColumn(step.name, whole)
+        lists = _with_range_events(ranges, events, step).groupBy(*span).agg(in_order.alias("_between"))
+        taken = (
+            F.when(own["count"] == 1, F.array(own["first"]))
+            .when(own["count"] == 2, F.array(own["first"], own["last"]))
+            .otherwise(F.concat(F.array(own["first"]), "_between", F.array(own["last"])))
+        )
+        whole = own.withField("events", taken).dropFields("rank")
+        listed = _with_range(listed, step, margin=1).join(lists, span, "left").withColumn(step.name, whole)
         listed = listed.select(*results.columns)
     return listed.withColumnRenamed("_key", columns.key)
 
@@ -89,11 +104,14 @@ def _by_index(one: Column, other: Column) -> Column:
     return F.signum(one["_index"] - other["_index"]).cast("int")
 
 
-def _with_range(results: DataFrame, step: Step) -> DataFrame:
-    """Add the ranks ``_low`` to ``_top`` of a repeat. Results without it get an empty range of their own."""
+def _with_range(results: DataFrame, step: Step, margin: int = 0) -> DataFrame:
+    """Add the ranks ``_low`` to ``_top`` of a repeat, less a ``margin`` at either end.
+
+    Results without the repeat get an empty range of their own.
+    """
     own = F.col(step.name)
-    low, top = F.coalesce(own["rank"], F.xxhash64("_id")), F.coalesce(own["rank"] + own["count"] - 1, F.lit(0))
-    return results.withColumns({"_low": low, "_top": top})
+    low, top = own["rank"] + margin, own["rank"] + own["count"] - 1 - margin
+    return results.withColumns({"_low": F.coalesce(low, F.xxhash64("_id")), "_top": F.coalesce(top, F.lit(0))})
 
 
 def _with_range_events(ranges: DataFrame, events: MarkedEvents, step: Step) -> DataFrame:
@@ -270,7 +288,10 @@ def _with_ranked(partials: DataFrame, events: MarkedEvents, step: Step, rank: Co
     """Add as ``name`` the mark of the key's event that has this rank among those fitting the step, or null."""
     mark = F.col("_mark")
     ranked = events.fitting(step).select("_key", mark[f"rank_{step.name}"].alias("_wanted"), mark.alias(name))
-    return partials.withColumn("_wanted", rank).join(ranked, ["_key", "_wanted"], "left").drop("_wanted")
+    # The join's sorts begin with a hash, so that most comparisons end there instead of reading long, similar keys.
+    hashed = {"_hash": F.hash("_key", "_wanted")}
+    asking = partials.withColumn("_wanted", rank).withColumns(hashed)
+    return asking.join(ranked.withColumns(hashed), ["_hash", "_key", "_wanted"], "left").drop("_hash", "_wanted")
 
 
 def _explode_range(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:

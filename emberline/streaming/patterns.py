@@ -11,6 +11,7 @@ from emberline.operators.windows import top_per_group
 from emberline.patterns.definition import InvalidPattern, Pattern
 from emberline.patterns.events import EventColumns, deadline, flag_events, involved
 from emberline.patterns.matching import match_flagged
+from emberline.storage import materialize
 from emberline.streaming.deduplication import first_event_deliveries
 from emberline.streaming.micro_batch import MicroBatch
 from emberline.streaming.watermarks import stamp
@@ -45,7 +46,7 @@ class StreamMatcher:
         events = batch.cache(batch.with_carried("events", in_time.where("_involved").drop("_involved")))
 
         settled = events.where(F.col("_time") <= stamped.after)
-        results = match_flagged(settled, self.pattern, self.columns)
+        results = match_flagged(settled, self.pattern, self.columns, used_whole=True)
         if batch.is_last:
             return results.drop("_id")
         expired = deadline(self.pattern) <= stamped.after
@@ -53,6 +54,8 @@ class StreamMatcher:
         if self.pattern.untimed_steps > 1:
             # The steps that begin an attempt have no deadline, so each key's newest events wait for their neighbours.
             newest = top_per_group(settled, ["_key"], [F.desc("_time"), F.desc("_id")], self.pattern.untimed_steps - 1)
-            undecided = batch.cache(undecided.unionByName(newest.where(expired).drop("place")))
+            undecided = undecided.unionByName(newest.where(expired).drop("place"))
+        # A table has a true size, so the results aren't shuffled again for the sake of a few undecided events.
+        undecided = materialize(undecided)
         batch.carry("events", undecided)
         return results.join(undecided.select("_id"), "_id", "left_anti").drop("_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.patterns import match_stream
 from emberline.patterns import EventColumns, InvalidPattern, Pattern, match_pattern, matched_events
+from emberline.patterns.events import MarkedEvents, flag_events
 from emberline.plans.common import EVENTS_SQL
 from emberline.plans.patterns import (
     TIMELY_EVENTS_SQL,
@@ -20,6 +21,7 @@ from emberline.plans.patterns import (
     pattern_partial_timeouts,
     pattern_user_defined,
 )
+from emberline.sinks.tables import AppendTable
 from emberline.sources.tables import DEVICE_EVENTS
 from emberline.streaming.replay import Feed, replay
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -268,6 +270,30 @@ def test_pattern_on_a_stream_leaves_out_only_late_events(spark, many_deliveries,
     assert_same_rows(ids_of(job.read("results")), list(by_hand(timely, *PATTERNS[name])))
 
 
+def test_a_stream_lists_a_repeats_events_without_matching_the_steps_again(spark, monkeypatch):
+    write, tables_read = AppendTable.write, []
+
+    def watched(self, rows, batch_id):
+        tables_read.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        write(self, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "write", watched)
+    names = "".join(f"a{'b' * length}c" for length in range(6))
+    events = [Event("x", number * SECOND, number, name, 0.0) for number, name in enumerate(names)]
+    steps = [S("begin", "a"), S("followed_by", "b", 1, MANY, optional=True, greedy=True), S("followed_by", "c")]
+    job = replay(spark, match_stream, Feed(frame_of(spark, events), "event_id", 1), pattern=declare(steps, 9, 0))
+    assert_same_rows(ids_of(job.read("results")), list(by_hand(events, steps, 9, 0)))
+    # The results, their ranges and the repeat's events.
+    assert tables_read == [3]
+
+
+def test_a_mark_has_only_the_fences_that_can_follow_its_step(spark):
+    events = [Event("x", number, number, name, 0.0) for number, name in enumerate("abcd")]
+    pattern = declare([S("begin", "a"), S("not_followed_by", "d"), S("followed_by_any", "b")], 9, 0).validated()
+    marked = MarkedEvents(flag_events(frame_of(spark, events), pattern, EventColumns()), pattern, EventColumns(), False)
+    assert [rows_of(marked.fitting(step).select("_mark.fence_s1.id")) for step in marked.taking] == [[(3,)], [(None,)]]
+
+
 def test_troubled_runs_on_the_event_stream(spark, fleet):
     steps = [
         S("begin", ("start",)),
