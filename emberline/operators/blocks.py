@@ -1,8 +1,8 @@
 """Cutting the rows of busy keys into ordered blocks of similar size.
 
 A window partitioned by key sends all rows of a key to one task. To avoid that, a hash sample finds the keys that hold
-more than a task's share of the rows, and gives the positions at which to cut them. The sample only decides how work
-is spread; no result depends on it.
+more than a task's share of the rows, and gives the positions at which to cut them. It also tells how many tasks the
+rows need. The sample only decides how work is spread; no result depends on it.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from emberline.session import FILE_SETTINGS, default_settings
+from emberline.session import FILE_SETTINGS, default_settings, tasks_for
 from emberline.storage import checkpoint
 
 BLOCK = "_block"
@@ -29,6 +29,8 @@ BLOCKS_PER_CORE = 4
 SAMPLES_PER_BLOCK = 64
 # A key is cut once it fills this many blocks, so that sampling noise doesn't cut keys that fit in one.
 CUT_ABOVE_BLOCKS = 1.5
+# Spark sizes tasks by compressed bytes, but a task holds its rows uncompressed, and once for each of its sorts.
+TASK_ROWS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,16 @@ class Cuts:
         return numbered.drop("_cuts_begin", "_cuts_end")
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts along ``order`` for the busy keys, or return None if every key fits in one block."""
+@dataclass(frozen=True)
+class Layout:
+    """There are no ``cuts`` if every key fits in one block, and no number of ``tasks`` if Spark's own is enough."""
+
+    cuts: Cuts | None = None
+    tasks: int | None = None
+
+
+def find_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Layout:
+    """Choose cuts along ``order`` for the busy keys, and the number of tasks that sort the rows."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     one_in = max(1, min_rows // SAMPLES_PER_BLOCK)
@@ -66,17 +76,24 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     with default_settings(spark, FILE_SETTINGS):
         n_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
     if not n_rows:
-        return None
+        return Layout()
+    tasks = _sorting_tasks(spark, n_rows)
     fair_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     block_rows = max(min_rows, min(fair_share, MAX_BLOCK_ROWS), math.ceil(n_rows / MAX_BLOCKS))
     if largest <= CUT_ABOVE_BLOCKS * block_rows:
-        return None
+        return Layout(tasks=tasks)
 
     thinning = max(1, block_rows // (one_in * SAMPLES_PER_BLOCK))
     stride = math.ceil(block_rows / (one_in * thinning))
     most_cuts = math.ceil(CUT_ABOVE_BLOCKS * largest / block_rows)
     cuts = checkpoint(_every_nth(sample.where(F.hash("_position") % thinning == 0), keys, stride, most_cuts))
-    return Cuts(cuts, keys, position, most_cuts)
+    return Layout(Cuts(cuts, keys, position, most_cuts), tasks)
+
+
+def _sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """Left to itself, adaptive execution may merge a shuffle into one task per core."""
+    fewest = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks_for(spark, n_rows, TASK_ROWS) if n_rows > fewest * TASK_ROWS else None
 
 
 def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int, most_cuts: int) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.blocks import BLOCK, attach, find_cuts
+from emberline.operators.blocks import BLOCK, attach, find_layout
 from emberline.operators.measures import Measure, Measures, merge, seed
 from emberline.storage import checkpoint, materialize
 
@@ -22,21 +22,24 @@ class Timeline:
 
     Each scan is a window over (key, block). For keys that were cut into several blocks, the blocks are also
     summarised, and each row merges its in-block result with the summaries of the blocks before or after its own.
-    Without such keys, a scan is a plain window. Scans of one timeline share their shuffle.
+    Without such keys, a scan is a plain window. Scans of one timeline share their shuffle. While that is still to
+    come, ``tasks`` is its width, which grows with the rows so that no task's sorts do; None leaves it to Spark.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     most_blocks: int = 1
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Timeline:
         """Lay out a batch frame, or its ``distinct`` rows. This reads a sample at once. No keys make one sequence."""
-        cuts = find_cuts(rows.distinct() if distinct else rows, keys, order)
-        rows = cuts.assign(rows) if cuts else rows
-        most_blocks = cuts.most_per_key + 1 if cuts else 1
-        return cls(rows.distinct() if distinct else rows, tuple(keys), tuple(order), most_blocks)._hashed()
+        layout = find_layout(rows.distinct() if distinct else rows, keys, order)
+        rows = layout.cuts.assign(rows) if layout.cuts else rows
+        rows = rows.distinct() if distinct else rows
+        most_blocks = layout.cuts.most_per_key + 1 if layout.cuts else 1
+        return cls(rows, tuple(keys), tuple(order), most_blocks, layout.tasks)._hashed()
 
     @property
     def is_cut(self) -> bool:
@@ -76,7 +79,7 @@ class Timeline:
         keys = (*self.keys, *within)
         if self.is_cut:
             return Timeline.of(materialize(self.rows), keys, order)
-        reordered = Timeline(self.frame, keys, tuple(order))
+        reordered = Timeline(self.frame, keys, tuple(order), tasks=self.tasks)
         return reordered if self.keys else reordered._hashed()
 
     def running(self, **measures: Measure) -> Timeline:
@@ -93,20 +96,21 @@ class Timeline:
 
     def overall(self, **measures: Measure) -> Timeline:
         """Add measures over all rows of the key."""
-        seeded = seed(self.frame, measures)
+        shuffled = self._shuffled()
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        scanned = _framed(seeded, measures, self.sorted_groups, self.order, whole)
+        scanned = _framed(seed(shuffled.frame, measures), measures, self.sorted_groups, self.order, whole)
         if not self.is_cut:
-            return replace(self, frame=scanned)
-        joined = self._with_other_blocks(scanned, seeded, measures, whole)
-        return self._settled(joined, {name: F.coalesce(f"_others_{name}", name) for name in measures})
+            return replace(shuffled, frame=scanned)
+        joined = self._with_other_blocks(scanned, measures, whole)
+        return shuffled._settled(joined, {name: F.coalesce(f"_others_{name}", name) for name in measures})
 
     def lagged(self, value: str, names: Sequence[str]) -> Timeline:
         """Add the values of the key's previous rows, the nearest under the first name; null where there is none."""
         in_block = Window.partitionBy(*self.sorted_groups).orderBy(*self.order)
         lags = {name: F.lag(value, distance).over(in_block) for distance, name in enumerate(names, 1)}
+        shuffled = self._shuffled()
         if not self.is_cut:
-            return self.with_columns(lags)
+            return shuffled.with_columns(lags)
         from_end = F.row_number().over(Window.partitionBy(*self.groups).orderBy(*map(F.desc, self.order)))
         tails = (
             self.cut_rows.select(*self.groups, from_end.alias("_from_end"), value)
@@ -117,40 +121,43 @@ class Timeline:
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(-len(names), -1)
         tails = tails.withColumn("_tail", F.flatten(F.collect_list("_tail").over(earlier_blocks)))
         row = F.col("_row")
-        joined = attach(
-            self.frame.withColumns({**lags, "_row": F.row_number().over(in_block)}), checkpoint(tails), self.groups
-        )
+        numbered = shuffled.frame.withColumns({**lags, "_row": F.row_number().over(in_block)})
+        joined = attach(numbered, checkpoint(tails), self.groups)
         completed = {
             name: F.when(row > distance, F.col(name)).otherwise(F.try_element_at("_tail", row - distance - 1))
             for distance, name in enumerate(names, 1)
         }
-        return replace(self, frame=joined.withColumns(completed).drop("_row", "_tail"))
+        return replace(shuffled, frame=joined.withColumns(completed).drop("_row", "_tail"))
 
     def _hashed(self) -> Timeline:
         return self.with_columns({GROUP_HASH: F.hash(*self.groups)}) if self.keys else self
 
+    def _shuffled(self) -> Timeline:
+        if not (self.tasks and self.groups):
+            return self
+        return replace(self, frame=self.frame.repartition(self.tasks, *self.groups), tasks=None)
+
     def _scan(self, measures: Measures, descending: bool, last_row: int) -> Timeline:
         # Later rows are scanned in descending order: Spark evaluates a frame that runs to the end in quadratic time.
         if not measures:
             return self
-        seeded = seed(self.frame, measures)
-        scanned = _framed(
-            seeded, measures, self.sorted_groups, self.order, (Window.unboundedPreceding, last_row), descending
-        )
+        shuffled = self._shuffled()
+        span = (Window.unboundedPreceding, last_row)
+        scanned = _framed(seed(shuffled.frame, measures), measures, self.sorted_groups, self.order, span, descending)
         if not self.is_cut:
-            return replace(self, frame=scanned)
-        joined = self._with_other_blocks(scanned, seeded, measures, (Window.unboundedPreceding, -1), descending)
+            return replace(shuffled, frame=scanned)
+        joined = self._with_other_blocks(scanned, measures, (Window.unboundedPreceding, -1), descending)
         results = {}
         for name, measure in measures.items():
             own, others = F.col(name), F.col(f"_others_{name}")
             results[name] = measure.paired(own, others) if descending else measure.paired(others, own)
-        return self._settled(joined, results)
+        return shuffled._settled(joined, results)
 
     def _with_other_blocks(
-        self, scanned: DataFrame, seeded: DataFrame, measures: Measures, span: tuple[int, int], descending: bool = False
+        self, scanned: DataFrame, measures: Measures, span: tuple[int, int], descending: bool = False
     ) -> DataFrame:
         """Give each row the measures of the blocks that lie within ``span`` of its own."""
-        summaries = merge(seeded.where(F.col(BLOCK).isNotNull()), self.groups, measures, self.order)
+        summaries = merge(seed(self.cut_rows, measures), self.groups, measures, self.order)
         others = _framed(summaries, measures, self.keys, [BLOCK], span, descending)
         others = others.withColumnsRenamed({name: f"_others_{name}" for name in measures})
         return attach(scanned, checkpoint(others), self.groups)

@@ -11,21 +11,21 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.operators import folds
+from emberline.operators import blocks, folds
 from emberline.operators.blocks import BLOCK, MIN_BLOCK_ROWS_SETTING
 from emberline.operators.disordered_sessions import reduce_disordered_sessions
 from emberline.operators.folds import Reducer, reduce_by_key, rolling_reduce
 from emberline.operators.joins import as_of_join
 from emberline.operators.measures import count, first, highest, last, lowest, total
 from emberline.operators.sessions import GAPS_PER_STRETCH, reduce_sessions
-from emberline.operators.statistics import ranked_median, with_ranks
+from emberline.operators.statistics import ranked_median, with_ranks, with_steps
 from emberline.operators.throttle import throttle
 from emberline.operators.timeline import Timeline
 from emberline.operators.watermarks import Arrivals, with_watermark
 from emberline.operators.windows import Windows, reduce_count_windows
 from emberline.session import default_settings
 from tests import by_hand
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, most_rows_in_a_task, rows_of
 
 
 def made_up_rows(n_rows=150, seed=1):
@@ -90,6 +90,22 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
     assert rows_of(sizes.where(F.col(BLOCK).isNotNull()).select("key").distinct()) == [(-1,)]
 
 
+@pytest.mark.parametrize("key", ["id % 3000", "if(id % 2 = 0, -1, id % 3000)"], ids=["small keys", "a busy key"])
+def test_more_rows_are_sorted_by_more_tasks_with_the_same_result(spark, monkeypatch, key):
+    def ranked():
+        rows = spark.range(30_000).selectExpr(f"{key} AS key", "id", "id * 7 % 11 AS value")
+        with default_settings(spark, {MIN_BLOCK_ROWS_SETTING: "512"}):
+            timeline = Timeline.of(rows, ["key"], ["id"]).lagged("value", ["previous"])
+            return with_ranks(with_steps(timeline, "value"), "value").rows
+
+    expected = rows_of(ranked())
+    monkeypatch.setattr(blocks, "TASK_ROWS", 500)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_CORE", 64)
+    spread = ranked()
+    assert most_rows_in_a_task(spread) < 3000
+    assert_same_rows(rows_of(spread), expected)
+
+
 @pytest.mark.parametrize("max_steps", [0, 5, 1000])
 def test_watermark_is_the_same_whether_looked_up_or_sorted(spark, tiny_blocks, max_steps):
     rng = random.Random(2)
