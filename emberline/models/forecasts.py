@@ -29,11 +29,13 @@ LARGEST_TRAINED_CHANGE = 64.0
 RIDGE = 1e-4
 # Cached feature vectors are many times the size of their stored rows; this many take about 50 MB.
 EXAMPLES_PER_TASK = 1 << 18
+# Each of the many scans buffers a busy sensor's block once more, so blocks stay small however many readings there are.
+BLOCK_ROWS = 1 << 17
 
 
 def _numbered(readings: DataFrame) -> Timeline:
     """Readings in (ts, seq) order with their lags, their ``number`` and the sensor's count ``n``."""
-    timeline = Timeline.of(readings, ["sensor_id"], ["ts", "seq"]).select("temperature")
+    timeline = Timeline.of(readings, ["sensor_id"], ["ts", "seq"], max_block_rows=BLOCK_ROWS).select("temperature")
     return timeline.running(number=count()).overall(n=count()).lagged("temperature", LAGS)
 
 

@@ -65,7 +65,7 @@ class Layout:
     tasks: int | None = None
 
 
-def find_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Layout:
+def find_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_block_rows: int) -> Layout:
     """Choose cuts along ``order`` for the busy keys, and the number of tasks that sort the rows."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
@@ -79,7 +79,7 @@ def find_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> L
         return Layout()
     tasks = _sorting_tasks(spark, n_rows)
     fair_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    block_rows = max(min_rows, min(fair_share, MAX_BLOCK_ROWS), math.ceil(n_rows / MAX_BLOCKS))
+    block_rows = max(min_rows, min(fair_share, max_block_rows), math.ceil(n_rows / MAX_BLOCKS))
     if largest <= CUT_ABOVE_BLOCKS * block_rows:
         return Layout(tasks=tasks)
 

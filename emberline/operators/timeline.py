@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.blocks import BLOCK, attach, find_layout
+from emberline.operators.blocks import BLOCK, MAX_BLOCK_ROWS, attach, find_layout
 from emberline.operators.measures import Measure, Measures, merge, seed
 from emberline.storage import checkpoint, materialize
 
@@ -33,9 +33,17 @@ class Timeline:
     tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Timeline:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        max_block_rows: int = MAX_BLOCK_ROWS,
+    ) -> Timeline:
         """Lay out a batch frame, or its ``distinct`` rows. This reads a sample at once. No keys make one sequence."""
-        layout = find_layout(rows.distinct() if distinct else rows, keys, order)
+        layout = find_layout(rows.distinct() if distinct else rows, keys, order, max_block_rows)
         rows = layout.cuts.assign(rows) if layout.cuts else rows
         rows = rows.distinct() if distinct else rows
         most_blocks = layout.cuts.most_per_key + 1 if layout.cuts else 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -12,6 +13,8 @@ from emberline.models import forecasts
 from emberline.models.baselines import clipped_baselines
 from emberline.models.clusters import with_clusters
 from emberline.models.forecasts import forecast_next_temperature, score_high_risk
+from emberline.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from emberline.session import default_settings
 from tests.comparison import assert_same_rows, most_rows_in_a_task, rows_of
 
 
@@ -68,6 +71,16 @@ def test_a_fit_in_several_passes_caches_its_examples_in_bounded_pieces(spark, ca
     assert 0 < max(cached_examples) <= 150
 
 
+def test_a_busy_sensors_blocks_do_not_grow_with_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "BLOCK_ROWS", 100)
+    n_readings = 2000 * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {MIN_BLOCK_ROWS_SETTING: "64"}):
+        timeline = forecasts._numbered(waves(spark, n_readings, "0"))
+    rows = rows_of(timeline.frame.select(*timeline.groups, "seq", "number", "n"))
+    assert max(Counter(row[:2] for row in rows).values()) <= 150
+    assert sorted(row[2:] for row in rows) == [(seq, seq + 1, n_readings) for seq in range(n_readings)]
+
+
 def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, any_blocks):
     temperatures = [0.0] * 30 + [10.0**power for power in range(20)]
     assert rows_of(clipped_baselines(readings_of(spark, temperatures))) == [("a", 50, 30, 20, 0.0, 0.0, 0.0)]
