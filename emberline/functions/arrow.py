@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, batched, pairwise
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,27 @@ def python_values(column: pa.Array) -> list:
     return column.to_pylist(maps_as_pydicts="strict")
 
 
+def maps_to_dicts(kind: pa.DataType) -> Callable[[Any], Any]:
+    """Converts a value of this type whose maps are lists of pairs to the form that :func:`python_values` gives."""
+    if pa.types.is_map(kind):
+        as_item = maps_to_dicts(kind.item_type)
+        return lambda pairs: None if pairs is None else _strict_dict(pairs, as_item)
+    if pa.types.is_struct(kind):
+        fields = {field.name: maps_to_dicts(field.type) for field in kind}
+        return lambda struct: struct and {name: as_field(struct[name]) for name, as_field in fields.items()}
+    if pa.types.is_list(kind):
+        as_element = maps_to_dicts(kind.value_type)
+        return lambda elements: elements and list(map(as_element, elements))
+    return lambda value: value
+
+
+def _strict_dict(pairs: Sequence[tuple], as_item: Callable[[Any], Any]) -> dict:
+    entries = {key: as_item(item) for key, item in pairs}
+    if len(entries) < len(pairs):
+        raise KeyError("a map holds the same key twice")
+    return entries
+
+
 def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)

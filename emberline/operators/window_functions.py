@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -91,15 +92,19 @@ def accumulate(rows: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> Da
     """The keys and ``accumulator`` of each task's share of a group. Nothing is shuffled."""
     fields = rows.columns
     places = [fields.index(key) for key in keys]
+    # An itemgetter gives a tuple only for two or more places.
+    key_of = itemgetter(*places) if len(places) > 1 else lambda row: tuple(row[place] for place in places)
 
     def add_up(values: Iterator[tuple]) -> Iterator[tuple]:
-        accumulators: dict[tuple, Any] = {}
-        for row in map(namedtuple("AddedRow", fields)._make, values):
-            key = tuple(row[place] for place in places)
-            accumulators[key] = aggregate.add(accumulators[key] if key in accumulators else aggregate.create(), row)
+        # This is what ``_make`` does, without a Python call for each row.
+        as_row = partial(tuple.__new__, namedtuple("AddedRow", fields))
+        accumulators: dict[tuple, Any] = defaultdict(aggregate.create)
+        for row in map(as_row, values):
+            key = key_of(row)
+            accumulators[key] = aggregate.add(accumulators[key], row)
             if len(accumulators) >= MAX_OPEN_ACCUMULATORS:
                 yield from ((*key, accumulator) for key, accumulator in accumulators.items())
-                accumulators = {}
+                accumulators.clear()
         yield from ((*key, accumulator) for key, accumulator in accumulators.items())
 
     return map_rows(rows, add_up, keys_and(rows, keys, f"{ACCUMULATOR} {aggregate.accumulator_type}"))

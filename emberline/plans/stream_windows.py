@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -212,6 +213,12 @@ def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, jobs.processed_windows, feed, function=OUTLIERS).read("results")
 
 
+def _count_degree(counts: dict[float, int], reading: Any) -> dict[float, int]:
+    degree = float(math.floor(reading.temperature))
+    counts[degree] = counts.get(degree, 0) + 1
+    return counts
+
+
 def _add_counts(counts: dict[float, int], more: dict[float, int]) -> dict[float, int]:
     for degree, n_readings in more.items():
         counts[degree] = counts.get(degree, 0) + n_readings
@@ -225,7 +232,7 @@ def _commonest(counts: dict[float, int]) -> tuple:
 
 COMMONEST_DEGREE = Aggregate(
     create=dict,
-    add=lambda counts, reading: _add_counts(counts, {float(math.floor(reading.temperature)): 1}),
+    add=_count_degree,
     merge=_add_counts,
     result=_commonest,
     accumulator_type="map<double, bigint>",

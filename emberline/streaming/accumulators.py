@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
-from emberline.functions.arrow import python_values, record_batch
+from emberline.functions.arrow import maps_to_dicts, python_values, record_batch
 from emberline.operators.window_functions import ACCUMULATOR, Aggregate, accumulate, keys_and
 
 
@@ -22,6 +22,7 @@ class _Merger(StatefulProcessor):
     def __init__(self, aggregate: Aggregate, accumulator: StructType, results: StructType):
         self.aggregate = aggregate
         self.stored = to_arrow_schema(accumulator)
+        self.as_accumulator = maps_to_dicts(self.stored[0].type)
         self.as_result = Row(*results.names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -36,7 +37,7 @@ class _Merger(StatefulProcessor):
         if earlier := self.state.get():
             yield from python_values(pa.ipc.read_record_batch(pa.py_buffer(earlier[0]), self.stored)[0])
         for row in rows:
-            yield from python_values(pa.array([row[ACCUMULATOR]], self.stored[0].type))
+            yield self.as_accumulator(row[ACCUMULATOR])
 
 
 def running_aggregates(stream: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from emberline.functions import numbers, text
-from emberline.functions.arrow import python_values
+from emberline.functions.arrow import maps_to_dicts, python_values
 from emberline.operators.readings import parse_lines
 
 
@@ -24,6 +24,16 @@ def test_lists_reach_python_unchanged_even_from_a_slice(lists):
     assert python_values(pa.array(lists)[1:]) == lists[1:]
 
 
+def test_maps_become_dicts_at_any_depth_and_keep_nulls_and_empties():
+    counts = pa.map_(pa.float64(), pa.int64())
+    kind = pa.struct({"lists": pa.list_(counts), "maps": pa.map_(pa.string(), counts)})
+    values = [None, {"lists": None, "maps": {}}, {"lists": [{1.0: None}, {}, None], "maps": {"a": {2.0: 3}, "": None}}]
+    column = pa.array([*values, {"lists": [], "maps": None}], kind)
+    assert list(map(maps_to_dicts(kind), column.to_pylist())) == python_values(column)
+    with pytest.raises(KeyError, match="same key twice"):
+        maps_to_dicts(counts)([(1.0, 1), (1.0, 2)])
+
+
 def test_splitting_keeps_leading_and_inner_empty_pieces(spark):
     pieces = {"": [""], "||": [], "|a": ["", "a"], "a||b||": ["a", "", "b"], "a b": ["a b"], None: None}
     assert applied(spark, lambda x: text.split_fields(x, "|"), "string", pieces) == list(pieces.values())

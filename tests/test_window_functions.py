@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from emberline.jobs import summaries, windows
 from emberline.operators.window_functions import Aggregate, WindowFunction, accumulate, apply_to_windows
 from emberline.operators.windows import Windows
 from emberline.plans.stream_windows import COMMONEST_DEGREE, OUTLIERS
 from emberline.sources.tables import SENSOR_READINGS
-from tests.comparison import rows_of
+from emberline.streaming.accumulators import _Merger
+from tests.comparison import assert_same_rows, rows_of
 from tests.site import picked
 
 
@@ -63,3 +69,30 @@ def test_a_busy_key_sends_one_accumulator_per_task(spark):
     counting = Aggregate(int, lambda n, row: n + 1, int.__add__, lambda n: (str(n),), "bigint", "n string")
     partial = accumulate(spark.range(0, 30_000, 1, 3).selectExpr("'busy' AS key", "id"), ["key"], counting)
     assert picked(partial, "key", "accumulator") == [("busy", 10_000)] * 3
+
+
+@pytest.mark.parametrize("keys", [[], ["key"], ["odd", "key"]])
+def test_rows_are_added_up_by_any_number_of_keys_null_ones_too(spark, keys):
+    counting = Aggregate(int, lambda n, row: n + 1, int.__add__, lambda n: (n,), "bigint", "n bigint")
+    rows = spark.range(0, 10, 1, 1).selectExpr("if(id < 3, NULL, 'a') AS key", "id % 2 AS odd")
+    assert_same_rows(rows_of(accumulate(rows, keys, counting)), rows_of(rows.groupBy(*keys).count()))
+
+
+def test_merging_builds_one_arrow_array_however_many_tasks_sent_accumulators(spark, monkeypatch):
+    schemas = (f"accumulator {COMMONEST_DEGREE.accumulator_type}", f"key string, {COMMONEST_DEGREE.schema}")
+    merger = _Merger(COMMONEST_DEGREE, *map(StructType.fromDDL, schemas))
+    merger.state = Mock(get=lambda: None)
+    monkeypatch.setattr(pa, "array", Mock(wraps=pa.array))
+    sent = [Row(key="a", accumulator=[(1.0, 1), (2.0, 3)])] * 50
+    assert list(merger.handleInputRows(("a",), iter(sent), None)) == [("a", 200, 2, 2.0, 150)]
+    assert pa.array.call_count == 1
+
+
+def test_repeated_readings_count_and_damaged_ones_do_not(site):
+    # The damaged readings are made up for the test.
+    site.land(SENSOR_READINGS, (1, None, 5, 1.0), (2, "a", None, 1.0), (3, "a", 5, None), (4, "a", 5, float("nan")))
+    job = site.run(summaries.aggregated_windows, SENSOR_READINGS, aggregate=COMMONEST_DEGREE)
+    assert job.read("summaries").isEmpty()
+    site.land(SENSOR_READINGS, (5, "", 5, 2.5), (5, "", 5, 2.5), (6, "", 5, 1.5))
+    job.run()
+    assert rows_of(job.read("summaries")) == [("", 0, 3, 2, 2.0, 2)]
