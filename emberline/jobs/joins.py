@@ -51,14 +51,17 @@ def setpoint_alerts(
     wait = None if max_wait is None else max_wait * MICROS_PER_SECOND
     reading_columns = ["sensor_id", "clock", "seq", "temperature"]
     target_columns = ["sensor_id", "clock", "change_id", "setpoint"]
+    checks = reading_check, target_check = "reading receipt", "setpoint receipt"
 
     def step(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         measured = rows.where(F.col("feed") == "readings").select(*reading_columns)
         targets = rows.where(F.col("feed") == "setpoints").select(*target_columns)
-        measured = batch.in_order("reading receipt", measured, "clock")
-        targets = batch.in_order("setpoint receipt", targets, "clock")
-        targeted = with_latest_control(batch, measured, targets, SENSOR, "clock", "seq", "change_id", wait)
+        measured = batch.in_order(reading_check, measured, "clock")
+        # Wait for this check to fill the cache: a scan that started meanwhile would compute the batch again.
+        batch.reached(reading_check)
+        targets = batch.in_order(target_check, targets, "clock")
+        targeted = with_latest_control(batch, measured, targets, SENSOR, "clock", "seq", "change_id", wait, checks)
         alerts = targeted.where(F.abs(F.col("temperature") - F.col("setpoint")) > tolerance)
         batch.emit("alerts", alerts.select("seq", "sensor_id", "temperature", "change_id", "setpoint"))
 

@@ -50,16 +50,19 @@ def with_latest_control(
     row_id: str,
     control_id: str,
     max_wait: int | None = None,
+    checked_as: tuple[str | None, str | None] = (None, None),
 ) -> DataFrame:
     """An as-of join of a stream with a stream of control rows. Each arrives in the order of ``clock``, a whole number.
 
     A row waits until the control stream has moved past it, since an earlier control row could still be on its way.
     ``max_wait`` bounds that wait, for control streams that may fall silent. It runs on the rows' clock and, in a job
     with a heartbeat, on the wall clock while no rows come. Each key's latest control never expires.
+    ``checked_as`` names the batch's order checks of the rows and of the controls, if it has them.
     """
+    rows_check, controls_check = checked_as
     reached_before = batch.marks.get("rows_clock")
-    rows_reached = advance_clock(batch, "rows_clock", rows, clock)
-    controls_reached = advance_clock(batch, "controls_clock", controls, clock)
+    rows_reached = advance_clock(batch, "rows_clock", rows, clock, rows_check)
+    controls_reached = advance_clock(batch, "controls_clock", controls, clock, controls_check)
     if max_wait is not None:
         if rows_reached != reached_before or not batch.marks.get("rows_heard_at"):
             batch.marks["rows_heard_at"] = batch.wall_clock

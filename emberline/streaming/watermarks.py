@@ -33,8 +33,15 @@ class Stamped:
     after: int
 
 
-def advance_clock(batch: MicroBatch, name: str, rows: DataFrame, time: Column | str) -> int:
-    """The greatest ``time`` of the stream so far. After the last batch, all time has passed."""
+def advance_clock(
+    batch: MicroBatch, name: str, rows: DataFrame, time: Column | str, checked_as: str | None = None
+) -> int:
+    """The greatest ``time`` of the stream so far. After the last batch, all time has passed.
+
+    ``checked_as`` names the batch's order check of these rows by ``time``, whose result then spares another scan.
+    """
+    if checked_as:
+        return _raise_clock(batch, name, batch.reached(checked_as))
     return _raise_clock(batch, name, None if batch.is_last else rows.agg(F.max(time)).first()[0])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from emberline.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from emberline.session import build_session, default_settings
@@ -75,6 +75,24 @@ def any_blocks(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("tiny_blocks")
 
 
+@pytest.fixture
+def lookups(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, int]]:
+    """For each row that is fetched with ``first``: its columns, and how many other fetches were still running."""
+    frame_type, made, running = type(spark.range(0)), [], []
+    first = frame_type.first
+
+    def recorded(rows: DataFrame) -> Row | None:
+        made.append((", ".join(rows.columns), len(running)))
+        running.append(rows)
+        try:
+            return first(rows)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(frame_type, "first", recorded)
+    return made
+
+
 @pytest.fixture
 def many_deliveries(spark: SparkSession) -> Iterator[None]:
     with default_settings(spark, {MIN_DELIVERIES_SETTING: "4"}):
