sensor_silence_timers: drop the second passes over a batch

Symptom: Per-key logic went over each batch twice: keys were stored only to be woken at once, pages were shuffled again, and the last batch was partly computed again.
Evidence: On 4 million readings, 28,383 timers fired in a second state stage, and 150 MB of shuffle were read for 123 MB written, in 35 stages.
Fix: Do that work in the first pass: timers that are already due fire right after a key's rows, whole keys are paged where they were sorted, and the order check fills the cache before other scans start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1489 -> 1282 s, shuffle 1.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4447 -> 3264 s, shuffle 1.32 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 26.42 -> 23.95 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1588 -> 1240 s, shuffle 1.37 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -78,7 +78,11 @@ class KeyedLogic(ABC):
 
 
 class _Processor(StatefulProcessor):
-    """Spark's timers count milliseconds, so a key's exact ones are state, and one of Spark's wakes it for the first."""
+    """Spark's timers count milliseconds, so a key's exact ones are state, and one of Spark's wakes it for the first.
+
+    Spark's watermark only moves after a batch. Pages say where it will move to, so that timers due by then fire at
+    once, and the key isn't stored just to be woken and loaded by the next batch.
+    """
 
     def __init__(self, logic: KeyedLogic, page: StructType):
         self.logic = logic
@@ -96,11 +100,15 @@ class _Processor(StatefulProcessor):
         context = self._load(key)
         if context.timers:
             self.handle.deleteTimer(_wake_time(context))
-        for page in self._in_order(rows):
+        watermark_ms = 0
+        for page, watermark_ms in self._in_order(rows):
             for row in map(self.as_row, page):
                 self._fire(context, row.clock)
                 self.logic.on_row(row, context)
             yield from self._results(context)
+        if context.timers and _wake_time(context) <= watermark_ms:
+            self._fire(context, watermark_ms * 1000)
+            yield from self._results(context)
         self._save(context)
 
     def handleExpiredTimer(
@@ -111,19 +119,20 @@ class _Processor(StatefulProcessor):
         self._save(context)
         return self._results(context)
 
-    def _in_order(self, rows: Iterator[Row]) -> Iterator[list[tuple]]:
-        """A key's pages. If there are several they wait in the state store, so that only one is in memory."""
-        pages = ([tuple(row.values()) for row in page.rows] for page in rows)
+    def _in_order(self, rows: Iterator[Row]) -> Iterator[tuple[list[tuple], int]]:
+        """A key's pages with their watermarks. Several wait in the state store, so that only one is in memory."""
+        pages = (([tuple(row.values()) for row in page.rows], page["_watermark_ms"] or 0) for page in rows)
         first_two = list(islice(pages, 2))
         if len(first_two) == 1:
             yield from first_two
             return
         starts = []
-        for page in chain(first_two, pages):
-            starts.append(page[0][:2])
-            self.parked.updateValue(starts[-1], (page,))
-        for start in sorted(starts):
-            yield self.parked.getValue(start)[0]
+        for page, watermark_ms in chain(first_two, pages):
+            start = page[0][:2]
+            starts.append((start, watermark_ms))
+            self.parked.updateValue(start, (page,))
+        for start, watermark_ms in sorted(starts):
+            yield self.parked.getValue(start)[0], watermark_ms
         self.parked.clear()
 
     def _fire(self, context: KeyContext, now: int) -> None:
@@ -176,11 +185,15 @@ def keyed_process_job(
 
     def write_pages(batch: MicroBatch) -> None:
         rows, now = on_receiving_clock(batch, batch.cache(batch.rows))
-        numbered = Timeline.of(batch.cache(logic.thin(rows)), [key], ["clock", "seq"]).running(_place=count()).rows
-        paged = numbered.groupBy(key, F.expr(f"_place div {PAGE_ROWS}").alias("_page"))
-        paged = paged.agg(F.sort_array(F.collect_list(row)).alias("rows")).drop("_page")
+        numbered = Timeline.of(batch.cache(logic.thin(rows)), [key], ["clock", "seq"]).running(_place=count())
+        # Whole keys are paged where they were numbered, without another shuffle. A cut key's pages span its blocks.
+        groups = [key] if numbered.is_cut else numbered.sorted_groups
+        paged = numbered.frame.groupBy(*groups, F.expr(f"_place div {PAGE_ROWS}").alias("_page"))
+        paged = paged.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        watermark = min(max(now, 0), AFTER_ALL_INPUT_SECONDS * MICROS_PER_SECOND)
+        paged = paged.select(key, "rows", F.lit(watermark // 1000).cast("bigint").alias("_watermark_ms"))
         # Only this row has an event time, so it alone moves Spark's watermark, and no page is ever dropped as late.
-        tick = F.timestamp_micros(F.lit(min(max(now, 0), AFTER_ALL_INPUT_SECONDS * MICROS_PER_SECOND)))
+        tick = F.timestamp_micros(F.lit(watermark))
         ticks = batch.spark.range(1, numPartitions=1).select(tick.alias("_tick"))
         batch.emit("_pages", paged.unionByName(ticks, allowMissingColumns=True))
 
@@ -191,6 +204,7 @@ def keyed_process_job(
 
     clocked = stream.withColumn("clock", F.unix_micros("received_at"))
     schema = clocked.select(key, F.array(row).alias("rows"), F.col("received_at").alias("_tick")).schema.toNullable()
+    schema = schema.add("_watermark_ms", "long")
     pages = spark.readStream.schema(schema).parquet(table.folder.path, recursiveFileLookup=True)
     by_key = pages.withWatermark("_tick", "0 seconds").where(F.col("_tick").isNull()).groupBy(key)
     processor = _Processor(logic, StructType([schema["rows"]]))

@@ -58,9 +58,10 @@ def on_receiving_clock(batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, i
     """
     clocked = rows.withColumn("clock", F.unix_micros("received_at")).drop("received_at")
     clocked = batch.in_order("receipt", clocked, "clock", "seq")
+    # Always wait for the check: it fills the rows' cache, and a scan that started meanwhile would compute them again.
+    reached = batch.reached("receipt")
     if batch.is_last or batch.wall_clock:
         return clocked, _raise_clock(batch, "clock", batch.wall_clock)
-    reached = batch.reached("receipt")
     return clocked, _raise_clock(batch, "clock", reached and reached[0])
 
 

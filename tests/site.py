@@ -50,10 +50,10 @@ class Site:
         latest = max((self.folder / "state" / "carried").glob("[0-9]*"), key=lambda path: int(path.name))
         return self.spark.read.parquet(str(latest / name))
 
-    def state_keys(self, **options):
+    def state_keys(self, checkpoint="state", **options):
         """The keys that the job has in Spark's state store."""
         with default_settings(self.spark, STREAM_SETTINGS):
-            return picked(self.spark.read.format("statestore").load(f"{self.folder}/state", **options), "key.*")
+            return picked(self.spark.read.format("statestore").load(f"{self.folder}/{checkpoint}", **options), "key.*")
 
 
 def picked(rows, *columns):

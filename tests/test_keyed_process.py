@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -76,3 +78,36 @@ def test_timers_work_before_1970_and_in_the_far_future(site):
     notices = site.run(alerts.silence_notices, SENSOR_READINGS, end=True).read("notices")
     expected = [(early, "online"), (early + 61 * SECOND, "offline"), (late, "online"), (late + 60 * SECOND, "offline")]
     assert picked(notices, "noticed_at", "notice") == expected
+
+
+def test_a_key_whose_timers_fall_due_within_its_batch_is_never_stored(site):
+    heard = {"gone": 0, "just_due": 40 * SECOND, "not_yet": 40 * SECOND + 1, "latest": 100 * SECOND}
+    site.land(SENSOR_READINGS, *((seq, sensor, 0, 0.0, heard[sensor]) for seq, sensor in enumerate(heard)))
+    offline = site.run(alerts.silence_notices, SENSOR_READINGS).read("notices").where("notice = 'offline'")
+    assert picked(offline, "sensor_id", "noticed_at") == [("gone", 60 * SECOND), ("just_due", 100 * SECOND)]
+    assert site.state_keys("state/logic", stateVarName="state", batchId=0) == [("latest",), ("not_yet",)]
+
+
+def test_paging_shuffles_once_and_no_scans_race_to_fill_the_cache(site, lookups):
+    class Unthinned(alerts.SilenceWatch):
+        thin = KeyedLogic.thin
+
+    site.land(SENSOR_READINGS, (1, "a", 0, 0.0, 0))
+    sorting, plans = site.define(running(Unthinned(SECOND)), SENSOR_READINGS).upstream, []
+    sorting.outputs["_pages"] = Mock(write=lambda rows, _: plans.append(rows._jdf.queryExecution().executedPlan()))
+    sorting.finish()
+    assert [plan.toString().count("Exchange") for plan in plans] == [1]
+    assert [others for _, others in lookups] == [0, 0]
+
+
+def test_silence_with_null_repeated_and_missing_rows(site, any_blocks):
+    # The damaged readings are made up for the test.
+    site.land(SENSOR_READINGS, (0, None, 0, 0.0, 0), (0, "a", None, 0.0, 0), (0, "a", 0, None, 0))
+    site.define(alerts.silence_notices, SENSOR_READINGS).upstream.run()
+    # Two batches of pages reach the logic together. The timer between them must not fire.
+    for part in (range(1, 9), range(9, 11)):
+        site.land(SENSOR_READINGS, *[(seq, "", 0, 0.0, 50 * seq * SECOND) for seq in part] * 2)
+        site.define(alerts.silence_notices, SENSOR_READINGS).upstream.run()
+    site.land(SENSOR_READINGS, (11, "b", 0, 0.0, 560 * SECOND))
+    notices = site.run(alerts.silence_notices, SENSOR_READINGS).read("notices")
+    assert picked(notices, "seq", "notice") == [(1, "online"), (10, "offline"), (11, "online")]
